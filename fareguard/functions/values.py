@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column
@@ -17,6 +18,11 @@ def as_column(value: Column | str | float) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """An array or map literal of the given SQL type. ``lit`` would hand it to the JVM one element at a time."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def finite(number: Column | str) -> Column:
     """The number, or null for NaN and infinities."""
     number = as_column(number)

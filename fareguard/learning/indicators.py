@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from itertools import accumulate
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareguard.functions.values import constant
+from fareguard.learning.saving import StageWriter
 from fareguard.learning.stages import ColumnParams
 from fareguard.operators.lookup import lookup
 from fareguard.operators.ordering import number_rows
@@ -105,14 +106,14 @@ class IndicatorsModel(ColumnParams, Model):
         inline, expressions = self.getOrDefault(self.inline), {}
         for block, (name, position) in enumerate(zip(self.getInputCols(), positions)):
             if name in inline:
-                known = F.from_json(F.lit(json.dumps(inline[name])), "map<string, int>")
+                known = constant(inline[name], "map<string, int>")
                 expressions[position] = F.try_element_at(known, indicator_value(name))
             else:
                 known = self.vocabulary.where(F.col("block") == block).select("value", "position").toDF("_value", position)
                 dataset = lookup(dataset.withColumn("_value", indicator_value(name)), known, ["_value"], "left")
         return dataset.withColumns(expressions).drop("_value")
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> StageWriter:
         return _VocabularyWriter(self)
 
     @classmethod
@@ -120,10 +121,10 @@ class IndicatorsModel(ColumnParams, Model):
         return _VocabularyReader(cls)
 
 
-class _VocabularyWriter(DefaultParamsWriter):
+class _VocabularyWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.vocabulary.write.parquet(f"{path}/vocabulary")
+        self.stage.vocabulary.write.parquet(f"{path}/vocabulary")
 
 
 class _VocabularyReader(DefaultParamsReader):

@@ -16,18 +16,19 @@ from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.functions.values import finite
+from fareguard.learning.saving import Saveable
 
 Names = str | Sequence[str]
 
 
-class ColumnParams(HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+class ColumnParams(HasInputCols, HasOutputCols, Saveable):
     """The column or columns that a stage reads and writes. Without ``outputs`` it replaces its inputs."""
 
     def __init__(self, inputs: Names = (), outputs: Names | None = None) -> None:
@@ -105,6 +106,13 @@ class Logarithm(ColumnStage):
         return F.log(column)
 
 
+class PositiveProbability(ColumnStage):
+    """The probability of class 1, out of the vector that an MLlib classifier gives."""
+
+    def expression(self, column: Column) -> Column:
+        return vector_to_array(column)[1]
+
+
 class StandardizeModel(FittedColumnStage):
     """Applies a learnt mean and deviation. Null stays null."""
 

@@ -29,20 +29,20 @@ def decision(prob: Column) -> Column:
     return (prob > DECISION_THRESHOLD).cast("int")
 
 
-def score_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_curve(scored: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
     """One row per distinct ``prob`` with its ``positives`` and ``negatives``, and their running totals.
 
     ``*_so_far`` counts the rows with that score or a higher one, and ``*_total`` all rows of the model.
     """
     counts = scored.groupBy(*by, "prob").agg(*_class_counts())
-    return running_totals(counts, by, [F.desc("prob")], ["positives", "negatives"])
+    return running_totals(counts, by, [F.desc("prob")], ["positives", "negatives"], max_group_rows)
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_auc(scored: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
     """The exact share of (positive, negative) pairs ranked rightly, ties counting half; null without pairs."""
     outranking = F.col("positives_so_far") - F.col("positives") / 2
     return (
-        score_curve(scored, by)
+        score_curve(scored, by, max_group_rows)
         .groupBy(*by)
         .agg(*_class_totals(), _share_of_pairs(F.col("negatives") * outranking).alias("auc"))
     )

@@ -4,21 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fareguard.functions.values import constant
 from fareguard.workspace import materialize
 
+SMALL_GROUP_ROWS = 250_000
+
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    columns: Sequence[str],
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``<column>_so_far``, its sum in the group up to and including the row, and ``<column>_total``.
 
     A window over ``by`` would hand a whole group to one task. Here Spark cuts the ordered rows into slices of
     about equal size, so a large group spans many. Each slice is summed by itself, starting from what the
     group's earlier slices carry over. ``order`` must not tie within a group: aggregate equal rows first.
+
+    A caller that has counted its rows can pass ``max_group_rows``, which spares small groups the slicing.
     """
+    if max_group_rows is not None and max_group_rows <= SMALL_GROUP_ROWS:
+        so_far, whole_group = _frames(Window.partitionBy(*by).orderBy(*order))
+        frames = {"so_far": so_far, "total": whole_group}
+        return rows.withColumns(
+            {f"{name}_{part}": F.zeroifnull(F.sum(name).over(frames[part])) for name in columns for part in frames}
+        )
+
     # Range boundaries come from a sample, so the slices are fixed before they are read twice.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
 
@@ -37,9 +53,7 @@ def running_totals(
     )
 
     # The carry-over enters its slice as one extra row, which spares a join and works for null keys too.
-    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, whole_slice = _frames(Window.partitionBy(*by, "_slice").orderBy(*order))
     sums = {}
     for name in columns:
         before = F.max(f"_before.{name}").over(whole_slice)
@@ -64,8 +78,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     for index, first_id, size in sorted(slices):
         shifts[index] = start - first_id
         start += size
-    shift = F.get(F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})"), F.col("_slice"))
-    return ordered.withColumn(name, F.col(name) + shift).drop("_slice")
+    return ordered.withColumn(name, F.col(name) + constant(shifts, "array<bigint>")[F.col("_slice")]).drop("_slice")
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -89,3 +102,11 @@ def latest_per_key(
     latest = F.max_by(F.struct(*replaced), F.struct(*version)).alias("_latest")
     merged = rows.groupBy(*key).agg(latest, *[F.max(name).alias(name) for name in lasting])
     return merged.select(*key, *lasting, "_latest.*").select(*rows.columns)
+
+
+def _frames(window: WindowSpec) -> tuple[WindowSpec, WindowSpec]:
+    """The window's rows up to the current one, and all its rows."""
+    return (
+        window.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    )

@@ -76,19 +76,21 @@ def assign_splits(
 def oversample(rows: DataFrame, key: str, label: str, seed: int = OVERSAMPLING_SEED) -> DataFrame:
     """Add rows of the smaller class, drawn uniformly with replacement, until both classes are equally large.
 
-    ``label`` is boolean, or 0 and 1. Every original row stays. With one class only, nothing is added.
+    ``label`` is boolean, or 0 and 1. Every original row stays. With one class only, nothing is added. A new
+    column ``draw`` numbers the added rows from 1 and is 0 for the originals, so with the key it is unique.
     """
+    originals = rows.withColumn("draw", F.lit(0).cast("bigint"))
     positive = F.col(label).cast("int") == 1
     positives, negatives = rows.agg(F.count_if(positive), F.count_if(~positive)).first()
     rare, shortfall = min(positives, negatives), abs(positives - negatives)
     if rare == 0 or shortfall == 0:
-        return rows
+        return originals
 
     minority = number_rows(rows.where(positive if positives < negatives else ~positive), [key], "_pick", start=0)
     # Each draw is a row of its own, so even the copies of a single original are made by many tasks.
-    draws = rows.sparkSession.range(shortfall, numPartitions=math.ceil(shortfall / DRAWS_PER_TASK))
-    picks = draws.select(random_bucket("id", rare, seed).alias("_pick"))
-    return rows.unionByName(lookup(picks, minority, ["_pick"]).drop("_pick"))
+    draws = rows.sparkSession.range(1, shortfall + 1, numPartitions=math.ceil(shortfall / DRAWS_PER_TASK))
+    picks = draws.select(F.col("id").alias("draw"), random_bucket("id", rare, seed).alias("_pick"))
+    return originals.unionByName(lookup(picks, minority, ["_pick"]).drop("_pick"))
 
 
 def _hash(key: Column | str, seed: int) -> Column:

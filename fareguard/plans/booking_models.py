@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +13,7 @@ from fareguard.functions.values import total
 from fareguard.learning.classifier import Classifier
 from fareguard.learning.features import assembly
 from fareguard.learning.indicators import Indicators
-from fareguard.learning.stages import Logarithm
+from fareguard.learning.stages import Logarithm, PositiveProbability
 from fareguard.operators.listings import having, with_outcome
 from fareguard.operators.metrics import roc_auc
 from fareguard.operators.pricing import recommend_prices
@@ -41,7 +39,8 @@ def train_booking_model(listings: DataFrame) -> Classifier:
     stages = [Indicators([CATEGORY, "month"], vectors), Logarithm(["tmv", "price"], ["log_tmv", "log_price"])]
     features = Pipeline(stages=stages + assembly(vectors, BOOKING_NUMBERS, fill_missing=True)).fit(listings)
     learner = LogisticRegression(labelCol="is_booked", family="binomial", regParam=RIDGE_PENALTY, tol=1e-4)
-    return Classifier.of(features, learner.fit(features.transform(listings)))
+    regression = learner.fit(features.transform(listings))
+    return Classifier.of(features, [regression, PositiveProbability("probability", "prob")])
 
 
 def booking_model_input(listings: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def expected_value_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listings = booking_model_input(read_listings(spark, data_dir))
     model = train_booking_model(with_outcome(listings))
-    slope = float(model.stages.stages[-1].coefficients[-1])
+    slope = float(model.stages.stages[-2].coefficients[-1])
 
     # The odds of a booking are proportional to price ** slope, so one score per listing gives them at any price.
     nominal = F.col("nominal_prob")

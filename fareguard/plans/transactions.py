@@ -130,5 +130,5 @@ def oversample_minority(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes the table ``balanced``, and returns how many ``copies`` of each transaction it holds.
     """
     reviewed = read_table(spark, data_dir, "card_txns").where("is_fraud IS NOT NULL")
-    balanced = Output(spark, output_dir).write("balanced", oversample(reviewed, "txn_id", "is_fraud"))
+    balanced = Output(spark, output_dir).write("balanced", oversample(reviewed, "txn_id", "is_fraud").drop("draw"))
     return balanced.groupBy("txn_id", F.col("is_fraud").cast("int").alias("label")).agg(F.count("*").alias("copies"))
