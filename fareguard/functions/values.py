@@ -23,6 +23,14 @@ def constant(value: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn``, which Spark would otherwise compute again inside every later filter.
+
+    It is wrapped in a generator of one row, because filters are not pushed below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def finite(number: Column | str) -> Column:
     """The number, or null for NaN and infinities."""
     number = as_column(number)

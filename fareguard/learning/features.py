@@ -1,8 +1,9 @@
-"""The feature pipelines of the two transaction tables. Both expect cleaned rows and add the vector ``features``."""
+"""Feature pipelines, which take cleaned rows and add the vector ``features``."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -27,29 +28,49 @@ CARD_INDICATORS = [
     "cvv_match",
     "country_match",
 ]
-CARD_LOGS = [f"log_{name}" for name in MONEY]
-CARD_NUMBERS = [*CARD_LOGS, "available_money_z", "credit_share"]
-PCA_NUMBERS = ["log_amount", "time_z", *COMPONENTS]
 
 
-def pca_feature_pipeline(fill_missing: bool = False) -> Pipeline:
-    """Log amount, standardised time and the 28 components. Gaps are NaN in the vector unless ``fill_missing``."""
-    stages = [Logarithm("amount", "log_amount"), Standardize("elapsed_seconds", "time_z")]
-    return Pipeline(stages=stages + assembly([], PCA_NUMBERS, fill_missing))
+@dataclass(frozen=True)
+class FeatureSet:
+    """How a table's columns enter a model. Columns that are not named, such as the label, stay out of it.
 
+    The vector holds the four groups in this order. ``logged`` and ``standardized`` map inputs to output names.
+    """
 
-def card_feature_pipeline(fill_missing: bool = False) -> Pipeline:
-    """Indicators, logs of money, standardised available money and the credit share, in that order."""
-    vectors = [f"{name}_indicators" for name in CARD_INDICATORS]
-    stages = [
-        Indicators(CARD_INDICATORS, vectors),
-        Logarithm(MONEY, CARD_LOGS),
-        Standardize("available_money", "available_money_z"),
-    ]
-    return Pipeline(stages=stages + assembly(vectors, CARD_NUMBERS, fill_missing))
+    indicators: Sequence[str] = ()
+    logged: Mapping[str, str] = field(default_factory=dict)
+    standardized: Mapping[str, str] = field(default_factory=dict)
+    unchanged: Sequence[str] = ()
 
+    @property
+    def numbers(self) -> list[str]:
+        """The columns that follow the indicators in the vector."""
+        return [*self.logged.values(), *self.standardized.values(), *self.unchanged]
 
-def assembly(vectors: Sequence[str], numbers: Sequence[str], fill_missing: bool) -> list:
-    """The last stages of a feature pipeline, which join vectors and numbers into ``features``."""
-    assembler = VectorAssembler(inputCols=[*vectors, *numbers], outputCol="features", handleInvalid="keep")
-    return [FillMissing(numbers), assembler] if fill_missing else [assembler]
+    def pipeline(self, fill_missing: bool = False) -> Pipeline:
+        """The stages to fit. A missing number is NaN in the vector, or with ``fill_missing`` its column's mean."""
+        vectors = [f"{name}_indicators" for name in self.indicators]
+        stages = [
+            Indicators(self.indicators, vectors),
+            Logarithm(list(self.logged), list(self.logged.values())),
+            Standardize(list(self.standardized), list(self.standardized.values())),
+            FillMissing(self.numbers if fill_missing else []),
+            VectorAssembler(inputCols=[*vectors, *self.numbers], outputCol="features", handleInvalid="keep"),
+        ]
+        return Pipeline(stages=[stage for stage in stages if stage.getInputCols()])
+
+
+PCA_FEATURES = FeatureSet(
+    logged={"amount": "log_amount"}, standardized={"elapsed_seconds": "time_z"}, unchanged=COMPONENTS
+)
+CARD_FEATURES = FeatureSet(
+    indicators=CARD_INDICATORS,
+    logged={name: f"log_{name}" for name in MONEY},
+    standardized={"available_money": "available_money_z"},
+    unchanged=["credit_share"],
+)
+BOOKING_FEATURES = FeatureSet(
+    indicators=["category_grouped", "month"],
+    logged={"price": "log_price", "tmv": "log_tmv"},
+    unchanged=["log_demand", "day", "week"],
+)

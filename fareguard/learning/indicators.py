@@ -109,7 +109,8 @@ class IndicatorsModel(ColumnParams, Model):
                 known = constant(inline[name], "map<string, int>")
                 expressions[position] = F.try_element_at(known, indicator_value(name))
             else:
-                known = self.vocabulary.where(F.col("block") == block).select("value", "position").toDF("_value", position)
+                entries = self.vocabulary.where(F.col("block") == block)
+                known = entries.select(F.col("value").alias("_value"), F.col("position").alias(position))
                 dataset = lookup(dataset.withColumn("_value", indicator_value(name)), known, ["_value"], "left")
         return dataset.withColumns(expressions).drop("_value")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ def missing_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns(numbers | texts)
 
 
+def having(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows in which none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    for name in names:
+        rows = rows.where(F.col(name).isNotNull())
+    return rows
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns."""
+    return reduce(lambda stacked, table: stacked.unionByName(table), tables)
+
+
 def stack_numbers(rows: DataFrame, names: Sequence[str], label: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and numeric column: the column's name as ``label``, and its finite ``value`` or null."""
     numbers = rows.select(*keep, *[F.col(name).cast("double") for name in names])

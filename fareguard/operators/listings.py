@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareguard.functions.dates import week_end
 from fareguard.functions.values import total
-from fareguard.operators.columns import missing_to_null
+from fareguard.operators.columns import having, missing_to_null
 
 _MEASURES = {
     "listings": lambda: F.count("*"),
@@ -29,13 +29,6 @@ def clean_listings(listings: DataFrame) -> DataFrame:
     return missing_to_null(listings).withColumn("host_revenue", F.col("price") * F.col("is_booked"))
 
 
-def having(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows in which none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    for name in names:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
-
-
 def with_outcome(listings: DataFrame) -> DataFrame:
     """The listings that are known to be booked or not."""
     return listings.where(F.col("is_booked").isin(0, 1))
@@ -100,12 +93,14 @@ def date_gaps(rows: DataFrame, key: str, date: str) -> DataFrame:
 
 def vehicle_revenue(listings: DataFrame) -> DataFrame:
     """Each vehicle's revenue in whole cents, its number of listings, and the category on its first listing."""
-    return (
+    # Spark sorts the input of an aggregate that returns text, so the category is picked from the totals only.
+    by_category = (
         having(listings, "vehicle_id")
-        .groupBy("vehicle_id")
-        .agg(
-            F.round(total("host_revenue"), 2).alias("revenue"),
-            *measures("listings"),
-            F.min_by("category_grouped", "listing_id").alias("first_category"),
-        )
+        .groupBy("vehicle_id", "category_grouped")
+        .agg(*measures("revenue", "listings"), F.min("listing_id").alias("first_listing"))
+    )
+    return by_category.groupBy("vehicle_id").agg(
+        F.round(F.sum("revenue"), 2).alias("revenue"),
+        F.sum("listings").alias("listings"),
+        F.min_by("category_grouped", "first_listing").alias("first_category"),
     )

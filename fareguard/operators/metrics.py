@@ -171,7 +171,7 @@ def threshold_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def cost_capture(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``amount`` caught, missed and wrongly flagged at each fixed threshold. Only positive amounts cost."""
-    label, cost = F.col("label"), F.greatest(finite("amount"), F.lit(0.0))
+    label, cost = F.col("label"), _cost()
     sweep = _sweep(scored, by, {"frauds": label, "fraud_cost": cost * label, "honest_cost": cost * (1 - label)})
     caught, missed = F.col("fraud_cost_above"), F.col("fraud_cost_below")
     return sweep.select(
@@ -185,13 +185,40 @@ def cost_capture(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def cheapest_threshold(scored: DataFrame, by: Sequence[str], review_cost: float) -> DataFrame:
+    """The score from which flagging saves most: the ``amount`` of the frauds caught, less the cost of the reviews.
+
+    Every distinct score is a candidate, and the highest wins a tie in cents. If none saves anything,
+    ``flag_from`` is null and nothing is flagged.
+    """
+    sums = {"flagged": F.count("*"), "frauds": F.sum("label"), "caught_amount": F.sum(_cost() * F.col("label"))}
+    counts = scored.groupBy(*by, "prob").agg(*[value.alias(name) for name, value in sums.items()])
+    saving = F.round(F.col("caught_amount_so_far") - review_cost * F.col("flagged_so_far"), 2)
+    candidate = F.struct(saving.alias("net_saving"), "prob", *[F.col(f"{name}_so_far").alias(name) for name in sums])
+    best = (
+        running_totals(counts, by, [F.desc("prob")], list(sums))
+        .groupBy(*by)
+        .agg(F.max(F.when(saving > 0, candidate)).alias("best"))
+    )
+    totals = [F.zeroifnull(f"best.{name}").alias(name) for name in [*sums, "net_saving"]]
+    return best.select(*by, F.col("best.prob").alias("flag_from"), *totals)
+
+
+def calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The mean score and the observed rate in each band between the fixed thresholds that has rows."""
+    return scored.groupBy(*by, (_thresholds_exceeded() / 10).alias("band_low")).agg(
+        F.count("*").alias("scored"), F.avg("prob").alias("mean_prob"), F.avg("label").alias("fraud_rate")
+    )
+
+
 def pairwise_agreement(scored: DataFrame, model: str, case: str) -> DataFrame:
     """For every two models and each label, divide the cases that both scored by who flags them.
 
     Takes one row per model and case. Cases are first counted by their pattern of decisions, which has one entry
     per model. Models are then paired within the distinct patterns, never within the cases themselves.
     """
-    decisions = F.sort_array(F.collect_list(F.struct(F.col(model).alias("model"), decision(F.col("prob")).alias("flag"))))
+    verdict = F.struct(F.col(model).alias("model"), decision(F.col("prob")).alias("flag"))
+    decisions = F.sort_array(F.collect_list(verdict))
     patterns = scored.groupBy(case, "label").agg(decisions.alias("decisions")).groupBy("label", "decisions").count()
     later = F.slice("decisions", F.col("index") + 2, F.size("decisions"))
     pairs = patterns.select("*", F.posexplode("decisions").alias("index", "a")).withColumn("b", F.explode(later))
@@ -210,8 +237,7 @@ def _sweep(scored: DataFrame, by: Sequence[str], amounts: Mapping[str, Column])
 
     Rows are summed once, by the number of thresholds they exceed; only those ten sums meet every threshold.
     """
-    exceeded = sum((F.col("prob") > threshold).cast("int") for threshold in THRESHOLDS)
-    bands = scored.groupBy(*by, exceeded.alias("exceeded")).agg(
+    bands = scored.groupBy(*by, _thresholds_exceeded().alias("exceeded")).agg(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
     above = F.col("exceeded") > F.col("index")
@@ -225,6 +251,14 @@ def _sweep(scored: DataFrame, by: Sequence[str], amounts: Mapping[str, Column])
     )
 
 
+def _thresholds_exceeded() -> Column:
+    return sum((F.col("prob") > threshold).cast("int") for threshold in THRESHOLDS)
+
+
+def _cost() -> Column:
+    return F.greatest(finite("amount"), F.lit(0.0))
+
+
 def _class_counts() -> list[Column]:
     return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")]
 

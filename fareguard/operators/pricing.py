@@ -15,10 +15,10 @@ from fareguard.functions.demand import (
     MAX_PRICE,
     MIN_PRICE,
     DemandModel,
+    Operand,
 )
 from fareguard.functions.values import snap_to_zero
-from fareguard.operators.columns import missing_to_null
-from fareguard.operators.listings import having
+from fareguard.operators.columns import having, missing_to_null
 from fareguard.operators.lookup import lookup
 from fareguard.sources.requests import decode_requests, price_response
 from fareguard.workspace import cached, materialize
@@ -46,14 +46,17 @@ def quote_requests(requests: DataFrame) -> DataFrame:
     return quotes.withColumn("response", price_response(F.col("price")))
 
 
-def recommend_prices(listings: DataFrame, supply: float = DEFAULT_SUPPLY) -> DataFrame:
+def recommend_prices(listings: DataFrame, supply: Operand = DEFAULT_SUPPLY) -> DataFrame:
     """Price each cleaned listing as a request at the given supply, adding ``recommended_price`` and ``feasible``.
 
     Like a request, a listing needs a date and a demand ratio that is not negative; otherwise both are null.
     """
     dated, model = F.col("listing_date").isNotNull(), DemandModel("demand_supply_ratio")
     return listings.withColumns(
-        {"recommended_price": F.when(dated, model.best_price(supply)), "feasible": F.when(dated, model.feasible(supply))}
+        {
+            "recommended_price": F.when(dated, model.best_price(supply)),
+            "feasible": F.when(dated, model.feasible(supply)),
+        }
     )
 
 
@@ -113,7 +116,8 @@ def clearing_prices(offers: DataFrame, by: Sequence[str]) -> DataFrame:
     limit = F.sum("supply") + SUPPLY_TOLERANCE
     fits_at_floor = F.sum(model.demand_at(MIN_PRICE)) <= limit
     feasible = F.sum(model.demand_at(MAX_PRICE)) <= limit
-    first_guess = F.when(fits_at_floor, MIN_PRICE).when(~feasible, MAX_PRICE).otherwise(math.sqrt(MIN_PRICE * MAX_PRICE))
+    middle = math.sqrt(MIN_PRICE * MAX_PRICE)
+    first_guess = F.when(fits_at_floor, MIN_PRICE).when(~feasible, MAX_PRICE).otherwise(middle)
 
     with cached(curves):
         pools = materialize(

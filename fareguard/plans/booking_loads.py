@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareguard.operators.listings import clean_listings, having, summarize, weekly_series
+from fareguard.operators.columns import having, union_all
+from fareguard.operators.listings import clean_listings, summarize, weekly_series
 from fareguard.operators.ordering import latest_per_key
 from fareguard.operators.pricing import recommend_prices
 from fareguard.operators.upsert import MonthlyTable
@@ -50,11 +51,10 @@ def booking_study(spark: SparkSession, data_dir: str, output_dir: str | None = N
             quarantine=bad_lines(decoded),
         )
     items = {"week": "week_end", "category": "category_grouped", "vehicle": "vehicle_id"}
-    reports = [
-        written[f"{report}_report"].select(F.lit(report).alias("report"), F.col(item).cast("string").alias("item"), *names)
-        for report, item in items.items()
-    ]
-    return reduce(lambda stacked, report: stacked.union(report), reports)
+    return union_all(
+        written[f"{name}_report"].select(F.lit(name).alias("report"), F.col(item).cast("string").alias("item"), *names)
+        for name, item in items.items()
+    )
 
 
 def merge_booking_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,9 @@ def merge_booking_updates(spark: SparkSession, data_dir: str, output_dir: str |
 
     stored = _latest_history(clean_listings(history))
     current = _apply_updates(output.path("current_listings"), stored, clean_listings(updates), ["listing_id"])
-    action = F.when(F.col("update_id").isNull(), "kept").when(F.col("listing_id").isNull(), "inserted").otherwise("updated")
+    action = (
+        F.when(F.col("update_id").isNull(), "kept").when(F.col("listing_id").isNull(), "inserted").otherwise("updated")
+    )
     return current.select(*LISTING_FIELDS, "host_revenue", action.alias("action"))
 
 

@@ -27,7 +27,8 @@ WHERE filled = list_count([vehicle_id, tmv, demand_supply_ratio, price, is_booke
              + list_count([listing_date::VARCHAR, category_grouped])"""
 
 REPORT_MEASURES = f"""
-    count(line_id) AS listings, {BOOKINGS}, {REVENUE}, avg(price) AS mean_price, avg(demand_supply_ratio) AS mean_ratio"""
+    count(line_id) AS listings, {BOOKINGS}, {REVENUE},
+    avg(price) AS mean_price, avg(demand_supply_ratio) AS mean_ratio"""
 
 BOOKING_STUDY = f"""
 WITH good AS (SELECT *, {week_end("listing_date")} AS week_end FROM ({LOAD_BOOKING_CSV}))

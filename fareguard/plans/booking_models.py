@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +10,17 @@ from fareguard.functions.dates import calendar_features
 from fareguard.functions.demand import DEFAULT_NOMINAL_PRICE, MAX_PRICE, clamp_price
 from fareguard.functions.values import total
 from fareguard.learning.classifier import Classifier
-from fareguard.learning.features import assembly
-from fareguard.learning.indicators import Indicators
-from fareguard.learning.stages import Logarithm, PositiveProbability
-from fareguard.operators.listings import having, with_outcome
+from fareguard.learning.features import BOOKING_FEATURES
+from fareguard.learning.stages import PositiveProbability
+from fareguard.operators.columns import having
+from fareguard.operators.listings import with_outcome
 from fareguard.operators.metrics import roc_auc
 from fareguard.operators.pricing import recommend_prices
 from fareguard.operators.sampling import HOLDOUT_SEED, random_bucket
-from fareguard.plans.bookings import CATEGORY, read_listings
+from fareguard.plans.bookings import CATEGORY, clean_bookings
 from fareguard.sources.output import Output
 from fareguard.workspace import concurrently
 
-# The price comes last, so its coefficient is the model's last.
-BOOKING_NUMBERS = ["day", "week", "log_demand", "log_tmv", "log_price"]
 RIDGE_PENALTY = 1e-4
 
 Z_95 = 1.959964
@@ -35,9 +32,7 @@ def train_booking_model(listings: DataFrame) -> Classifier:
     Its probabilities are calibrated, and unlike those of trees they change smoothly and in one direction with the
     price. That makes them safe to maximise revenue over.
     """
-    vectors = ["category_indicators", "month_indicators"]
-    stages = [Indicators([CATEGORY, "month"], vectors), Logarithm(["tmv", "price"], ["log_tmv", "log_price"])]
-    features = Pipeline(stages=stages + assembly(vectors, BOOKING_NUMBERS, fill_missing=True)).fit(listings)
+    features = BOOKING_FEATURES.pipeline(fill_missing=True).fit(listings)
     learner = LogisticRegression(labelCol="is_booked", family="binomial", regParam=RIDGE_PENALTY, tol=1e-4)
     regression = learner.fit(features.transform(listings))
     return Classifier.of(features, [regression, PositiveProbability("probability", "prob")])
@@ -55,7 +50,7 @@ def booking_probability_model(spark: SparkSession, data_dir: str, output_dir: st
     """
     output = Output(spark, output_dir)
     split = F.when(random_bucket("listing_id", 10, HOLDOUT_SEED) == 0, "holdout").otherwise("train")
-    listings = booking_model_input(with_outcome(read_listings(spark, data_dir))).withColumn("split", split)
+    listings = booking_model_input(with_outcome(clean_bookings(spark, data_dir))).withColumn("split", split)
     model = train_booking_model(listings.where("split = 'train'"))
 
     def write_scores() -> DataFrame:
@@ -74,9 +69,9 @@ def expected_value_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     The listed price's own probability and expected revenue stand beside it. Unlike the elasticity model, this
     one knows nothing of supply.
     """
-    listings = booking_model_input(read_listings(spark, data_dir))
+    listings = booking_model_input(clean_bookings(spark, data_dir))
     model = train_booking_model(with_outcome(listings))
-    slope = float(model.stages.stages[-2].coefficients[-1])
+    slope = _price_coefficient(model)
 
     # The odds of a booking are proportional to price ** slope, so one score per listing gives them at any price.
     nominal = F.col("nominal_prob")
@@ -118,7 +113,7 @@ def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: fl
     ``raw_difference`` ignores the seasons. ``effect_overall`` dilutes the effect by the hosts who ignore the
     recommendation. Hosts choose for themselves, so this is no substitute for a randomised trial.
     """
-    listings = recommend_prices(with_outcome(read_listings(spark, data_dir))).where(F.col("price") > 0)
+    listings = recommend_prices(with_outcome(clean_bookings(spark, data_dir))).where(F.col("price") > 0)
     follows = F.abs(F.col("price") - F.col("recommended_price")) <= tolerance * F.col("recommended_price")
     demand_level = F.floor(2 * F.log2(1 + F.col("demand_supply_ratio")))
     strata = (
@@ -141,7 +136,8 @@ def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: fl
     difference = F.try_divide("follower_bookings", "followers") - F.try_divide("other_bookings", "others")
     variance = rate_variance("follower_bookings", "followers") + rate_variance("other_bookings", "others")
     followers, others = F.sum("followers"), F.sum("others")
-    effect, error = F.sum(weight * difference) / F.sum(weight), F.sqrt(F.sum(weight * weight * variance)) / F.sum(weight)
+    effect = F.sum(weight * difference) / F.sum(weight)
+    error = F.sqrt(F.sum(weight * weight * variance)) / F.sum(weight)
     raw = F.try_divide(F.sum("follower_bookings"), followers) - F.try_divide(F.sum("other_bookings"), others)
     adoption = followers / (followers + others)
     estimates = strata.rollup(CATEGORY).agg(
@@ -156,3 +152,10 @@ def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: fl
         (effect * adoption).alias("effect_overall"),
     )
     return estimates.select(F.when(F.col(CATEGORY).isNull(), "overall").otherwise("category").alias("scope"), "*")
+
+
+def _price_coefficient(model: Classifier) -> float:
+    """By how much the log-odds of a booking change with the log of the price."""
+    *_, regression, _ = model.stages.stages
+    numbers = BOOKING_FEATURES.numbers
+    return float(regression.coefficients.toArray()[-len(numbers) :][numbers.index("log_price")])

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareguard.operators.columns import stack_numbers
+from fareguard.operators.columns import having, stack_numbers
 from fareguard.operators.listings import (
     clean_listings,
     date_gaps,
-    having,
     measures,
     summarize,
     vehicle_revenue,
@@ -29,16 +28,18 @@ PRICE_BAND = 10.0
 SKETCH_LOG_SIZE = 14
 
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned booking history, with each listing's host revenue."""
-    return clean_listings(read_table(spark, data_dir, "booking_history"))
+def clean_bookings(spark: SparkSession, data_dir: str, vehicle_id: int | None = None) -> DataFrame:
+    """The booking history, or one vehicle's, with nulls for unusable values and each listing's host revenue."""
+    history = read_table(spark, data_dir, "booking_history")
+    return clean_listings(history if vehicle_id is None else history.where(F.col("vehicle_id") == vehicle_id))
 
 
 def head_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Preview the first rows of the booking history in file order, exactly as they are stored."""
     first = read_table(spark, data_dir, "booking_history").orderBy("listing_id").limit(count)
     preview = first.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
-    return preview.select(F.posexplode("rows").alias("index", "row")).select((F.col("index") + 1).alias("row_no"), "row.*")
+    numbered = preview.select(F.posexplode("rows").alias("index", "row"))
+    return numbered.select((F.col("index") + 1).alias("row_no"), "row.*")
 
 
 def describe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,18 +57,18 @@ def most_common(spark: SparkSession, data_dir: str, count: int = 10) -> DataFram
 
 def weekly_booking_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, summed demand ratio and mean price for every week, to show trends and seasons."""
-    return weekly_series(read_listings(spark, data_dir), [], ["listings", "bookings", "ratio_sum", "mean_price"])
+    return weekly_series(clean_bookings(spark, data_dir), [], ["listings", "bookings", "ratio_sum", "mean_price"])
 
 
 def weekly_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's weekly bookings, to show which categories depart from the overall trend."""
-    return weekly_series(read_listings(spark, data_dir), [CATEGORY], ["listings", "bookings"])
+    return weekly_series(clean_bookings(spark, data_dir), [CATEGORY], ["listings", "bookings"])
 
 
 def vehicle_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's weekly bookings, revenue, price and demand, from its first week to its last."""
     names = ["listings", "bookings", "revenue", "mean_price", "mean_ratio"]
-    return weekly_series(read_listings(spark, data_dir), ["vehicle_id"], names)
+    return weekly_series(clean_bookings(spark, data_dir), ["vehicle_id"], names)
 
 
 def approx_weekly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def approx_weekly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = F.hll_sketch_agg("vehicle_id", SKETCH_LOG_SIZE)
     # A merged sketch is estimated from its registers alone, so the order of the rows cannot matter.
     vehicles = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
-    listings = having(with_week(read_listings(spark, data_dir)), CATEGORY, "vehicle_id")
+    listings = having(with_week(clean_bookings(spark, data_dir)), CATEGORY, "vehicle_id")
     return listings.groupBy(CATEGORY, "week_end").agg(*measures("listings"), vehicles.alias("vehicles"))
 
 
@@ -86,12 +87,13 @@ def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price, mean demand ratio and booking rate of each category."""
-    return summarize(read_listings(spark, data_dir), [CATEGORY], ["listings", "mean_price", "mean_ratio", "booking_rate"])
+    names = ["listings", "mean_price", "mean_ratio", "booking_rate"]
+    return summarize(clean_bookings(spark, data_dir), [CATEGORY], names)
 
 
 def category_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each category's vehicles are used: the share of a vehicle's listed days that were booked."""
-    listings = having(with_outcome(read_listings(spark, data_dir)), CATEGORY, "vehicle_id", "listing_date")
+    listings = having(with_outcome(clean_bookings(spark, data_dir)), CATEGORY, "vehicle_id", "listing_date")
     days = listings.groupBy(CATEGORY, "vehicle_id", "listing_date").agg(F.max("is_booked").alias("booked"))
     vehicles = days.groupBy(CATEGORY, "vehicle_id").agg(F.avg("booked").alias("value"))
     return describe_groups(vehicles, [CATEGORY], {"never_booked": F.count_if(F.col("value") == 0)}).select(
@@ -105,7 +107,7 @@ def category_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's booking rate by month of the year, and as an index of its rate over the whole year."""
-    listings = with_outcome(read_listings(spark, data_dir)).withColumn("month", F.month("listing_date"))
+    listings = with_outcome(clean_bookings(spark, data_dir)).withColumn("month", F.month("listing_date"))
     months = summarize(listings, [CATEGORY, "month"], ["listings", "bookings", "booking_rate"])
     twelve_months = Window.partitionBy(CATEGORY)
     overall_rate = F.sum("bookings").over(twelve_months) / F.sum("listings").over(twelve_months)
@@ -118,7 +120,7 @@ def price_booking_lag(spark: SparkSession, data_dir: str, max_lag: int = 8) -> D
     The lag with the highest correlation shows how long hosts take to follow demand. A correlation needs three
     pairs of weeks, and both sides must vary.
     """
-    series = weekly_series(read_listings(spark, data_dir), [CATEGORY], ["listings", "bookings", "mean_price"])
+    series = weekly_series(clean_bookings(spark, data_dir), [CATEGORY], ["listings", "bookings", "mean_price"])
     weeks = Window.partitionBy(CATEGORY).orderBy("week_end")
     later_prices = F.array(*[F.lead("mean_price", lag).over(weeks) for lag in range(max_lag + 1)])
     paired = (F.col("listings") > 0) & F.col("later_price").isNotNull()
@@ -135,7 +137,7 @@ def price_booking_lag(spark: SparkSession, data_dir: str, max_lag: int = 8) -> D
 
 def demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and bookings at each distinct listed price."""
-    return summarize(read_listings(spark, data_dir), ["price"], ["listings", "bookings"])
+    return summarize(clean_bookings(spark, data_dir), ["price"], ["listings", "bookings"])
 
 
 def demand_curve_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +147,14 @@ def demand_curve_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_rate_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking rate and revenue per listing in each category, by price bands of ten."""
-    listings = with_outcome(read_listings(spark, data_dir)).where(F.col("price") > 0)
+    listings = with_outcome(clean_bookings(spark, data_dir)).where(F.col("price") > 0)
     banded = listings.withColumn("band_low", F.col("price") - F.col("price") % PRICE_BAND)
     return summarize(banded, [CATEGORY, "band_low"], ["listings", "bookings", "booking_rate", "revenue_per_listing"])
 
 
 def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all vehicles by host revenue, the worst in first ``place``. A tie goes to the lower id."""
-    ranked = number_rows(vehicle_revenue(read_listings(spark, data_dir)), ["revenue", "vehicle_id"], "place")
+    ranked = number_rows(vehicle_revenue(clean_bookings(spark, data_dir)), ["revenue", "vehicle_id"], "place")
     return ranked.select("vehicle_id", "place", "revenue", "listings", "first_category")
 
 
@@ -163,9 +165,15 @@ def describe_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_groups(values, ["vehicle_id", "measure"])
 
 
+def vehicle_daily_series(spark: SparkSession, data_dir: str, vehicle_id: int | None = None) -> DataFrame:
+    """Price and demand ratio on each listed day, for every vehicle or just one. A fleet's day is averaged."""
+    listings = clean_bookings(spark, data_dir, vehicle_id)
+    return summarize(listings, ["vehicle_id", "listing_date"], ["listings", "bookings", "mean_price", "mean_ratio"])
+
+
 def extreme_vehicle_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated price and demand history of the worst-earning and the best-earning vehicle, for comparison."""
-    listings = read_listings(spark, data_dir)
+    listings = clean_bookings(spark, data_dir)
     standing = F.struct("revenue", "vehicle_id")
     worst, best = vehicle_revenue(listings).agg(F.min(standing)["vehicle_id"], F.max(standing)["vehicle_id"]).first()
 

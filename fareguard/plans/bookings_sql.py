@@ -23,6 +23,8 @@ LISTINGS = cleaned_listings("booking_history")
 BOOKINGS = "coalesce(sum(is_booked), 0)::BIGINT AS bookings"
 REVENUE = "coalesce(sum(host_revenue), 0) AS revenue"
 
+CLEAN_BOOKINGS = f"SELECT * EXCLUDE (week_end) FROM {LISTINGS}"
+
 HEAD_ROWS = """
 SELECT row_number() OVER (ORDER BY listing_id)::INT AS row_no, * FROM booking_history ORDER BY listing_id LIMIT 5"""
 
@@ -121,6 +123,11 @@ SELECT vehicle_id, measure, {SUMMARY_OF_VALUE}
 FROM {LISTINGS} UNPIVOT INCLUDE NULLS (value FOR measure IN (price, demand_supply_ratio))
 WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id, measure"""
 
+VEHICLE_DAILY_SERIES = f"""
+SELECT vehicle_id, listing_date, count(*) AS listings, {BOOKINGS}, avg(price) AS mean_price,
+       avg(demand_supply_ratio) AS mean_ratio
+FROM {LISTINGS} WHERE vehicle_id IS NOT NULL AND listing_date IS NOT NULL GROUP BY ALL"""
+
 EXTREME_VEHICLE_SERIES = f"""
 WITH ranking AS ({REVENUE_RANKING}),
 extremes AS (

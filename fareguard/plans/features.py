@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareguard.functions.values import finite
-from fareguard.learning.features import (
-    CARD_INDICATORS,
-    CARD_NUMBERS,
-    PCA_NUMBERS,
-    card_feature_pipeline,
-    pca_feature_pipeline,
-)
+from fareguard.learning.features import CARD_FEATURES, CARD_INDICATORS, PCA_FEATURES
 from fareguard.learning.indicators import HOT_POSITIONS, stack_indicators, with_positions
 from fareguard.learning.stages import Logarithm, Select, Standardize
 from fareguard.operators.transactions import clean_card_transactions, clean_pca_transactions, fraud_rates
@@ -30,8 +24,9 @@ def pca_features(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes them with their vector to ``features``, and the fitted mean and deviation to ``fitted_features``.
     """
     transactions = clean_pca_transactions(read_table(spark, data_dir, "pca_txns"))
-    fitted = pca_feature_pipeline().fit(transactions)
-    table = fitted.transform(transactions).select("txn_id", F.col("fraud_class").alias("label"), *PCA_NUMBERS, "features")
+    fitted = PCA_FEATURES.pipeline().fit(transactions)
+    label = F.col("fraud_class").alias("label")
+    table = fitted.transform(transactions).select("txn_id", label, *PCA_FEATURES.numbers, "features")
     return _write_features(Output(spark, output_dir), fitted, table)
 
 
@@ -42,7 +37,7 @@ def card_features(spark: SparkSession, data_dir: str, output_dir: str | None = N
     its vector to ``features``, and the vocabularies, mean and deviation to ``fitted_features``.
     """
     transactions = clean_card_transactions(read_table(spark, data_dir, "card_txns"))
-    fitted = card_feature_pipeline().fit(transactions)
+    fitted = CARD_FEATURES.pipeline().fit(transactions)
     return _write_features(Output(spark, output_dir), fitted, _card_feature_table(fitted, transactions))
 
 
@@ -53,7 +48,7 @@ def apply_saved_features(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     folder = Output(spark, output_dir).path(FITTED_FEATURES)
     transactions = clean_card_transactions(read_table(spark, data_dir, "card_txns"))
-    card_feature_pipeline().fit(transactions.where("is_fraud IS NOT NULL")).write().overwrite().save(folder)
+    CARD_FEATURES.pipeline().fit(transactions.where("is_fraud IS NOT NULL")).write().overwrite().save(folder)
     return _card_feature_table(PipelineModel.load(folder), transactions.where("is_fraud IS NULL")).drop("features")
 
 
@@ -84,8 +79,8 @@ def _card_feature_table(fitted: PipelineModel, transactions: DataFrame) -> DataF
     return fitted.transform(transactions).select(
         "txn_id",
         F.array_join(F.col(HOT_POSITIONS).cast("array<string>"), ",").alias(HOT_POSITIONS),
-        *CARD_NUMBERS,
-        F.lit(indicators.width() + len(CARD_NUMBERS)).alias("width"),
+        *CARD_FEATURES.numbers,
+        F.lit(indicators.width() + len(CARD_FEATURES.numbers)).alias("width"),
         "features",
     )
 
@@ -93,6 +88,9 @@ def _card_feature_table(fitted: PipelineModel, transactions: DataFrame) -> DataF
 def _write_features(output: Output, fitted: PipelineModel, table: DataFrame) -> DataFrame:
     written, _ = concurrently(
         output.spark,
-        [lambda: output.write("features", table), lambda: fitted.write().overwrite().save(output.path(FITTED_FEATURES))],
+        [
+            lambda: output.write("features", table),
+            lambda: fitted.write().overwrite().save(output.path(FITTED_FEATURES)),
+        ],
     )
     return written.drop("features")

@@ -50,7 +50,8 @@ FROM {INDICATOR_VALUES} GROUP BY block, feature, feature_value"""
 PCA_FEATURES = f"""
 SELECT txn_id, fraud_class AS label, {_log("raised")} AS log_amount, {_standardized("seconds")} AS time_z,
        {", ".join(f"{finite(name)} AS {name}" for name in COMPONENTS)}
-FROM (SELECT *, if(amount = 0, 0.01, {finite("amount")}) AS raised, {finite("elapsed_seconds")} AS seconds FROM pca_txns)"""
+FROM (SELECT *, if(amount = 0, 0.01, {finite("amount")}) AS raised, {finite("elapsed_seconds")} AS seconds
+      FROM pca_txns)"""
 
 CUSTOM_FEATURE_STAGE = f"""
 SELECT *, {_standardized("logged")} AS scaled

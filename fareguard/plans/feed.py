@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareguard.functions.text import DECIMAL, INTEGER, code_text, matches
+from fareguard.functions.values import computed_once
 from fareguard.operators.columns import missing_to_null
 from fareguard.operators.ordering import number_rows
 from fareguard.operators.transactions import CODES, FILLED_CATEGORIES
@@ -40,6 +41,7 @@ def validate_feed_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     )
     faulty = (
         _read_members(spark, data_dir)
+        .withColumn("keys", computed_once(json_objects.all_members()["key"]))
         .where(problem.isNotNull())
         .select(
             "line_id",
@@ -54,11 +56,9 @@ def validate_feed_lines(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's top-level keys in the order of a sorted header, and how many objects carry each."""
-    counts, objects = _count_with_total(
-        _read_objects(spark, data_dir), F.array_distinct("keys"), "key_name", F.count("*").alias("line_count")
-    )
-    return number_rows(counts, ["key_name"], "header_position").select(
-        "key_name",
+    counts, objects = _count_items(_read_objects(spark, data_dir), json_objects.all_members()["key"])
+    return number_rows(counts, ["item"], "header_position").select(
+        F.col("item").alias("key_name"),
         F.col("header_position").cast("int"),
         "line_count",
         F.try_divide("line_count", F.lit(objects)).alias("line_share"),
@@ -71,20 +71,16 @@ def feed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     ``value_type`` is the narrowest type that fits. ``loaded_type`` is what a loader without nullable integers
     and booleans would make of the field, given its gaps.
     """
-    members = (
-        _read_objects(spark, data_dir)
-        .withColumn("repeats", F.size(F.array_distinct("keys")) < F.size("keys"))
-        .select("keys", "tokens", "repeats", F.posexplode(F.array_append("keys", F.lit(None).cast("string"))))
-        .where(~F.col("repeats") | F.col("col").isNull() | (F.array_position("keys", F.col("col")) == F.col("pos") + 1))
-        .select(F.col("col").alias("key_name"), _token_type(F.get("tokens", F.col("pos"))).alias("token_type"))
+    typed_members = F.transform(
+        json_objects.all_members(),
+        lambda member: F.struct(member["key"].alias("key_name"), _token_type(member["token"]).alias("token_type")),
     )
-    tallies = materialize(members.groupBy("key_name", "token_type").count())
-    objects = sum(row["count"] for row in tallies.where("key_name IS NULL").collect())
+    tallies, objects = _count_items(_read_objects(spark, data_dir), typed_members)
 
     def only(*types: str) -> Column:
         return F.bool_and(F.col("token_type").isin(*types))
 
-    values = F.zeroifnull(F.sum(F.when(F.col("token_type").isNotNull(), F.col("count"))))
+    values = F.zeroifnull(F.sum(F.when(F.col("token_type").isNotNull(), F.col("line_count"))))
     narrowest = (
         F.when(values == 0, "empty")
         .when(only("boolean"), "boolean")
@@ -99,7 +95,7 @@ def feed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(value_type)
     )
     return (
-        tallies.where("key_name IS NOT NULL")
+        tallies.select("item.*", "line_count")
         .groupBy("key_name")
         .agg((objects - values).alias("missing_count"), narrowest.alias("value_type"))
         .withColumn("loaded_type", loaded_type)
@@ -113,13 +109,12 @@ def unseen_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.struct(F.lit(name).alias("feature"), text.alias("feature_value")) for name, text in as_text.items()]
     )
     feed = readable_transactions(decode_feed(read_table(spark, data_dir, "card_txn_lines"), CATEGORY_FIELDS))
-    seen, objects = _count_with_total(
-        feed, values, "value", F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
-    )
+    seen, objects = _count_items(feed, values)
+    line_share = F.try_divide("line_count", F.lit(objects)).alias("line_share")
     reviewed = read_table(spark, data_dir, "card_txns").where("is_fraud IS NOT NULL").select(*CATEGORY_FIELDS)
     known = missing_to_null(reviewed).select(F.inline(values)).distinct()
     return (
-        seen.select("value.*", "line_count", F.try_divide("line_count", F.lit(objects)).alias("line_share"), "first_line_id")
+        seen.select("item.*", "line_count", line_share, "first_line_id")
         .where("feature_value IS NOT NULL")
         .join(known, ["feature", "feature_value"], "left_anti")
     )
@@ -130,18 +125,20 @@ def _read_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_members(spark, data_dir).where(F.col("keys").isNotNull())
+    return _read_members(spark, data_dir).where(F.col("members").isNotNull())
 
 
-def _count_with_total(lines: DataFrame, items: Column, name: str, *aggregates: Column) -> tuple[DataFrame, int]:
-    """Aggregate lines by each of their items, and count the lines in the same parse of the feed.
+def _count_items(lines: DataFrame, items: Column) -> tuple[DataFrame, int]:
+    """Each ``item`` with its ``line_count`` and ``first_line_id``, and the number of all lines.
 
-    Every line gets one more item, a null, whose ``line_count`` is then the number of lines.
+    Every line gets one more item, a null, whose count is that number. So the feed is parsed only once.
     """
-    exploded = lines.withColumn(name, F.explode(F.concat(items, F.array(F.lit(None)))))
-    counts = materialize(exploded.groupBy(name).agg(*aggregates))
-    line_total = sum(row.line_count for row in counts.where(F.col(name).isNull()).collect())
-    return counts.where(F.col(name).isNotNull()), line_total
+    exploded = lines.select("line_id", F.explode(F.concat(items, F.array(F.lit(None)))).alias("item"))
+    counts = materialize(
+        exploded.groupBy("item").agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
+    )
+    all_lines = sum(row.line_count for row in counts.where("item IS NULL").collect())
+    return counts.where("item IS NOT NULL"), all_lines
 
 
 def _token_type(token: Column) -> Column:

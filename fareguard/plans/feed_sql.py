@@ -16,7 +16,7 @@ def last_members(objects: str, id_column: str) -> str:
         QUALIFY member.id = max(member.id) OVER (PARTITION BY {id_column}, member.key))"""
 
 
-FEED_OBJECTS = f"(SELECT * FROM (SELECT line_id, {json_object('raw_line')} AS object FROM card_txn_lines) WHERE object IS NOT NULL)"
+FEED_OBJECTS = f"(SELECT line_id, {json_object('raw_line')} AS object FROM card_txn_lines WHERE object IS NOT NULL)"
 FEED_MEMBERS = last_members(FEED_OBJECTS, "line_id")
 
 TYPED_MEMBER = {
@@ -39,7 +39,8 @@ WITH keyed AS (
            list_sort(list_distinct(list_filter(found, lambda name: NOT list_contains(expected, name)))) AS extra
     FROM card_txn_lines)
 SELECT line_id,
-       CASE WHEN regexp_full_match(coalesce(raw_line, ''), '[ \t\r\n]*') THEN 'blank' WHEN found IS NULL THEN 'not_object'
+       CASE WHEN regexp_full_match(coalesce(raw_line, ''), '[ \t\r\n]*') THEN 'blank'
+            WHEN found IS NULL THEN 'not_object'
             WHEN missing <> [] THEN 'missing_keys' WHEN extra <> [] THEN 'extra_keys' END AS problem,
        CASE WHEN found IS NOT NULL THEN coalesce(array_to_string(missing, ','), '') END AS missing_keys,
        CASE WHEN found IS NOT NULL THEN coalesce(array_to_string(extra, ','), '') END AS extra_keys

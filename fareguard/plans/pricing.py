@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareguard.functions.demand import DEFAULT_ELASTICITY, DEFAULT_SUPPLY, MAX_PRICE, MIN_PRICE, DemandModel
 from fareguard.functions.values import snap_to_zero, total
-from fareguard.operators.columns import missing_to_null
-from fareguard.operators.listings import fill_weeks, having, measures, summarize, with_outcome, with_week
+from fareguard.operators.columns import having, missing_to_null
+from fareguard.operators.listings import fill_weeks, measures, summarize, with_outcome, with_week
 from fareguard.operators.lookup import lookup
 from fareguard.operators.pricing import SUPPLY_TOLERANCE, clean_plans, clearing_prices, fit_elasticity, recommend_prices
-from fareguard.plans.bookings import CATEGORY, read_listings
+from fareguard.plans.bookings import CATEGORY, clean_bookings
 from fareguard.sources.output import Output
 from fareguard.sources.tables import read_table
 from fareguard.workspace import materialize
@@ -28,21 +30,44 @@ def reprice_history(
     vehicle_id: int | None = None,
 ) -> DataFrame:
     """Recommend a price for every past listing, or one vehicle's, at a nominal supply. Writes ``recommendations``."""
-    listings = read_listings(spark, data_dir)
-    if vehicle_id is not None:
-        listings = listings.where(F.col("vehicle_id") == vehicle_id)
+    listings = clean_bookings(spark, data_dir, vehicle_id).withColumnRenamed("price", "listed_price")
     recommendations = recommend_prices(listings, supply).select(
-        "listing_id", "vehicle_id", "listing_date", F.col("price").alias("listed_price"), "recommended_price", "feasible"
+        "listing_id", "vehicle_id", "listing_date", "listed_price", "recommended_price", "feasible"
     )
     return Output(spark, output_dir).write("recommendations", recommendations)
 
 
+def supply_sensitivity(
+    spark: SparkSession, data_dir: str, supplies: Sequence[float] = (1, 2, 5, 10, 20, 30, 50, 100)
+) -> DataFrame:
+    """How each category's recommended prices depend on the assumed supply, which the history does not record.
+
+    Gives the mean recommendation at each supply, the shares pinned to the lowest and highest price, and the mean
+    distance from the listed prices. The supply with the least distance is the one that hosts seem to assume.
+    """
+    listings = having(clean_bookings(spark, data_dir), CATEGORY).withColumn(
+        "supply", F.explode(F.lit(sorted(set(map(float, supplies)))))
+    )
+    recommended = F.col("recommended_price")
+    return (
+        recommend_prices(listings.where("listing_date IS NOT NULL AND demand_supply_ratio >= 0"), "supply")
+        .groupBy(CATEGORY, "supply")
+        .agg(
+            *measures("listings"),
+            F.avg(recommended).alias("mean_recommended"),
+            F.avg((recommended == MIN_PRICE).cast("int")).alias("floor_share"),
+            F.avg((recommended == MAX_PRICE).cast("int")).alias("ceiling_share"),
+            F.avg(F.abs(F.col("price") - recommended)).alias("mean_distance"),
+        )
+    )
+
+
 def weekly_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's weekly bookings and revenue, with its listed prices set against the recommended ones."""
     listed, recommended = F.col("price"), F.col("recommended_price")
     compared = listed.isNotNull() & recommended.isNotNull()
     weekly = (
-        having(with_week(recommend_prices(read_listings(spark, data_dir))), CATEGORY)
+        having(with_week(recommend_prices(clean_bookings(spark, data_dir))), CATEGORY)
         .groupBy(CATEGORY, "week_end")
         .agg(
             *measures("listings", "bookings", "revenue"),
@@ -58,8 +83,10 @@ def weekly_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_rate_by_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each category is listed below, at and above the recommended price, and how it then books."""
     listed, recommended = F.col("price"), F.col("recommended_price")
-    stance = F.when(listed < recommended, "below").when(listed == recommended, "equal").when(listed > recommended, "above")
-    listings = recommend_prices(with_outcome(read_listings(spark, data_dir))).withColumn("stance", stance)
+    stance = (
+        F.when(listed < recommended, "below").when(listed == recommended, "equal").when(listed > recommended, "above")
+    )
+    listings = recommend_prices(with_outcome(clean_bookings(spark, data_dir))).withColumn("stance", stance)
     stances = summarize(listings, [CATEGORY, "stance"], ["listings", "booking_rate", "revenue_per_listing"])
     share = F.col("listings") / F.sum("listings").over(Window.partitionBy(CATEGORY))
     return stances.select(CATEGORY, "stance", "listings", share.alias("share"), "booking_rate", "revenue_per_listing")
@@ -68,19 +95,19 @@ def booking_rate_by_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def elastic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand and revenue that the default model expects of every listing at its listed price."""
     demand = DemandModel("demand_supply_ratio").demand_at("price")
-    return read_listings(spark, data_dir).select(
+    return clean_bookings(spark, data_dir).select(
         "listing_id", demand.alias("demand"), (F.col("price") * demand).alias("expected_revenue")
     )
 
 
 def category_elasticity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each category's price elasticity from its bookings, to test the assumed value of -2."""
-    return fit_elasticity(read_listings(spark, data_dir), CATEGORY)
+    return fit_elasticity(clean_bookings(spark, data_dir), CATEGORY)
 
 
 def reprice_with_fitted_elasticity(spark: SparkSession, data_dir: str, supply: float = DEFAULT_SUPPLY) -> DataFrame:
     """Price every listing with its category's estimated elasticity, or the default if that is not negative."""
-    listings = read_listings(spark, data_dir)
+    listings = clean_bookings(spark, data_dir)
     fitted = fit_elasticity(listings, CATEGORY).select(CATEGORY, F.round("elasticity", 2).alias("elasticity"))
     best_price = DemandModel("demand_supply_ratio", "elasticity").best_price(supply)
     return (

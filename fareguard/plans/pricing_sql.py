@@ -41,6 +41,15 @@ SELECT listing_id, vehicle_id, listing_date, price AS listed_price, recommended_
        CASE WHEN recommended_price IS NOT NULL THEN demand_supply_ratio * pow(55 / 150, 2) <= 30 END AS feasible
 FROM {RECOMMENDED_LISTINGS}"""
 
+SUPPLY_SENSITIVITY = f"""
+SELECT category_grouped, supply, count(*) AS listings, avg(recommended) AS mean_recommended,
+       avg((recommended = 10)::INT) AS floor_share, avg((recommended = 150)::INT) AS ceiling_share,
+       avg(abs(price - recommended)) AS mean_distance
+FROM (SELECT *, {whole_price("55 * sqrt(demand_supply_ratio / supply)")} AS recommended
+      FROM (SELECT *, unnest([1, 2, 5, 10, 20, 30, 50, 100])::DOUBLE AS supply FROM {LISTINGS}
+            WHERE category_grouped IS NOT NULL AND listing_date IS NOT NULL AND demand_supply_ratio >= 0))
+GROUP BY ALL"""
+
 WEEKLY_PRICE_GAP = f"""
 SELECT category_grouped, week_end, count(listing_id) AS listings, {BOOKINGS}, {REVENUE},
        count(price + recommended_price) AS compared,

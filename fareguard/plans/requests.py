@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareguard.functions.dates import calendar_features
+from fareguard.functions.demand import DEFAULT_SUPPLY
+from fareguard.operators.columns import having, union_all
 from fareguard.operators.pricing import quote_requests
+from fareguard.plans.bookings import clean_bookings
 from fareguard.sources.output import Output
-from fareguard.sources.requests import REQUEST_FIELDS, decode_requests
+from fareguard.sources.requests import REQUEST_FIELDS, REQUIRED_KEYS, decode_requests
 from fareguard.sources.tables import read_table
 from fareguard.workspace import cached
 
@@ -23,14 +26,16 @@ def parse_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
         written = Output(spark, output_dir).write_all(
             requests=decoded.where("status = 'ok'").drop("body"), quarantine=decoded.where("status != 'ok'")
         )
-    return written["requests"].unionByName(written["quarantine"].drop("body")).select("request_id", "status", *REQUEST_FIELDS)
+    return union_all(part.select("request_id", "status", *REQUEST_FIELDS) for part in written.values())
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, supply and calendar features of every valid request, with its listed price if it has one."""
     valid = decode_requests(_read_requests(spark, data_dir)).where("status = 'ok'")
     calendar = [feature.alias(name) for name, feature in calendar_features("request_date").items()]
-    features = valid.select("request_id", "demand_supply_ratio", "supply", *calendar, "tmv", "price", "category_grouped")
+    features = valid.select(
+        "request_id", "demand_supply_ratio", "supply", *calendar, "tmv", "price", "category_grouped"
+    )
     return features.distinct()
 
 
@@ -46,6 +51,23 @@ def price_request_batch(spark: SparkSession, data_dir: str, output_dir: str | No
     return quotes.select("request_id", "valid", "price", "feasible", "response")
 
 
+def history_to_requests(
+    spark: SparkSession, data_dir: str, supply: float = DEFAULT_SUPPLY, vehicle_id: int | None = None
+) -> DataFrame:
+    """Turn the dated listings, or one vehicle's, into a request log that can be replayed against the service.
+
+    The result has the columns of ``price_requests``. A request has its listing's id and arrives on its day.
+    """
+    listings = having(clean_bookings(spark, data_dir, vehicle_id), "listing_date").withColumns(
+        {"date": F.col("listing_date"), "supply": F.lit(float(supply))}
+    )
+    return listings.select(
+        F.col("listing_id").alias("request_id"),
+        F.col("date").cast("timestamp_ntz").alias("received_at"),
+        F.to_json(F.struct(*REQUIRED_KEYS), {"ignoreNullFields": "false"}).alias("body"),
+    )
+
+
 def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_requests").select("request_id", "body")
 

@@ -19,7 +19,9 @@ typed AS (
            {_number("demand_supply_ratio")}, {_number("supply")}, {_number("price")}
     FROM bodies LEFT JOIN {last_members("bodies", "request_id")} USING (request_id) GROUP BY request_id, object)
 SELECT request_id,
-       CASE WHEN object IS NULL THEN 'not_object' WHEN found < 5 THEN 'missing_key' WHEN request_date IS NULL THEN 'bad_date'
+       CASE WHEN object IS NULL THEN 'not_object'
+            WHEN found < 5 THEN 'missing_key'
+            WHEN request_date IS NULL THEN 'bad_date'
             WHEN demand_supply_ratio >= 0 AND supply >= 0 THEN 'ok' ELSE 'bad_number' END AS status,
        request_date, tmv, category_grouped, demand_supply_ratio, supply, price
 FROM typed"""

@@ -22,7 +22,8 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 def classify_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each score into a decision at 0.5, and mark it as a true or false positive or negative."""
     predicted, test = F.col("predicted"), F.col("test")
-    outcome = F.concat(F.when(predicted == test, "t").otherwise("f"), F.when(predicted == 1, "p").when(predicted == 0, "n"))
+    side = F.when(predicted == 1, "p").when(predicted == 0, "n")
+    outcome = F.concat(F.when(predicted == test, "t").otherwise("f"), side)
     return (
         read_table(spark, data_dir, "holdout_scores")
         .withColumn("predicted", F.when(F.col("prob").between(0, 1), metrics.decision(F.col("prob"))))
@@ -65,6 +66,16 @@ def fraud_cost_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cost_capture(_read_usable(spark, data_dir), MODEL)
 
 
+def cheapest_threshold(spark: SparkSession, data_dir: str, review_cost: float = 5.0) -> DataFrame:
+    """The score from which each model should flag cases to save the most money, given the cost of one review."""
+    return metrics.cheapest_threshold(_read_usable(spark, data_dir), MODEL, review_cost)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's mean score against its real fraud rate, by tenths. Oversampled models overstate the risk."""
+    return metrics.calibration(_read_usable(spark, data_dir), MODEL)
+
+
 def costliest_alerts(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Each model's alerts with the highest expected loss, for review. A case counts by its latest score."""
     scores = read_table(spark, data_dir, "holdout_scores").select("model_name", "score_id", "case_id", "prob", "amount")

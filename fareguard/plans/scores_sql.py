@@ -2,11 +2,12 @@
 
 # DuckDB skips a range test that Parquet statistics seem to settle, but these statistics ignore NaN.
 IS_PROBABILITY = "isfinite(prob) AND prob BETWEEN 0 AND 1"
+COST = "if(isfinite(amount) AND amount > 0, amount, 0)"
 
 USABLE_SCORES = f"(SELECT * FROM holdout_scores WHERE model_name IS NOT NULL AND {IS_PROBABILITY} AND test IN (0, 1))"
 
 SCORES_AT_THRESHOLDS = f"""(
-    SELECT *, prob > threshold AS flag, if(isfinite(amount) AND amount > 0, amount, 0) AS cost
+    SELECT *, prob > threshold AS flag, {COST} AS cost
     FROM (SELECT *, unnest(range(1, 10))::DOUBLE / 10 AS threshold FROM {USABLE_SCORES}))"""
 
 CLASSIFY_SCORES = f"""
@@ -52,7 +53,8 @@ SELECT model_name, prob, true_positives, false_positives, true_positives / nulli
        false_positives / nullif(negatives, 0) AS false_positive_rate,
        true_positives / (true_positives + false_positives) AS precision_score
 FROM (SELECT DISTINCT model_name, prob,
-             (sum(test) OVER downwards)::BIGINT AS true_positives, (sum(1 - test) OVER downwards)::BIGINT AS false_positives,
+             (sum(test) OVER downwards)::BIGINT AS true_positives,
+             (sum(1 - test) OVER downwards)::BIGINT AS false_positives,
              sum(test) OVER model AS positives, sum(1 - test) OVER model AS negatives
       FROM {USABLE_SCORES}
       WINDOW model AS (PARTITION BY model_name), downwards AS (PARTITION BY model_name ORDER BY prob DESC))"""
@@ -65,10 +67,27 @@ GROUP BY model_name"""
 
 FRAUD_COST_CAPTURE = f"""
 SELECT model_name, threshold, sum(if(flag AND test = 1, cost, 0)) AS caught_amount,
-       sum(if(NOT flag AND test = 1, cost, 0)) AS missed_amount, sum(if(flag AND test = 0, cost, 0)) AS false_alarm_amount,
+       sum(if(NOT flag AND test = 1, cost, 0)) AS missed_amount,
+       sum(if(flag AND test = 0, cost, 0)) AS false_alarm_amount,
        avg(flag::INT) FILTER (test = 1) AS case_recall, caught_amount / nullif(sum(cost * test), 0) AS amount_recall
 FROM {SCORES_AT_THRESHOLDS} GROUP BY model_name, threshold"""
 
+CHEAPEST_THRESHOLD = f"""
+WITH candidates AS (
+    SELECT model_name, prob AS flag_from, count(*) OVER downwards AS flagged,
+           (sum(test) OVER downwards)::BIGINT AS frauds, sum(test * {COST}) OVER downwards AS caught_amount
+    FROM {USABLE_SCORES} WINDOW downwards AS (PARTITION BY model_name ORDER BY prob DESC)
+    UNION ALL
+    SELECT DISTINCT model_name, NULL, 0, 0, 0 FROM {USABLE_SCORES})
+SELECT *, round(caught_amount - 5 * flagged, 2) AS net_saving FROM candidates
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY net_saving DESC, flagged) = 1"""
+
+SCORE_CALIBRATION = f"""
+SELECT model_name, band_low, count(*) AS scored, avg(prob) AS mean_prob, avg(test) AS fraud_rate
+FROM (SELECT score_id, model_name, prob, test, max(if(flag, threshold, 0)) AS band_low
+      FROM {SCORES_AT_THRESHOLDS} GROUP BY ALL)
+GROUP BY ALL"""
+
 COSTLIEST_ALERTS = f"""
 WITH latest AS (
     SELECT * FROM holdout_scores WHERE model_name IS NOT NULL AND case_id IS NOT NULL AND {IS_PROBABILITY}

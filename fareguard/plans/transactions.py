@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareguard.operators.columns import columns_of_type, missing_to_null
-from fareguard.operators.profiling import all_null_columns, approximate_frequent_items, histogram, null_profile, stack_items
+from fareguard.functions.values import finite
+from fareguard.operators.columns import columns_of_type
+from fareguard.operators.profiling import (
+    all_null_columns,
+    approximate_frequent_items,
+    histogram,
+    null_profile,
+    stack_items,
+)
 from fareguard.operators.sampling import assign_splits, oversample
 from fareguard.operators.statistics import STATISTICS, approximate_quartiles, describe_columns, describe_groups
 from fareguard.operators.transactions import (
@@ -89,7 +96,7 @@ def fraud_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's fraud rate, money lost to fraud, and the exact distribution of its amounts."""
     transactions = read_table(spark, data_dir, "card_txns").where("account_number IS NOT NULL")
-    amounts = missing_to_null(transactions.select("account_number", "is_fraud", F.col("transaction_amount").alias("value")))
+    amounts = transactions.select("account_number", "is_fraud", finite("transaction_amount").alias("value"))
     sums = {**fraud_counts(), "fraud_amount": F.sum(F.when(F.col("is_fraud"), F.col("value")))}
     return describe_groups(amounts, ["account_number"], sums).select(
         "account_number",

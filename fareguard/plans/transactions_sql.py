@@ -1,7 +1,7 @@
 """The transaction reports and the cleaning in DuckDB SQL."""
 
+from fareguard.plans.overview_sql import column_counts
 from fareguard.plans.shared_sql import FRAUD_COUNTS_AND_RATE, SUMMARY_OF_VALUE, finite, real_time
-from fareguard.sources.schemas import TRANSACTION_FIELDS
 
 
 def _raised(amount: str) -> str:
@@ -24,11 +24,6 @@ SELECT {key}, coalesce(nullif(acq_country, ''), 'None') AS acq_country, {finite(
 FROM (SELECT *, {real_time("transaction_date_time")} AS time FROM {table}) t"""
 
 
-def _null_count(name: str, kind: str) -> str:
-    value = {"double": finite(name), "string": f"nullif({name}, '')"}.get(kind, name)
-    return f"SELECT '{name}', '{kind}', count(*), count(*) - count({value}) FROM card_txns"
-
-
 CLEAN_CARD_TXNS = cleaned_transactions("card_txns", "txn_id")
 
 EXPLORE_PCA_TXNS = f"""
@@ -46,9 +41,9 @@ SELECT column_name, row_count, null_count, null_count / nullif(row_count, 0) AS
             WHEN column_name IN ('account_number', 'customer_id', 'card_cvv', 'entered_cvv', 'card_last4_digits',
                                  'transaction_date_time', 'current_exp_date', 'account_open_date',
                                  'date_of_last_address_change', 'merchant_name') THEN 'dropped'
-            WHEN kind = 'string' THEN 'categorical' WHEN kind = 'boolean' THEN 'boolean' ELSE 'numeric' END AS role
-FROM ({" UNION ALL ".join(_null_count(name, kind) for name, kind in TRANSACTION_FIELDS.items())})
-     counts(column_name, kind, row_count, null_count)"""
+            WHEN data_type = 'string' THEN 'categorical'
+            WHEN data_type = 'boolean' THEN 'boolean' ELSE 'numeric' END AS role
+FROM ({column_counts("card_txns")})"""
 
 CLASS_COUNTS = """
 SELECT dataset, coalesce(class::VARCHAR, 'missing') AS label, count(*) AS txns,

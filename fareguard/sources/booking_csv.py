@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fareguard.functions.dates import parse_day
 from fareguard.functions.text import DIGITS, matches, parse_decimal, parse_integer
+from fareguard.functions.values import computed_once
+from fareguard.sources.files import STANDARD_QUOTING
 from fareguard.sources.schemas import LISTING_FIELDS, ddl
 
 # Spark's CSV parser pads short lines and repairs stray quotes, so a line's shape is checked apart.
@@ -31,7 +33,7 @@ def decode_booking_lines(lines: DataFrame) -> DataFrame:
     name of the first unfit field, and the line keeps its ``raw_line``.
     """
     line = F.col("raw_line")
-    split = F.from_csv(line, ddl(dict.fromkeys(LISTING_FIELDS, "string")), {"escape": '"'})
+    split = F.from_csv(line, ddl(dict.fromkeys(LISTING_FIELDS, "string")), STANDARD_QUOTING)
     texts = {name: F.col(f"texts.{name}") for name in LISTING_FIELDS}
     unfit = [F.when(text.isNotNull() & F.col(name).isNull(), f"bad_{name}") for name, text in texts.items()]
     reason = (
@@ -41,8 +43,7 @@ def decode_booking_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(*unfit))
     )
     return (
-        # Filters are not pushed below a generator, which keeps Spark from splitting the line again in each.
-        lines.withColumn("texts", F.explode(F.array(F.when(matches(line, _LINE), split))))
+        lines.withColumn("texts", computed_once(F.when(matches(line, _LINE), split)))
         .withColumns({name: _PARSERS[name](text) for name, text in texts.items()})
         .withColumn("reason", reason)
         .select("line_id", *LISTING_FIELDS, "reason", F.when(F.col("reason").isNotNull(), line).alias("raw_line"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # CSV with line breaks inside values cannot be split, so its files are kept small enough for one task each.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# Inner quotes are doubled and nothing else is special. Spark's defaults would eat backslashes and NUL characters.
+STANDARD_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,11 +42,10 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the folder by CSV files with a header. Text survives unchanged; nulls become empty fields."""
-    rows.write.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(
+    rows.write.options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **STANDARD_QUOTING).csv(
         folder,
         mode="overwrite",
         header=True,
-        escape='"',
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -55,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, **option
 
     Without a schema every column is text, unless ``inferSchema=True`` is among the options.
     """
-    return spark.read.options(**{"header": True, "escape": '"', **options}).csv(path, schema=schema)
+    return spark.read.options(**{"header": True, **STANDARD_QUOTING, **options}).csv(path, schema=schema)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:

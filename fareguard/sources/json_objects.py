@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.functions.text import parse_decimal, parse_integer
-from fareguard.functions.values import finite
+from fareguard.functions.values import computed_once, finite
 
 _MARK = "~"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -40,21 +40,33 @@ def field(key: str) -> Column:
 
 
 def with_members(rows: DataFrame, source: str) -> DataFrame:
-    """Add ``keys`` and ``tokens``: parallel arrays of all top-level members, or null if the text is not one object.
+    """Add ``members``: all top-level keys with their last tokens, or null if the text is not one object.
 
-    The arrays run from the last member to the first, so a repeated key is found with its last value first.
+    Unlike :func:`with_fields`, this tells an absent key from a JSON null and keeps unknown keys. Read the result
+    with :func:`member`, :func:`has_member` and :func:`all_members`.
     """
-    keys = F.transform(F.reverse(F.map_keys("members")), _unmark)
-    return (
-        _with_object(rows, source, "map<string, string>", "members")
-        .select("*", F.inline(F.array(F.struct(keys.alias("keys"), F.reverse(F.map_values("members")).alias("tokens")))))
-        .drop("members")
-    )
+    # ``from_json`` leaves a repeated key in the map once for each of its values.
+    keys, tokens = F.map_keys("members"), F.map_values("members")
+    distinct = F.array_distinct(keys)
+    last = F.transform(distinct, lambda key: F.element_at(tokens, -F.array_position(F.reverse(keys), key).cast("int")))
+    members = F.when(F.size(distinct) < F.size(keys), F.map_from_arrays(distinct, last)).otherwise(F.col("members"))
+    return _with_object(rows, source, "map<string, string>", "members").withColumn("members", computed_once(members))
 
 
 def member(key: str) -> Column:
-    """The last token of a key after :func:`with_members`; null if the key is absent or its value is null."""
-    return F.get("tokens", F.array_position("keys", key).cast("int") - 1)
+    """The token of a key; null if the key is absent or its value is null."""
+    return F.try_element_at("members", F.lit(_MARK + key))
+
+
+def has_member(key: str) -> Column:
+    """Whether the object has the key, whatever its value."""
+    return F.map_contains_key("members", _MARK + key)
+
+
+def all_members() -> Column:
+    """The object as an array of ``key`` and ``token``."""
+    keys = F.transform(F.map_keys("members"), _unmark)
+    return F.arrays_zip(keys.alias("key"), F.map_values("members").alias("token"))
 
 
 def is_string(token: Column) -> Column:
@@ -102,5 +114,4 @@ def _with_object(rows: DataFrame, source: str, object_type: str, name: str) -> D
     parsed = F.from_json(framed, f"items array<{object_type}>, error string", _STRICT)
     items = F.col(f"{name}.items")
     is_one_object = F.col(f"{name}.error").isNull() & (F.size(items) == 2) & F.get(items, 1)["end"].isNotNull()
-    # Filters are not pushed below a generator, which keeps Spark from repeating the parse inside each of them.
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, F.when(is_one_object, F.get(items, 0)))
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, F.when(is_one_object, F.get(items, 0)))

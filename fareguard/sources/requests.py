@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.functions.dates import parse_day
-from fareguard.sources.json_objects import as_number, as_string, member, with_members
+from fareguard.sources.json_objects import as_number, as_string, has_member, member, with_members
 
 REQUIRED_KEYS = ["date", "tmv", "category_grouped", "demand_supply_ratio", "supply"]
 
@@ -25,13 +25,13 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     """Add the typed fields of ``body``, and a ``status`` that is ``ok`` or says why it cannot be priced."""
     fields = {name: decode(member(key)) for name, (key, decode) in REQUEST_FIELDS.items()}
     status = (
-        F.when(F.col("keys").isNull(), "not_object")
-        .when(F.size(F.array_except(F.lit(REQUIRED_KEYS), "keys")) > 0, "missing_key")
+        F.when(F.col("members").isNull(), "not_object")
+        .when(F.array_contains(F.array(*map(has_member, REQUIRED_KEYS)), False), "missing_key")
         .when(F.col("request_date").isNull(), "bad_date")
         .when((F.col("demand_supply_ratio") >= 0) & (F.col("supply") >= 0), "ok")
         .otherwise("bad_number")
     )
-    return with_members(requests, "body").withColumns(fields).withColumn("status", status).drop("keys", "tokens")
+    return with_members(requests, "body").withColumns(fields).withColumn("status", status).drop("members")
 
 
 def price_response(price: Column) -> Column:

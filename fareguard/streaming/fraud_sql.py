@@ -14,5 +14,6 @@ FROM card_txns WHERE txn_date IS NOT NULL AND merchant_category_code <> '' GROUP
 DAILY_MODEL_QUALITY = f"""
 SELECT model_name, scored_at::DATE AS score_date, count(*) AS scored, count(*) FILTER (test = 1) AS frauds,
        count(*) FILTER (prob > 0.5) AS flagged, count(*) FILTER (test = 1 AND prob > 0.5) AS caught,
-       coalesce(caught / nullif(flagged, 0), 0) AS precision_score, coalesce(caught / nullif(frauds, 0), 0) AS recall_score
+       coalesce(caught / nullif(flagged, 0), 0) AS precision_score,
+       coalesce(caught / nullif(frauds, 0), 0) AS recall_score
 FROM {USABLE_SCORES} WHERE scored_at IS NOT NULL GROUP BY 1, 2"""

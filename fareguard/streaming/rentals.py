@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fareguard.functions.dates import hour_start
 from fareguard.functions.demand import MAX_PRICE
-from fareguard.operators.listings import clean_listings, having, measures, with_week
+from fareguard.operators.columns import having
+from fareguard.operators.listings import clean_listings, measures, with_week
 from fareguard.operators.ordering import latest_per_key
 from fareguard.operators.pricing import quote_requests
 from fareguard.operators.upsert import MonthlyTable

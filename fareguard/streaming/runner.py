@@ -54,7 +54,8 @@ def append_to_folders(stream: DataFrame, output: Output, folders: Mapping[str, S
 
     def append(batch: DataFrame, batch_id: int) -> None:
         for name, select in folders.items():
-            select(batch).write.save(f"{output.path(name)}/batch_id={batch_id}", _format(name), mode="overwrite", **_FULL_PRECISION)
+            writer = select(batch).write.format(_format(name)).options(**_FULL_PRECISION)
+            writer.save(f"{output.path(name)}/batch_id={batch_id}", mode="overwrite")
 
     run_stream(stream, output, append, every)
 
@@ -79,7 +80,7 @@ def keep_table_current(
 
     table = MonthlyTable(output.spark, output.path(name), stamped(totals, 0).schema, key[0])
     merge = partial(latest_per_key, key=key, version=["batch_id"])
-    run_stream(totals, output, lambda changed, batch_id: table.upsert(stamped(changed, batch_id), merge), every, "update")
+    run_stream(totals, output, lambda rows, batch_id: table.upsert(stamped(rows, batch_id), merge), every, "update")
     return table.read().drop("batch_id")
 
 

@@ -28,9 +28,13 @@ TIMES = [
     "",
     None,
 ]
-DAY_TEXTS = ["2025-12-29", "2026-1-5", "2024-02-29", "2025-06-01", "2025-02-29", "2025/01/05", "2025-01-05T00", " 2025-01-05", ""]
-NOT_OBJECTS = [None, "", " \t\r\n", "null", "5", '"text"', '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', "{'a': 1}", "a=1&b=2"]
-JSON_VALUES = ['""', "null", "true", '"true"', "5", "5.0", '"05"', '"-7"', '"1e2"', "-2.5e1", '"12,50"', '" 5"', "[1]", '{"x": 1, "x": 2}']
+GOOD_DAYS = ["2025-12-29", "2026-1-5", "2024-02-29", "2025-06-01"]
+BAD_DAYS = ["2025-02-29", "2025/01/05", "2025-01-05T00", " 2025-01-05", ""]
+NOT_OBJECTS = [None, "", " \t\r\n", "null", "5", '"text"', '[{"a": 1}]']
+NOT_JSON = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', "{'a': 1}", "a=1&b=2"]
+JSON_NUMBERS = ["5", "5.0", '"05"', '"-7"', '"1e2"', "-2.5e1", '"12,50"', '" 5"']
+JSON_VALUES = ['""', "null", "true", '"true"', *JSON_NUMBERS, "[1]", '{"x": 1, "x": 2}']
+MERCHANTS = ['a "b", c', "back\\slash\\", "two\nlines", "cr\rcrlf\r\n", " padded ", "#1", '"', "null"]
 
 
 def write_odd_tables(folder, seed=1):
@@ -81,7 +85,8 @@ def _card_transaction(rng, position):
     }
     row = {name: values[kind]() for name, kind in TRANSACTION_FIELDS.items()}
     empty = {"echo_buffer": rng.choice(MISSING_NUMBERS), "transaction_type": rng.choice(["", None])}
-    return {**row, **empty, "txn_id": position, "account_number": _hot_key(rng), "transaction_date_time": rng.choice(TIMES)}
+    identity = {"txn_id": position, "account_number": _hot_key(rng), "transaction_date_time": rng.choice(TIMES)}
+    return row | empty | identity
 
 
 def _json_object(rng, members):
@@ -89,17 +94,19 @@ def _json_object(rng, members):
     if rng.random() < 0.2:
         members.pop(rng.randrange(len(members)))
     if rng.random() < 0.3:
-        members.append((rng.choice(["end", "error", "", "Supply", "a.b", 'q"', "\U0001f697", rng.choice(members)[0]]), rng.choice(JSON_VALUES)))
+        extra_key = rng.choice(["end", "error", "", "Supply", "a.b", 'q"', "\U0001f697", rng.choice(members)[0]])
+        members.append((extra_key, rng.choice(JSON_VALUES)))
     rng.shuffle(members)
     text = "{" + rng.choice([",", " ,\n"]).join(f"{json.dumps(key)}: {value}" for key, value in members) + "}"
-    return rng.choice([*NOT_OBJECTS, "{}"]) if rng.random() < 0.15 else rng.choice([text, f" {text}\n"])
+    return rng.choice([*NOT_OBJECTS, *NOT_JSON, "{}"]) if rng.random() < 0.15 else rng.choice([text, f" {text}\n"])
 
 
 def _feed_line(rng, position):
     row = _card_transaction(rng, position)
-    row["merchant_name"] = rng.choice(['a "b", c', "back\\slash\\", "two\nlines", "cr\rcrlf\r\n", " padded ", "#1", '"', "null"])
+    row["merchant_name"] = rng.choice(MERCHANTS)
     missing = [name for name, value in row.items() if isinstance(value, float) and not math.isfinite(value)]
-    return position, _json_object(rng, [(name, '""' if name in missing else json.dumps(row[name])) for name in TRANSACTION_FIELDS])
+    members = [(name, '""' if name in missing else json.dumps(row[name])) for name in TRANSACTION_FIELDS]
+    return position, _json_object(rng, members)
 
 
 def _booking_line(rng, position):
@@ -110,7 +117,7 @@ def _booking_line(rng, position):
     numbers = ["45", "-2.5", "1e2", "0", "49.99", "3E-1"], ["$45", "inf", "NaN", " 45", "1e999", "4,5", "45d"]
     fields = [
         field(["7", "007", "12", "9" * 18], ["-7", "7.0", "9" * 19]),
-        field(DAY_TEXTS[:4], DAY_TEXTS[4:]),
+        field(GOOD_DAYS, BAD_DAYS),
         field(*numbers),
         field([name for name in CATEGORIES if name] + ["back\\", " ", "two\nlines", '"'], ["x"]),
         field(*numbers),
@@ -125,7 +132,7 @@ def _booking_line(rng, position):
 
 def _price_request(rng, position):
     body = {
-        "date": rng.choice(DAY_TEXTS[:4] * 4 + DAY_TEXTS),
+        "date": rng.choice(GOOD_DAYS * 5 + BAD_DAYS),
         "tmv": 19525,
         "category_grouped": rng.choice(CATEGORIES),
         "demand_supply_ratio": rng.choice([0, 1, 9, 4.70207, 900, 1e-12, -1]),

@@ -1,9 +1,12 @@
 """Building small input tables, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -42,26 +45,42 @@ def run_sql(folder, sql):
     for table in TABLES:
         path = Path(folder) / f"{table}.parquet"
         if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
     described = connection.sql(f"DESCRIBE {sql}").fetchall()
-    return [(name, DUCKDB_TYPES.get(kind, kind.lower())) for name, kind, *_ in described], connection.sql(sql).fetchall()
+    columns = [(name, DUCKDB_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+    return columns, connection.sql(sql).fetchall()
 
 
 def assert_matches_sql(result, folder, sql):
     """The result has the columns, types and rows of the DuckDB query."""
     columns, rows = run_sql(folder, sql)
-    assert result.dtypes == columns
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result.collect(), rows)
 
 
 def assert_same_rows(actual, expected):
     """The two hold the same rows in any order, numbers agreeing to nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for left, right in zip(actual, expected):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
 
 
+def pairwise_auc(scored):
+    """The ROC AUC of (score, label) pairs, by comparing every positive with every negative."""
+    scored = list(scored)
+    margins = np.subtract.outer(*([score for score, label in scored if label == wanted] for wanted in (1, 0)))
+    return (np.sign(margins).mean() + 1) / 2
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _sort_key(row):
     return [f"{value + 0.0:.5e}" if isinstance(value, float) else repr(value) for value in row]
 

@@ -11,6 +11,8 @@ from fareguard.plans import (
     features_sql,
     feed,
     feed_sql,
+    overview,
+    overview_sql,
     pricing,
     pricing_sql,
     requests,
@@ -22,10 +24,10 @@ from fareguard.plans import (
 )
 from fareguard.sources.schemas import TABLES
 from fareguard.streaming import fraud, fraud_sql, rentals, rentals_sql
-from tests.odd_tables import write_odd_tables
 from tests.support import add_rows, assert_matches_sql
 
 JOBS_AND_SQL = {
+    overview.table_overview: overview_sql.TABLE_OVERVIEW,
     feed.convert_feed_to_csv: feed_sql.CONVERT_FEED_TO_CSV,
     feed.validate_feed_lines: feed_sql.VALIDATE_FEED_LINES,
     feed.feed_keys: feed_sql.FEED_KEYS,
@@ -50,12 +52,15 @@ JOBS_AND_SQL = {
     scores.threshold_curve: scores_sql.THRESHOLD_CURVE,
     scores.pr_auc_and_log_loss: scores_sql.PR_AUC_AND_LOG_LOSS,
     scores.fraud_cost_capture: scores_sql.FRAUD_COST_CAPTURE,
+    scores.cheapest_threshold: scores_sql.CHEAPEST_THRESHOLD,
+    scores.score_calibration: scores_sql.SCORE_CALIBRATION,
     scores.costliest_alerts: scores_sql.COSTLIEST_ALERTS,
     scores.compare_models: scores_sql.COMPARE_MODELS,
     booking_loads.load_booking_csv: booking_loads_sql.LOAD_BOOKING_CSV,
     booking_loads.booking_study: booking_loads_sql.BOOKING_STUDY,
     booking_loads.merge_booking_updates: booking_loads_sql.MERGE_BOOKING_UPDATES,
     booking_loads.refresh_recommendations: booking_loads_sql.REFRESH_RECOMMENDATIONS,
+    bookings.clean_bookings: bookings_sql.CLEAN_BOOKINGS,
     bookings.head_rows: bookings_sql.HEAD_ROWS,
     bookings.describe_bookings: bookings_sql.DESCRIBE_BOOKINGS,
     bookings.most_common: bookings_sql.MOST_COMMON,
@@ -72,11 +77,14 @@ JOBS_AND_SQL = {
     bookings.booking_rate_by_price: bookings_sql.BOOKING_RATE_BY_PRICE,
     bookings.revenue_ranking: bookings_sql.REVENUE_RANKING,
     bookings.describe_by_vehicle: bookings_sql.DESCRIBE_BY_VEHICLE,
+    bookings.vehicle_daily_series: bookings_sql.VEHICLE_DAILY_SERIES,
     bookings.extreme_vehicle_series: bookings_sql.EXTREME_VEHICLE_SERIES,
     requests.parse_requests: requests_sql.PARSE_REQUESTS,
     requests.request_features: requests_sql.REQUEST_FEATURES,
     requests.price_request_batch: requests_sql.PRICE_REQUEST_BATCH,
+    requests.history_to_requests: requests_sql.HISTORY_TO_REQUESTS,
     pricing.reprice_history: pricing_sql.REPRICE_HISTORY,
+    pricing.supply_sensitivity: pricing_sql.SUPPLY_SENSITIVITY,
     pricing.weekly_price_gap: pricing_sql.WEEKLY_PRICE_GAP,
     pricing.booking_rate_by_adoption: pricing_sql.BOOKING_RATE_BY_ADOPTION,
     pricing.elastic_demand: pricing_sql.ELASTIC_DEMAND,
@@ -98,11 +106,6 @@ JOBS_AND_SQL = {
 every_job = pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
