@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SMALLEST_AMOUNT = 0.01
+TASKS_PER_GROUP = 512
 
 
 def as_column(value: Column | str | float) -> Column:
@@ -66,3 +67,11 @@ def raise_zero_amount(amount: Column | str) -> Column:
 def logistic(log_odds: Column | str) -> Column:
     """The probability that belongs to the given log-odds."""
     return 1 / (1 + F.exp(-as_column(log_odds)))
+
+
+def task_group() -> Column:
+    """A key shared by the rows of neighbouring tasks.
+
+    Sketches are merged by this key first, so that no single task has to merge one from every input split.
+    """
+    return F.floor(F.spark_partition_id() / TASKS_PER_GROUP)

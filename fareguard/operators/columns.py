@@ -29,11 +29,12 @@ def columns_of_type(rows: DataFrame, *kinds: str) -> list[str]:
     return [name for name, kind in rows.dtypes if kind in kinds]
 
 
-def missing_to_null(rows: DataFrame) -> DataFrame:
-    """Turn NaN, infinities and empty text into null in every column."""
-    numbers = {name: finite(name) for name in columns_of_type(rows, "float", "double")}
-    texts = {name: non_empty(name) for name in columns_of_type(rows, "string")}
-    return rows.withColumns(numbers | texts)
+def missing_to_null(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn NaN, infinities and empty text into null in every column but those to ``keep``."""
+    cleaners = {"float": finite, "double": finite, "string": non_empty}
+    return rows.withColumns(
+        {name: cleaners[kind](name) for name, kind in rows.dtypes if kind in cleaners and name not in keep}
+    )
 
 
 def having(rows: DataFrame, *names: str) -> DataFrame:

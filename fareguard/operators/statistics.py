@@ -11,17 +11,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareguard.functions.values import total
-from fareguard.operators.columns import stack_numbers
+from fareguard.functions.values import constant, finite, task_group, total
 from fareguard.operators.ordering import running_totals
 from fareguard.workspace import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 STATISTICS = ["n", "mean", "std", "min_value", *QUARTILES, "max_value"]
 
-# A sketch misplaces a quantile by at most 1 / SKETCH_ACCURACY of the values; a bracket allows ten times that.
-SKETCH_ACCURACY = 10_000
-BRACKET_MARGIN = 10 / SKETCH_ACCURACY
+# A KLL sketch of this size places a quantile within 0.0004 of the values, 99 times in 100.
+SKETCH_SIZE = 8_192
+BRACKET_MARGIN = 0.001
+MIN_BRACKETED_VALUES = 10_000
 
 
 def describe_groups(rows: DataFrame, by: Sequence[str], sums: Mapping[str, Column] | None = None) -> DataFrame:
@@ -38,13 +38,11 @@ def describe_groups(rows: DataFrame, by: Sequence[str], sums: Mapping[str, Colum
     ranked = running_totals(counts.withColumn("mass", value * weight), by, ["value"], ["weight", "mass"])
 
     deviation = value - F.try_divide("mass_total", "weight_total")
-    variance = F.try_divide(F.sum(weight * deviation * deviation), n - 1)
-    std = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sqrt(variance))
     return ranked.groupBy(*by).agg(
         *[total(name).alias(name) for name in sums],
         n.alias("n"),
         F.try_divide(F.sum("mass"), n).alias("mean"),
-        F.when(n > 1, std).alias("std"),
+        _deviation(F.sum(weight * deviation * deviation), n, F.min(value), F.max(value)).alias("std"),
         F.min(value).alias("min_value"),
         *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
         F.max(value).alias("max_value"),
@@ -55,47 +53,87 @@ def describe_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per ``column_name`` with ``row_count`` and the statistics of :func:`describe_groups`.
 
     NaN and infinities count as null. The first of two scans takes the moments, and sketches a narrow bracket
-    around each quartile. The second moves every value outside the brackets to a bracket's edge. That keeps
-    the order, and so the exact quartiles, but leaves under one percent of the values to be shuffled.
+    around each quartile. The second merely counts the values between the brackets, which leaves under one percent
+    of them to be shuffled and ranked. Should a quartile lie outside its bracket, all values are ranked after all.
     """
-    values = stack_numbers(rows, names, "column_name")
-    edges = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
-    overview = materialize(
-        values.groupBy("column_name").agg(
-            F.count("*").alias("row_count"),
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.percentile_approx("value", edges, SKETCH_ACCURACY).alias("edges"),
+    values, value = _stack_by_index(rows, names), F.col("value")
+    shares = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
+    overview = materialize(_sketch_columns(values, shares))
+    known = {row.position: row for row in overview.where(F.col("n") > 0).collect()}
+    means = [known[position].mean if position in known else None for position in range(len(names))]
+    brackets = [
+        known[position].quantiles if position in known and known[position].n >= MIN_BRACKETED_VALUES else None
+        for position in range(len(names))
+    ]
+    deviation = value - constant(means, "array<double>")[F.col("position")]
+
+    def rank(edges: Column) -> DataFrame:
+        counts = values.groupBy("position", *_collapse_between(value, edges)).agg(
+            F.count(value).alias("weight"), F.sum(deviation * deviation).alias("squares")
         )
+        ranked = running_totals(counts, ["position"], ["value", "side"], ["weight"])
+        return materialize(
+            ranked.groupBy("position").agg(
+                *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
+                F.sum("squares").alias("squares"),
+                F.bool_or((F.col("side") != 0) & _holds_a_quartile()).alias("missed"),
+            )
+        )
+
+    quartiles = rank(constant(brackets, "array<array<double>>")[F.col("position")])
+    if not quartiles.where("missed").isEmpty():
+        quartiles = rank(F.lit(None).cast("array<double>"))
+    return (
+        overview.join(quartiles, "position")
+        .withColumn("std", _deviation(F.col("squares"), F.col("n"), F.col("min_value"), F.col("max_value")))
+        .select(_column_name(names), "row_count", *STATISTICS)
     )
-    # The overview has one row per column, however long the table is.
-    counts = (
-        values.join(F.broadcast(overview), "column_name")
-        .withColumn("value", _pull_into_brackets(F.col("value"), [F.col("edges")[i] for i in range(len(edges))]))
-        .groupBy("column_name", "value")
-        .agg(F.count("value").alias("weight"))
-    )
-    quartiles = (
-        running_totals(counts, ["column_name"], ["value"], ["weight"])
-        .groupBy("column_name")
-        .agg(*[_quantile(share).alias(name) for name, share in QUARTILES.items()])
-    )
-    return quartiles.join(F.broadcast(overview), "column_name").select("column_name", "row_count", *STATISTICS)
 
 
 def approximate_quartiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count each column's finite values and estimate their quartiles, in one scan and with mergeable sketches."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY)
-    return (
-        stack_numbers(rows, names, "column_name")
-        .groupBy("column_name")
-        .agg(F.count("value").alias("n"), *[sketch[index].alias(name) for index, name in enumerate(QUARTILES)])
+    overview = _sketch_columns(_stack_by_index(rows, names), list(QUARTILES.values()))
+    quartiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
+    return overview.select(_column_name(names), "n", *quartiles)
+
+
+def _stack_by_index(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per row and column: the column's ``position`` in ``names``, and its finite ``value`` or null."""
+    numbers = F.array(*[F.col(name).cast("double") for name in names])
+    return rows.select(F.posexplode(numbers).alias("position", "value")).withColumn("value", finite("value"))
+
+
+def _column_name(names: Sequence[str]) -> Column:
+    return constant(list(names), "array<string>")[F.col("position")].alias("column_name")
+
+
+def _sketch_columns(values: DataFrame, shares: list[float]) -> DataFrame:
+    """One row per stacked column with its counts, mean, range and estimated ``quantiles`` at the given shares."""
+    partial = values.withColumn("tasks", task_group()).groupBy("position", "tasks")
+    sketches = partial.agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("n"),
+        F.sum("value").alias("sum"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"),
+    )
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), F.lit(shares))
+    return sketches.groupBy("position").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("n").alias("n"),
+        F.try_divide(F.sum("sum"), F.sum("n")).alias("mean"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.when(F.sum("n") > 0, quantiles).alias("quantiles"),
     )
 
 
+def _deviation(squares: Column, n: Column, lowest: Column, highest: Column) -> Column:
+    """The sample deviation from the summed squared distances to the mean; exactly 0 for equal values."""
+    return F.when(n > 1, F.when(lowest == highest, 0.0).otherwise(F.sqrt(F.try_divide(squares, n - 1))))
+
+
 def _quantile(share: float) -> Column:
     """Aggregate ranked values into the one at zero-based position ``(n - 1) * share``."""
     position = (F.col("weight_total") - 1) * share
@@ -104,10 +142,19 @@ def _quantile(share: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def _pull_into_brackets(value: Column, edges: list[Column]) -> Column:
-    """Move a value to the nearest edge below it, or to the first edge, unless it lies in a bracket."""
-    pulled = edges[0]
-    for low, high in zip(edges[::2], edges[1::2]):
-        pulled = F.when(value >= low, F.least(value, high)).otherwise(pulled)
-    # In a short column the margin is only a few values wide, and there is nothing to save.
-    return F.when(value.isNull() | (F.col("n") < SKETCH_ACCURACY), value).otherwise(pulled)
+def _holds_a_quartile() -> Column:
+    """Whether one of the values that a quartile is interpolated from is among this ranked row's."""
+    after_last = F.col("weight_so_far")
+    positions = F.array(*[(F.col("weight_total") - 1) * share for share in QUARTILES.values()])
+    return F.exists(positions, lambda position: (position > after_last - F.col("weight") - 1) & (position < after_last))
+
+
+def _collapse_between(value: Column, edges: Column) -> list[Column]:
+    """A ``value`` and ``side`` that sort like the value itself, but are equal for all values between two brackets.
+
+    ``edges`` holds each bracket's low and high end. Values in a bracket, or without edges, stay and have side 0.
+    """
+    nearest = F.greatest(value, edges[0])
+    for bracket in range(len(QUARTILES)):
+        nearest = F.when(value >= edges[2 * bracket], F.least(value, edges[2 * bracket + 1])).otherwise(nearest)
+    return [F.when(value.isNotNull(), nearest).alias("value"), F.signum(value - nearest).alias("side")]

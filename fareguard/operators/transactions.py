@@ -55,8 +55,9 @@ def clean_card_transactions(transactions: DataFrame) -> DataFrame:
     plain projection, so batches and streams are cleaned alike.
     """
     require_columns(transactions, [*KEPT_COLUMNS, *IDENTIFIERS])
-    time = parse_time(F.col("transaction_date_time"))
-    cleaned = missing_to_null(transactions).withColumns(
+    time = F.col("transaction_date_time")
+    typed = missing_to_null(transactions.withColumn("transaction_date_time", parse_time(time)))
+    cleaned = typed.withColumns(
         {
             "hour": F.zeroifnull(F.hour(time)).cast("string"),
             "day": F.zeroifnull(F.weekday(time)).cast("string"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,15 +73,14 @@ def feed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     ``value_type`` is the narrowest type that fits. ``loaded_type`` is what a loader without nullable integers
     and booleans would make of the field, given its gaps.
     """
-    typed_members = F.transform(
-        json_objects.all_members(),
-        lambda member: F.struct(member["key"].alias("key_name"), _token_type(member["token"]).alias("token_type")),
-    )
-    tallies, objects = _count_items(_read_objects(spark, data_dir), typed_members)
+
+    def typed(member: Column) -> Column:
+        return F.struct(member["key"].alias("key_name"), _token_type(member["token"]).alias("token_type"))
 
     def only(*types: str) -> Column:
         return F.bool_and(F.col("token_type").isin(*types))
 
+    tallies, objects = _count_items(_read_objects(spark, data_dir), json_objects.all_members(), typed)
     values = F.zeroifnull(F.sum(F.when(F.col("token_type").isNotNull(), F.col("line_count"))))
     narrowest = (
         F.when(values == 0, "empty")
@@ -128,14 +129,17 @@ def _read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_members(spark, data_dir).where(F.col("members").isNotNull())
 
 
-def _count_items(lines: DataFrame, items: Column) -> tuple[DataFrame, int]:
-    """Each ``item`` with its ``line_count`` and ``first_line_id``, and the number of all lines.
+def _count_items(
+    lines: DataFrame, items: Column, classify: Callable[[Column], Column] = lambda item: item
+) -> tuple[DataFrame, int]:
+    """Each classified ``item`` with its ``line_count`` and ``first_line_id``, and the number of all lines.
 
     Every line gets one more item, a null, whose count is that number. So the feed is parsed only once.
     """
     exploded = lines.select("line_id", F.explode(F.concat(items, F.array(F.lit(None)))).alias("item"))
+    item = F.when(F.col("item").isNotNull(), classify(F.col("item"))).alias("item")
     counts = materialize(
-        exploded.groupBy("item").agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
+        exploded.groupBy(item).agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     )
     all_lines = sum(row.line_count for row in counts.where("item IS NULL").collect())
     return counts.where("item IS NOT NULL"), all_lines

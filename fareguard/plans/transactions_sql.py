@@ -43,7 +43,7 @@ SELECT column_name, row_count, null_count, null_count / nullif(row_count, 0) AS
                                  'date_of_last_address_change', 'merchant_name') THEN 'dropped'
             WHEN data_type = 'string' THEN 'categorical'
             WHEN data_type = 'boolean' THEN 'boolean' ELSE 'numeric' END AS role
-FROM ({column_counts("card_txns")})"""
+FROM ({column_counts("card_txns")}) WHERE column_name <> 'txn_id'"""
 
 CLASS_COUNTS = """
 SELECT dataset, coalesce(class::VARCHAR, 'missing') AS label, count(*) AS txns,

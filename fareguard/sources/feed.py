@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareguard.functions.values import non_empty
+from fareguard.operators.columns import missing_to_null
 from fareguard.sources import files, json_objects
 from fareguard.sources.output import Output
 from fareguard.sources.schemas import TRANSACTION_FIELDS, ddl
@@ -16,12 +16,12 @@ from fareguard.workspace import cached
 CSV_FOLDER = "transactions.csv"
 CSV_FIELDS = {"line_id": "bigint", **TRANSACTION_FIELDS}
 
-# The feed quotes its ids and codes, and writes a missing value as empty text.
+# The feed quotes its ids and codes, so numbers are accepted with and without quotes.
 _DECODERS = {
     "bigint": json_objects.as_integer,
     "double": json_objects.as_decimal,
     "boolean": json_objects.as_boolean,
-    "string": lambda token: non_empty(json_objects.as_string(token)),
+    "string": json_objects.as_string,
 }
 
 
@@ -31,12 +31,13 @@ def decode_feed(lines: DataFrame, names: Iterable[str] = TRANSACTION_FIELDS) ->
     ``readable`` tells whether the line is exactly one JSON object. Only the others keep their ``raw_line``.
     """
     names, readable = list(names), F.col("fields").isNotNull()
-    return json_objects.with_fields(lines, "raw_line", names).select(
+    typed = json_objects.with_fields(lines, "raw_line", names).select(
         "line_id",
         readable.alias("readable"),
         F.when(~readable, F.col("raw_line")).alias("raw_line"),
         *[_DECODERS[TRANSACTION_FIELDS[name]](json_objects.field(name)).alias(name) for name in names],
     )
+    return missing_to_null(typed, keep=["raw_line"])
 
 
 def readable_transactions(decoded: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 ``from_json`` alone ignores whatever follows the first value, and reads ``5`` and ``"5"`` as the same text.
 Two small additions close these gaps while the text is still parsed once, in the JVM:
 
-* Every JSON string, keys included, gets a leading mark. A decoded value, called a *token* here, is thus a
-  string exactly if it starts with the mark; any other token is the JSON text of a number, boolean or container.
+* Every JSON string, keys included, is marked by a leading space. A decoded value, called a *token* here, is thus
+  a string exactly if it starts with the mark; any other token is the JSON text of a number, boolean or container.
 * The text is parsed as the first item of an array whose second item has an unmarked key. No input can imitate
   that item, so finding it in second place proves that the text was exactly one value.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fareguard.functions.text import parse_decimal, parse_integer
 from fareguard.functions.values import computed_once, finite
 
-_MARK = "~"
+_MARK = " "
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -95,8 +95,8 @@ def unquoted(token: Column) -> Column:
 
 
 def as_decimal(token: Column) -> Column:
-    """A finite decimal number, quoted or not."""
-    return parse_decimal(unquoted(token))
+    """A decimal number, quoted or not. One that is too large for a double is infinite or null."""
+    return F.when(~is_string(token), token.try_cast("double")).when(token != _MARK, parse_decimal(_unmark(token)))
 
 
 def as_integer(token: Column) -> Column:
@@ -104,13 +104,18 @@ def as_integer(token: Column) -> Column:
     return parse_integer(unquoted(token))
 
 
+def _mark_strings(text: Column) -> Column:
+    # A space after a closing quote changes nothing, so only text with escaped quotes needs the slower pattern.
+    by_pattern = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    return F.when(text.contains('\\"'), by_pattern).otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')))
+
+
 def _unmark(text: Column) -> Column:
     return F.substr(text, F.lit(len(_MARK) + 1))
 
 
 def _with_object(rows: DataFrame, source: str, object_type: str, name: str) -> DataFrame:
-    marked = F.regexp_replace(source, _STRING_LITERAL, f'"{_MARK}$1')
-    framed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
+    framed = F.concat(F.lit('{"items":['), _mark_strings(F.col(source)), F.lit(',{"end":""}]}'))
     parsed = F.from_json(framed, f"items array<{object_type}>, error string", _STRICT)
     items = F.col(f"{name}.items")
     is_one_object = F.col(f"{name}.error").isNull() & (F.size(items) == 2) & F.get(items, 1)["end"].isNotNull()

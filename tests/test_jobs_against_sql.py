@@ -82,7 +82,6 @@ JOBS_AND_SQL = {
     requests.parse_requests: requests_sql.PARSE_REQUESTS,
     requests.request_features: requests_sql.REQUEST_FEATURES,
     requests.price_request_batch: requests_sql.PRICE_REQUEST_BATCH,
-    requests.history_to_requests: requests_sql.HISTORY_TO_REQUESTS,
     pricing.reprice_history: pricing_sql.REPRICE_HISTORY,
     pricing.supply_sensitivity: pricing_sql.SUPPLY_SENSITIVITY,
     pricing.weekly_price_gap: pricing_sql.WEEKLY_PRICE_GAP,

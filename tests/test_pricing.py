@@ -3,7 +3,6 @@ import json
 from datetime import datetime
 
 import numpy as np
-import pytest
 
 from fareguard.functions.demand import DemandModel
 from fareguard.operators.pricing import clearing_prices, fit_elasticity, quote_requests

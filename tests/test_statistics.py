@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fareguard.operators import statistics
 from fareguard.operators.profiling import approximate_frequent_items, histogram
 from fareguard.operators.statistics import STATISTICS, describe_columns, describe_groups
 from fareguard.plans import bookings, transactions
@@ -36,7 +37,9 @@ def test_the_deviation_survives_a_large_offset(spark):
     assert describe_groups(values, ["group"]).first().std == pytest.approx(1.0, rel=1e-9)
 
 
-def test_long_columns_keep_exact_quartiles_when_bracketed(spark):
+@pytest.mark.parametrize("sketch_size", [statistics.SKETCH_SIZE, 8], ids=["good sketch", "misleading sketch"])
+def test_long_columns_keep_exact_quartiles(spark, monkeypatch, sketch_size):
+    monkeypatch.setattr(statistics, "SKETCH_SIZE", sketch_size)
     rng, size = np.random.default_rng(0), 60_002
     columns = {
         "long_tail": rng.lognormal(3, 2, size),
