@@ -18,7 +18,7 @@ from fareguard.functions.demand import (
     Operand,
 )
 from fareguard.functions.values import snap_to_zero
-from fareguard.operators.columns import having, missing_to_null
+from fareguard.operators.columns import having, missing_to_null, union_all
 from fareguard.operators.lookup import lookup
 from fareguard.sources.requests import decode_requests, price_response
 from fareguard.workspace import cached, materialize
@@ -60,6 +60,11 @@ def recommend_prices(listings: DataFrame, supply: Operand = DEFAULT_SUPPLY) -> D
     )
 
 
+def priceable(listings: DataFrame) -> DataFrame:
+    """The cleaned listings that get a recommendation. Filtering on the recommendation would compute it twice."""
+    return listings.where("listing_date IS NOT NULL AND demand_supply_ratio >= 0")
+
+
 def clean_plans(plans: DataFrame) -> DataFrame:
     """Null the unusable values of price plans, and give them the default elasticity and nominal price."""
     return missing_to_null(plans).fillna({"elasticity": DEFAULT_ELASTICITY, "nominal_price": DEFAULT_NOMINAL_PRICE})
@@ -107,60 +112,51 @@ def clearing_prices(offers: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Offers have a ``supply`` and a demand curve with negative ``elasticity``; ``by`` is never null. With mixed
     elasticities the price has no closed form, so all pools take Newton steps together. Each step is one join and
-    one aggregate over the distinct curves, and no task ever holds a whole pool. Four or five steps are usual.
+    one aggregate over the distinct curves, and no task ever holds a whole pool. About five steps are usual.
     """
     curves = offers.groupBy(*by, "elasticity", "nominal_price").agg(
         F.count("*").alias("offers"), F.sum("supply").alias("supply"), F.sum("nominal_demand").alias("nominal_demand")
     )
     model = DemandModel("nominal_demand", "elasticity", "nominal_price")
+    demand = model.demand_at("price")
+    evaluation = [F.sum(demand).alias("demand"), F.sum(demand * F.col("elasticity")).alias("demand_slope")]
     limit = F.sum("supply") + SUPPLY_TOLERANCE
-    fits_at_floor = F.sum(model.demand_at(MIN_PRICE)) <= limit
-    feasible = F.sum(model.demand_at(MAX_PRICE)) <= limit
-    middle = math.sqrt(MIN_PRICE * MAX_PRICE)
-    first_guess = F.when(fits_at_floor, MIN_PRICE).when(~feasible, MAX_PRICE).otherwise(middle)
+    fits_at_floor, feasible = (F.sum(model.demand_at(bound)) <= limit for bound in (MIN_PRICE, MAX_PRICE))
+    pool = [*by, "offers", "pooled_supply", "price", "feasible", "lower", "upper"]
 
     with cached(curves):
-        pools = materialize(
-            curves.groupBy(*by).agg(
+        evaluated = (
+            curves.withColumn("price", F.lit(math.sqrt(MIN_PRICE * MAX_PRICE)))
+            .groupBy(*by, "price")
+            .agg(
                 F.sum("offers").alias("offers"),
                 F.sum("supply").alias("pooled_supply"),
                 feasible.alias("feasible"),
-                first_guess.alias("price"),
-                F.lit(MIN_PRICE).alias("too_low"),
-                F.lit(MAX_PRICE).alias("high_enough"),
-                (fits_at_floor | ~feasible).alias("settled"),
+                F.when(feasible, MIN_PRICE).otherwise(MAX_PRICE).alias("lower"),
+                F.when(fits_at_floor, MIN_PRICE).otherwise(MAX_PRICE).alias("upper"),
+                *evaluation,
             )
         )
-        steps = 0
-        while not (unsettled := pools.where("NOT settled").select(*by, "price")).isEmpty():
-            demand = model.demand_at("price")
-            evaluated = (
-                lookup(curves, unsettled, by)
-                .groupBy(*by)
-                .agg(F.sum(demand).alias("demand"), F.sum(demand * F.col("elasticity")).alias("demand_slope"))
-            )
-            advanced = pools.join(evaluated, list(by), "left").withColumns(_next_guess(steps < MAX_NEWTON_STEPS))
-            pools = materialize(advanced.select(pools.columns))
-            steps += 1
-    return pools.select(*by, "offers", "pooled_supply", "price", "feasible")
+        settled: list[DataFrame] = []
+        while True:
+            advanced = materialize(evaluated.withColumns(_next_guess(len(settled) < MAX_NEWTON_STEPS)))
+            settled.append(advanced.where("settled"))
+            unsettled = advanced.where("NOT settled").select(pool)
+            if unsettled.isEmpty():
+                return union_all(settled).select(pool).drop("lower", "upper")
+            evaluated = lookup(curves.drop("offers"), unsettled, by).groupBy(pool).agg(*evaluation)
 
 
 def _next_guess(try_newton: bool) -> dict[str, Column]:
     """A Newton step on log demand over log price, which is exact for a single elasticity.
 
-    A step that leaves the range known to hold the answer is replaced by halving that range, so the search ends.
+    The answer lies from ``lower`` to ``upper``. A step that leaves this range halves it instead, so the search ends.
     """
-    price, demand, settled = F.col("price"), F.col("demand"), F.col("settled")
+    price, demand = F.col("price"), F.col("demand")
     excess = demand / (F.col("pooled_supply") + SUPPLY_TOLERANCE)
-    too_low = F.when(excess > 1, price).otherwise(F.col("too_low"))
-    high_enough = F.when(excess <= 1, price).otherwise(F.col("high_enough"))
+    lower = F.greatest("lower", F.when(excess > 1, price))
+    upper = F.least("upper", F.when(excess <= 1, price))
     newton = price * F.pow(excess, -F.try_divide(demand, "demand_slope"))
-    guess = F.when(F.lit(try_newton) & newton.between(too_low, high_enough), newton).otherwise(
-        F.sqrt(too_low * high_enough)
-    )
-    return {
-        "price": F.when(settled, price).otherwise(guess),
-        "too_low": too_low,
-        "high_enough": high_enough,
-        "settled": settled | (F.abs(guess / price - 1) <= PRICE_PRECISION),
-    }
+    guess = F.when(F.lit(try_newton) & newton.between(lower, upper), newton).otherwise(F.sqrt(lower * upper))
+    settled = (lower == upper) | (F.abs(guess / price - 1) <= PRICE_PRECISION)
+    return {"price": guess, "lower": lower, "upper": upper, "settled": settled}

@@ -58,17 +58,15 @@ def describe_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     values, value = _stack_by_index(rows, names), F.col("value")
     shares = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
-    overview = materialize(_sketch_columns(values, shares))
-    known = {row.position: row for row in overview.where(F.col("n") > 0).collect()}
-    means = [known[position].mean if position in known else None for position in range(len(names))]
-    brackets = [
-        known[position].quantiles if position in known and known[position].n >= MIN_BRACKETED_VALUES else None
-        for position in range(len(names))
-    ]
-    deviation = value - constant(means, "array<double>")[F.col("position")]
+    sketched = _sketch_columns(values, shares)
+    # There is one sketched row per column, however long the table is.
+    overview = [row.asDict() for row in sorted(sketched.collect())]
+    column = constant(overview, f"array<{sketched.schema.simpleString()}>")[F.col("position")]
+    deviation = value - column["mean"]
 
     def rank(edges: Column) -> DataFrame:
-        counts = values.groupBy("position", *_collapse_between(value, edges)).agg(
+        bracketed = values.select("*", *[edges[index].alias(f"edge_{index}") for index in range(len(shares))])
+        counts = bracketed.groupBy("position", *_collapse_between(value, bracketed.columns[2:])).agg(
             F.count(value).alias("weight"), F.sum(deviation * deviation).alias("squares")
         )
         ranked = running_totals(counts, ["position"], ["value", "side"], ["weight"])
@@ -80,11 +78,11 @@ def describe_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
             )
         )
 
-    quartiles = rank(constant(brackets, "array<array<double>>")[F.col("position")])
+    quartiles = rank(F.when(column["n"] >= MIN_BRACKETED_VALUES, column["quantiles"]))
     if not quartiles.where("missed").isEmpty():
         quartiles = rank(F.lit(None).cast("array<double>"))
     return (
-        overview.join(quartiles, "position")
+        quartiles.withColumns({name: column[name] for name in ("row_count", "n", "mean", "min_value", "max_value")})
         .withColumn("std", _deviation(F.col("squares"), F.col("n"), F.col("min_value"), F.col("max_value")))
         .select(_column_name(names), "row_count", *STATISTICS)
     )
@@ -149,12 +147,12 @@ def _holds_a_quartile() -> Column:
     return F.exists(positions, lambda position: (position > after_last - F.col("weight") - 1) & (position < after_last))
 
 
-def _collapse_between(value: Column, edges: Column) -> list[Column]:
+def _collapse_between(value: Column, edges: list[str]) -> list[Column]:
     """A ``value`` and ``side`` that sort like the value itself, but are equal for all values between two brackets.
 
-    ``edges`` holds each bracket's low and high end. Values in a bracket, or without edges, stay and have side 0.
+    ``edges`` names each bracket's low and high end. Values in a bracket, or without edges, stay and have side 0.
     """
     nearest = F.greatest(value, edges[0])
-    for bracket in range(len(QUARTILES)):
-        nearest = F.when(value >= edges[2 * bracket], F.least(value, edges[2 * bracket + 1])).otherwise(nearest)
+    for low, high in zip(edges[::2], edges[1::2]):
+        nearest = F.when(value >= F.col(low), F.least(value, high)).otherwise(nearest)
     return [F.when(value.isNotNull(), nearest).alias("value"), F.signum(value - nearest).alias("side")]

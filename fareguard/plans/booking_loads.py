@@ -16,7 +16,7 @@ from fareguard.operators.upsert import MonthlyTable
 from fareguard.sources.booking_csv import bad_lines, decode_booking_lines, good_listings
 from fareguard.sources.output import Output
 from fareguard.sources.schemas import LISTING_FIELDS
-from fareguard.sources.tables import read_table
+from fareguard.sources.tables import read_for_decoding, read_table
 from fareguard.workspace import cached
 
 LISTING_KEY = ["vehicle_id", "listing_date"]
@@ -29,7 +29,7 @@ def load_booking_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Headers are skipped. Other bad lines go to ``quarantine`` with the reason.
     """
-    with cached(decode_booking_lines(read_table(spark, data_dir, "booking_lines"))) as decoded:
+    with cached(decode_booking_lines(read_for_decoding(spark, data_dir, "booking_lines"))) as decoded:
         listings = clean_listings(good_listings(decoded))
         return Output(spark, output_dir).write_all(listings=listings, quarantine=bad_lines(decoded))["listings"]
 
@@ -41,7 +41,7 @@ def booking_study(spark: SparkSession, data_dir: str, output_dir: str | None = N
     the three reports stacked, with the week, category or vehicle as text in ``item``.
     """
     names = ["listings", "bookings", "revenue", "mean_price", "mean_ratio"]
-    with cached(decode_booking_lines(read_table(spark, data_dir, "booking_lines"))) as decoded:
+    with cached(decode_booking_lines(read_for_decoding(spark, data_dir, "booking_lines"))) as decoded:
         listings = clean_listings(good_listings(decoded))
         written = Output(spark, output_dir).write_all(
             week_report=weekly_series(listings, [], names),

@@ -15,7 +15,7 @@ from fareguard.learning.stages import PositiveProbability
 from fareguard.operators.columns import having
 from fareguard.operators.listings import with_outcome
 from fareguard.operators.metrics import roc_auc
-from fareguard.operators.pricing import recommend_prices
+from fareguard.operators.pricing import priceable, recommend_prices
 from fareguard.operators.sampling import HOLDOUT_SEED, random_bucket
 from fareguard.plans.bookings import CATEGORY, clean_bookings
 from fareguard.sources.output import Output
@@ -113,11 +113,11 @@ def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: fl
     ``raw_difference`` ignores the seasons. ``effect_overall`` dilutes the effect by the hosts who ignore the
     recommendation. Hosts choose for themselves, so this is no substitute for a randomised trial.
     """
-    listings = recommend_prices(with_outcome(clean_bookings(spark, data_dir))).where(F.col("price") > 0)
+    listings = recommend_prices(priceable(with_outcome(clean_bookings(spark, data_dir)))).where(F.col("price") > 0)
     follows = F.abs(F.col("price") - F.col("recommended_price")) <= tolerance * F.col("recommended_price")
     demand_level = F.floor(2 * F.log2(1 + F.col("demand_supply_ratio")))
     strata = (
-        having(listings, CATEGORY, "recommended_price")
+        having(listings, CATEGORY)
         .groupBy(CATEGORY, F.month("listing_date"), demand_level)
         .agg(
             F.count_if(follows).alias("followers"),

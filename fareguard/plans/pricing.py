@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from fareguard.functions.demand import DEFAULT_ELASTICITY, DEFAULT_SUPPLY, MAX_PRICE, MIN_PRICE, DemandModel
 from fareguard.functions.values import snap_to_zero, total
 from fareguard.operators.columns import having, missing_to_null
-from fareguard.operators.listings import fill_weeks, measures, summarize, with_outcome, with_week
+from fareguard.operators.listings import fill_weeks, measures, with_outcome, with_week
 from fareguard.operators.lookup import lookup
-from fareguard.operators.pricing import SUPPLY_TOLERANCE, clean_plans, clearing_prices, fit_elasticity, recommend_prices
+from fareguard.operators.pricing import (
+    SUPPLY_TOLERANCE,
+    clean_plans,
+    clearing_prices,
+    fit_elasticity,
+    priceable,
+    recommend_prices,
+)
 from fareguard.plans.bookings import CATEGORY, clean_bookings
 from fareguard.sources.output import Output
 from fareguard.sources.tables import read_table
@@ -50,7 +57,7 @@ def supply_sensitivity(
     )
     recommended = F.col("recommended_price")
     return (
-        recommend_prices(listings.where("listing_date IS NOT NULL AND demand_supply_ratio >= 0"), "supply")
+        recommend_prices(priceable(listings), "supply")
         .groupBy(CATEGORY, "supply")
         .agg(
             *measures("listings"),
@@ -83,11 +90,13 @@ def weekly_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_rate_by_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each category is listed below, at and above the recommended price, and how it then books."""
     listed, recommended = F.col("price"), F.col("recommended_price")
-    stance = (
-        F.when(listed < recommended, "below").when(listed == recommended, "equal").when(listed > recommended, "above")
+    stance = F.when(listed < recommended, "below").when(listed > recommended, "above").otherwise("equal")
+    listings = priceable(having(with_outcome(clean_bookings(spark, data_dir)), CATEGORY, "price"))
+    stances = (
+        recommend_prices(listings)
+        .groupBy(CATEGORY, stance.alias("stance"))
+        .agg(*measures("listings", "booking_rate", "revenue_per_listing"))
     )
-    listings = recommend_prices(with_outcome(clean_bookings(spark, data_dir))).withColumn("stance", stance)
-    stances = summarize(listings, [CATEGORY, "stance"], ["listings", "booking_rate", "revenue_per_listing"])
     share = F.col("listings") / F.sum("listings").over(Window.partitionBy(CATEGORY))
     return stances.select(CATEGORY, "stance", "listings", share.alias("share"), "booking_rate", "revenue_per_listing")
 

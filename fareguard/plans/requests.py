@@ -1,4 +1,7 @@
-"""The log of the pricing service: decoding its requests and answering them in bulk."""
+"""The log of the pricing service: decoding its requests and answering them in bulk.
+
+A redelivery is an exact copy. Copies are removed after decoding, so that only small rows are shuffled.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from fareguard.operators.pricing import quote_requests
 from fareguard.plans.bookings import clean_bookings
 from fareguard.sources.output import Output
 from fareguard.sources.requests import REQUEST_FIELDS, REQUIRED_KEYS, decode_requests
-from fareguard.sources.tables import read_table
+from fareguard.sources.tables import read_for_decoding
 from fareguard.workspace import cached
 
 
@@ -21,8 +24,7 @@ def parse_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the valid ones to ``requests``, and the others with their body to ``quarantine``.
     """
-    decoded = _once_each(decode_requests(_read_requests(spark, data_dir)))
-    with cached(decoded):
+    with cached(decode_requests(_read_requests(spark, data_dir)).distinct()) as decoded:
         written = Output(spark, output_dir).write_all(
             requests=decoded.where("status = 'ok'").drop("body"), quarantine=decoded.where("status != 'ok'")
         )
@@ -45,7 +47,7 @@ def price_request_batch(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes ``responses`` as JSON with ``request_id`` and ``price``, and invalid requests to ``quarantine``.
     """
     output = Output(spark, output_dir)
-    quotes = output.write("quotes", _once_each(quote_requests(_read_requests(spark, data_dir))))
+    quotes = output.write("quotes", quote_requests(_read_requests(spark, data_dir)).distinct())
     quotes.where("valid").select("request_id", "price").write.json(output.path("responses"), mode="overwrite")
     output.write("quarantine", quotes.where("NOT valid").select("request_id", "status", "body"))
     return quotes.select("request_id", "valid", "price", "feasible", "response")
@@ -69,9 +71,4 @@ def history_to_requests(
 
 
 def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "price_requests").select("request_id", "body")
-
-
-def _once_each(decoded: DataFrame) -> DataFrame:
-    """Remove redeliveries, which are exact copies. Only invalid requests take their body through the shuffle."""
-    return decoded.withColumn("body", F.when(F.col("status") != "ok", F.col("body"))).distinct()
+    return read_for_decoding(spark, data_dir, "price_requests").select("request_id", "body")

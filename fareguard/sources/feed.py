@@ -11,9 +11,10 @@ from fareguard.operators.columns import missing_to_null
 from fareguard.sources import files, json_objects
 from fareguard.sources.output import Output
 from fareguard.sources.schemas import TRANSACTION_FIELDS, ddl
-from fareguard.workspace import cached
+from fareguard.workspace import concurrently
 
 CSV_FOLDER = "transactions.csv"
+QUARANTINE = "quarantine"
 CSV_FIELDS = {"line_id": "bigint", **TRANSACTION_FIELDS}
 
 # The feed quotes its ids and codes, so numbers are accepted with and without quotes.
@@ -31,11 +32,18 @@ def decode_feed(lines: DataFrame, names: Iterable[str] = TRANSACTION_FIELDS) ->
     ``readable`` tells whether the line is exactly one JSON object. Only the others keep their ``raw_line``.
     """
     names, readable = list(names), F.col("fields").isNotNull()
-    typed = json_objects.with_fields(lines, "raw_line", names).select(
-        "line_id",
-        readable.alias("readable"),
-        F.when(~readable, F.col("raw_line")).alias("raw_line"),
-        *[_DECODERS[TRANSACTION_FIELDS[name]](json_objects.field(name)).alias(name) for name in names],
+    by_type = {kind: [name for name in names if TRANSACTION_FIELDS[name] == kind] for kind in _DECODERS}
+    # Fields of a type are decoded as one array. Field by field, the generated code is too long for the JVM to compile.
+    arrays = {
+        kind: F.transform(F.array(*map(json_objects.field, group)), _DECODERS[kind])
+        for kind, group in by_type.items()
+        if group
+    }
+    values = {name: F.col(kind)[index] for kind, group in by_type.items() for index, name in enumerate(group)}
+    typed = (
+        json_objects.with_fields(lines, "raw_line", names)
+        .withColumns({**arrays, "readable": readable, "raw_line": F.when(~readable, F.col("raw_line"))})
+        .select("line_id", "readable", "raw_line", *[values[name].alias(name) for name in names])
     )
     return missing_to_null(typed, keep=["raw_line"])
 
@@ -52,10 +60,18 @@ def unreadable_lines(decoded: DataFrame) -> DataFrame:
 
 def write_feed_csv(lines: DataFrame, output: Output) -> None:
     """Write the feed's transactions as CSV, and its other lines to ``quarantine``."""
-    with cached(decode_feed(lines)) as decoded:
-        # The CSV comes last, so that a finished CSV means a finished conversion.
-        output.write("quarantine", unreadable_lines(decoded))
-        files.write_csv(readable_transactions(decoded).select(*CSV_FIELDS), output.path(CSV_FOLDER))
+    transactions = readable_transactions(decode_feed(lines)).select(*CSV_FIELDS)
+    # Checking the lines a second time without decoding a field costs less than caching the wide decoded rows.
+    quarantine = unreadable_lines(decode_feed(lines, names=[]))
+    concurrently(
+        output.spark,
+        [lambda: files.write_csv(transactions, output.path(CSV_FOLDER)), lambda: output.write(QUARANTINE, quarantine)],
+    )
+
+
+def has_feed_csv(output: Output) -> bool:
+    """Whether :func:`write_feed_csv` has run to its end in this folder."""
+    return all(files.is_complete(output.spark, output.path(name)) for name in (CSV_FOLDER, QUARANTINE))
 
 
 def read_feed_csv(output: Output) -> DataFrame:

@@ -30,8 +30,8 @@ def with_fields(rows: DataFrame, source: str, keys: Iterable[str]) -> DataFrame:
     Absent keys and JSON nulls give null, and a repeated key keeps its last value. Read a token with
     :func:`field`.
     """
-    members = ", ".join(f"`{_MARK}{key}`: string" for key in keys)
-    return _with_object(rows, source, f"struct<{members}, end: string>", "fields")
+    members = "".join(f"`{_MARK}{key}`: string, " for key in keys)
+    return _with_object(rows, source, f"struct<{members}end: string>", "fields")
 
 
 def field(key: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.functions.dates import parse_day
+from fareguard.functions.values import computed_once
 from fareguard.sources.json_objects import as_number, as_string, has_member, member, with_members
 
 REQUIRED_KEYS = ["date", "tmv", "category_grouped", "demand_supply_ratio", "supply"]
@@ -22,7 +23,10 @@ REQUEST_FIELDS = {
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
-    """Add the typed fields of ``body``, and a ``status`` that is ``ok`` or says why it cannot be priced."""
+    """Add the typed fields of ``body``, and a ``status`` that is ``ok`` or says why it cannot be priced.
+
+    Only invalid requests keep their ``body``, so that later shuffles and caches stay small.
+    """
     fields = {name: decode(member(key)) for name, (key, decode) in REQUEST_FIELDS.items()}
     status = (
         F.when(F.col("members").isNull(), "not_object")
@@ -31,7 +35,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         .when((F.col("demand_supply_ratio") >= 0) & (F.col("supply") >= 0), "ok")
         .otherwise("bad_number")
     )
-    return with_members(requests, "body").withColumns(fields).withColumn("status", status).drop("members")
+    decoded = with_members(requests, "body").withColumns(fields).withColumn("status", computed_once(status))
+    return decoded.withColumn("body", F.when(F.col("status") != "ok", F.col("body"))).drop("members")
 
 
 def price_response(price: Column) -> Column:

@@ -19,6 +19,9 @@ EXTENSIONS = (".parquet", ".csv", ".jsonl", ".txt")
 # A stream works through a backlog in batches of at most this size, so that a failure loses little work.
 MAX_BATCH_BYTES = 512 * 2**30
 
+BLOCK_BYTES = 128 * 2**20
+MIN_BYTES_TO_DECODE = 128 * 2**10
+
 
 def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:
     """The path of a table's file or folder."""
@@ -46,6 +49,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(stored, fields)
 
 
+def read_for_decoding(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of raw text, which takes far longer to decode than to read.
+
+    A lone small file is usually one block, which would keep a single core busy; its rows are dealt out to all
+    cores. Any other table is read without a shuffle.
+    """
+    rows, path = read_table(spark, data_dir, table), locate_table(spark, data_dir, table)
+    if files.is_file(spark, path) and files.size_of(spark, path) <= BLOCK_BYTES:
+        tasks = min(spark.sparkContext.defaultParallelism, files.size_of(spark, path) // MIN_BYTES_TO_DECODE)
+        return rows.repartition(tasks) if tasks > 1 else rows
+    return rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Follow the Parquet or JSON Lines files of a table as they arrive. They must have the declared schema."""
     path = locate_table(spark, data_dir, table)

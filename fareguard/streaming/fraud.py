@@ -10,7 +10,7 @@ from fareguard.functions.values import share_or_zero
 from fareguard.learning.classifier import Classifier
 from fareguard.operators.metrics import decision
 from fareguard.operators.transactions import CLEANED_COLUMNS, clean_card_transactions, fraud_rates
-from fareguard.plans.fraud_models import card_model_input, train_card_model
+from fareguard.plans.fraud_models import train_card_model
 from fareguard.plans.scores import usable_scores
 from fareguard.sources import files
 from fareguard.sources.feed import decode_feed, readable_transactions, unreadable_lines
@@ -26,13 +26,9 @@ def stream_clean_feed(
 
     Unreadable lines go to ``quarantine``.
     """
-
-    def cleaned(decoded: DataFrame) -> DataFrame:
-        return clean_card_transactions(readable_transactions(decoded)).select("line_id", *CLEANED_COLUMNS)
-
-    output, feed = Output(spark, output_dir), decode_feed(stream_table(spark, data_dir, "card_txn_lines"))
-    append_to_folders(feed, output, {"transactions": cleaned, "quarantine": unreadable_lines}, every)
-    return read_appended(output, "transactions", cleaned(feed).schema)
+    output, feed = Output(spark, output_dir), _cleaned_feed(spark, data_dir)
+    append_to_folders(feed, output, {"transactions": readable_transactions, "quarantine": unreadable_lines}, every)
+    return read_appended(output, "transactions", readable_transactions(feed).schema)
 
 
 def stream_fraud_scores(
@@ -53,12 +49,11 @@ def stream_fraud_scores(
         files.touch(spark, output.path("_TRAINED"))
     model = Classifier.load(spark, model_dir or output.folder)
 
-    def scored(decoded: DataFrame) -> DataFrame:
-        scores = model.score(card_model_input(readable_transactions(decoded), "line_id"))
+    def scored(batch: DataFrame) -> DataFrame:
+        scores = model.score(readable_transactions(batch)).withColumn("label", F.col("is_fraud").cast("int"))
         return scores.select("line_id", "label", "prob", decision(F.col("prob")).alias("predicted"))
 
-    feed = decode_feed(stream_table(spark, data_dir, "card_txn_lines"))
-    append_to_folders(feed, output, {"scores": scored, "quarantine": unreadable_lines}, every)
+    append_to_folders(_cleaned_feed(spark, data_dir), output, {"scores": scored, "quarantine": unreadable_lines}, every)
     return read_appended(output, "scores", "line_id bigint, label int, prob double, predicted int")
 
 
@@ -98,3 +93,8 @@ def stream_model_quality(
         )
     )
     return keep_table_current(days, Output(spark, output_dir), "model_quality", ["score_date", "model_name"], every)
+
+
+def _cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = decode_feed(stream_table(spark, data_dir, "card_txn_lines"))
+    return clean_card_transactions(decoded).select("line_id", "readable", "raw_line", *CLEANED_COLUMNS)
