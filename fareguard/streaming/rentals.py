@@ -17,7 +17,7 @@ from fareguard.operators.upsert import MonthlyTable
 from fareguard.plans.booking_loads import LISTING_KEY, UPDATE_ORDER
 from fareguard.sources.output import Output
 from fareguard.sources.tables import stream_table
-from fareguard.streaming.runner import append_to_folders, keep_table_current, read_appended, run_stream
+from fareguard.streaming.runner import append_to_folders, keep_table_current, read_appended, run_stream, state_on_disk
 
 
 def stream_prices(
@@ -44,8 +44,8 @@ def stream_hourly_quotes(
 ) -> DataFrame:
     """Keep the pricing service's requests, rejections and mean price per hour current in ``hourly_quotes``.
 
-    A redelivery is recognised however late it comes, so the state holds every request id, spread evenly over
-    all tasks. Bodies are priced and dropped before that shuffle.
+    A redelivery is recognised however late it comes, so the state holds every request id, on disk and spread
+    evenly over all tasks. Bodies are priced and dropped before that shuffle.
     """
     hours = (
         quote_requests(stream_table(spark, data_dir, "price_requests"))
@@ -59,7 +59,8 @@ def stream_hourly_quotes(
             F.avg("price").alias("mean_price"),
         )
     )
-    return keep_table_current(hours, Output(spark, output_dir), "hourly_quotes", ["hour_start"], every)
+    with state_on_disk(spark):
+        return keep_table_current(hours, Output(spark, output_dir), "hourly_quotes", ["hour_start"], every)
 
 
 def stream_weekly_bookings(

@@ -5,10 +5,11 @@ After a stop Spark replays the unfinished batch with the same id and rows, so ev
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,9 @@ from fareguard.workspace import cached
 
 Selector = Callable[[DataFrame], DataFrame]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # By default Spark cuts times in JSON off at milliseconds.
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -46,6 +50,21 @@ def run_stream(
         query.stop()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started in this block keep their state in RocksDB, unless the session names a store itself.
+
+    Spark's default store holds all state in the executors' heap, which suits only a bounded number of keys.
+    """
+    chosen = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_STORE)
+
+
 def append_to_folders(stream: DataFrame, output: Output, folders: Mapping[str, Selector], every: str | None) -> None:
     """Decode a stream once, and append to each folder what its selector makes of a batch.
 
