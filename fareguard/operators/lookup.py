@@ -15,19 +15,20 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of numbers, dates and text, and tell whether it is small enough to send to every executor."""
+    fixed = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    return table.agg(total(sum(texts, fixed))).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join with a flat ``table`` whose keys are unique and of the same types as in ``rows``.
 
     The table is measured first, so materialize one that is costly to compute. A small one is broadcast.
     Otherwise both sides are shuffled, with the rows of hot keys spread over all tasks.
     """
-    if _size_in_bytes(table) <= max_broadcast_bytes:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
 
     key = F.xxhash64(*on)
@@ -37,9 +38,3 @@ def lookup(
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    fixed = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    return table.agg(total(sum(texts, fixed))).first()[0]

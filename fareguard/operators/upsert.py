@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareguard.functions.dates import month_start
+from fareguard.operators.lookup import fits_broadcast
+from fareguard.operators.ordering import latest_per_key
 from fareguard.sources import files
 
 PARTITION = "month_start"
@@ -37,42 +39,56 @@ class MonthlyTable:
         """All rows; none if nothing was written yet."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self._read_partitioned().drop(PARTITION)
+        return self._read_months(self.folder).drop(PARTITION)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows``, and leave the others alone."""
-        (
-            rows.withColumn(PARTITION, month_start(self.date_column))
-            # Unlike repartitioning by month, rebalancing splits a large month between tasks.
-            .hint("rebalance", PARTITION)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder, mode="overwrite", partitionBy=PARTITION)
-        )
+        self._overwrite(self._group_by_month(rows))
         files.touch(self.spark, f"{self.folder}/_CREATED")
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge ``changes`` into the table, and return all rows of the months they touched.
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], version: Sequence[str], lasting: Sequence[str] = ()
+    ) -> DataFrame:
+        """Merge ``changes`` in as :func:`latest_per_key` does, and return all rows of the months they touched.
 
-        ``merge`` reduces stored rows and changes together to one row per key. The key must fix the date.
+        The key is never null and fixes the date. Applying the same changes again leaves the table as it is.
         """
         staged, published = (files.exists(self.spark, f"{self._staging}/{step}") for step in ("_STAGED", "_PUBLISHED"))
         if staged and not published:
             self._publish()
         if not self.exists():
-            self.replace_months(merge(changes))
+            self.replace_months(latest_per_key(changes, key, version, lasting))
             return self.read()
 
+        def merged_with(stored_rows: DataFrame) -> DataFrame:
+            versions = stored_rows.drop(PARTITION).unionByName(changes)
+            return self._group_by_month(latest_per_key(versions, key, version, lasting))
+
         months = [month for (month,) in changes.select(month_start(self.date_column)).distinct().collect()]
-        stored = self._read_partitioned().where(F.col(PARTITION).isin(months)).drop(PARTITION)
-        merge(stored.unionByName(changes)).write.parquet(self._staging, mode="overwrite")
+        stored = self._read_months(self.folder).where(F.col(PARTITION).isin(months))
+        changed_keys = changes.select(*key)
+        if fits_broadcast(changed_keys):
+            # The many rows that a small batch does not touch are copied without a shuffle.
+            touched, untouched = (stored.join(F.broadcast(changed_keys), list(key), how) for how in ("semi", "anti"))
+            new_months = untouched.unionByName(merged_with(touched))
+        else:
+            new_months = merged_with(stored)
+        new_months.write.option("partitionOverwriteMode", "static").parquet(self._staging, "overwrite", PARTITION)
         files.touch(self.spark, f"{self._staging}/_STAGED")
         return self._publish()
 
     def _publish(self) -> DataFrame:
-        staged = self.spark.read.schema(self.schema).parquet(self._staging)
-        self.replace_months(staged)
+        staged = self._read_months(self._staging)
+        self._overwrite(staged)
         files.touch(self.spark, f"{self._staging}/_PUBLISHED")
-        return staged
+        return staged.drop(PARTITION)
+
+    def _group_by_month(self, rows: DataFrame) -> DataFrame:
+        # Unlike repartitioning by month, rebalancing splits a large month between tasks.
+        return rows.withColumn(PARTITION, month_start(self.date_column)).hint("rebalance", PARTITION)
+
+    def _overwrite(self, months: DataFrame) -> None:
+        months.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite", PARTITION)
 
-    def _read_partitioned(self) -> DataFrame:
-        return self.spark.read.schema(StructType(list(self.schema)).add(PARTITION, "date")).parquet(self.folder)
+    def _read_months(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(StructType(list(self.schema)).add(PARTITION, "date")).parquet(folder)

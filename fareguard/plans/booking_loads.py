@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,6 +114,5 @@ def _apply_updates(folder: str, history: DataFrame, updates: DataFrame, from_his
     table = MonthlyTable(history.sparkSession, folder, history.schema, "listing_date")
     if not table.exists():
         table.replace_months(history)
-    merge = partial(latest_per_key, key=LISTING_KEY, version=UPDATE_ORDER, lasting=from_history)
-    table.upsert(having(updates, *LISTING_KEY), merge)
+    table.upsert(having(updates, *LISTING_KEY), LISTING_KEY, UPDATE_ORDER, lasting=from_history)
     return table.read()

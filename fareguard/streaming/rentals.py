@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from fareguard.functions.dates import hour_start
 from fareguard.functions.demand import MAX_PRICE
 from fareguard.operators.columns import having
 from fareguard.operators.listings import clean_listings, measures, with_week
-from fareguard.operators.ordering import latest_per_key
 from fareguard.operators.pricing import quote_requests
 from fareguard.operators.upsert import MonthlyTable
 from fareguard.plans.booking_loads import LISTING_KEY, UPDATE_ORDER
@@ -82,7 +79,9 @@ def stream_weekly_bookings(
     )
     listings = MonthlyTable(spark, output.path("listings"), updates.schema, "week_end")
     weeks = MonthlyTable(spark, output.path("weekly_bookings"), weekly(updates).schema, "week_end")
-    latest = partial(latest_per_key, key=LISTING_KEY, version=UPDATE_ORDER)
 
-    run_stream(updates, output, lambda batch, _: weeks.replace_months(weekly(listings.upsert(batch, latest))), every)
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        weeks.replace_months(weekly(listings.upsert(batch, LISTING_KEY, UPDATE_ORDER)))
+
+    run_stream(updates, output, apply, every)
     return having(weeks.read(), "category_grouped")

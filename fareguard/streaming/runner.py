@@ -7,13 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareguard.operators.ordering import latest_per_key
 from fareguard.operators.upsert import MonthlyTable
 from fareguard.sources import files
 from fareguard.sources.output import Output
@@ -93,13 +91,13 @@ def keep_table_current(
 
     Only the groups that a batch changed are sent on, and only their months are rewritten.
     """
+    schema = StructType(list(totals.schema)).add("batch_id", "long")
+    table = MonthlyTable(output.spark, output.path(name), schema, key[0])
 
-    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), key, ["batch_id"])
 
-    table = MonthlyTable(output.spark, output.path(name), stamped(totals, 0).schema, key[0])
-    merge = partial(latest_per_key, key=key, version=["batch_id"])
-    run_stream(totals, output, lambda rows, batch_id: table.upsert(stamped(rows, batch_id), merge), every, "update")
+    run_stream(totals, output, upsert, every, "update")
     return table.read().drop("batch_id")
 
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from fareguard.operators import lookup
 from fareguard.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -43,3 +44,11 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=[True, False], ids=["broadcast", "shuffled"])
+def broadcasting(request, monkeypatch):
+    """Runs a test twice, the second time as if every table were too large to broadcast."""
+    if not request.param:
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    return request.param

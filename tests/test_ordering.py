@@ -55,19 +55,17 @@ def test_the_latest_version_wins_with_its_nulls(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_gives_the_same_rows_with_and_without_broadcast(spark, skewed_rows, how):
+def test_a_lookup_gives_the_rows_of_a_plain_join(spark, skewed_rows, broadcasting, how):
     rows = spark.createDataFrame(skewed_rows, "group string, position int, amount int")
     table = spark.createDataFrame([("hot", 1), ("group 0", 2), ("unused", 3), (None, 4)], "group string, code int")
-    expected = rows.join(table, "group", how).collect()
-    small, large = lookup(rows, table, ["group"], how), lookup(rows, table, ["group"], how, max_broadcast_bytes=10)
-    assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
-    assert_same_rows(small.collect(), expected)
-    assert_same_rows(large.collect(), expected)
+    joined = lookup(rows, table, ["group"], how)
+    assert ("Broadcast" in plan_of(joined)) == broadcasting
+    assert_same_rows(joined.collect(), rows.join(table, "group", how).collect())
 
 
-def test_a_shuffled_lookup_spreads_a_hot_key(spark):
+def test_a_lookup_spreads_a_hot_key(spark, broadcasting):
     rows = spark.range(8000, numPartitions=8).withColumn("key", F.least("id", F.lit(50)))
-    joined = lookup(rows, spark.range(100).toDF("key"), ["key"], max_broadcast_bytes=0)
+    joined = lookup(rows, spark.range(100).toDF("key"), ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in per_task) == 8000
     assert max(task["count"] for task in per_task) < 4000

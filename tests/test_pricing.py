@@ -79,7 +79,7 @@ def test_one_vehicle_can_be_repriced_alone(spark, tiny_dir):
     assert_same_rows(alone, [row for row in everything if row.vehicle_id == vehicle])
 
 
-def test_pools_with_extreme_elasticities_clear_exactly(spark):
+def test_pools_with_extreme_elasticities_clear_exactly(spark, broadcasting):
     pools = {
         "single": [(9.0, 100.0, -2.0, 55.0)],
         "overflowing": [(5.0, 3.0, -900.0, 120.0), (1.0, 0.0, -0.5, 55.0)],

@@ -54,6 +54,12 @@ def test_a_stream_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypatc
     assert_matches_sql(job(spark, add_rows(folder, table, rows[2::3]), output), folder, sql)
 
 
+def test_request_ids_are_kept_on_disk_without_changing_the_session(spark, tiny_dir, tmp_path):
+    rentals.stream_hourly_quotes(spark, tiny_dir, str(tmp_path))
+    assert runner.ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(runner.STATE_STORE, None) is None
+
+
 def test_an_overwritten_update_is_withdrawn(spark, tmp_path):
     def deliver(update_id, category, hour):
         update = (*listing(update_id, 7, date(2025, 1, 31), category), datetime(2025, 1, 1, hour))
@@ -66,7 +72,7 @@ def test_an_overwritten_update_is_withdrawn(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("job", "sql"), UPSERTS, ids=[job.__name__ for job, _ in UPSERTS])
-def test_updates_may_come_in_any_batches_and_again(spark, odd_dir, tmp_path, job, sql):
+def test_updates_may_come_in_any_batches_and_again(spark, odd_dir, tmp_path, broadcasting, job, sql):
     history, updates = stored_rows(odd_dir, "booking_history"), stored_rows(odd_dir, "booking_updates")
     for number, batch in enumerate([updates[::2], updates[1::2], updates[::2]]):
         add_rows(tmp_path / str(number), "booking_history", history)
@@ -91,14 +97,14 @@ def test_an_upsert_stopped_halfway_through_a_month_loses_no_row(spark, tmp_path,
     add_rows(tmp_path, "booking_history", [listing(day, 7, date(2025, 1, day)) for day in range(1, 6)])
     booking_loads.merge_booking_updates(spark, add_rows(tmp_path, "booking_updates", []), f"{tmp_path}/out")
     folder = add_rows(tmp_path, "booking_updates", [(*listing(1, 7, date(2025, 1, 2), price=50.0), None)])
-    replace_months = MonthlyTable.replace_months
+    overwrite = MonthlyTable._overwrite
 
     def replace_partly(table, rows):
-        replace_months(table, rows.limit(1))
+        overwrite(table, rows.limit(1))
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
-        patch.setattr(MonthlyTable, "replace_months", replace_partly)
+        patch.setattr(MonthlyTable, "_overwrite", replace_partly)
         booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
     result = booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
     assert_matches_sql(result, folder, booking_loads_sql.MERGE_BOOKING_UPDATES)

@@ -51,7 +51,7 @@ def test_the_three_sets_are_written_whole(spark, tiny_dir, tmp_path):
 
 
 @pytest.mark.parametrize("rare", [0, 1])
-def test_oversampling_draws_independently_until_the_classes_are_equal(spark, rare):
+def test_oversampling_draws_independently_until_the_classes_are_equal(spark, broadcasting, rare):
     rows = spark.range(20_000).withColumn("label", F.when(F.col("id") % 40 == 0, rare).otherwise(1 - rare))
     copies = dict(oversample(rows, "id", "label").groupBy("id").count().collect())
     drawn = [count - 1 for key, count in copies.items() if key % 40 == 0]
