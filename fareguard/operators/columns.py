@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
-from fareguard.functions.values import finite, non_empty
+from fareguard.functions.values import constant, finite, non_empty
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -49,6 +50,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A handful of rows as one partition. ``createDataFrame`` would start a Python task on every core for them."""
+    kind = ArrayType(DataType.fromDDL(schema)).simpleString()
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, kind)))
+
+
 def stack_numbers(rows: DataFrame, names: Sequence[str], label: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and numeric column: the column's name as ``label``, and its finite ``value`` or null."""
     numbers = rows.select(*keep, *[F.col(name).cast("double") for name in names])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareguard.functions.values import finite, share_or_zero, total
 from fareguard.operators.lookup import lookup
-from fareguard.operators.ordering import running_totals
+from fareguard.operators.ordering import SMALL_GROUP_ROWS, running_totals
 from fareguard.workspace import materialize
 
 # A row is flagged when its score lies strictly above a threshold.
@@ -29,11 +29,19 @@ def decision(prob: Column) -> Column:
     return (prob > DECISION_THRESHOLD).cast("int")
 
 
+def with_decision(scored: DataFrame) -> DataFrame:
+    """Add the :func:`decision` on each row's ``prob`` as ``predicted``."""
+    return scored.withColumn("predicted", decision(F.col("prob")))
+
+
 def score_curve(scored: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
     """One row per distinct ``prob`` with its ``positives`` and ``negatives``, and their running totals.
 
     ``*_so_far`` counts the rows with that score or a higher one, and ``*_total`` all rows of the model.
     """
+    if max_group_rows is not None and max_group_rows <= SMALL_GROUP_ROWS:
+        # Groups known to be small can be counted and ranked after a single shuffle.
+        scored = scored.repartition(*by)
     counts = scored.groupBy(*by, "prob").agg(*_class_counts())
     return running_totals(counts, by, [F.desc("prob")], ["positives", "negatives"], max_group_rows)
 

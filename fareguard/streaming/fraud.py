@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareguard.functions.dates import parse_time
 from fareguard.functions.values import share_or_zero
 from fareguard.learning.classifier import Classifier
-from fareguard.operators.metrics import decision
+from fareguard.operators.metrics import decision, with_decision
 from fareguard.operators.transactions import CLEANED_COLUMNS, clean_card_transactions, fraud_rates
 from fareguard.plans.fraud_models import train_card_model
 from fareguard.plans.scores import usable_scores
@@ -51,7 +51,7 @@ def stream_fraud_scores(
 
     def scored(batch: DataFrame) -> DataFrame:
         scores = model.score(readable_transactions(batch)).withColumn("label", F.col("is_fraud").cast("int"))
-        return scores.select("line_id", "label", "prob", decision(F.col("prob")).alias("predicted"))
+        return with_decision(scores.select("line_id", "label", "prob"))
 
     append_to_folders(_cleaned_feed(spark, data_dir), output, {"scores": scored, "quarantine": unreadable_lines}, every)
     return read_appended(output, "scores", "line_id bigint, label int, prob double, predicted int")

@@ -59,6 +59,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time, and return their results in order."""
+    # Settled first, so that the threads do not race to set it up.
+    shared_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
