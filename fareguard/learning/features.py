@@ -7,9 +7,12 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from fareguard.learning.indicators import Indicators
 from fareguard.learning.stages import FillMissing, Logarithm, Standardize
+from fareguard.operators.columns import columns_of_type, drop_columns
 from fareguard.operators.transactions import MONEY
 from fareguard.sources.schemas import COMPONENTS
 
@@ -42,6 +45,19 @@ class FeatureSet:
     standardized: Mapping[str, str] = field(default_factory=dict)
     unchanged: Sequence[str] = ()
 
+    @classmethod
+    def by_type(
+        cls, rows: DataFrame, exclude: Sequence[str], logged: Sequence[str] = (), standardized: Sequence[str] = ()
+    ) -> FeatureSet:
+        """Use all of a table but the columns to ``exclude``: text and flags as indicators, other numbers unchanged."""
+        rest = drop_columns(rows, [*exclude, *logged, *standardized])
+        return cls(
+            indicators=columns_of_type(rest, "string") + columns_of_type(rest, "boolean"),
+            logged={name: f"log_{name}" for name in logged},
+            standardized={name: f"{name}_z" for name in standardized},
+            unchanged=[column.name for column in rest.schema if isinstance(column.dataType, NumericType)],
+        )
+
     @property
     def numbers(self) -> list[str]:
         """The columns that follow the indicators in the vector."""

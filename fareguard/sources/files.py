@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareguard.sources.schemas import ddl
+
 # CSV with line breaks inside values cannot be split, so its files are kept small enough for one task each.
 CSV_ROWS_PER_FILE = 1_000_000
 
@@ -79,6 +81,12 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | None = None, *
     return spark.read.options(**{"mode": "FAILFAST", **options}).json(path, schema=schema)
 
 
+def json_lines_to_csv(spark: SparkSession, path: str, folder: str) -> None:
+    """Convert JSON Lines with any keys to CSV. The header is all keys, sorted; nested values stay JSON text."""
+    keys = read_json_lines(spark, path, primitivesAsString=True).columns
+    write_csv(read_json_lines(spark, path, ddl(dict.fromkeys(keys, "string"))), folder)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``line_id`` and ``raw_line``. The ids are unique but not consecutive."""
     return spark.read.text(path).select(

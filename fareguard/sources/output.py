@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark)
+        if not folder:
+            logging.getLogger(__name__).info("No output folder was given; writing to %s", self.folder)
 
     def path(self, name: str) -> str:
         """Where the result of this name lies."""

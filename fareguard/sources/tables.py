@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareguard.sources import files
+from fareguard.sources.files import STANDARD_QUOTING
 from fareguard.sources.schemas import COLUMN_ALIASES, RAW_LINES, TABLES, Fields, ddl
+from fareguard.workspace import materialize
 
 EXTENSIONS = (".parquet", ".csv", ".jsonl", ".txt")
 
-# A stream works through a backlog in batches of at most this size, so that a failure loses little work.
-MAX_BATCH_BYTES = 512 * 2**30
+# A stream works through a backlog in batches of at most this many files, so that a failure loses little work.
+MAX_BATCH_FILES = 10_000
 
 BLOCK_BYTES = 128 * 2**20
 MIN_BYTES_TO_DECODE = 128 * 2**10
@@ -56,22 +58,35 @@ def read_for_decoding(spark: SparkSession, data_dir: str, table: str) -> DataFra
     cores. Any other table is read without a shuffle.
     """
     rows, path = read_table(spark, data_dir, table), locate_table(spark, data_dir, table)
-    if files.is_file(spark, path) and files.size_of(spark, path) <= BLOCK_BYTES:
-        tasks = min(spark.sparkContext.defaultParallelism, files.size_of(spark, path) // MIN_BYTES_TO_DECODE)
-        return rows.repartition(tasks) if tasks > 1 else rows
-    return rows
+    size = files.size_of(spark, path) if files.is_file(spark, path) else 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_TO_DECODE)
+    return rows.repartition(tasks) if tasks > 1 and size <= BLOCK_BYTES else rows
+
+
+def read_for_training(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table that will be scanned many times. CSV and JSON are parsed once and stored; Parquet needs nothing."""
+    rows = read_table(spark, data_dir, table)
+    return rows if locate_table(spark, data_dir, table).endswith(".parquet") else materialize(rows)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Follow the Parquet or JSON Lines files of a table as they arrive. They must have the declared schema."""
-    path = locate_table(spark, data_dir, table)
-    if not path.endswith((".parquet", ".jsonl")):
-        raise ValueError(f"Only Parquet and JSON Lines tables can be streamed, not {path}")
-    reader = spark.readStream.format("parquet" if path.endswith(".parquet") else "json")
-    if files.is_file(spark, path):
-        # The file source wants a folder or a pattern, so a lone file is named by a pattern.
-        path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
-    return reader.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", MAX_BATCH_BYTES).load(path)
+    """Follow the files of a table as they arrive. Their columns must be named and ordered as declared.
+
+    A stream cannot number its rows, so the ``line_id`` of a line of plain text is a hash of its file and text.
+    """
+    path, fields = locate_table(spark, data_dir, table), TABLES[table]
+    reader = spark.readStream.option("maxFilesPerTrigger", MAX_BATCH_FILES)
+    # The file source wants a folder or a pattern, so a lone file is named by a pattern.
+    folder, name = posixpath.split(path)
+    source = posixpath.join(folder, f"{{{name}}}") if files.is_file(spark, path) else path
+
+    if path.endswith(".parquet"):
+        return reader.schema(ddl(fields)).parquet(source)
+    if fields == RAW_LINES:
+        return reader.text(source).select(F.xxhash64("_metadata.file_path", "value"), "value").toDF(*RAW_LINES)
+    if path.endswith(".csv"):
+        return reader.csv(source, ddl(fields), header=True, multiLine=True, enforceSchema=False, **STANDARD_QUOTING)
+    return reader.json(source, ddl(fields))
 
 
 def conform(rows: DataFrame, fields: Fields) -> DataFrame:

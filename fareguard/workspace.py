@@ -8,6 +8,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -21,18 +22,16 @@ MAX_CONCURRENT_ACTIONS = 8
 
 T = TypeVar("T")
 
+_folder_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="fareguard-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    with _folder_lock:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None) or _temporary_folder(context.master)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -59,8 +58,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time, and return their results in order."""
-    # Settled first, so that the threads do not race to set it up.
-    shared_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    folder = tempfile.mkdtemp(prefix="fareguard-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

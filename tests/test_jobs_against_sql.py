@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, held against DuckDB on sample, hostile and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fareguard.plans import (
@@ -102,27 +104,25 @@ JOBS_AND_SQL = {
     rentals.stream_weekly_bookings: rentals_sql.CURRENT_WEEKLY_BOOKINGS,
 }
 
-every_job = pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
-
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def comparisons(request, spark, small_dir, odd_dir, tmp_path_factory):
+    """The selected comparisons, started side by side because each mostly waits for small Spark stages."""
+    empty_dir = tmp_path_factory.mktemp("empty")
     for table in TABLES:
-        add_rows(folder, table, [])
-    return str(folder)
-
-
-@every_job
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, JOBS_AND_SQL[job])
+        add_rows(empty_dir, table, [])
+    folders = {"sample": small_dir, "odd": odd_dir, "empty": str(empty_dir)}
 
+    def compare(job, tables):
+        assert_matches_sql(job(spark, folders[tables]), folders[tables], JOBS_AND_SQL[job])
 
-@every_job
-def test_on_odd_tables(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, JOBS_AND_SQL[job])
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, JOBS_AND_SQL[job])
+@pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

@@ -1,5 +1,7 @@
 """Upserts and streams must end in the same state whatever the batches, and wherever they were stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from fareguard.operators.upsert import MonthlyTable
 from fareguard.plans import booking_loads, booking_loads_sql
+from fareguard.sources import files, tables
 from fareguard.streaming import fraud, fraud_sql, rentals, rentals_sql, runner
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, stored_rows
 
@@ -54,6 +57,40 @@ def test_a_stream_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypatc
     assert_matches_sql(job(spark, add_rows(folder, table, rows[2::3]), output), folder, sql)
 
 
+def test_a_backlog_is_worked_through_in_batches(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BATCH_FILES", 1)
+    result = rentals.stream_weekly_bookings(spark, odd_dir, str(tmp_path))
+    assert (tmp_path / "checkpoint" / "commits" / "1").exists()
+    assert_matches_sql(result, odd_dir, rentals_sql.CURRENT_WEEKLY_BOOKINGS)
+
+
+def test_a_running_stream_picks_up_new_text_files(spark, tmp_path):
+    feed = tmp_path / "card_txn_lines.jsonl"
+    feed.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(fraud.stream_clean_feed, spark, str(tmp_path), f"{tmp_path}/out", every="1 second")
+        for batch in range(2):
+            (tmp_path / "upload").write_text(f'{{"credit_limit": {batch + 1}}}\nnot a record\n')
+            (tmp_path / "upload").rename(feed / f"{batch}.jsonl")
+            deadline, commit = time.monotonic() + 120, tmp_path / "out" / "checkpoint" / "commits" / str(batch)
+            while not commit.exists() and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        assert sorted(row.credit_limit for row in running.result().collect()) == [1.0, 2.0]
+    assert [row.raw_line for row in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()] == ["not a record"] * 2
+
+
+@pytest.mark.parametrize("extension", ["csv", "jsonl"])
+def test_requests_can_be_streamed_from_text_formats(spark, tiny_dir, tmp_path, extension):
+    requests, folder = tables.read_table(spark, tiny_dir, "price_requests"), f"{tmp_path}/price_requests.{extension}"
+    if extension == "csv":
+        files.write_csv(requests, folder)
+    else:
+        requests.write.json(folder)
+    assert_matches_sql(rentals.stream_prices(spark, str(tmp_path)), tiny_dir, rentals_sql.PRICED_DELIVERIES)
+
+
 def test_request_ids_are_kept_on_disk_without_changing_the_session(spark, tiny_dir, tmp_path):
     rentals.stream_hourly_quotes(spark, tiny_dir, str(tmp_path))
     assert runner.ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "0").read_text()

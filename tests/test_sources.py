@@ -147,6 +147,13 @@ def test_json_lines_with_camel_case_keys_are_read_as_a_table(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path), "price_plans").collect(), [(4, "suv", 1.0, None, 55.5)])
 
 
+def test_json_lines_with_any_keys_become_csv(spark, tmp_path):
+    (tmp_path / "any.txt").write_text('{"zip": "007", "amount": 2.5}\n{"amount": 3, "tags": [1,2]}\n')
+    files.json_lines_to_csv(spark, f"{tmp_path}/any.txt", f"{tmp_path}/any.csv")
+    (written,) = (tmp_path / "any.csv").glob("*.csv")
+    assert written.read_text().splitlines() == ["amount,tags,zip", "2.5,,007", '3,"[1,2]",']
+
+
 def test_types_can_be_inferred_from_csv(spark, tmp_path):
     (tmp_path / "any.csv").write_text("id,amount,flag,name\n1,2.5,True,a\n2,,False,\n")
     table = files.read_csv(spark, f"{tmp_path}/any.csv", inferSchema=True)
