@@ -1,4 +1,4 @@
-"""Choosing columns by name or type, and giving missing values one form."""
+"""Small table helpers: choosing and stacking columns, and giving missing values one form."""
 
 from __future__ import annotations
 
@@ -56,6 +56,11 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.inline(constant(rows, kind)))
 
 
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a report with a row per column lists them all even for an empty table."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def stack_numbers(rows: DataFrame, names: Sequence[str], label: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and numeric column: the column's name as ``label``, and its finite ``value`` or null."""
     numbers = rows.select(*keep, *[F.col(name).cast("double") for name in names])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.functions.values import constant, finite, task_group, total
+from fareguard.operators.columns import with_null_row
 from fareguard.operators.ordering import running_totals
 from fareguard.workspace import materialize
 
@@ -96,9 +97,12 @@ def approximate_quartiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _stack_by_index(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per row and column: the column's ``position`` in ``names``, and its finite ``value`` or null."""
-    numbers = F.array(*[F.col(name).cast("double") for name in names])
-    return rows.select(F.posexplode(numbers).alias("position", "value")).withColumn("value", finite("value"))
+    """One row per row and column: the column's ``position`` in ``names``, and its finite ``value`` or null.
+
+    Each column gets one null more, so that it is described even if the table is empty.
+    """
+    numbers = F.posexplode(F.array(*[F.col(name).cast("double") for name in names])).alias("position", "value")
+    return with_null_row(rows.select(*names)).select(numbers).withColumn("value", finite("value"))
 
 
 def _column_name(names: Sequence[str]) -> Column:
@@ -118,7 +122,7 @@ def _sketch_columns(values: DataFrame, shares: list[float]) -> DataFrame:
     )
     quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), F.lit(shares))
     return sketches.groupBy("position").agg(
-        F.sum("row_count").alias("row_count"),
+        (F.sum("row_count") - 1).alias("row_count"),
         F.sum("n").alias("n"),
         F.try_divide(F.sum("sum"), F.sum("n")).alias("mean"),
         F.min("min_value").alias("min_value"),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+import logging
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareguard.functions.dates import calendar_features
 from fareguard.functions.demand import DEFAULT_NOMINAL_PRICE, MAX_PRICE, clamp_price
 from fareguard.functions.values import total
+from fareguard.learning.boosting import NOTHING_TO_LEARN, LeafSum
 from fareguard.learning.classifier import Classifier
 from fareguard.learning.features import BOOKING_FEATURES
 from fareguard.learning.stages import PositiveProbability
@@ -33,6 +36,9 @@ def train_booking_model(listings: DataFrame) -> Classifier:
     price. That makes them safe to maximise revenue over.
     """
     features = BOOKING_FEATURES.pipeline(fill_missing=True).fit(listings)
+    if listings.isEmpty():
+        logging.getLogger(__name__).warning(NOTHING_TO_LEARN)
+        return Classifier.of(features, [LeafSum()])
     learner = LogisticRegression(labelCol="is_booked", family="binomial", regParam=RIDGE_PENALTY, tol=1e-4)
     regression = learner.fit(features.transform(listings))
     return Classifier.of(features, [regression, PositiveProbability("probability", "prob")])
@@ -156,6 +162,8 @@ def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: fl
 
 def _price_coefficient(model: Classifier) -> float:
     """By how much the log-odds of a booking change with the log of the price."""
-    *_, regression, _ = model.stages.stages
+    *_, regression, _ = model.pipeline.stages
+    if not isinstance(regression, LogisticRegressionModel):
+        return 0.0
     numbers = BOOKING_FEATURES.numbers
     return float(regression.coefficients.toArray()[-len(numbers) :][numbers.index("log_price")])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareguard.operators.columns import having, stack_numbers
+from fareguard.operators.columns import having, stack_numbers, with_null_row
 from fareguard.operators.listings import (
     clean_listings,
     date_gaps,
@@ -142,7 +142,8 @@ def demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_curve_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the demand curve's prices and bookings, each distinct price counting once."""
-    return describe_groups(stack_numbers(demand_curve(spark, data_dir), ["price", "bookings"], "measure"), ["measure"])
+    points = with_null_row(demand_curve(spark, data_dir))
+    return describe_groups(stack_numbers(points, ["price", "bookings"], "measure"), ["measure"])
 
 
 def booking_rate_by_price(spark: SparkSession, data_dir: str) -> DataFrame:

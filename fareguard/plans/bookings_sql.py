@@ -30,7 +30,8 @@ SELECT row_number() OVER (ORDER BY listing_id)::INT AS row_no, * FROM booking_hi
 
 DESCRIBE_BOOKINGS = f"""
 SELECT column_name, {SUMMARY_OF_VALUE}
-FROM (SELECT demand_supply_ratio, price, tmv, is_booked::DOUBLE AS is_booked FROM {LISTINGS})
+FROM (SELECT demand_supply_ratio, price, tmv, is_booked::DOUBLE AS is_booked FROM {LISTINGS}
+      UNION ALL SELECT NULL, NULL, NULL, NULL)
 UNPIVOT INCLUDE NULLS (value FOR column_name IN (demand_supply_ratio, price, tmv, is_booked))
 GROUP BY column_name"""
 
@@ -104,8 +105,8 @@ SELECT price, count(*) AS listings, {BOOKINGS} FROM booking_history WHERE isfini
 
 DEMAND_CURVE_STATS = f"""
 SELECT measure, {SUMMARY_OF_VALUE}
-FROM (SELECT price, bookings::DOUBLE AS bookings FROM ({DEMAND_CURVE}))
-UNPIVOT (value FOR measure IN (price, bookings)) GROUP BY measure"""
+FROM (SELECT price, bookings::DOUBLE AS bookings FROM ({DEMAND_CURVE}) UNION ALL SELECT NULL, NULL)
+UNPIVOT INCLUDE NULLS (value FOR measure IN (price, bookings)) GROUP BY measure"""
 
 BOOKING_RATE_BY_PRICE = f"""
 SELECT category_grouped, floor(price / 10) * 10 AS band_low, count(*) AS listings, {BOOKINGS},

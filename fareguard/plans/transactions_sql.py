@@ -26,10 +26,11 @@ FROM (SELECT *, {real_time("transaction_date_time")} AS time FROM {table}) t"""
 
 CLEAN_CARD_TXNS = cleaned_transactions("card_txns", "txn_id")
 
+# One row of nulls is added, so that an empty table has its columns listed too.
 EXPLORE_PCA_TXNS = f"""
-SELECT column_name, count(*) AS row_count, count(*) - count(value) AS null_count, {SUMMARY_OF_VALUE}
+SELECT column_name, count(*) - 1 AS row_count, row_count - count(value) AS null_count, {SUMMARY_OF_VALUE}
 FROM (SELECT column_name, {finite("raw")} AS value
-      FROM (SELECT COLUMNS(* EXCLUDE (txn_id))::DOUBLE FROM pca_txns)
+      FROM (SELECT COLUMNS(* EXCLUDE (txn_id))::DOUBLE FROM (FROM pca_txns UNION ALL BY NAME SELECT NULL AS txn_id))
       UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(*))))
 GROUP BY column_name"""
 

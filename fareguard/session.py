@@ -13,6 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint often; let Spark release the checkpoints that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
     # Boosting repeats the same few dozen queries, whose generated code should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The library adds no JVM classes, so executors need not look for any while they compile generated code.

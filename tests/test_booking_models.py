@@ -43,6 +43,12 @@ def test_odd_listings_get_a_probability_and_a_price(spark, odd_dir):
     assert priced.count() == len(listings)
 
 
+def test_without_outcomes_nothing_is_scored_and_every_chance_is_even(spark, tmp_path):
+    folder = add_rows(tmp_path, "booking_history", [{"listing_id": 1}])
+    assert booking_probability_model(spark, folder).isEmpty()
+    assert expected_value_prices(spark, folder).first().booking_prob == 0.5
+
+
 def test_the_recommended_price_is_the_best_of_all_whole_prices(spark, tmp_path):
     recommended = expected_value_prices(spark, market(tmp_path, slope=-3)).orderBy("listing_id").toPandas()
 

@@ -9,7 +9,7 @@ from fareguard.operators import statistics
 from fareguard.operators.profiling import approximate_frequent_items, histogram
 from fareguard.operators.statistics import STATISTICS, describe_columns, describe_groups
 from fareguard.plans import bookings, transactions
-from tests.support import assert_same_rows, run_sql, stored_rows
+from tests.support import add_rows, assert_same_rows, run_sql, stored_rows
 
 
 def summary(values):
@@ -53,6 +53,21 @@ def test_long_columns_keep_exact_quartiles(spark, monkeypatch, sketch_size):
     assert_same_rows(described.collect(), [(name, *summary(values)) for name, values in columns.items()])
 
 
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (transactions.explore_pca_txns, 31),
+        (transactions.approx_column_quartiles, 30),
+        (bookings.describe_bookings, 4),
+        (bookings.demand_curve_stats, 2),
+    ],
+)
+def test_every_column_of_an_empty_table_is_described(spark, tmp_path, job, columns):
+    add_rows(tmp_path, "pca_txns", [])
+    described = job(spark, add_rows(tmp_path, "booking_history", []))
+    assert_same_rows(described.select("n", "q50").collect(), [(0, None)] * columns)
+
+
 def test_the_last_bin_is_closed_and_a_constant_column_is_widened(spark):
     spread = spark.createDataFrame([(0.0,), (1.0,), (4.0,), (float("nan"),), (None,)], "amount double")
     assert_same_rows(
