@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareguard.functions.dates import week_end
 from fareguard.functions.values import total
 from fareguard.operators.columns import having, missing_to_null
+from fareguard.workspace import materialize
 
 _MEASURES = {
     "listings": lambda: F.count("*"),
@@ -60,9 +61,15 @@ def fill_weeks(weekly: DataFrame, by: Sequence[str], zeros: Sequence[str]) -> Da
 
     ``weekly`` has one row per group and ``week_end``, so the calendar bounds the window, not the data.
     """
-    week = F.col("week_end")
+    week, step = F.col("week_end"), F.expr("INTERVAL 7 DAYS")
+    if not by:
+        # A single series has no key to partition a window by, so it is joined to the list of its weeks.
+        weekly = materialize(weekly)
+        all_weeks = weekly.select(F.explode(F.sequence(F.min(week), F.max(week), step)).alias("week_end"))
+        return all_weeks.join(weekly, "week_end", "left").fillna(0, list(zeros))
+
     next_week = F.lead(week).over(Window.partitionBy(*by).orderBy(week))
-    covered = F.sequence(week, F.coalesce(F.date_sub("_next", 7), week), F.expr("INTERVAL 7 DAYS"))
+    covered = F.sequence(week, F.coalesce(F.date_sub("_next", 7), week), step)
     values = [name for name in weekly.columns if name not in (*by, "week_end")]
     return (
         weekly.withColumn("_next", next_week)

@@ -60,8 +60,8 @@ def merge_booking_updates(spark: SparkSession, data_dir: str, output_dir: str |
     """Upsert corrections and additions into ``current_listings``, which has one row per vehicle and day.
 
     The first run stores the history; later runs apply only the updates. The latest update wins, so updates may
-    come again, late or in any batches. Rows without a vehicle or day go to ``quarantine``. ``action`` tells
-    whether a row was ``kept`` from the history, ``updated`` or ``inserted``.
+    come again, late or in any batches. ``quarantine`` holds this run's input rows without a vehicle or day.
+    ``action`` tells whether a row was ``kept`` from the history, ``updated`` or ``inserted``.
     """
     output = Output(spark, output_dir)
     history, updates = read_table(spark, data_dir, "booking_history"), read_table(spark, data_dir, "booking_updates")

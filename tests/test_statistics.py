@@ -12,6 +12,12 @@ from fareguard.plans import bookings, transactions
 from tests.support import add_rows, assert_same_rows, run_sql, stored_rows
 
 
+@pytest.fixture(autouse=True)
+def small_task_groups(monkeypatch):
+    """Makes even small inputs merge their sketches in two steps, as large ones do."""
+    monkeypatch.setattr("fareguard.functions.values.TASKS_PER_GROUP", 2)
+
+
 def summary(values):
     values = values[np.isfinite(values)]
     return len(values), values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
