@@ -30,6 +30,7 @@ class MonthlyTable:
         self.schema = schema
         self.date_column = date_column
         self._staging = f"{folder}_staging"
+        self._pending_marker = f"{self._staging}/_PENDING"
 
     def exists(self) -> bool:
         """Whether the table's first write has finished."""
@@ -53,8 +54,7 @@ class MonthlyTable:
 
         The key is never null and fixes the date. Applying the same changes again leaves the table as it is.
         """
-        staged, published = (files.exists(self.spark, f"{self._staging}/{step}") for step in ("_STAGED", "_PUBLISHED"))
-        if staged and not published:
+        if files.exists(self.spark, self._pending_marker):
             self._publish()
         if not self.exists():
             self.replace_months(latest_per_key(changes, key, version, lasting))
@@ -74,13 +74,13 @@ class MonthlyTable:
         else:
             new_months = merged_with(stored)
         new_months.write.option("partitionOverwriteMode", "static").parquet(self._staging, "overwrite", PARTITION)
-        files.touch(self.spark, f"{self._staging}/_STAGED")
+        files.touch(self.spark, self._pending_marker)
         return self._publish()
 
     def _publish(self) -> DataFrame:
         staged = self._read_months(self._staging)
         self._overwrite(staged)
-        files.touch(self.spark, f"{self._staging}/_PUBLISHED")
+        files.rename(self.spark, self._pending_marker, f"{self._staging}/_PUBLISHED")
         return staged.drop(PARTITION)
 
     def _group_by_month(self, rows: DataFrame) -> DataFrame:

@@ -48,6 +48,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a marker file a name that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the folder by CSV files with a header. Text survives unchanged; nulls become empty fields."""
     rows.write.options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **STANDARD_QUOTING).csv(

@@ -145,3 +145,17 @@ def test_an_upsert_stopped_halfway_through_a_month_loses_no_row(spark, tmp_path,
         booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
     result = booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
     assert_matches_sql(result, folder, booking_loads_sql.MERGE_BOOKING_UPDATES)
+
+
+def test_a_half_cleared_staging_folder_is_never_published(spark, tmp_path):
+    add_rows(tmp_path, "booking_history", [listing(day, 7, date(2025, 1, day)) for day in range(1, 6)])
+    folder = add_rows(tmp_path, "booking_updates", [(*listing(1, 7, date(2025, 1, 2), price=50.0), None)])
+    booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
+
+    # An object store clears a folder file by file, so a stop can leave any part of it behind.
+    staging = tmp_path / "out" / "current_listings_staging"
+    (staging / "_PUBLISHED").unlink()
+    next(staging.rglob("*.parquet")).unlink()
+
+    result = booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
+    assert_matches_sql(result, folder, booking_loads_sql.MERGE_BOOKING_UPDATES)
