@@ -6,6 +6,7 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +29,12 @@ _folder_lock = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None) or _temporary_folder(context.master)
+        current = context.getCheckpointDir()
+        # Spark reports its folder with scheme and host filled in, so only the paths are compared.
+        if current is None or (configured and posixpath.normpath(urlparse(configured).path) not in current):
+            folder = configured or _temporary_folder(context.master)
             context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
