@@ -10,6 +10,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
+from types import ModuleType
 
 from fareguard import plans, streaming
 from fareguard.session import build_session
@@ -17,20 +18,28 @@ from fareguard.sources.output import Output
 
 
 def find_jobs() -> dict[str, Callable]:
-    """All public functions of ``plans`` and ``streaming`` that start with ``(spark, data_dir)``, by name."""
+    """The jobs of all modules of ``plans`` and ``streaming``, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if is_job and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """A module's own public functions that start with ``(spark, data_dir)``, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
 def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, with its docstring as help and its parameters as options."""
-    parser = argparse.ArgumentParser(prog="fareguard", description="Run one fraud, booking or pricing job.")
+    parser = argparse.ArgumentParser(prog="fareguard", description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         text = inspect.getdoc(job)
@@ -49,9 +58,9 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """Run the job named on the command line. A job without files of its own writes the table ``result``."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
     job, spark = jobs[options.pop("job")], build_session()
     result_dir = None if "output_dir" in inspect.signature(job).parameters else options.pop("output_dir")

@@ -44,6 +44,17 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/job-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed at the end of the ``with`` block."""
+    folder = new_folder(spark)
+    try:
+        yield folder
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and store them reliably, so that every later reader sees the same partitions."""
     shared_folder(rows.sparkSession)
