@@ -23,8 +23,8 @@ BYTES_PER_CALL = 2**16
 # Tells whether a tokenizer gives the same ids word by word as it does for a whole text.
 _PROBE = "It's one  of the\n\n\tlines, 12 34 . . . etc., \u00c9t\u00e9.\u00a0 \u0301x\nNew York.com, e.g. \n"
 
-# Latin, Greek and Cyrillic letters, which every Unicode version treats alike.
-_LETTERS = [character for character in map(chr, range(0x500)) if character.isalpha()]
+# Latin, Greek and Cyrillic letters that stay letters in lower case. Every Unicode version treats them alike.
+_LETTERS = [character for character in map(chr, range(0x500)) if character.lower().isalpha()]
 _SPACES = [character for character in map(chr, range(0x3001)) if character.isspace()]
 
 
