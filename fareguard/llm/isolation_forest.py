@@ -23,8 +23,11 @@ class IsolationForest:
     rows_per_tree: int
 
     @classmethod
-    def grow(cls, sample: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> IsolationForest:
-        """Grow each tree on its own draw from the rows of ``sample``."""
+    def grow(
+        cls, sample: np.ndarray, trees: int, rows_per_tree: int, seed: int, weights: np.ndarray | None = None
+    ) -> IsolationForest:
+        """Grow each tree on its own draw from the rows of ``sample``. A split picks its column by ``weights``."""
+        weights = np.ones(sample.shape[1]) if weights is None else weights
         random, rows_per_tree = np.random.default_rng(seed), min(rows_per_tree, len(sample))
         height = math.ceil(math.log2(max(rows_per_tree, 2)))
         shape = (trees, 2 ** (height + 1) - 1)
@@ -38,7 +41,7 @@ class IsolationForest:
                     leftmost = ((node + 1) << (height - depth)) - 1
                     forest.path_lengths[tree, leftmost] = depth + expected_path_length(len(rows))
                     continue
-                column = forest.columns[tree, node] = random.choice(varying)
+                column = forest.columns[tree, node] = random.choice(varying, p=weights[varying] / weights[varying].sum())
                 cut = forest.cuts[tree, node] = random.uniform(rows[:, column].min(), rows[:, column].max())
                 goes_right = rows[:, column] > cut
                 pending += [(2 * node + 1, depth + 1, rows[~goes_right]), (2 * node + 2, depth + 1, rows[goes_right])]

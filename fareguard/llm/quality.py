@@ -1,8 +1,9 @@
 """Quality filtering: two fixed rules, then an isolation forest over rule statistics with a calibrated threshold.
 
 The fixed rules reject a document with under 50 words, or with over half of its words in repeated three-word windows.
-Of the others, those go whose statistics the forest finds anomalous. The threshold is the one that makes the fewest
-mistakes on all labelled documents.
+Of the others, those go whose statistics the forest finds anomalous. Its random splits fall more often on
+the statistics in which labelled good and bad documents differ, so that a harmless oddity counts for less. The
+threshold is the one that makes the fewest mistakes on all labelled documents.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SYMBOLS = "#*$%&|<>"
 
 # Scores are compared at this resolution, which bounds the histogram that calibrates the threshold.
 SCORE_STEPS = 1000
+MIN_SPLIT_WEIGHT = 0.01
 
 BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 STATISTICS = (*BASE_STATISTICS, "n_lines", "n_letters", "n_capitals", "n_digits", "top_word_count")
@@ -82,9 +84,11 @@ def fit_quality_model(
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(docs.doc_id()).agg(F.min("quality").alias("quality"))
     passing = measured.where(~F.col("base_failed") & F.col("doc_id").isNotNull()).join(known, "doc_id", "left")
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", *STATISTICS)
-    sample = passing.orderBy(F.isnull("quality"), draw).limit(settings.sample_rows).select(*_features()).toArrow()
-    matrix = np.column_stack([column.to_numpy() for column in sample.columns])
-    forest = IsolationForest.grow(matrix, settings.trees, settings.rows_per_tree, settings.seed)
+    sample = passing.orderBy(F.isnull("quality"), draw).limit(settings.sample_rows)
+    quality, *features = (column.to_numpy() for column in sample.select("quality", *_features()).toArrow().columns)
+    matrix = np.column_stack(features)
+    weights = _split_weights(matrix[quality == 0], matrix[quality == 1])
+    forest = IsolationForest.grow(matrix, settings.trees, settings.rows_per_tree, settings.seed, weights)
 
     labelled = passing.where(F.col("quality").isNotNull())
     steps = labelled.select("quality", F.floor(_anomaly_score(forest, labelled) * SCORE_STEPS).alias("step"))
@@ -171,6 +175,14 @@ def _features() -> list[Column]:
     return [column.alias(name) for name, column in features.items()]
 
 
+def _split_weights(bad: np.ndarray, good: np.ndarray) -> np.ndarray | None:
+    """For each feature, the share of its variance that the labels explain, and a little more."""
+    if not (len(bad) and len(good)):
+        return None
+    between = (bad.mean(axis=0) - good.mean(axis=0)) ** 2 * len(bad) * len(good) / (len(bad) + len(good)) ** 2
+    return between / np.maximum(np.vstack([bad, good]).var(axis=0), 1e-12) + MIN_SPLIT_WEIGHT
+
+
 def _anomaly_score(forest: IsolationForest, measured: DataFrame) -> Column:
     def score(*features: pa.Array) -> np.ndarray:
         return forest.anomaly_scores(np.column_stack([feature.to_numpy() for feature in features]))
