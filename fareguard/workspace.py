@@ -6,20 +6,26 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 from __future__ import annotations
 
 import atexit
+import io
 import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from importlib import resources
 from typing import TypeVar
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fareguard.sources.files import write_bytes
+
 MAX_CONCURRENT_ACTIONS = 8
 
 T = TypeVar("T")
@@ -34,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir()
         # Spark reports its folder with scheme and host filled in, so only the paths are compared.
         if current is None or (configured and posixpath.normpath(urlparse(configured).path) not in current):
-            folder = configured or _temporary_folder(context.master)
+            folder = configured or _local_folder(context.master)
             context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -71,14 +77,37 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Submit independent Spark actions at the same time, and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
-def _temporary_folder(master: str) -> str:
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable in tasks, even on executors where it is not installed."""
+    _ship_once(spark.sparkContext)
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
+    spark, package = SparkSession.active(), __name__.partition(".")[0]
+    content, pending = io.BytesIO(), [(package, resources.files(package))]
+    with zipfile.ZipFile(content, "w") as archive:
+        while pending:
+            name, entry = pending.pop()
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    path = f"{new_folder(spark)}/{package}-tasks.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
+def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="fareguard-")
