@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,9 @@ from fareguard.llm.arrays import ranges
 from fareguard.llm.bin_evolution import Island
 from fareguard.llm.groups import shuffle_partitions
 from fareguard.llm.storage import scratch_tables, store
-from fareguard.llm.tasks import Batches, map_batches, ship_library, small_batches
+from fareguard.llm.tasks import Batches, map_batches, small_batches
 from fareguard.llm.tokenizing import DocumentTokenizer, ids_crc32
+from fareguard.workspace import ship_library
 
 _PACKINGS = "pool long, island int, lengths array<int>, place int, bin_count int, fullness long, bins array<int>"
 _COPIES_PER_ROW = 10_000
@@ -112,13 +112,20 @@ def _best_packings(pools: DataFrame, settings: PackingSettings) -> DataFrame:
             home, neighbour = F.col("island"), (F.col("island") + 1) % settings.islands
             homes = F.when(F.col("place") < settings.migrants, F.array(home, neighbour)).otherwise(F.array(home))
             packings = packings.withColumn("island", F.explode(homes))
-        # Islands are small in bytes but long in work, so Spark must not merge their partitions by size.
-        spread = packings.repartition(shuffle_partitions(pools.sparkSession), "pool", "island")
-        packings = spread.groupBy("pool", "island").applyInArrow(partial(_evolve, settings, epoch), _PACKINGS)
+        packings = _run_epoch(packings, settings, epoch)
     merit = F.struct("bin_count", -F.col("fullness"), "island")
     return packings.where("place = 0").groupBy("pool").agg(F.min_by("bins", merit).alias("bins"))
 
 
+def _run_epoch(packings: DataFrame, settings: PackingSettings, epoch: int) -> DataFrame:
+    def evolve(rows: pa.Table) -> pa.Table:
+        return _evolve(settings, epoch, rows)
+
+    # Islands are small in bytes but long in work, so Spark must not merge their partitions by size.
+    spread = packings.repartition(shuffle_partitions(packings.sparkSession), "pool", "island")
+    return spread.groupBy("pool", "island").applyInArrow(evolve, _PACKINGS)
+
+
 def _evolve(settings: PackingSettings, epoch: int, rows: pa.Table) -> pa.Table:
     """One epoch on one island: a row per packing, best first. Only the first row carries the pool's lengths."""
     pool, number = rows["pool"][0].as_py(), rows["island"][0].as_py()

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from importlib import resources
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from fareguard.llm.arrays import slices
-from fareguard.sources.files import write_bytes
-from fareguard.workspace import new_folder
+from fareguard.workspace import ship_library
 
 # Text is worked on in slices of about this size, which bounds a task's memory whatever Spark's batch size is.
 SLICE_BYTES = 4 * 2**20
@@ -63,26 +57,5 @@ def small_batches(batches: Batches, budget: int = SLICE_BYTES, column: str = "te
             yield batch[rows]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks, even on executors where it is not installed."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    spark, package = SparkSession.getActiveSession() or SparkSession(context), __name__.partition(".")[0]
-    content, pending = io.BytesIO(), [(package, resources.files(package))]
-    with zipfile.ZipFile(content, "w") as archive:
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    path = f"{new_folder(spark)}/{package}-tasks.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-
-
 def _as_arrow(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
