@@ -22,6 +22,37 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+class HashedWords(NamedTuple):
+    """A hash of each word of some texts, and its bytes among theirs. Text ``i`` starts at word ``bounds[i]``."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+
+def hash_words(texts: pa.Array) -> HashedWords:
+    """Split texts at ASCII white space, and hash all words together, eight bytes at a time."""
+    content, text_bounds = bytes_of(texts)
+    padded = np.pad(content, (1, 8), constant_values=ord(" "))
+    is_letter, is_edge = (padded != 32) & ((padded < 9) | (padded > 13)), np.zeros(len(padded) - 1, bool)
+    is_edge[text_bounds] = True
+    is_edge |= is_letter[1:] != is_letter[:-1]
+    starts, ends = (is_edge & is_letter[1:]).nonzero()[0], (is_edge & is_letter[:-1]).nonzero()[0]
+
+    def hash_parts(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Hash the next eight bytes of a word, or the fewer that are left, with how many are left."""
+        parts = np.ndarray(len(content), "<u8", padded, offset=1, strides=1)[places]
+        parts <<= (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        return combine_hashes(combine_hashes(parts.byteswap(), left.view(np.uint64)), GOLDEN)
+
+    hashes, long = hash_parts(starts, ends - starts), (ends - starts > 8).nonzero()[0]
+    counts = (ends[long] - starts[long] - 1) // 8
+    places = starts[long].repeat(counts) + 8 * ranges(np.ones_like(counts), counts)
+    hashes[long] += np.add.reduceat(hash_parts(places, ends[long].repeat(counts) - places), bounds_of(counts)[:-1])
+    return HashedWords(hashes, starts, ends, starts.searchsorted(text_bounds))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space."""
     parts = pc.ascii_split_whitespace(texts)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.llm import documents as docs
-from fareguard.llm.arrays import code_points, window_hashes, word_hashes
+from fareguard.llm.arrays import code_points, hash_words, window_hashes
 from fareguard.llm.isolation_forest import IsolationForest
 from fareguard.llm.storage import store
-from fareguard.llm.tasks import batch_function
+from fareguard.llm.tasks import batch_function, text_slices
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -34,6 +35,7 @@ MIN_SPLIT_WEIGHT = 0.01
 BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 STATISTICS = (*BASE_STATISTICS, "n_lines", "n_letters", "n_capitals", "n_digits", "top_word_count")
 
+_WHITE_SPACE = " \t\n\v\f\r"
 _OTHER, _SPACE, _SYMBOL, _SMALL_LETTER, _CAPITAL, _DIGIT = range(6)
 
 
@@ -115,8 +117,8 @@ def judge_quality(documents: DataFrame, labels: DataFrame, settings: QualitySett
 
 def _measure(documents: DataFrame, carried: Column) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
-        counts = np.array([[*_statistics(text.as_py())] for text in texts], np.int64).reshape(-1, len(STATISTICS))
-        return pa.StructArray.from_arrays(list(counts.T), STATISTICS)
+        counts = [row for rows in text_slices(texts, 2**18) for row in _statistics(texts[rows])]
+        return pa.StructArray.from_arrays(list(np.array(counts, np.int64).reshape(-1, len(STATISTICS)).T), STATISTICS)
 
     statistics = batch_function(documents.sparkSession, measure, ", ".join(f"{name} long" for name in STATISTICS))
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
@@ -126,16 +128,17 @@ def _measure(documents: DataFrame, carried: Column) -> DataFrame:
     )
 
 
-def _statistics(text: str) -> Iterator[int]:
-    """The counts of one text, in the order of ``STATISTICS``."""
-    content = text.encode()
-    hashes = word_hashes(content.split())
-    lines = [line for line in content.split(b"\n") if line.strip()]
-    kinds = np.bincount(_character_kinds().take(code_points(text), mode="clip"), minlength=_DIGIT + 1).tolist()
-    yield from (len(hashes), len(text) - kinds[_SPACE], kinds[_SYMBOL], len(lines) - len(set(lines)))
-    yield _words_in_repeats(window_hashes(hashes, 3))
-    yield from (len(lines), kinds[_SMALL_LETTER] + kinds[_CAPITAL], kinds[_CAPITAL], kinds[_DIGIT])
-    yield np.unique_counts(hashes).counts.max(initial=0)
+def _statistics(texts: pa.Array) -> Iterator[tuple[int, ...]]:
+    """The counts of each text, in the order of ``STATISTICS``."""
+    words = hash_words(texts)
+    triples = window_hashes(words.hashes, 3)
+    for text, (start, end) in zip(texts.to_pylist(), pairwise(words.bounds.tolist())):
+        lines = [line for line in text.split("\n") if line.strip(_WHITE_SPACE)]
+        kinds = np.bincount(_character_kinds().take(code_points(text), mode="clip"), minlength=_DIGIT + 1).tolist()
+        repeated = _words_in_repeats(triples[start : max(start, end - 2)])
+        base = (end - start, len(text) - kinds[_SPACE], kinds[_SYMBOL], len(lines) - len(set(lines)), repeated)
+        top_word = np.unique_counts(words.hashes[start:end]).counts.max(initial=0)
+        yield *base, len(lines), kinds[_SMALL_LETTER] + kinds[_CAPITAL], kinds[_CAPITAL], kinds[_DIGIT], top_word
 
 
 def _words_in_repeats(windows: np.ndarray) -> int:
@@ -152,7 +155,7 @@ def _character_kinds() -> np.ndarray:
     characters = np.arange(2**16, dtype=np.uint32).view("U1")
     tests = [np.strings.isupper(characters), np.strings.isalpha(characters), np.strings.isdigit(characters)]
     kinds = np.select(tests, [_CAPITAL, _SMALL_LETTER, _DIGIT], _OTHER).astype(np.uint8)
-    kinds[code_points(" \t\n\v\f\r")], kinds[code_points(SYMBOLS)] = _SPACE, _SYMBOL
+    kinds[code_points(_WHITE_SPACE)], kinds[code_points(SYMBOLS)] = _SPACE, _SYMBOL
     return kinds
 
 
