@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import posixpath
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote, urlparse
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareguard.workspace import new_folder, temporary_folder
 
+ROW_GROUP_BYTES = 16 * 2**20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_release_lock = threading.Lock()
+_settings_to_restore: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -26,12 +32,9 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     The table cuts the lineage, so Spark is told to release the shuffle files that led to it at once.
     """
     spark = rows.sparkSession
-    path, before = path or new_folder(spark), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.option("parquet.block.size", 16 * 2**20).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    path = path or new_folder(spark)
+    with _releasing_shuffles(spark):
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -84,3 +87,16 @@ def map_arrays(path: str) -> dict[str, np.ndarray]:
     """The arrays of :func:`save_arrays`, as read-only views of the mapped file."""
     row = pa.ipc.open_file(open_file(path)).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Whichever thread leaves last restores what the first one found."""
+    with _release_lock:
+        _settings_to_restore.setdefault(spark, []).append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _release_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, _settings_to_restore[spark].pop())
