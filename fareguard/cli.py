@@ -15,6 +15,7 @@ from types import ModuleType
 from fareguard import plans, streaming
 from fareguard.session import build_session
 from fareguard.sources.output import Output
+from fareguard.sources.tables import QUARANTINE_SETTING
 
 
 def find_jobs() -> dict[str, Callable]:
@@ -63,6 +64,8 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | Non
     jobs = jobs or find_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
     job, spark = jobs[options.pop("job")], build_session()
+    if options["output_dir"] and not spark.conf.get(QUARANTINE_SETTING, None):
+        spark.conf.set(QUARANTINE_SETTING, f"{options['output_dir']}/unreadable_rows")
     result_dir = None if "output_dir" in inspect.signature(job).parameters else options.pop("output_dir")
     result = job(spark, **options)
     if result is not None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
 HOT_KEY_SHARE = 0.001
+SALTS_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -22,19 +25,38 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(total(sum(texts, fixed))).first()[0] <= MAX_BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Inner or left join with a flat ``table`` whose keys are unique and of the same types as in ``rows``.
 
-    The table is measured first, so materialize one that is costly to compute. A small one is broadcast.
-    Otherwise both sides are shuffled, with the rows of hot keys spread over all tasks.
+    The table is measured first, so materialize one that is costly to compute. A small one is broadcast. Otherwise
+    both sides are shuffled, and the rows of a hot key are spread over as many tasks as their share calls for, by a
+    hash of ``spread_by``. Name the rows' own key there; by default all their columns are read for it.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
 
     key = F.xxhash64(*on)
-    is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salting by the task that reads a row gives a retried task the same salts, which a random number would not.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = F.lit(1)
+    for count, keys in _hot_keys(rows.select(key.alias("key"))).items():
+        salts = F.when(key.isin(keys), count).otherwise(salts)
+    hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*(spread_by or hashable)), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(keys: DataFrame) -> dict[int, list[int]]:
+    """The keys with more than half a task's rows, by how many salts they get, which is a power of two.
+
+    A sketch names the suspects, and a second scan counts them.
+    """
+    suspects = keys.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    counts = dict(keys.groupBy(F.when(F.col("key").isin(suspects), F.col("key"))).count().collect())
+    rows, tasks = sum(counts.values()), int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_salts = defaultdict(list)
+    for key, count in counts.items():
+        if key is not None and count / rows > max(HOT_KEY_SHARE, 0.5 / tasks):
+            by_salts[2 ** math.ceil(math.log2(SALTS_PER_TASK * tasks * count / rows))].append(key)
+    return by_salts

@@ -8,33 +8,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareguard.functions.values import constant
+from fareguard.operators.lookup import lookup
 from fareguard.workspace import materialize
 
-SMALL_GROUP_ROWS = 250_000
+# Up to this rank, Spark cuts each group off before the shuffle.
+MAX_EARLY_RANK = 1_000
 
 
 def running_totals(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    columns: Sequence[str],
-    max_group_rows: int | None = None,
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``<column>_so_far``, its sum in the group up to and including the row, and ``<column>_total``.
 
     A window over ``by`` would hand a whole group to one task. Here Spark cuts the ordered rows into slices of
     about equal size, so a large group spans many. Each slice is summed by itself, starting from what the
     group's earlier slices carry over. ``order`` must not tie within a group: aggregate equal rows first.
-
-    A caller that has counted its rows can pass ``max_group_rows``, which spares small groups the slicing.
     """
-    if max_group_rows is not None and max_group_rows <= SMALL_GROUP_ROWS:
-        so_far, whole_group = _frames(Window.partitionBy(*by).orderBy(*order))
-        frames = {"so_far": so_far, "total": whole_group}
-        return rows.withColumns(
-            {f"{name}_{part}": F.zeroifnull(F.sum(name).over(frames[part])) for name in columns for part in frames}
-        )
-
     # Range boundaries come from a sample, so the slices are fixed before they are read twice.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
 
@@ -81,13 +70,34 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return ordered.withColumn(name, F.col(name) + constant(shifts, "array<bigint>")[F.col("_slice")]).drop("_slice")
 
 
+def number_in_file_order(rows: DataFrame, origin: str, name: str) -> DataFrame:
+    """Number the rows of a file scan from 0, by file and place in the file, however Spark has split the files.
+
+    ``origin`` names the column that tells a row's file and split. The rows are stored once, and not sorted.
+    """
+    counted = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    splits = counted.groupBy(origin).agg(F.min(name).alias("_first"), F.count("*").alias("_size"))
+    shift = F.col("_size_so_far") - F.col("_size") - F.col("_first")
+    split = F.to_json(origin).alias("_split")
+    shifts = running_totals(splits, [], [origin], ["_size"]).select(split, shift.alias("_shift"))
+    shifted = lookup(counted.select("*", split), materialize(shifts), ["_split"], spread_by=[name])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(origin, "_split", "_shift")
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 as ``place``.
 
-    Spark applies a rank limit of up to 1,000 before the shuffle, so each task sends only its own best rows.
+    Each task sends on only its own best rows. Spark sees to that for short lists, and a first round for long ones.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def best(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+    if count > MAX_EARLY_RANK:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = best(rows, *by, F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)))
+    return best(rows, *by)
 
 
 def latest_per_key(

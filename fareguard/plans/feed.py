@@ -16,7 +16,7 @@ from fareguard.sources import json_objects
 from fareguard.sources.feed import decode_feed, read_feed_csv, readable_transactions, write_feed_csv
 from fareguard.sources.output import Output
 from fareguard.sources.schemas import TRANSACTION_FIELDS
-from fareguard.sources.tables import read_for_decoding, read_table
+from fareguard.sources.tables import read_table
 from fareguard.workspace import materialize
 
 CATEGORY_FIELDS = [*FILLED_CATEGORIES, "merchant_category_code", *CODES]
@@ -28,7 +28,7 @@ def convert_feed_to_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     Lines that are not exactly one JSON object go to ``quarantine``.
     """
     output = Output(spark, output_dir)
-    write_feed_csv(read_for_decoding(spark, data_dir, "card_txn_lines"), output)
+    write_feed_csv(read_table(spark, data_dir, "card_txn_lines"), output)
     return read_feed_csv(output)
 
 
@@ -109,7 +109,8 @@ def unseen_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     values = F.array(
         *[F.struct(F.lit(name).alias("feature"), text.alias("feature_value")) for name, text in as_text.items()]
     )
-    feed = readable_transactions(decode_feed(read_for_decoding(spark, data_dir, "card_txn_lines"), CATEGORY_FIELDS))
+    fields = {name: TRANSACTION_FIELDS[name] for name in CATEGORY_FIELDS}
+    feed = readable_transactions(decode_feed(read_table(spark, data_dir, "card_txn_lines"), fields))
     seen, objects = _count_items(feed, values)
     line_share = F.try_divide("line_count", F.lit(objects)).alias("line_share")
     reviewed = read_table(spark, data_dir, "card_txns").where("is_fraud IS NOT NULL").select(*CATEGORY_FIELDS)
@@ -122,7 +123,7 @@ def unseen_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_objects.with_members(read_for_decoding(spark, data_dir, "card_txn_lines"), "raw_line")
+    return json_objects.with_members(read_table(spark, data_dir, "card_txn_lines"), "raw_line")
 
 
 def _read_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,15 @@ TYPED_MEMBER = {
     "boolean": "CASE WHEN kind = 'BOOLEAN' THEN text = 'true' END",
     "string": "CASE WHEN kind = 'VARCHAR' THEN nullif(text, '') END",
 }
-TYPED_FIELDS = ", ".join(
-    f"max({TYPED_MEMBER[kind]}) FILTER (key_name = '{name}') AS {name}" for name, kind in TRANSACTION_FIELDS.items()
-)
 
-CONVERT_FEED_TO_CSV = f"""
-SELECT line_id, {TYPED_FIELDS} FROM {FEED_OBJECTS} LEFT JOIN {FEED_MEMBERS} USING (line_id) GROUP BY line_id"""
+
+def typed_feed(fields: dict[str, str]) -> str:
+    typed = [f"max({TYPED_MEMBER[kind]}) FILTER (key_name = '{name}') AS {name}" for name, kind in fields.items()]
+    return f"""
+SELECT line_id, {", ".join(typed)} FROM {FEED_OBJECTS} LEFT JOIN {FEED_MEMBERS} USING (line_id) GROUP BY line_id"""
+
+
+CONVERT_FEED_TO_CSV = typed_feed(TRANSACTION_FIELDS)
 
 VALIDATE_FEED_LINES = rf"""
 WITH keyed AS (

@@ -120,7 +120,7 @@ def reprice_with_fitted_elasticity(spark: SparkSession, data_dir: str, supply: f
     fitted = fit_elasticity(listings, CATEGORY).select(CATEGORY, F.round("elasticity", 2).alias("elasticity"))
     best_price = DemandModel("demand_supply_ratio", "elasticity").best_price(supply)
     return (
-        lookup(listings, materialize(fitted.where(F.col("elasticity") < 0)), [CATEGORY], "left")
+        lookup(listings, materialize(fitted.where(F.col("elasticity") < 0)), [CATEGORY], "left", ["listing_id"])
         .fillna({"elasticity": DEFAULT_ELASTICITY})
         .select("listing_id", "elasticity", best_price.alias("recommended_price"))
     )
@@ -208,7 +208,8 @@ def _read_periods(spark: SparkSession, data_dir: str, *plan_columns: str) -> Dat
     """The periods that have a plan, with its demand parameters and any further ``plan_columns``."""
     plans = clean_plans(read_table(spark, data_dir, "price_plans"))
     periods = missing_to_null(read_table(spark, data_dir, "plan_periods"))
-    return lookup(periods, plans.select("plan_id", "elasticity", "nominal_price", *plan_columns), ["plan_id"])
+    parameters = plans.select("plan_id", "elasticity", "nominal_price", *plan_columns)
+    return lookup(periods, parameters, ["plan_id"], spread_by=["period_id"])
 
 
 def _plan_demand() -> DemandModel:

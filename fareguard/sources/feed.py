@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.operators.columns import missing_to_null
 from fareguard.sources import files, json_objects
 from fareguard.sources.output import Output
-from fareguard.sources.schemas import TRANSACTION_FIELDS, ddl
+from fareguard.sources.schemas import TRANSACTION_FIELDS, Fields, ddl
+from fareguard.sources.tables import locate_table, read_table
 from fareguard.workspace import concurrently
 
 CSV_FOLDER = "transactions.csv"
@@ -26,13 +25,13 @@ _DECODERS = {
 }
 
 
-def decode_feed(lines: DataFrame, names: Iterable[str] = TRANSACTION_FIELDS) -> DataFrame:
-    """Type the named transaction fields of each line. Absent, empty and unfit values become null.
+def decode_feed(lines: DataFrame, fields: Fields = TRANSACTION_FIELDS) -> DataFrame:
+    """Type the given transaction fields of each line. Absent, empty and unfit values become null.
 
     ``readable`` tells whether the line is exactly one JSON object. Only the others keep their ``raw_line``.
     """
-    names, readable = list(names), F.col("fields").isNotNull()
-    by_type = {kind: [name for name in names if TRANSACTION_FIELDS[name] == kind] for kind in _DECODERS}
+    names, readable = list(fields), F.col("fields").isNotNull()
+    by_type = {kind: [name for name in names if fields[name] == kind] for kind in _DECODERS}
     # Fields of a type are decoded as one array. Field by field, the generated code is too long for the JVM to compile.
     arrays = {
         kind: F.transform(F.array(*map(json_objects.field, group)), _DECODERS[kind])
@@ -62,16 +61,21 @@ def write_feed_csv(lines: DataFrame, output: Output) -> None:
     """Write the feed's transactions as CSV, and its other lines to ``quarantine``."""
     transactions = readable_transactions(decode_feed(lines)).select(*CSV_FIELDS)
     # Checking the lines a second time without decoding a field costs less than caching the wide decoded rows.
-    quarantine = unreadable_lines(decode_feed(lines, names=[]))
+    quarantine = unreadable_lines(decode_feed(lines, fields={}))
     concurrently(
         output.spark,
         [lambda: files.write_csv(transactions, output.path(CSV_FOLDER)), lambda: output.write(QUARANTINE, quarantine)],
     )
 
 
-def has_feed_csv(output: Output) -> bool:
-    """Whether :func:`write_feed_csv` has run to its end in this folder."""
-    return all(files.is_complete(output.spark, output.path(name)) for name in (CSV_FOLDER, QUARANTINE))
+def write_feed_csv_once(data_dir: str, output: Output) -> None:
+    """Convert the folder's feed, unless ``output`` holds a finished conversion of the very same files."""
+    spark, stamp = output.spark, f"{output.path(CSV_FOLDER)}/_SOURCE"
+    source = files.fingerprint(spark, locate_table(spark, data_dir, "card_txn_lines")).encode()
+    is_finished = files.exists(spark, stamp) and files.is_complete(spark, output.path(QUARANTINE))
+    if not is_finished or files.read_bytes(spark, stamp) != source:
+        write_feed_csv(read_table(spark, data_dir, "card_txn_lines"), output)
+        files.write_bytes(spark, stamp, source)
 
 
 def read_feed_csv(output: Output) -> DataFrame:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareguard.sources.schemas import ddl
+from fareguard.operators.columns import union_all
+
+ORIGIN = "_origin"
+
+# The session setting that says whether CSV values may hold line breaks. Left unset, batch jobs look for themselves.
+QUOTED_BREAKS_SETTING = "spark.fareguard.csv.multiLine"
 
 # CSV with line breaks inside values cannot be split, so its files are kept small enough for one task each.
 CSV_ROWS_PER_FILE = 1_000_000
@@ -34,9 +42,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size_of(spark: SparkSession, path: str) -> int:
-    """The length of one file in bytes."""
+    """The bytes in a file, or in all files of a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    return file_system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at the path is added, removed, resized or modified. No content is read."""
+    listing = spark.read.format("binaryFile").load(path)
+    summary = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return "{}-{}".format(*summary)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -57,6 +72,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and working folder filled in, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -64,7 +86,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a marker file a name that is not yet taken."""
+    """Give a file a name that is not yet taken."""
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
@@ -82,7 +104,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options: str | bool) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = None, **options: str | bool) -> DataFrame:
     """Read CSV files with a header and doubled inner quotes. Empty fields are null.
 
     Without a schema every column is text, unless ``inferSchema=True`` is among the options.
@@ -95,22 +117,37 @@ def read_written_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame
     return read_csv(spark, folder, schema, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str | None = None, **options: str | bool) -> DataFrame:
-    """Read files with one JSON object per line, failing on a malformed line.
+def read_any_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+    """Read CSV files as text columns, :func:`with_origin`.
 
-    Without a schema, the columns are the keys of all records, sorted by name.
+    Only a file that has line breaks inside values must be read by one task; all others are split between many.
     """
-    return spark.read.options(**{"mode": "FAILFAST", **options}).json(path, schema=schema)
+    whole = with_quoted_breaks(spark, path)
+    splittable = sorted(set(_file_paths(spark.read.text(path).inputFiles())) - set(whole)) if whole else path
+    groups = [(paths, multi_line) for paths, multi_line in ((splittable, False), (whole, True)) if paths]
+    return union_all(with_origin(read_csv(spark, paths, multiLine=flag, **options)) for paths, flag in groups)
 
 
-def json_lines_to_csv(spark: SparkSession, path: str, folder: str) -> None:
-    """Convert JSON Lines with any keys to CSV. The header is all keys, sorted; nested values stay JSON text."""
-    keys = read_json_lines(spark, path, primitivesAsString=True).columns
-    write_csv(read_json_lines(spark, path, ddl(dict.fromkeys(keys, "string"))), folder)
+def with_quoted_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files in which a line ends inside quotes. Finding them takes a scan, unless the session says."""
+    lines, promised = spark.read.text(path), spark.conf.get(QUOTED_BREAKS_SETTING, None)
+    if promised is not None:
+        return _file_paths(lines.inputFiles()) if promised.lower() == "true" else []
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    found = lines.where(quotes % 2 == 1).select("_metadata.file_path").distinct()
+    return _file_paths(name for (name,) in found.collect())
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``line_id`` and ``raw_line``. The ids are unique but not consecutive."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("raw_line")
-    )
+    """Read text files as ``raw_line``, :func:`with_origin`."""
+    return with_origin(spark.read.text(path)).withColumnRenamed("value", "raw_line")
+
+
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add the column ``ORIGIN`` to a file scan: the row's file, and where the split that holds it begins."""
+    return scan.select("*", F.struct("_metadata.file_path", "_metadata.file_block_start").alias(ORIGIN))
+
+
+def _file_paths(uris: Iterable[str]) -> list[str]:
+    """Spark's URIs of files as paths that its readers accept, in one spelling."""
+    return sorted(re.sub(r"[\\*?{}[\]]", r"\\\g<0>", unquote(uri.replace(":///", ":/", 1))) for uri in uris)

@@ -21,6 +21,13 @@ from fareguard.functions.values import computed_once, finite
 
 _MARK = " "
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+# To keep its spelling, a number is passed through the parser as a string with a mark of its own.
+_NUMBER_MARK = "#"
+_NEXT_NUMBER = rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({NUMBER})(?!\s*:)'
+_MARKED_LITERAL = rf'(?s)"{_NUMBER_MARK}([^"]*+)"|("){_MARK}((?:[^"\\]++|\\.)*+")'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -31,7 +38,7 @@ def with_fields(rows: DataFrame, source: str, keys: Iterable[str]) -> DataFrame:
     :func:`field`.
     """
     members = "".join(f"`{_MARK}{key}`: string, " for key in keys)
-    return _with_object(rows, source, f"struct<{members}end: string>", "fields")
+    return _with_object(rows, _mark_strings(F.col(source)), f"struct<{members}end: string>", "fields")
 
 
 def field(key: str) -> Column:
@@ -39,23 +46,27 @@ def field(key: str) -> Column:
     return F.col(f"fields.`{_MARK}{key}`")
 
 
-def with_members(rows: DataFrame, source: str) -> DataFrame:
+def with_members(rows: DataFrame, source: str, keep_spelling: bool = False) -> DataFrame:
     """Add ``members``: all top-level keys with their last tokens, or null if the text is not one object.
 
     Unlike :func:`with_fields`, this tells an absent key from a JSON null and keeps unknown keys. Read the result
-    with :func:`member`, :func:`has_member` and :func:`all_members`.
+    with :func:`member`, :func:`has_member` and :func:`all_members`. With ``keep_spelling``, numbers lose no digit, and
+    tokens must be read with :func:`as_text`.
     """
     # ``from_json`` leaves a repeated key in the map once for each of its values.
     keys, tokens = F.map_keys("members"), F.map_values("members")
     distinct = F.array_distinct(keys)
     last = F.transform(distinct, lambda key: F.element_at(tokens, -F.array_position(F.reverse(keys), key).cast("int")))
     members = F.when(F.size(distinct) < F.size(keys), F.map_from_arrays(distinct, last)).otherwise(F.col("members"))
-    return _with_object(rows, source, "map<string, string>", "members").withColumn("members", computed_once(members))
+    marked = _mark_strings(F.col(source))
+    if keep_spelling:
+        marked = F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return _with_object(rows, marked, "map<string, string>", "members").withColumn("members", computed_once(members))
 
 
-def member(key: str) -> Column:
+def member(key: Column | str) -> Column:
     """The token of a key; null if the key is absent or its value is null."""
-    return F.try_element_at("members", F.lit(_MARK + key))
+    return F.try_element_at("members", F.concat(F.lit(_MARK), F.lit(key)))
 
 
 def has_member(key: str) -> Column:
@@ -94,6 +105,12 @@ def unquoted(token: Column) -> Column:
     return F.coalesce(as_string(token), token)
 
 
+def as_text(token: Column) -> Column:
+    """A string unescaped, and any other value as JSON without spacing."""
+    is_marked = is_string(token) | token.startswith(_NUMBER_MARK)
+    return F.when(is_marked, _unmark(token)).otherwise(F.regexp_replace(token, _MARKED_LITERAL, "$1$2$3"))
+
+
 def as_decimal(token: Column) -> Column:
     """A decimal number, quoted or not. One that is too large for a double is infinite or null."""
     return F.when(~is_string(token), token.try_cast("double")).when(token != _MARK, parse_decimal(_unmark(token)))
@@ -114,8 +131,8 @@ def _unmark(text: Column) -> Column:
     return F.substr(text, F.lit(len(_MARK) + 1))
 
 
-def _with_object(rows: DataFrame, source: str, object_type: str, name: str) -> DataFrame:
-    framed = F.concat(F.lit('{"items":['), _mark_strings(F.col(source)), F.lit(',{"end":""}]}'))
+def _with_object(rows: DataFrame, marked: Column, object_type: str, name: str) -> DataFrame:
+    framed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     parsed = F.from_json(framed, f"items array<{object_type}>, error string", _STRICT)
     items = F.col(f"{name}.items")
     is_one_object = F.col(f"{name}.error").isNull() & (F.size(items) == 2) & F.get(items, 1)["end"].isNotNull()

@@ -92,6 +92,22 @@ TABLES: dict[str, Fields] = {
         "nominal_demand": "double",
         "supply": "double",
     },
+    "trial_vehicles": {
+        "vehicle_id": "bigint",
+        "city": "string",
+        "category_grouped": "string",
+        "arm": "string",
+        "rollout_date": "date",
+    },
+    "trial_listings": {
+        "listing_id": "bigint",
+        "vehicle_id": "bigint",
+        "listing_date": "date",
+        "demand_supply_ratio": "double",
+        "suggested_price": "double",
+        "price": "double",
+        "is_booked": "int",
+    },
 }
 
 # Names that exported files commonly use for a declared column.
@@ -101,3 +117,8 @@ COLUMN_ALIASES = {"elapsed_seconds": "Time", "fraud_class": "Class", "listing_da
 def ddl(fields: Fields) -> str:
     """The fields as a schema string for Spark's readers."""
     return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+
+
+def spelling(name: str) -> str:
+    """What is left of a column's name when case and underscores do not count."""
+    return name.replace("_", "").lower()

@@ -6,23 +6,30 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from fareguard.sources import files
+from fareguard.functions.values import computed_once
+from fareguard.operators.ordering import number_in_file_order
+from fareguard.sources import files, json_objects
 from fareguard.sources.files import STANDARD_QUOTING
-from fareguard.sources.schemas import COLUMN_ALIASES, RAW_LINES, TABLES, Fields, ddl
-from fareguard.workspace import materialize
+from fareguard.sources.schemas import COLUMN_ALIASES, RAW_LINES, TABLES, Fields, ddl, spelling
+from fareguard.workspace import materialize, new_folder
 
 EXTENSIONS = (".parquet", ".csv", ".jsonl", ".txt")
 
+# The session setting that says where a batch job puts the lines of a JSON Lines table that are no object.
+QUARANTINE_SETTING = "spark.fareguard.quarantineDir"
+
 # A stream works through a backlog in batches of at most this many files, so that a failure loses little work.
 MAX_BATCH_FILES = 10_000
 
-BLOCK_BYTES = 128 * 2**20
-MIN_BYTES_TO_DECODE = 128 * 2**10
+# Spark would silently skip files dated over a week before the newest one, such as a backfill that was moved in.
+MAX_FILE_AGE = "365000d"
 
 
 def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -37,83 +44,125 @@ def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared columns and types, failing clearly if a column is absent."""
+    """Read a table with its declared columns and types, failing clearly if a column is absent.
+
+    Files that lack the identifying first column get their rows numbered from 0, by file name and place in the file.
+    """
     path, fields = locate_table(spark, data_dir, table), TABLES[table]
     if path.endswith(".parquet"):
         stored = spark.read.parquet(path)
-    elif fields == RAW_LINES:
-        stored = files.read_lines(spark, path)
-    elif path.endswith(".csv"):
-        # Only text can hold line breaks; a file without any can be split between tasks.
-        stored = files.read_csv(spark, path, multiLine="string" in fields.values(), enforceSchema=False)
-    else:
-        stored = files.read_json_lines(spark, path, primitivesAsString=True)
-    return conform(stored, fields)
-
+        return stored if stored.dtypes == list(fields.items()) else conform(files.with_origin(stored), fields)
+    if fields == RAW_LINES:
+        return conform(files.read_lines(spark, path), fields)
+    if path.endswith(".csv"):
+        return conform(files.read_any_csv(spark, path, enforceSchema=False), fields)
+    return conform(_read_json_table(spark, path, table), fields)
 
-def read_for_decoding(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of raw text, which takes far longer to decode than to read.
 
-    A lone small file is usually one block, which would keep a single core busy; its rows are dealt out to all
-    cores. Any other table is read without a shuffle.
-    """
-    rows, path = read_table(spark, data_dir, table), locate_table(spark, data_dir, table)
-    size = files.size_of(spark, path) if files.is_file(spark, path) else 0
-    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_TO_DECODE)
-    return rows.repartition(tasks) if tasks > 1 and size <= BLOCK_BYTES else rows
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table with whatever columns it has. The types of CSV and JSON are inferred from all their values."""
+    path = locate_table(spark, data_dir, table)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    if path.endswith(".csv"):
+        return files.read_csv(spark, path, inferSchema=True, multiLine=bool(files.with_quoted_breaks(spark, path)))
+    return spark.read.json(path, mode="FAILFAST")
 
 
 def read_for_training(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table that will be scanned many times. CSV and JSON are parsed once and stored; Parquet needs nothing."""
     rows = read_table(spark, data_dir, table)
-    return rows if locate_table(spark, data_dir, table).endswith(".parquet") else materialize(rows)
+    is_parsed = locate_table(spark, data_dir, table).endswith(".parquet") or not rows.inputFiles()
+    return rows if is_parsed else materialize(rows)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Follow the files of a table as they arrive. Their columns must be named and ordered as declared.
+    """Follow the files of a table as they arrive, whatever their dates. CSV columns must be ordered as declared.
 
     A stream cannot number its rows, so the ``line_id`` of a line of plain text is a hash of its file and text.
     """
-    path, fields = locate_table(spark, data_dir, table), TABLES[table]
-    reader = spark.readStream.option("maxFilesPerTrigger", MAX_BATCH_FILES)
-    # The file source wants a folder or a pattern, so a lone file is named by a pattern.
-    folder, name = posixpath.split(path)
-    source = posixpath.join(folder, f"{{{name}}}") if files.is_file(spark, path) else path
-
+    (reader, source, path), fields = _follow(spark, data_dir, table), TABLES[table]
     if path.endswith(".parquet"):
         return reader.schema(ddl(fields)).parquet(source)
     if fields == RAW_LINES:
         return reader.text(source).select(F.xxhash64("_metadata.file_path", "value"), "value").toDF(*RAW_LINES)
     if path.endswith(".csv"):
-        return reader.csv(source, ddl(fields), header=True, multiLine=True, enforceSchema=False, **STANDARD_QUOTING)
-    return reader.json(source, ddl(fields))
+        # Future files cannot be inspected, so they are split only if the session rules out line breaks in values.
+        reader = reader.options(multiLine=spark.conf.get(files.QUOTED_BREAKS_SETTING, "true"), **STANDARD_QUOTING)
+        return reader.csv(source, ddl(fields), header=True, enforceSchema=False)
+    objects = _decode_json(reader.text(source).toDF("raw_line")).where("members IS NOT NULL")
+    return conform(objects.select(*[_json_value(name).alias(name) for name in fields]), fields)
+
+
+def stream_unreadable_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """The lines that :func:`stream_table` leaves out of a JSON Lines table; ``None`` for any other table."""
+    reader, source, path = _follow(spark, data_dir, table)
+    if path.endswith((".parquet", ".csv")) or TABLES[table] == RAW_LINES:
+        return None
+    return _unreadable(_decode_json(files.with_origin(reader.text(source)).withColumnRenamed("value", "raw_line")))
 
 
 def conform(rows: DataFrame, fields: Fields) -> DataFrame:
     """Give ``rows`` the declared names, order and types.
 
     Names match whatever their case and underscores, so ``cardCVV`` is ``card_cvv``. A value that does not fit
-    its type becomes null. Files that lack the identifying first column get their rows numbered.
+    its type becomes null.
     """
-    if rows.dtypes == list(fields.items()):
-        return rows
-    stored = {_spelling(name): (name, kind) for name, kind in rows.dtypes}
-    columns, absent = [], []
-    for position, (name, kind) in enumerate(fields.items()):
-        found = stored.get(_spelling(name)) or stored.get(_spelling(COLUMN_ALIASES.get(name, name)))
-        if found:
-            columns.append(_convert(rows[found[0]], found[1], kind).alias(name))
-        elif position == 0:
-            columns.append(F.monotonically_increasing_id().alias(name))
-        else:
-            absent.append(name)
+    stored = {spelling(name): (name, kind) for name, kind in rows.dtypes}
+    found = {name: next((stored[each] for each in _spellings(name) if each in stored), None) for name in fields}
+    identifier, *others = fields
+    absent = [name for name in others if not found[name]]
     if absent:
         raise ValueError(f"The table lacks these columns: {', '.join(absent)}")
-    return rows.select(columns)
+    typed = [_convert(rows[source[0]], source[1], fields[name]).alias(name) for name, source in found.items() if source]
+    if found[identifier]:
+        return rows.select(typed)
+    return number_in_file_order(rows.select(*typed, files.ORIGIN), files.ORIGIN, identifier).select(*fields)
+
+
+def _follow(spark: SparkSession, data_dir: str, table: str) -> tuple[DataStreamReader, str, str]:
+    """A stream reader, what it should load, and the table's path."""
+    path = locate_table(spark, data_dir, table)
+    reader = spark.readStream.options(maxFilesPerTrigger=MAX_BATCH_FILES, maxFileAge=MAX_FILE_AGE)
+    # The file source wants a folder or a pattern, so a lone file is named by a pattern.
+    folder, name = posixpath.split(path)
+    return reader, posixpath.join(folder, f"{{{name}}}") if files.is_file(spark, path) else path, path
+
+
+def _read_json_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The declared fields that occur, as text. One pass sets the unreadable lines aside and sees which these are."""
+    lines, seen = _decode_json(files.read_lines(spark, path)), Observation()
+    occurs = [F.bool_or(_json_place(name) > 0).alias(name) for name in TABLES[table]]
+    quarantine = f"{spark.conf.get(QUARANTINE_SETTING, None) or new_folder(spark)}/{table}"
+    _unreadable(lines.observe(seen, *occurs)).write.parquet(quarantine, mode="overwrite")
+    if unreadable := spark.read.parquet(quarantine).count():
+        logging.getLogger(__name__).warning("%d lines of %s are no JSON object; see %s", unreadable, path, quarantine)
+    values = [_json_value(name).alias(name) for name in TABLES[table] if seen.get[name] is not False]
+    return lines.where("members IS NOT NULL").select(*values, files.ORIGIN)
+
+
+def _decode_json(lines: DataFrame) -> DataFrame:
+    spellings = F.transform(json_objects.all_members()["key"], lambda key: F.lower(F.replace(key, F.lit("_"))))
+    return json_objects.with_members(lines, "raw_line").withColumn("spellings", computed_once(spellings))
+
+
+def _unreadable(lines: DataFrame) -> DataFrame:
+    faulty = lines.where(F.col("members").isNull() & F.col("raw_line").rlike(r"\S"))
+    return faulty.select(F.col(files.ORIGIN)["file_path"].alias("file"), "raw_line")
+
+
+def _json_place(name: str) -> Column:
+    """Which member of the object holds the field, counted from 1; 0 if none does."""
+    first, *rest = [F.array_position("spellings", each).cast("int") for each in _spellings(name)]
+    return F.when(first == 0, rest[0]).otherwise(first) if rest else first
+
+
+def _json_value(name: str) -> Column:
+    return json_objects.unquoted(F.get(F.map_values("members"), _json_place(name) - 1))
 
 
-def _spelling(name: str) -> str:
-    return name.replace("_", "").lower()
+def _spellings(name: str) -> list[str]:
+    return [spelling(each) for each in (name, COLUMN_ALIASES.get(name)) if each]
 
 
 def _convert(column: Column, stored_type: str, declared_type: str) -> Column:

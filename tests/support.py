@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -24,13 +25,15 @@ ARROW_TYPES = {
 DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
-def add_rows(folder, table, rows):
+def add_rows(folder, table, rows, days_old=0):
     """Add one file of rows to a table. A row is a tuple, or a dict whose absent columns are null."""
     fields, directory = TABLES[table], Path(folder) / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields.items()])
     records = [row if isinstance(row, dict) else dict(zip(fields, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), directory / f"part-{len(list(directory.iterdir()))}.parquet")
+    path = directory / f"part-{len(list(directory.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    os.utime(path, (path.stat().st_mtime - days_old * 86_400,) * 2)
     return str(folder)
 
 
@@ -74,10 +77,10 @@ def pairwise_auc(scored):
     return (np.sign(margins).mean() + 1) / 2
 
 
-def plan_of(rows):
+def plan_of(rows, mode="simple"):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()
 
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from fareguard.operators.lookup import lookup
+from fareguard.operators.lookup import _hot_keys, lookup
 from fareguard.operators.ordering import latest_per_key, number_rows, running_totals, top_rows
 from tests.support import assert_same_rows, plan_of
 
@@ -17,14 +17,13 @@ def skewed_rows():
     return [(rng.choice(groups), position, rng.choice([None, 0, 1, 5, -2])) for position in positions]
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 900])
-def test_running_totals_equal_a_plain_loop(spark, skewed_rows, max_group_rows):
+def test_running_totals_equal_a_plain_loop(spark, skewed_rows):
     so_far, expected = defaultdict(int), []
     for group, position, amount in sorted(skewed_rows, key=lambda row: -row[1]):
         so_far[group] += amount or 0
         expected.append((group, position, amount, so_far[group]))
     rows = spark.createDataFrame(skewed_rows, "group string, position int, amount int")
-    result = running_totals(rows, ["group"], [F.desc("position")], ["amount"], max_group_rows)
+    result = running_totals(rows, ["group"], [F.desc("position")], ["amount"])
     assert_same_rows(result.collect(), [(*row, so_far[row[0]]) for row in expected])
 
 
@@ -47,6 +46,12 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in plan_of(top)
 
 
+def test_long_top_lists_are_cut_in_two_rounds(spark):
+    top = top_rows(spark.range(20_000).withColumn("group", F.lit(0)), ["group"], ["id"], 1500)
+    assert sorted(top.select("id", "place").collect()) == [(number, number + 1) for number in range(1500)]
+    assert plan_of(top).count("Window [") == 2
+
+
 def test_the_latest_version_wins_with_its_nulls(spark):
     rows = [(1, None, 9, "undated", 7), (1, 5, 1, "early", None), (1, 5, 2, None, None), (2, None, None, "only", None)]
     table = spark.createDataFrame(rows, "key int, time int, id int, value string, origin int")
@@ -69,3 +74,8 @@ def test_a_lookup_spreads_a_hot_key(spark, broadcasting):
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in per_task) == 8000
     assert max(task["count"] for task in per_task) < 4000
+
+
+def test_only_keys_counted_as_hot_are_salted(spark):
+    keys = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key"))
+    assert _hot_keys(keys) == {16: [-1]}

@@ -6,7 +6,7 @@ import pytest
 
 from fareguard.plans import bookings, pricing, requests, scores
 from fareguard.sources.feed import decode_feed, readable_transactions
-from fareguard.sources.tables import read_for_decoding, read_table
+from fareguard.sources.tables import read_table
 from tests.support import plan_of
 
 
@@ -32,6 +32,7 @@ def test_a_chosen_vehicle_reaches_the_scan(spark, tiny_dir):
         (scores.classification_report, 1),
         (bookings.category_means, 1),
         (bookings.approx_weekly_supply, 1),
+        (bookings.describe_by_vehicle, 1),
         (pricing.expected_revenue, 1),
         (requests.request_features, 1),
     ],
@@ -47,7 +48,7 @@ def test_filters_do_not_repeat_the_json_parse(spark, tiny_dir):
     assert plan_of(requests.request_features(spark, tiny_dir)).count("from_json(") == 1
 
 
-def test_only_a_lone_file_is_dealt_out_for_decoding(spark, data_root, odd_dir):
-    lone_file = read_for_decoding(spark, str(data_root / "sf0.1"), "card_txn_lines")
-    assert ("Exchange" in plan_of(lone_file)) == (spark.sparkContext.defaultParallelism > 1)
-    assert "Exchange" not in plan_of(read_for_decoding(spark, odd_dir, "card_txn_lines"))
+def test_filters_reach_the_scan_below_a_lookup(spark, tiny_dir, broadcasting):
+    plan = plan_of(pricing.plan_revenue_uplift(spark, tiny_dir), "formatted")
+    assert re.search(r"PushedFilters: .*IsNotNull\(plan_id\)", plan) and "SPARK_PARTITION_ID" not in plan
+    assert re.search(r"ReadSchema: struct<.*supply:double>\s+(\(\d+\) ColumnarToRow.*\s+.*\s+)?\(\d+\) Filter", plan)
