@@ -26,11 +26,6 @@ def week_end(day: Column | str) -> Column:
     return F.date_add(day, 6 - F.weekday(day))
 
 
-def month_start(day: Column | str) -> Column:
-    """The first day of the day's month."""
-    return F.trunc(day, "month")
-
-
 def hour_start(time: Column) -> Column:
     """The start of a zoneless time's clock hour. ``date_trunc`` would pass it through the session's zone."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))

@@ -1,94 +1,127 @@
-"""Keeping a partitioned Parquet table current by rewriting only the partitions that changes touch."""
+"""A stored table with one row per key, whose updates cost as much as they are large, not as the table is.
+
+Each batch of changes is written as a Parquet *segment* of its own, and a numbered commit file then lists the segments
+in force. Readers merge these by key. Nothing is changed in place, so a stop loses nothing and a reader always sees a
+whole commit. When segments pile up, the youngest are merged; the large old ones join only once the young have caught
+up with them in size. Segments that the last commit does not name are no longer needed, and may be deleted.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareguard.functions.dates import month_start
 from fareguard.operators.lookup import fits_broadcast
 from fareguard.operators.ordering import latest_per_key
 from fareguard.sources import files
 
-PARTITION = "month_start"
+MAX_SEGMENTS = 8
+MAX_PRUNING_VALUES = 1_000
 
 
-class MonthlyTable:
-    """A Parquet table partitioned by the month of a date column that is never null. It has one writer at a time.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one writer at a time, whose ``key`` is never null.
 
-    Any Spark reader can load the folder. An upsert first writes the new months in full to a staging folder
-    beside it, and only then replaces the old ones. If it is stopped in between, the next upsert finishes the
-    replacement, so no stored row is lost.
+    With a ``version``, changes overwrite as in :func:`latest_per_key`, so applying them twice does no harm. Without
+    one, they are added to the stored numbers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, date_column: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self.date_column = date_column
-        self._staging = f"{folder}_staging"
-        self._pending_marker = f"{self._staging}/_PENDING"
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    key: Sequence[str]
+    version: Sequence[str] = ()
+    lasting: Sequence[str] = ()
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> KeyedTable:
+        """The table that a job has left in a folder."""
+        commit = _last_commit(spark, folder)
+        if not commit["segments"]:
+            raise FileNotFoundError(f"{folder} holds no table")
+        schema = StructType.fromJson(commit["schema"])
+        return cls(spark, folder, schema, commit["key"], commit["version"], commit["lasting"])
 
     def exists(self) -> bool:
         """Whether the table's first write has finished."""
-        return files.exists(self.spark, f"{self.folder}/_CREATED")
+        return bool(_last_commit(self.spark, self.folder)["segments"])
 
     def read(self) -> DataFrame:
-        """All rows; none if nothing was written yet."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self._read_months(self.folder).drop(PARTITION)
-
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that occur in ``rows``, and leave the others alone."""
-        self._overwrite(self._group_by_month(rows))
-        files.touch(self.spark, f"{self.folder}/_CREATED")
-
-    def upsert(
-        self, changes: DataFrame, key: Sequence[str], version: Sequence[str], lasting: Sequence[str] = ()
-    ) -> DataFrame:
-        """Merge ``changes`` in as :func:`latest_per_key` does, and return all rows of the months they touched.
-
-        The key is never null and fixes the date. Applying the same changes again leaves the table as it is.
+        """The current rows; none if nothing was written yet."""
+        return self._merged(_last_commit(self.spark, self.folder)["segments"])
+
+    def versions_of(self, rows: DataFrame) -> DataFrame:
+        """All stored versions of the keys that occur in ``rows``. The first key column must be a whole number.
+
+        Segments are sorted by key, so only the parts of files that hold one of those numbers are read.
         """
-        if files.exists(self.spark, self._pending_marker):
-            self._publish()
-        if not self.exists():
-            self.replace_months(latest_per_key(changes, key, version, lasting))
-            return self.read()
-
-        def merged_with(stored_rows: DataFrame) -> DataFrame:
-            versions = stored_rows.drop(PARTITION).unionByName(changes)
-            return self._group_by_month(latest_per_key(versions, key, version, lasting))
-
-        months = [month for (month,) in changes.select(month_start(self.date_column)).distinct().collect()]
-        stored = self._read_months(self.folder).where(F.col(PARTITION).isin(months))
-        changed_keys = changes.select(*key)
-        if fits_broadcast(changed_keys):
-            # The many rows that a small batch does not touch are copied without a shuffle.
-            touched, untouched = (stored.join(F.broadcast(changed_keys), list(key), how) for how in ("semi", "anti"))
-            new_months = untouched.unionByName(merged_with(touched))
-        else:
-            new_months = merged_with(stored)
-        new_months.write.option("partitionOverwriteMode", "static").parquet(self._staging, "overwrite", PARTITION)
-        files.touch(self.spark, self._pending_marker)
-        return self._publish()
-
-    def _publish(self) -> DataFrame:
-        staged = self._read_months(self._staging)
-        self._overwrite(staged)
-        files.rename(self.spark, self._pending_marker, f"{self._staging}/_PUBLISHED")
-        return staged.drop(PARTITION)
-
-    def _group_by_month(self, rows: DataFrame) -> DataFrame:
-        # Unlike repartitioning by month, rebalancing splits a large month between tasks.
-        return rows.withColumn(PARTITION, month_start(self.date_column)).hint("rebalance", PARTITION)
-
-    def _overwrite(self, months: DataFrame) -> None:
-        months.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite", PARTITION)
-
-    def _read_months(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(StructType(list(self.schema)).add(PARTITION, "date")).parquet(folder)
+        stored, keys = self._scan(_last_commit(self.spark, self.folder)["segments"]), rows.select(*self.key)
+        leading = [value for (value,) in keys.select(self.key[0]).distinct().take(MAX_PRUNING_VALUES + 1)]
+        if len(leading) <= MAX_PRUNING_VALUES:
+            stored = stored.where(F.col(self.key[0]).isin(leading))
+        return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), list(self.key), "semi")
+
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Apply ``changes``, unless they are a stream's batch that was applied before."""
+        commit = _last_commit(self.spark, self.folder)
+        if batch_id is not None and batch_id == commit["batch_id"]:
+            return
+        segments = [*commit["segments"], self._write(self.merge(changes))]
+        if len(segments) > MAX_SEGMENTS:
+            young = [segments.pop(), segments.pop()]
+            while segments and segments[-1]["bytes"] <= sum(segment["bytes"] for segment in young):
+                young.append(segments.pop())
+            segments.append(self._write(self.merge(self._scan(young))))
+
+        layout = {name: list(getattr(self, name)) for name in ("key", "version", "lasting")}
+        commit = {"number": commit["number"] + 1, "batch_id": batch_id, "segments": segments, **layout}
+        draft = f"{self.folder}/commits/_draft-{uuid.uuid4().hex}"
+        files.write_bytes(self.spark, draft, json.dumps({**commit, "schema": self.schema.jsonValue()}).encode())
+        files.rename(self.spark, draft, f"{self.folder}/commits/{commit['number']}.json")
+
+    def merge(self, versions: DataFrame) -> DataFrame:
+        """One row per key."""
+        if self.version:
+            return latest_per_key(versions, self.key, self.version, self.lasting).select(*self.schema.names)
+        numbers = [field for field in self.schema if field.name not in self.key]
+        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in numbers]
+        return versions.groupBy(*self.key).agg(*sums).select(*self.schema.names)
+
+    def _merged(self, segments: list[dict]) -> DataFrame:
+        oldest, later = self._scan(segments[:1]), self._scan(segments[1:])
+        if len(segments) <= 1:
+            return oldest
+        changed = later.select(*self.key)
+        if not fits_broadcast(changed):
+            return self.merge(oldest.union(later))
+        # The many rows that no later segment touches are read without a shuffle.
+        touched, untouched = (oldest.join(F.broadcast(changed), list(self.key), how) for how in ("semi", "anti"))
+        return self.merge(later.unionByName(touched)).unionByName(untouched)
+
+    def _scan(self, segments: list[dict]) -> DataFrame:
+        paths = [f"{self.folder}/{segment['name']}" for segment in segments]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> dict:
+        name = f"segments/{uuid.uuid4().hex}"
+        rows.orderBy(*self.key).write.parquet(f"{self.folder}/{name}")
+        return {"name": name, "bytes": files.size_of(self.spark, f"{self.folder}/{name}")}
+
+
+def _last_commit(spark: SparkSession, folder: str) -> dict:
+    """Commits are numbered from 1 without gaps, so the last is found by bisection, without listing them all."""
+    last, step = 0, 1
+    while files.exists(spark, f"{folder}/commits/{step}.json"):
+        last, step = step, 2 * step
+    while step := step // 2:
+        last += step * files.exists(spark, f"{folder}/commits/{last + step}.json")
+    if not last:
+        return {"number": 0, "batch_id": None, "segments": []}
+    return json.loads(files.read_bytes(spark, f"{folder}/commits/{last}.json"))

@@ -11,11 +11,11 @@ from fareguard.operators.columns import having, union_all
 from fareguard.operators.listings import clean_listings, summarize, weekly_series
 from fareguard.operators.ordering import latest_per_key
 from fareguard.operators.pricing import recommend_prices
-from fareguard.operators.upsert import MonthlyTable
+from fareguard.operators.upsert import KeyedTable
 from fareguard.sources.booking_csv import bad_lines, decode_booking_lines, good_listings
 from fareguard.sources.output import Output
 from fareguard.sources.schemas import LISTING_FIELDS
-from fareguard.sources.tables import read_for_decoding, read_table
+from fareguard.sources.tables import read_table
 from fareguard.workspace import cached
 
 LISTING_KEY = ["vehicle_id", "listing_date"]
@@ -28,7 +28,7 @@ def load_booking_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Headers are skipped. Other bad lines go to ``quarantine`` with the reason.
     """
-    with cached(decode_booking_lines(read_for_decoding(spark, data_dir, "booking_lines"))) as decoded:
+    with cached(decode_booking_lines(read_table(spark, data_dir, "booking_lines"))) as decoded:
         listings = clean_listings(good_listings(decoded))
         return Output(spark, output_dir).write_all(listings=listings, quarantine=bad_lines(decoded))["listings"]
 
@@ -40,7 +40,7 @@ def booking_study(spark: SparkSession, data_dir: str, output_dir: str | None = N
     the three reports stacked, with the week, category or vehicle as text in ``item``.
     """
     names = ["listings", "bookings", "revenue", "mean_price", "mean_ratio"]
-    with cached(decode_booking_lines(read_for_decoding(spark, data_dir, "booking_lines"))) as decoded:
+    with cached(decode_booking_lines(read_table(spark, data_dir, "booking_lines"))) as decoded:
         listings = clean_listings(good_listings(decoded))
         written = Output(spark, output_dir).write_all(
             week_report=weekly_series(listings, [], names),
@@ -60,13 +60,13 @@ def merge_booking_updates(spark: SparkSession, data_dir: str, output_dir: str |
     """Upsert corrections and additions into ``current_listings``, which has one row per vehicle and day.
 
     The first run stores the history; later runs apply only the updates. The latest update wins, so updates may
-    come again, late or in any batches. ``quarantine`` holds this run's input rows without a vehicle or day.
-    ``action`` tells whether a row was ``kept`` from the history, ``updated`` or ``inserted``.
+    come again, late or in any batches. ``quarantine`` gathers the rows of all runs that lack a vehicle or day. Read
+    either with :meth:`KeyedTable.open`. ``action`` tells whether a row was ``kept`` from the history, ``updated`` or
+    ``inserted``.
     """
     output = Output(spark, output_dir)
     history, updates = read_table(spark, data_dir, "booking_history"), read_table(spark, data_dir, "booking_updates")
-    delivered = history.unionByName(updates, allowMissingColumns=True)
-    output.write("quarantine", delivered.where(F.col("vehicle_id").isNull() | F.col("listing_date").isNull()))
+    _set_aside(output.path("quarantine"), history, updates)
 
     stored = _latest_history(clean_listings(history))
     current = _apply_updates(output.path("current_listings"), stored, clean_listings(updates), ["listing_id"])
@@ -111,8 +111,19 @@ def _apply_updates(folder: str, history: DataFrame, updates: DataFrame, from_his
     """Store the history unless that is done, and upsert the updates. Rows keep their columns ``from_history``."""
     history = history.withColumns({name: F.lit(None).cast(updates.schema[name].dataType) for name in UPDATE_ORDER})
     updates = updates.withColumns({name: F.lit(None).cast(history.schema[name].dataType) for name in from_history})
-    table = MonthlyTable(history.sparkSession, folder, history.schema, "listing_date")
+    table = KeyedTable(history.sparkSession, folder, history.schema, LISTING_KEY, UPDATE_ORDER, lasting=from_history)
     if not table.exists():
-        table.replace_months(history)
-    table.upsert(having(updates, *LISTING_KEY), LISTING_KEY, UPDATE_ORDER, lasting=from_history)
+        table.upsert(history)
+    table.upsert(having(updates, *LISTING_KEY))
     return table.read()
+
+
+def _set_aside(folder: str, history: DataFrame, updates: DataFrame) -> None:
+    """Add the rows without a vehicle or day to a table, each once. Only the first run reads the history."""
+    source = F.when(F.col("update_id").isNull(), "history").otherwise("update")
+    delivered = history.unionByName(updates, allowMissingColumns=True)
+    faulty = delivered.where(F.col("vehicle_id").isNull() | F.col("listing_date").isNull()).withColumns(
+        {"source": source, "row_id": F.coalesce("update_id", "listing_id")}
+    )
+    table = KeyedTable(history.sparkSession, folder, faulty.schema, ["source", "row_id"], ["row_id"])
+    table.upsert(having(faulty, "update_id") if table.exists() else faulty)

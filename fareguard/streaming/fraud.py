@@ -15,8 +15,9 @@ from fareguard.plans.scores import usable_scores
 from fareguard.sources import files
 from fareguard.sources.feed import decode_feed, readable_transactions, unreadable_lines
 from fareguard.sources.output import Output
+from fareguard.sources.schemas import TRANSACTION_FIELDS
 from fareguard.sources.tables import stream_table
-from fareguard.streaming.runner import append_to_folders, keep_table_current, read_appended
+from fareguard.streaming.runner import append_to_folders, followed, keep_table_current, read_appended
 
 
 def stream_clean_feed(
@@ -64,22 +65,26 @@ def stream_fraud_rates(
 
     There is no watermark, so a transaction counts however late it is. The state is one row per day and category.
     """
-    transactions = (
-        stream_table(spark, data_dir, "card_txns")
-        .withColumn("txn_date", parse_time(F.col("transaction_date_time")).cast("date"))
-        .where("txn_date IS NOT NULL AND merchant_category_code != ''")
-    )
-    key = ["txn_date", "merchant_category_code"]
-    return keep_table_current(fraud_rates(transactions, *key), Output(spark, output_dir), "fraud_rates", key, every)
+    output, key = Output(spark, output_dir), ["txn_date", "merchant_category_code"]
+    with followed(data_dir, "card_txns", output, every) as transactions:
+        dated = transactions.withColumn("txn_date", parse_time(F.col("transaction_date_time")).cast("date"))
+        rates = fraud_rates(dated.where("txn_date IS NOT NULL AND merchant_category_code != ''"), *key)
+        return keep_table_current(rates, output, "fraud_rates", key, every)
 
 
 def stream_model_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each model's daily precision and recall current in ``model_quality``, however late a score arrives."""
+    output = Output(spark, output_dir)
+    with followed(data_dir, "holdout_scores", output, every) as scores:
+        return keep_table_current(_daily_quality(scores), output, "model_quality", ["score_date", "model_name"], every)
+
+
+def _daily_quality(scores: DataFrame) -> DataFrame:
     fraud, flagged = F.col("label") == 1, decision(F.col("prob")) == 1
-    days = (
-        usable_scores(stream_table(spark, data_dir, "holdout_scores"))
+    return (
+        usable_scores(scores)
         .where("scored_at IS NOT NULL")
         .groupBy("model_name", F.col("scored_at").cast("date").alias("score_date"))
         .agg(
@@ -92,9 +97,10 @@ def stream_model_quality(
             {"precision_score": share_or_zero("caught", "flagged"), "recall_score": share_or_zero("caught", "frauds")}
         )
     )
-    return keep_table_current(days, Output(spark, output_dir), "model_quality", ["score_date", "model_name"], every)
 
 
 def _cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = decode_feed(stream_table(spark, data_dir, "card_txn_lines"))
+    # The card codes are only compared here, so any spelling of a number will do.
+    fields = {**TRANSACTION_FIELDS, "card_cvv": "double", "entered_cvv": "double"}
+    decoded = decode_feed(stream_table(spark, data_dir, "card_txn_lines"), fields)
     return clean_card_transactions(decoded).select("line_id", "readable", "raw_line", *CLEANED_COLUMNS)

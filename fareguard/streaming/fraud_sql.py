@@ -1,11 +1,13 @@
 """What the fraud streams hold once they have caught up, in DuckDB SQL."""
 
-from fareguard.plans.feed_sql import CONVERT_FEED_TO_CSV
+from fareguard.plans.feed_sql import typed_feed
 from fareguard.plans.scores_sql import USABLE_SCORES
 from fareguard.plans.shared_sql import FRAUD_COUNTS_AND_RATE, real_time
 from fareguard.plans.transactions_sql import cleaned_transactions
+from fareguard.sources.schemas import TRANSACTION_FIELDS
 
-CLEANED_FEED = cleaned_transactions(f"({CONVERT_FEED_TO_CSV})", "line_id")
+FEED_WITH_NUMERIC_CODES = typed_feed({**TRANSACTION_FIELDS, "card_cvv": "double", "entered_cvv": "double"})
+CLEANED_FEED = cleaned_transactions(f"({FEED_WITH_NUMERIC_CODES})", "line_id")
 
 DAILY_FRAUD_RATES = f"""
 SELECT ({real_time("transaction_date_time")})::DATE AS txn_date, merchant_category_code, {FRAUD_COUNTS_AND_RATE}

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from fareguard.functions.dates import hour_start
 from fareguard.functions.demand import MAX_PRICE
+from fareguard.functions.values import total
 from fareguard.operators.columns import having
-from fareguard.operators.listings import clean_listings, measures, with_week
+from fareguard.operators.listings import clean_listings, with_week
 from fareguard.operators.pricing import quote_requests
-from fareguard.operators.upsert import MonthlyTable
+from fareguard.operators.upsert import KeyedTable
 from fareguard.plans.booking_loads import LISTING_KEY, UPDATE_ORDER
 from fareguard.sources.output import Output
-from fareguard.sources.tables import stream_table
-from fareguard.streaming.runner import append_to_folders, keep_table_current, read_appended, run_stream, state_on_disk
+from fareguard.streaming.runner import append_to_folders, followed, read_appended, run_stream
+from fareguard.workspace import cached
+
+# Sums of decimals can be withdrawn from without a trace. Amounts too large for them are summed apart, as doubles.
+EXACT_AMOUNT = "decimal(38, 12)"
+MAX_EXACT_AMOUNT = 1e12
 
 
 def stream_prices(
@@ -31,8 +36,10 @@ def stream_prices(
     def rejections(quotes: DataFrame) -> DataFrame:
         return quotes.where("NOT valid").select("request_id", "received_at", "status", "body")
 
-    output, stream = Output(spark, output_dir), quote_requests(stream_table(spark, data_dir, "price_requests"))
-    append_to_folders(stream, output, {"responses.json": responses, "quarantine": rejections}, every)
+    output = Output(spark, output_dir)
+    with followed(data_dir, "price_requests", output, every) as requests:
+        stream = quote_requests(requests)
+        append_to_folders(stream, output, {"responses.json": responses, "quarantine": rejections}, every)
     return read_appended(output, "responses.json", responses(stream).schema)
 
 
@@ -41,23 +48,37 @@ def stream_hourly_quotes(
 ) -> DataFrame:
     """Keep the pricing service's requests, rejections and mean price per hour current in ``hourly_quotes``.
 
-    A redelivery is recognised however late it comes, so the state holds every request id, on disk and spread
-    evenly over all tasks. Bodies are priced and dropped before that shuffle.
+    A redelivery is recognised however late it comes. It repeats its ``received_at``, so the ids are kept by hour in
+    the table ``seen_requests``, of which a batch reads only its own hours. The stream itself has no state.
     """
-    hours = (
-        quote_requests(stream_table(spark, data_dir, "price_requests"))
-        .select("request_id", hour_start(F.col("received_at")).alias("hour_start"), "valid", "price")
-        .dropDuplicates(["request_id"])
-        .groupBy("hour_start")
-        .agg(
+
+    def hourly(quotes: DataFrame) -> DataFrame:
+        return quotes.groupBy("hour_start").agg(
             F.count("*").alias("requests"),
             F.count_if(~F.col("valid")).alias("rejected"),
             F.count_if(F.col("price") == MAX_PRICE).alias("at_ceiling"),
-            F.avg("price").alias("mean_price"),
+            total("price").alias("price_sum"),
         )
-    )
-    with state_on_disk(spark):
-        return keep_table_current(hours, Output(spark, output_dir), "hourly_quotes", ["hour_start"], every)
+
+    output, key = Output(spark, output_dir), ["hour_no", "request_id"]
+    with followed(data_dir, "price_requests", output, every) as requests:
+        hour = hour_start(F.col("received_at"))
+        hour_no = 24 * F.unix_date(hour.cast("date")) + F.hour(hour)
+        stream = quote_requests(requests).select(
+            hour_no.alias("hour_no"), "request_id", hour.alias("hour_start"), "valid", "price"
+        )
+        seen = KeyedTable(spark, output.path("seen_requests"), stream.select(*key, "valid").schema, key, ["valid"])
+        hours = KeyedTable(spark, output.path("hourly_quotes"), hourly(stream).schema, ["hour_start"])
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch.distinct().join(seen.versions_of(batch), key, "anti")) as fresh:
+                # In this order, a replay finds either the counts already added, or the ids not yet marked as seen.
+                hours.upsert(hourly(fresh), batch_id)
+                seen.upsert(fresh.select(*key, "valid"), batch_id)
+
+        run_stream(stream, output, apply, every)
+    mean_price = F.try_divide("price_sum", F.col("requests") - F.col("rejected"))
+    return hours.read().withColumn("mean_price", mean_price).drop("price_sum")
 
 
 def stream_weekly_bookings(
@@ -65,23 +86,39 @@ def stream_weekly_bookings(
 ) -> DataFrame:
     """Keep each category's weekly bookings and revenue current, from updates that overwrite earlier ones.
 
-    Each batch is upserted into ``listings``, which holds the latest update per vehicle and day. The months it
-    touched are then summed anew into ``weekly_bookings``, which withdraws what overwritten updates had added.
-    That table also keeps the listings without a category, under null; they are not returned.
+    ``listings`` holds the latest update per vehicle and day. A batch adds to ``weekly_bookings`` what its winners
+    bring, less what the rows that they overwrite had brought, so it writes no more rows than it has.
     """
 
-    def weekly(listings: DataFrame) -> DataFrame:
-        return listings.groupBy("category_grouped", "week_end").agg(*measures("listings", "bookings", "revenue"))
-
-    output = Output(spark, output_dir)
-    updates = with_week(clean_listings(having(stream_table(spark, data_dir, "booking_updates"), *LISTING_KEY))).select(
-        *LISTING_KEY, *UPDATE_ORDER, "week_end", "category_grouped", "is_booked", "host_revenue"
-    )
-    listings = MonthlyTable(spark, output.path("listings"), updates.schema, "week_end")
-    weeks = MonthlyTable(spark, output.path("weekly_bookings"), weekly(updates).schema, "week_end")
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        weeks.replace_months(weekly(listings.upsert(batch, LISTING_KEY, UPDATE_ORDER)))
+    def weekly(signed: DataFrame) -> DataFrame:
+        sign, revenue = F.col("sign"), F.col("sign") * F.col("host_revenue")
+        is_exact = F.abs(revenue) <= MAX_EXACT_AMOUNT
+        return (
+            with_week(having(signed, "category_grouped"))
+            .groupBy("category_grouped", "week_end")
+            .agg(
+                total(sign).alias("listings"),
+                total(sign * F.col("is_booked").cast("bigint")).alias("bookings"),
+                total(F.when(is_exact, revenue.cast(EXACT_AMOUNT))).alias("revenue"),
+                total(F.when(~is_exact, revenue)).alias("outsized_revenue"),
+            )
+        )
 
-    run_stream(updates, output, apply, every)
-    return having(weeks.read(), "category_grouped")
+    output, key = Output(spark, output_dir), ["day_no", "vehicle_id"]
+    with followed(data_dir, "booking_updates", output, every) as updates:
+        stream = clean_listings(having(updates, *LISTING_KEY)).withColumn("day_no", F.unix_date("listing_date"))
+        stream = stream.select(*key, *UPDATE_ORDER, "listing_date", "category_grouped", "is_booked", "host_revenue")
+        listings = KeyedTable(spark, output.path("listings"), stream.schema, key, UPDATE_ORDER)
+        sums = weekly(stream.withColumn("sign", F.lit(1))).schema
+        weeks = KeyedTable(spark, output.path("weekly_bookings"), sums, ["category_grouped", "week_end"])
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with cached(listings.merge(listings.versions_of(batch))) as old:
+                new = listings.merge(old.unionByName(batch)).withColumn("sign", F.lit(1))
+                # In this order, a replay finds either the sums already changed, or the listings still as they were.
+                weeks.upsert(weekly(new.union(old.withColumn("sign", F.lit(-1)))), batch_id)
+            listings.upsert(batch, batch_id)
+
+        run_stream(stream, output, apply, every)
+    revenue = F.col("revenue").cast("double") + F.col("outsized_revenue")
+    return weeks.read().where("listings > 0").withColumn("revenue", revenue).drop("outsized_revenue")

@@ -8,20 +8,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fareguard.operators.upsert import MonthlyTable
+from fareguard.operators.upsert import KeyedTable
 from fareguard.sources import files
 from fareguard.sources.output import Output
+from fareguard.sources.tables import stream_table, stream_unreadable_lines
 from fareguard.workspace import cached
 
 Selector = Callable[[DataFrame], DataFrame]
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # By default Spark cuts times in JSON off at milliseconds.
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -39,9 +38,7 @@ def run_stream(
         with cached(batch):
             handle_batch(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.path("checkpoint"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(handle_once).start()
+    query = _writer(stream, output.path("checkpoint"), every).outputMode(mode).foreachBatch(handle_once).start()
     try:
         query.awaitTermination()
     finally:
@@ -49,18 +46,22 @@ def run_stream(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in this block keep their state in RocksDB, unless the session names a store itself.
+def followed(data_dir: str, table: str, output: Output, every: str | None) -> Iterator[DataFrame]:
+    """A table as a stream, to be run within the ``with`` block.
 
-    Spark's default store holds all state in the executors' heap, which suits only a bounded number of keys.
+    If the table is JSON Lines, a second query meanwhile appends the lines that are no object to ``unreadable_lines``.
     """
-    chosen = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
+    unreadable = stream_unreadable_lines(output.spark, data_dir, table)
+    if unreadable is None:
+        yield stream_table(output.spark, data_dir, table)
+        return
+    query = _writer(unreadable, output.path("unreadable_checkpoint"), every).start(output.path("unreadable_lines"))
     try:
-        yield
+        yield stream_table(output.spark, data_dir, table)
+        if not every or not query.isActive:
+            query.awaitTermination()
     finally:
-        if chosen is None:
-            spark.conf.unset(STATE_STORE)
+        query.stop()
 
 
 def append_to_folders(stream: DataFrame, output: Output, folders: Mapping[str, Selector], every: str | None) -> None:
@@ -87,19 +88,21 @@ def read_appended(output: Output, name: str, schema: StructType | str) -> DataFr
 def keep_table_current(
     totals: DataFrame, output: Output, name: str, key: Sequence[str], every: str | None
 ) -> DataFrame:
-    """Mirror a streaming aggregate in a stored table, and return that. The first ``key`` column is a date.
-
-    Only the groups that a batch changed are sent on, and only their months are rewritten.
-    """
+    """Mirror a streaming aggregate in a stored table, and return that. A batch writes only the groups it changed."""
     schema = StructType(list(totals.schema)).add("batch_id", "long")
-    table = MonthlyTable(output.spark, output.path(name), schema, key[0])
+    table = KeyedTable(output.spark, output.path(name), schema, key, ["batch_id"])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), key, ["batch_id"])
+        table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     run_stream(totals, output, upsert, every, "update")
     return table.read().drop("batch_id")
 
 
+def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def _format(name: str) -> str:
     return "json" if name.endswith(".json") else "parquet"

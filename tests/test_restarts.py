@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fareguard.operators.upsert import MonthlyTable
+from fareguard.operators import upsert
+from fareguard.operators.upsert import KeyedTable
 from fareguard.plans import booking_loads, booking_loads_sql
 from fareguard.sources import files, tables
 from fareguard.streaming import fraud, fraud_sql, rentals, rentals_sql, runner
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, stored_rows
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, plan_of, stored_rows
 
 STREAMS = [
     (fraud.stream_clean_feed, "card_txn_lines", fraud_sql.CLEANED_FEED),
@@ -54,7 +55,7 @@ def test_a_stream_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
         stop_before_the_commit(patch)
         job(spark, add_rows(folder, table, rows[1::3]), output)
-    assert_matches_sql(job(spark, add_rows(folder, table, rows[2::3]), output), folder, sql)
+    assert_matches_sql(job(spark, add_rows(folder, table, rows[2::3], days_old=365), output), folder, sql)
 
 
 def test_a_backlog_is_worked_through_in_batches(spark, odd_dir, tmp_path, monkeypatch):
@@ -88,13 +89,35 @@ def test_requests_can_be_streamed_from_text_formats(spark, tiny_dir, tmp_path, e
         files.write_csv(requests, folder)
     else:
         requests.write.json(folder)
-    assert_matches_sql(rentals.stream_prices(spark, str(tmp_path)), tiny_dir, rentals_sql.PRICED_DELIVERIES)
+        # This line is cut off on purpose.
+        Path(f"{folder}/broken.json").write_text('{"request_id": 1, "bo')
+    answers = rentals.stream_prices(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_matches_sql(answers, tiny_dir, rentals_sql.PRICED_DELIVERIES)
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").where("request_id IS NULL").isEmpty()
+    assert extension == "csv" or spark.read.parquet(f"{tmp_path}/out/unreadable_lines").count() == 1
 
 
-def test_request_ids_are_kept_on_disk_without_changing_the_session(spark, tiny_dir, tmp_path):
-    rentals.stream_hourly_quotes(spark, tiny_dir, str(tmp_path))
-    assert runner.ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
-    assert spark.conf.get(runner.STATE_STORE, None) is None
+@pytest.mark.parametrize(("job", "table", "sql"), STREAMS[-2:], ids=["hourly", "weekly"])
+def test_a_stop_between_two_tables_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch, job, table, sql):
+    rename = files.rename
+
+    def commit_only_totals(session, draft, commit):
+        if "/listings/" in commit or "/seen_requests/" in commit:
+            raise RuntimeError("stopped for the test")
+        rename(session, draft, commit)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(files, "rename", commit_only_totals)
+        job(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(job(spark, odd_dir, str(tmp_path)), odd_dir, sql)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_the_last_day_of_the_calendar_and_a_huge_price_do_no_harm(spark, tmp_path):
+    for update_id, price in enumerate([1e30, 0.1]):
+        folder = add_rows(tmp_path, "booking_updates", [(*listing(update_id, 7, date.max, price=price), None)])
+        weeks = rentals.stream_weekly_bookings(spark, folder, f"{tmp_path}/out")
+        assert weeks.selectExpr("year(week_end)", "listings", "revenue").collect() == [(10_000, 1, price)]
 
 
 def test_an_overwritten_update_is_withdrawn(spark, tmp_path):
@@ -117,45 +140,49 @@ def test_updates_may_come_in_any_batches_and_again(spark, odd_dir, tmp_path, bro
     assert_matches_sql(result, odd_dir, sql)
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(spark, tmp_path):
-    history = [listing(1, 7, date(2025, 1, 5)), listing(2, 7, date(2025, 2, 5)), listing(3, 7, None)]
-    add_rows(tmp_path, "booking_history", history)
-    booking_loads.merge_booking_updates(spark, add_rows(tmp_path, "booking_updates", []), f"{tmp_path}/out")
+def test_an_upsert_writes_only_its_own_rows_and_keeps_the_quarantine(spark, tmp_path):
+    days = [date(2025, month, day) for month in range(1, 13) for day in range(1, 11)]
+    add_rows(tmp_path, "booking_history", [listing(number, 7, day) for number, day in enumerate([None, *days])])
+    folder = add_rows(tmp_path, "booking_updates", [(*listing(0, None, days[0]), None)])
+    booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
     table = Path(f"{tmp_path}/out/current_listings")
     before = set(table.rglob("*.parquet"))
 
-    folder = add_rows(tmp_path, "booking_updates", [(*listing(1, 7, date(2025, 2, 5), price=50.0), None)])
-    booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
-    assert {path.parent.name for path in before & set(table.rglob("*.parquet"))} == {"month_start=2025-01-01"}
-    assert [row.listing_id for row in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()] == [3]
+    add_rows(tmp_path / "later", "booking_history", [])
+    every_month = [(*listing(day.month, 7, day, price=50.0), None) for day in days[::10]]
+    folder = add_rows(tmp_path / "later", "booking_updates", every_month)
+    current = booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
+    assert dict(current.groupBy("price").count().collect()) == {40.0: 108, 50.0: 12}
+    after = set(table.rglob("*.parquet"))
+    assert before < after and spark.read.parquet(*map(str, after - before)).count() == 12
+    quarantine = KeyedTable.open(spark, f"{tmp_path}/out/quarantine").read()
+    assert_same_rows(quarantine.select("source", "row_id").collect(), [("history", 0), ("update", 0)])
 
 
-def test_an_upsert_stopped_halfway_through_a_month_loses_no_row(spark, tmp_path, monkeypatch):
+def test_an_upsert_stopped_before_its_commit_leaves_the_table_whole(spark, tmp_path, monkeypatch):
     add_rows(tmp_path, "booking_history", [listing(day, 7, date(2025, 1, day)) for day in range(1, 6)])
-    booking_loads.merge_booking_updates(spark, add_rows(tmp_path, "booking_updates", []), f"{tmp_path}/out")
-    folder = add_rows(tmp_path, "booking_updates", [(*listing(1, 7, date(2025, 1, 2), price=50.0), None)])
-    overwrite = MonthlyTable._overwrite
+    booking_loads.refresh_recommendations(spark, add_rows(tmp_path, "booking_updates", []), f"{tmp_path}/out")
+    folder = add_rows(tmp_path, "booking_updates", [(*listing(1, 8, date(2025, 1, 2)), None)])
 
-    def replace_partly(table, rows):
-        overwrite(table, rows.limit(1))
+    def stop(*_):
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
-        patch.setattr(MonthlyTable, "_overwrite", replace_partly)
-        booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
-    result = booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
-    assert_matches_sql(result, folder, booking_loads_sql.MERGE_BOOKING_UPDATES)
-
-
-def test_a_half_cleared_staging_folder_is_never_published(spark, tmp_path):
-    add_rows(tmp_path, "booking_history", [listing(day, 7, date(2025, 1, day)) for day in range(1, 6)])
-    folder = add_rows(tmp_path, "booking_updates", [(*listing(1, 7, date(2025, 1, 2), price=50.0), None)])
-    booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
-
-    # An object store clears a folder file by file, so a stop can leave any part of it behind.
-    staging = tmp_path / "out" / "current_listings_staging"
-    (staging / "_PUBLISHED").unlink()
-    next(staging.rglob("*.parquet")).unlink()
-
-    result = booking_loads.merge_booking_updates(spark, folder, f"{tmp_path}/out")
-    assert_matches_sql(result, folder, booking_loads_sql.MERGE_BOOKING_UPDATES)
+        patch.setattr(files, "rename", stop)
+        booking_loads.refresh_recommendations(spark, folder, f"{tmp_path}/out")
+    assert KeyedTable.open(spark, f"{tmp_path}/out/recommendations").read().count() == 5
+    result = booking_loads.refresh_recommendations(spark, folder, f"{tmp_path}/out")
+    assert_matches_sql(result, folder, booking_loads_sql.REFRESH_RECOMMENDATIONS)
+
+
+def test_small_segments_are_merged_and_the_large_one_is_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_SEGMENTS", 2)
+    base = spark.range(50_000).selectExpr("id", "xxhash64(id) % 1000 AS amount")
+    table = KeyedTable(spark, str(tmp_path), base.schema, ["id"])
+    table.upsert(base)
+    large = set(table.read().inputFiles())
+    for batch_id in (0, 1, 1, 2):
+        table.upsert(spark.sql("SELECT -1L AS id, 5L AS amount"), batch_id)
+    versions = table.versions_of(spark.range(-1, 0))
+    assert versions.collect() == [(-1, 15)] and "EqualTo(id,-1)" in plan_of(versions)
+    assert large < set(versions.inputFiles()) and table.read().count() == 50_001
