@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from fareguard.learning.indicators import Indicators
-from fareguard.learning.stages import FillMissing, Logarithm, Standardize
+from fareguard.learning.stages import FillMissing, Logarithm, QuantileBins, Select, Standardize
 from fareguard.operators.columns import columns_of_type, drop_columns
 from fareguard.operators.transactions import MONEY
 from fareguard.sources.schemas import COMPONENTS
@@ -58,22 +58,38 @@ class FeatureSet:
             unchanged=[column.name for column in rest.schema if isinstance(column.dataType, NumericType)],
         )
 
+    def without(self, names: Collection[str]) -> FeatureSet:
+        """The same features, but for those made from the named columns."""
+        return FeatureSet(
+            indicators=[name for name in self.indicators if name not in names],
+            logged={name: output for name, output in self.logged.items() if name not in names},
+            standardized={name: output for name, output in self.standardized.items() if name not in names},
+            unchanged=[name for name in self.unchanged if name not in names],
+        )
+
     @property
     def numbers(self) -> list[str]:
         """The columns that follow the indicators in the vector."""
         return [*self.logged.values(), *self.standardized.values(), *self.unchanged]
 
-    def pipeline(self, fill_missing: bool = False) -> Pipeline:
-        """The stages to fit. A missing number is NaN in the vector, or with ``fill_missing`` its column's mean."""
+    def pipeline(self, fill_missing: bool = False, bins: int | None = None) -> Pipeline:
+        """The stages to fit. A missing number is NaN in the vector, or with ``fill_missing`` its column's mean.
+
+        With ``bins``, which needs ``fill_missing``, the vector holds each number's quantile bin instead.
+        """
         vectors = [f"{name}_indicators" for name in self.indicators]
         stages = [
             Indicators(self.indicators, vectors),
             Logarithm(list(self.logged), list(self.logged.values())),
             Standardize(list(self.standardized), list(self.standardized.values())),
             FillMissing(self.numbers if fill_missing else []),
-            VectorAssembler(inputCols=[*vectors, *self.numbers], outputCol="features", handleInvalid="keep"),
         ]
-        return Pipeline(stages=[stage for stage in stages if stage.getInputCols()])
+        numbers = [f"{name}_bin" for name in self.numbers] if bins else self.numbers
+        if bins:
+            # Selecting the bins anew drops the metadata that would make trees take them for unordered categories.
+            stages += [QuantileBins(self.numbers, numbers, bins), Select(numbers)]
+        assembler = VectorAssembler(inputCols=[*vectors, *numbers], outputCol="features", handleInvalid="keep")
+        return Pipeline(stages=[*(stage for stage in stages if stage.getInputCols()), assembler])
 
 
 PCA_FEATURES = FeatureSet(

@@ -12,10 +12,12 @@ own in a ``Pipeline`` and are saved and loaded with it::
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fareguard.functions.values import finite
 from fareguard.learning.saving import Saveable
+from fareguard.operators.ordering import running_totals
 
 Names = str | Sequence[str]
 
@@ -153,3 +156,32 @@ class FillMissing(LearningColumnStage):
 
     def aggregates(self, column: Column) -> dict[str, Column]:
         return {"mean": F.avg(finite(column))}
+
+
+class QuantileBins(ColumnParams, Estimator):
+    """Number each column's values by bins that hold about equally many rows. Values must not be missing.
+
+    Unlike MLlib's ``QuantileDiscretizer``, this ranks all values exactly, so the edges are the same in every run.
+    """
+
+    bins = Param(Params._dummy(), "bins", "the most bins that a column gets")
+
+    def __init__(self, inputs: Names = (), outputs: Names | None = None, bins: int = 256) -> None:
+        super().__init__(inputs, outputs)
+        self._set(bins=bins)
+
+    def _fit(self, dataset: DataFrame) -> Bucketizer:
+        numbers = F.array(*[F.col(name).cast("double") for name in self.getInputCols()])
+        counts = dataset.select(F.posexplode(numbers).alias("position", "value")).groupBy("position", "value").count()
+        share_below = (F.col("count_so_far") - F.col("count") / 2) / F.col("count_total")
+        lowest = (
+            running_totals(counts, ["position"], ["value"], ["count"])
+            .groupBy("position", F.floor(self.getOrDefault(self.bins) * share_below))
+            .min("value")
+        )
+        edges = [[] for _ in self.getInputCols()]
+        for position, _, value in sorted(lowest.collect()):
+            edges[position].append(value)
+        # A bucketizer tells minus zero from zero, so an edge at zero must be the lower of the two.
+        splits = [[-math.inf, *[edge or -0.0 for edge in own[1:] or [0.0]], math.inf] for own in edges]
+        return Bucketizer(splitsArray=splits, inputCols=self.getInputCols(), outputCols=self.getOutputCols())

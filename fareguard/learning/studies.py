@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareguard.learning.boosting import BoostingSettings, best_round, boost, curve_table, tasks_for
+from fareguard.learning.boosting import BoostingSettings, best_round, boost, curve_table
 from fareguard.learning.classifier import Classifier, prepare_training, train_classifier
 from fareguard.learning.features import FeatureSet
 from fareguard.operators import metrics
 from fareguard.operators.columns import small_table, union_all
-from fareguard.operators.sampling import assign_splits, random_bucket
+from fareguard.operators.sampling import assign_splits, random_bucket, set_validation_aside
 from fareguard.sources.output import Output
 from fareguard.workspace import concurrently
 
@@ -22,7 +22,11 @@ from fareguard.workspace import concurrently
 BALANCED = {"baseline": False, "resampled": True}
 
 FOLD_SEED = 2024
-SMALL_TABLE_ROWS = 1_000_000
+
+# The session setting for how many models are trained at the same time. Each keeps its own examples in the cache.
+PARALLEL_FITS_SETTING = "spark.fareguard.parallelFits"
+DEFAULT_PARALLEL_FITS = 4
+
 CANDIDATE_SCHEMA = (
     "place int, max_depth int, learning_rate double, row_share double, feature_share double, "
     "trees int, validation_auc double, is_best boolean"
@@ -46,11 +50,11 @@ class Experiment:
         """
         rows = assign_splits(self.rows, self.key)
         train = partial(train_classifier, rows, self.key, self.features, settings)
-        trained = concurrently(self.output.spark, [partial(train, balance=BALANCED[name]) for name in score_columns])
+        trained = self._fit_all([partial(train, balance=BALANCED[name]) for name in score_columns])
         models = dict(zip(score_columns, trained))
 
         def score_and_report() -> DataFrame:
-            scores = _spread_if_small(rows)
+            scores = rows
             for name, model in models.items():
                 scores = model.score(scores, score_columns[name])
             scores = self.output.write("scores", scores.select(self.key, "label", "split", *score_columns.values()))
@@ -64,16 +68,17 @@ class Experiment:
     def cross_validate(self, settings: BoostingSettings, folds: int, balance: bool) -> DataFrame:
         """Score every row with a model whose features, oversampling and trees never saw the row's fold.
 
+        Each model stops as a study's does, by a validation split within its own training folds.
         Writes ``scores``, each fold's AUC to ``fold_auc``, and their mean and deviation to ``auc_summary``.
         """
         rows = self.rows.withColumn("fold", random_bucket(self.key, folds, FOLD_SEED).cast("int") + 1)
 
         def score_fold(fold: int) -> DataFrame:
-            others = rows.where(F.col("fold") != fold).withColumn("split", F.lit("train"))
+            others = set_validation_aside(rows.where(F.col("fold") != fold), self.key)
             model = train_classifier(others, self.key, self.features, settings, balance)
             return model.score(rows.where(F.col("fold") == fold)).select(self.key, "label", "fold", "prob")
 
-        scored_folds = concurrently(self.output.spark, [partial(score_fold, fold) for fold in range(1, folds + 1)])
+        scored_folds = self._fit_all([partial(score_fold, fold) for fold in range(1, folds + 1)])
         scores = self.output.write("scores", union_all(scored_folds))
         fold_auc = self.output.write("fold_auc", metrics.roc_auc(scores, ["fold"]))
         self.output.write("auc_summary", fold_auc.agg(F.avg("auc").alias("mean_auc"), F.std("auc").alias("std_auc")))
@@ -85,8 +90,9 @@ class Experiment:
         Writes the ranking as ``candidates``. The winner is saved in ``best``, and only it meets the holdout.
         """
         rows = assign_splits(self.rows, self.key)
-        fitted, training_set = prepare_training(rows, self.key, self.features, balance=False)
-        boosted = concurrently(self.output.spark, [partial(boost, training_set, settings) for settings in grid])
+        bins = max(settings.max_bins for settings in grid)
+        fitted, training_set = prepare_training(rows, self.key, self.features, bins, balance=False)
+        boosted = self._fit_all([partial(boost, training_set, settings) for settings in grid])
         models = {settings: Classifier.of(fitted, *result) for settings, result in zip(grid, boosted)}
         best = {settings: best_round(model.curve) for settings, model in models.items()}
         ranked = sorted(best, key=lambda settings: -(best[settings].validation_auc or 0.0))
@@ -102,6 +108,10 @@ class Experiment:
             candidates.append(dict(asdict(settings), place=place, trees=trees, validation_auc=auc, is_best=place == 1))
         return self.output.write("candidates", small_table(self.output.spark, candidates, CANDIDATE_SCHEMA))
 
+    def _fit_all(self, fits: Sequence[Callable]) -> list:
+        spark = self.output.spark
+        return concurrently(spark, fits, int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS))))
+
     def _save(self, model: Classifier, name: str) -> None:
         model.save(self.output.path(name))
         self.output.write(f"{name}/learning_curve", curve_table(self.output.spark, model.curve))
@@ -113,9 +123,3 @@ class Experiment:
             classification_report=metrics.classification_report(scored, by),
             threshold_precision=metrics.threshold_precision(scored, by),
         )
-
-
-def _spread_if_small(rows: DataFrame) -> DataFrame:
-    """Scoring costs far more than reading, and a table this small may well be read by a single task."""
-    count = rows.count()
-    return rows.repartition(tasks_for(count)) if count <= SMALL_TABLE_ROWS and tasks_for(count) > 1 else rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareguard.functions.values import finite, share_or_zero, total
 from fareguard.operators.lookup import lookup
-from fareguard.operators.ordering import SMALL_GROUP_ROWS, running_totals
+from fareguard.operators.ordering import running_totals
 from fareguard.workspace import materialize
 
 # A row is flagged when its score lies strictly above a threshold.
@@ -22,6 +22,7 @@ THRESHOLDS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
 SMALLEST_PROBABILITY = 1e-15
 BINS_PER_LOG_ODDS = 128
+SLICES_PER_LOG_ODDS = 4_096
 
 
 def decision(prob: Column) -> Column:
@@ -34,28 +35,51 @@ def with_decision(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", decision(F.col("prob")))
 
 
-def score_curve(scored: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
+def score_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per distinct ``prob`` with its ``positives`` and ``negatives``, and their running totals.
 
     ``*_so_far`` counts the rows with that score or a higher one, and ``*_total`` all rows of the model.
     """
-    if max_group_rows is not None and max_group_rows <= SMALL_GROUP_ROWS:
-        # Groups known to be small can be counted and ranked after a single shuffle.
-        scored = scored.repartition(*by)
     counts = scored.groupBy(*by, "prob").agg(*_class_counts())
-    return running_totals(counts, by, [F.desc("prob")], ["positives", "negatives"], max_group_rows)
+    return running_totals(counts, by, [F.desc("prob")], ["positives", "negatives"])
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
+def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact share of (positive, negative) pairs ranked rightly, ties counting half; null without pairs."""
     outranking = F.col("positives_so_far") - F.col("positives") / 2
     return (
-        score_curve(scored, by, max_group_rows)
+        score_curve(scored, by)
         .groupBy(*by)
         .agg(*_class_totals(), _share_of_pairs(F.col("negatives") * outranking).alias("auc"))
     )
 
 
+def log_odds_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact ``auc`` of :func:`roc_auc`, for rows that have ``log_odds`` in place of a ``prob``.
+
+    Log-odds spread over a known scale, so fixed narrow slices take the place of a sampled sort, and nothing is stored.
+    Pairs are counted within each slice, and then between the slices.
+    """
+
+    def outranked(order: str, *within: str) -> Column:
+        """The negatives that come before a row."""
+        earlier = Window.partitionBy(*by, *within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("negatives").over(earlier)).cast("double")
+
+    positives = F.col("positives")
+    return (
+        scored.groupBy(*by, "log_odds")
+        .agg(*_class_counts())
+        .withColumn("slice", F.floor(F.col("log_odds") * SLICES_PER_LOG_ODDS))
+        .withColumn("pairs", positives * (outranked("log_odds", "slice") + F.col("negatives") / 2))
+        .groupBy(*by, "slice")
+        .agg(*_class_totals(), F.sum("pairs").alias("pairs"))
+        .withColumn("pairs", F.col("pairs") + positives * outranked("slice"))
+        .groupBy(*by)
+        .agg(_share_of_pairs(F.col("pairs")).alias("auc"))
+    )
+
+
 def bounded_roc_auc(scored: DataFrame, by: Sequence[str], max_width: float = 0.01) -> DataFrame:
     """Enclose the ROC AUC between ``auc_low`` and ``auc_high``, at most ``max_width`` apart.
 
@@ -82,7 +106,7 @@ def bounded_roc_auc(scored: DataFrame, by: Sequence[str], max_width: float = 0.0
     too_wide = F.zeroifnull(F.col("auc_high") - F.col("auc_low")) > max_width
     crowded = bounds.where(too_wide).select(*by)
     if not crowded.isEmpty():
-        exact = roc_auc(lookup(scored, crowded, by), by)
+        exact = roc_auc(lookup(scored, crowded, by, spread_by=["prob"]), by)
         bounds = bounds.where(~too_wide).union(exact.select(*by, "positives", "negatives", "auc", "auc"))
     midpoint = (F.col("auc_low") + F.col("auc_high")) / 2
     return bounds.select(*by, "positives", "negatives", midpoint.alias("auc"), "auc_low", "auc_high")

@@ -7,13 +7,16 @@ ordered or partitioned, and a retried task repeats them exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.operators.lookup import lookup
+from fareguard.operators.neighbours import NeighbourSettings, nearest_neighbours
 from fareguard.operators.ordering import number_rows
+from fareguard.workspace import materialize
 
 # Shares and seeds of the standard split, and the seed for oversampling.
 HOLDOUT_SHARE = Fraction(1, 10)
@@ -73,6 +76,12 @@ def assign_splits(
     return rows.withColumn("split", F.when(held_out, "holdout").when(validating, "validation").otherwise("train"))
 
 
+def set_validation_aside(rows: DataFrame, key: str, seed: int = VALIDATION_SEED) -> DataFrame:
+    """Add ``split`` for a model that needs no holdout: ``validation`` for about a fifth of the rows, else ``train``."""
+    validating = random_bucket(key, VALIDATION_SHARE.denominator, seed) < VALIDATION_SHARE.numerator
+    return rows.withColumn("split", F.when(validating, "validation").otherwise("train"))
+
+
 def oversample(rows: DataFrame, key: str, label: str, seed: int = OVERSAMPLING_SEED) -> DataFrame:
     """Add rows of the smaller class, drawn uniformly with replacement, until both classes are equally large.
 
@@ -90,7 +99,54 @@ def oversample(rows: DataFrame, key: str, label: str, seed: int = OVERSAMPLING_S
     # Each draw is a row of its own, so even the copies of a single original are made by many tasks.
     draws = rows.sparkSession.range(1, shortfall + 1, numPartitions=math.ceil(shortfall / DRAWS_PER_TASK))
     picks = draws.select(F.col("id").alias("draw"), random_bucket("id", rare, seed).alias("_pick"))
-    return originals.unionByName(lookup(picks, minority, ["_pick"]).drop("_pick"))
+    return originals.unionByName(lookup(picks, minority, ["_pick"], spread_by=["draw"]).drop("_pick"))
+
+
+def synthesize(
+    rows: DataFrame,
+    key: str,
+    label: str,
+    features: Sequence[str],
+    seed: int = OVERSAMPLING_SEED,
+    search: NeighbourSettings = NeighbourSettings(),
+) -> DataFrame:
+    """As many synthetic rows of the smaller class as make both equally large (SMOTE: Chawla et al., 2002).
+
+    Each lies a uniform ``gap`` of the way from a uniformly drawn row, ``base_id``, to one of that row's nearest in the
+    class, ``neighbour_id``. ``features`` must be finite. A class with no more rows than neighbours gets none.
+    """
+    positive = F.col(label).cast("int") == 1
+    positives, negatives = rows.agg(F.count_if(positive), F.count_if(~positive)).first()
+    rare, rare_label = min((positives, 1), (negatives, 0))
+    shortfall = abs(positives - negatives) if rare > search.count else 0
+    members = rows.where(F.col(label).cast("int") == rare_label).select(F.col(key).alias("id"), *features)
+    members = number_rows(members, ["id"], "_pick", start=0)
+
+    pairs = members.select("id", F.col("id").alias("neighbour"), F.lit(1).alias("place")).limit(0)
+    if shortfall:
+        pairs = nearest_neighbours(members.select("id", F.array(*features).alias("point")), search, seed)
+    ends = members.select(F.col("id").alias("neighbour"), *[F.col(name).alias(f"_to_{name}") for name in features])
+    lines = materialize(lookup(pairs.join(members, "id"), ends, ["neighbour"], spread_by=["id"]))
+
+    def draw(purpose: int) -> Column:
+        return F.struct("synthetic_no", F.lit(purpose))
+
+    numbers = rows.sparkSession.range(1, shortfall + 1, numPartitions=shortfall // DRAWS_PER_TASK + 1)
+    picks = numbers.toDF("synthetic_no").withColumns(
+        {
+            "_pick": random_bucket(draw(0), max(rare, 1), seed).cast("bigint"),
+            "place": random_bucket(draw(1), search.count, seed).cast("int") + 1,
+            "gap": random_bucket(draw(2), 2**53, seed) / 2**53,
+        }
+    )
+    return lookup(picks, lines, ["_pick", "place"], spread_by=["synthetic_no"]).select(
+        "synthetic_no",
+        F.lit(rare_label).alias(label),
+        F.col("id").alias("base_id"),
+        F.col("neighbour").alias("neighbour_id"),
+        "gap",
+        *[(F.col(name) + F.col("gap") * (F.col(f"_to_{name}") - F.col(name))).alias(name) for name in features],
+    )
 
 
 def _hash(key: Column | str, seed: int) -> Column:

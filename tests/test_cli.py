@@ -23,7 +23,7 @@ def test_options_follow_the_signatures():
     parser = build_parser(find_jobs())
     training = parser.parse_args('train_card_model in --model-dir m --balance --settings {"seed":3}'.split())
     assert (training.model_dir, training.balance) == ("m", True)
-    assert (training.settings.seed, training.settings.patience) == (3, None)
+    assert (training.settings.seed, training.settings.max_depth) == (3, 5)
     assert parser.parse_args(["supply_sensitivity", "in", "--supplies", "1", "2.5"]).supplies == [1.0, 2.5]
     assert "stream_prices" in parser.format_help()
 
