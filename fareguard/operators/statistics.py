@@ -1,7 +1,8 @@
 """Summary statistics with exact quartiles, for groups and columns of any size.
 
-Spark's exact ``percentile`` keeps all of a group's distinct values in one task's memory. Here equal values
-are counted first and then ranked by a distributed running total, so no task needs a whole group.
+Spark's exact ``percentile`` keeps all of a group's distinct values in one task's memory, so it only gets groups that
+were counted and found small. In the others, equal values are counted first and then ranked by a distributed running
+total, so no task needs a whole group.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fareguard.functions.values import constant, finite, task_group, total
 from fareguard.operators.columns import with_null_row
+from fareguard.operators.lookup import lookup
 from fareguard.operators.ordering import running_totals
 from fareguard.workspace import materialize
 
@@ -24,6 +26,8 @@ SKETCH_SIZE = 8_192
 BRACKET_MARGIN = 0.001
 MIN_BRACKETED_VALUES = 10_000
 
+MAX_ROWS_IN_ONE_TASK = 250_000
+
 
 def describe_groups(rows: DataFrame, by: Sequence[str], sums: Mapping[str, Column] | None = None) -> DataFrame:
     """Describe the column ``value`` in each group, skipping nulls.
@@ -31,7 +35,28 @@ def describe_groups(rows: DataFrame, by: Sequence[str], sums: Mapping[str, Colum
     Gives the count ``n``, ``mean``, sample deviation ``std``, ``min_value``, the linearly interpolated quartiles
     and ``max_value``. ``sums`` names further sums or counts to take over each group in the same pass.
     """
-    sums = sums or {}
+    # Groups are told apart by a hash here, which also works for null keys. A collision only slices one group more.
+    keyed, value = rows.withColumn("_group", F.xxhash64(*by)), F.col("value")
+    large = materialize(keyed.groupBy("_group").count().where(F.col("count") > MAX_ROWS_IN_ONE_TASK))
+    sized = lookup(keyed, large.withColumnRenamed("count", "_large"), ["_group"], "left")
+    small = (
+        sized.where("_large IS NULL")
+        .repartition(*by)
+        .groupBy(*by)
+        .agg(
+            *[F.zeroifnull(aggregate).alias(name) for name, aggregate in (sums or {}).items()],
+            F.count(value).alias("n"),
+            F.avg(value).alias("mean"),
+            _deviation(F.var_pop(value) * F.count(value), F.count(value), F.min(value), F.max(value)).alias("std"),
+            F.min(value).alias("min_value"),
+            *[F.percentile(value, list(QUARTILES.values()))[index].alias(name) for index, name in enumerate(QUARTILES)],
+            F.max(value).alias("max_value"),
+        )
+    )
+    return small if large.isEmpty() else small.union(_describe_sliced(sized.where("_large > 0"), by, sums or {}))
+
+
+def _describe_sliced(rows: DataFrame, by: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
     value, weight, n = F.col("value"), F.col("weight"), F.sum("weight")
     counts = rows.groupBy(*by, "value").agg(
         F.count("value").alias("weight"), *[aggregate.alias(name) for name, aggregate in sums.items()]
@@ -55,7 +80,7 @@ def describe_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     NaN and infinities count as null. The first of two scans takes the moments, and sketches a narrow bracket
     around each quartile. The second merely counts the values between the brackets, which leaves under one percent
-    of them to be shuffled and ranked. Should a quartile lie outside its bracket, all values are ranked after all.
+    of them to be shuffled and ranked. Should a quartile lie outside its bracket, that column is ranked in full.
     """
     values, value = _stack_by_index(rows, names), F.col("value")
     shares = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
@@ -65,8 +90,8 @@ def describe_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     column = constant(overview, f"array<{sketched.schema.simpleString()}>")[F.col("position")]
     deviation = value - column["mean"]
 
-    def rank(edges: Column) -> DataFrame:
-        bracketed = values.select("*", *[edges[index].alias(f"edge_{index}") for index in range(len(shares))])
+    def rank(wanted: DataFrame, edges: Column) -> DataFrame:
+        bracketed = wanted.select("*", *[edges[index].alias(f"edge_{index}") for index in range(len(shares))])
         counts = bracketed.groupBy("position", *_collapse_between(value, bracketed.columns[2:])).agg(
             F.count(value).alias("weight"), F.sum(deviation * deviation).alias("squares")
         )
@@ -79,9 +104,10 @@ def describe_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
             )
         )
 
-    quartiles = rank(F.when(column["n"] >= MIN_BRACKETED_VALUES, column["quantiles"]))
-    if not quartiles.where("missed").isEmpty():
-        quartiles = rank(F.lit(None).cast("array<double>"))
+    quartiles = rank(values, F.when(column["n"] >= MIN_BRACKETED_VALUES, column["quantiles"]))
+    if missed := [position for (position,) in quartiles.where("missed").select("position").collect()]:
+        again = rank(values.where(F.col("position").isin(missed)), F.lit(None).cast("array<double>"))
+        quartiles = quartiles.where(~F.col("position").isin(missed)).union(again)
     return (
         quartiles.withColumns({name: column[name] for name in ("row_count", "n", "mean", "min_value", "max_value")})
         .withColumn("std", _deviation(F.col("squares"), F.col("n"), F.col("min_value"), F.col("max_value")))

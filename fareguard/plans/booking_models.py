@@ -15,7 +15,6 @@ from fareguard.learning.boosting import NOTHING_TO_LEARN, LeafSum
 from fareguard.learning.classifier import Classifier
 from fareguard.learning.features import BOOKING_FEATURES
 from fareguard.learning.stages import PositiveProbability
-from fareguard.operators.columns import having
 from fareguard.operators.listings import with_outcome
 from fareguard.operators.metrics import roc_auc
 from fareguard.operators.pricing import priceable, recommend_prices
@@ -117,20 +116,17 @@ def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: fl
     with other listings of the same category, month of the year and level of demand, so seasons do not pass for an
     effect. ``effect_on_followers`` averages these differences over the followers, with a 95% interval, whereas
     ``raw_difference`` ignores the seasons. ``effect_overall`` dilutes the effect by the hosts who ignore the
-    recommendation. Hosts choose for themselves, so this is no substitute for a randomised trial.
+    recommendation. Hosts choose for themselves, so this is no substitute for a randomised trial. Listings without a
+    category form one of their own.
     """
     listings = recommend_prices(priceable(with_outcome(clean_bookings(spark, data_dir)))).where(F.col("price") > 0)
     follows = F.abs(F.col("price") - F.col("recommended_price")) <= tolerance * F.col("recommended_price")
     demand_level = F.floor(2 * F.log2(1 + F.col("demand_supply_ratio")))
-    strata = (
-        having(listings, CATEGORY)
-        .groupBy(CATEGORY, F.month("listing_date"), demand_level)
-        .agg(
-            F.count_if(follows).alias("followers"),
-            F.count_if(~follows).alias("others"),
-            total(F.when(follows, F.col("is_booked"))).alias("follower_bookings"),
-            total(F.when(~follows, F.col("is_booked"))).alias("other_bookings"),
-        )
+    strata = listings.groupBy(CATEGORY, F.month("listing_date"), demand_level).agg(
+        F.count_if(follows).alias("followers"),
+        F.count_if(~follows).alias("others"),
+        total(F.when(follows, F.col("is_booked"))).alias("follower_bookings"),
+        total(F.when(~follows, F.col("is_booked"))).alias("other_bookings"),
     )
 
     def rate_variance(bookings: str, count: str) -> Column:
@@ -147,6 +143,7 @@ def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: fl
     raw = F.try_divide(F.sum("follower_bookings"), followers) - F.try_divide(F.sum("other_bookings"), others)
     adoption = followers / (followers + others)
     estimates = strata.rollup(CATEGORY).agg(
+        F.when(F.grouping(CATEGORY) == 1, "overall").otherwise("category").alias("scope"),
         (followers + others).alias("listings"),
         adoption.alias("adoption_rate"),
         total(weight).cast("bigint").alias("compared_followers"),
@@ -157,7 +154,7 @@ def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: fl
         (effect + Z_95 * error).alias("effect_high"),
         (effect * adoption).alias("effect_overall"),
     )
-    return estimates.select(F.when(F.col(CATEGORY).isNull(), "overall").otherwise("category").alias("scope"), "*")
+    return estimates.select("scope", *estimates.drop("scope").columns)
 
 
 def _price_coefficient(model: Classifier) -> float:

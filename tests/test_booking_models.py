@@ -87,3 +87,9 @@ def test_a_season_does_not_pass_for_an_effect_of_the_recommendation(spark, tmp_p
     assert (overall.effect_on_followers, overall.effect_overall) == pytest.approx((0.1, 0.04))
     assert overall.adoption_rate == 0.4
     assert 0 < overall.effect_low < 0.1 < overall.effect_high < 0.2
+
+
+def test_listings_without_a_category_count_overall(spark, tmp_path):
+    rows = [(n, n, date(2025, 1, 1), 1.0, category, 30.0, 55.0, 1) for n, category in enumerate(["suv", None, ""])]
+    effects = pricing_effect_on_bookings(spark, add_rows(tmp_path, "booking_history", rows)).collect()
+    assert {row[:3] for row in effects} == {("category", "suv", 1), ("category", None, 2), ("overall", None, 3)}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fareguard.operators import statistics
 from fareguard.operators.profiling import approximate_frequent_items, histogram
 from fareguard.operators.statistics import STATISTICS, describe_columns, describe_groups
-from fareguard.plans import bookings, transactions
-from tests.support import add_rows, assert_same_rows, run_sql, stored_rows
+from fareguard.plans import bookings, transactions, transactions_sql
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, run_sql, stored_rows
 
 
 @pytest.fixture(autouse=True)
@@ -23,7 +23,17 @@ def summary(values):
     return len(values), values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
 
 
-def test_quartiles_are_interpolated(spark):
+@pytest.fixture(params=[0, 2, 100], ids=["all sliced", "some sliced", "none sliced"])
+def slicing(request, monkeypatch):
+    monkeypatch.setattr(statistics, "MAX_ROWS_IN_ONE_TASK", request.param)
+
+
+def test_a_hot_account_is_summarised_like_the_others(spark, odd_dir, slicing):
+    accounts = transactions.account_fraud_summary(spark, odd_dir)
+    assert_matches_sql(accounts, odd_dir, transactions_sql.ACCOUNT_FRAUD_SUMMARY)
+
+
+def test_quartiles_are_interpolated(spark, slicing):
     values = [("four", v) for v in (1.0, 2.0, 3.0, 4.0)] + [("one", 7.0), ("none", None)] + [("equal", 0.1)] * 3
     described = describe_groups(spark.createDataFrame(values, "group string, value double"), ["group"])
     assert_same_rows(
@@ -38,7 +48,7 @@ def test_quartiles_are_interpolated(spark):
     assert described.where("group = 'equal'").first().std == 0.0
 
 
-def test_the_deviation_survives_a_large_offset(spark):
+def test_the_deviation_survives_a_large_offset(spark, slicing):
     values = spark.createDataFrame([(1, 1e9 + step) for step in (0.0, 1.0, 2.0)], "group int, value double")
     assert describe_groups(values, ["group"]).first().std == pytest.approx(1.0, rel=1e-9)
 
@@ -106,11 +116,11 @@ def test_estimated_busiest_accounts_and_merchants(spark, small_dir):
 
 
 def test_a_full_sketch_still_lists_ten_items_that_occur(spark):
-    rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 150_000).alias("key"))
     first, *rest = sorted(approximate_frequent_items(rows, {"keys": "key"}, 10).collect())
-    assert first.item == "-1" and abs(first["count"] - 100_000) <= 300
+    assert first.item == "-1" and first["count"] == 100_000
     assert len({row.item for row in rest}) == 9
-    assert all(int(row.item) % 3 and row["count"] <= 300 for row in rest)
+    assert all(int(row.item) % 3 and row["count"] == 2 for row in rest)
 
 
 def test_estimated_weekly_supply_is_close_and_ignores_repeats_and_order(spark, tmp_path):
