@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareguard.functions.values import finite
+from fareguard.learning.by_type import ColumnRoles, build_feature_table, describe_features
 from fareguard.learning.features import CARD_FEATURES, CARD_INDICATORS, PCA_FEATURES
 from fareguard.learning.indicators import HOT_POSITIONS, stack_indicators, with_positions
 from fareguard.learning.stages import Logarithm, Select, Standardize
-from fareguard.operators.transactions import clean_card_transactions, clean_pca_transactions, fraud_rates
+from fareguard.operators.columns import having, union_all
+from fareguard.operators.neighbours import NeighbourSettings
+from fareguard.operators.sampling import synthesize
+from fareguard.operators.transactions import (
+    IDENTIFIERS,
+    MONEY,
+    clean_card_transactions,
+    clean_pca_transactions,
+    fraud_rates,
+)
 from fareguard.sources.output import Output
-from fareguard.sources.tables import read_table
+from fareguard.sources.tables import read_as_stored, read_table
 from fareguard.workspace import concurrently
 
 FITTED_FEATURES = "fitted_features"
@@ -74,6 +87,59 @@ def custom_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(stages=stages).fit(amounts).transform(amounts).drop("amount")
 
 
+def features_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build both transaction tables' features from whatever columns they have, and describe every feature.
+
+    Writes the tables ``card`` and ``pca``. :func:`features_of_any_table` does the same for a table of your own.
+    """
+    output = Output(spark, output_dir)
+    datasets = {
+        "card": ("card_txns", ColumnRoles("txn_id", "is_fraud", MONEY, ["available_money"], IDENTIFIERS)),
+        "pca": ("pca_txns", ColumnRoles("txn_id", "fraud_class", ["amount"], ["elapsed_seconds"])),
+    }
+
+    def build(dataset: str) -> DataFrame:
+        table, roles = datasets[dataset]
+        vectors, catalogue = build_feature_table(read_as_stored(spark, data_dir, table), roles)
+        described = describe_features(output.write(dataset, vectors), catalogue)
+        return described.select(F.lit(dataset).alias("dataset"), "*")
+
+    return union_all(concurrently(spark, [partial(build, dataset) for dataset in datasets]))
+
+
+def features_of_any_table(
+    spark: SparkSession,
+    data_dir: str,
+    key: str,
+    label: str,
+    logged: Sequence[str] = (),
+    scaled: Sequence[str] = (),
+    excluded: Sequence[str] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Build and describe the features of the table at ``data_dir``, chosen by type. Writes ``features``."""
+    rows = read_as_stored(spark, data_dir, "table")
+    vectors, catalogue = build_feature_table(rows, ColumnRoles(key, label, logged, scaled, excluded))
+    return describe_features(Output(spark, output_dir).write("features", vectors), catalogue)
+
+
+def synthesize_minority(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: NeighbourSettings = NeighbourSettings()
+) -> DataFrame:
+    """Balance the anonymised transactions with synthetic rare-class rows between real neighbours, and return these.
+
+    Unlike plain copies, they give a model new cases to learn from. Only labelled rows with all features are used.
+    Writes these and the synthetic ones to ``balanced``.
+    """
+    output, names = Output(spark, output_dir), PCA_FEATURES.numbers
+    transactions = clean_pca_transactions(read_table(spark, data_dir, "pca_txns"))
+    used = having(transactions, *transactions.columns).where("fraud_class IN (0, 1) AND amount > 0")
+    rows = PCA_FEATURES.pipeline().fit(used).transform(used).selectExpr("txn_id", "fraud_class AS label", *names)
+    synthetic = synthesize(rows, "txn_id", "label", names, search=search)
+    balanced = output.write("balanced", rows.unionByName(synthetic, allowMissingColumns=True))
+    return having(balanced, "synthetic_no").select(*synthetic.columns)
+
+
 def _card_feature_table(fitted: PipelineModel, transactions: DataFrame) -> DataFrame:
     indicators = fitted.stages[0]
     return fitted.transform(transactions).select(

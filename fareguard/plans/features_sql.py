@@ -1,8 +1,9 @@
 """The feature tables in DuckDB SQL."""
 
+from fareguard.operators.transactions import IDENTIFIERS, MONEY
 from fareguard.plans.shared_sql import FRAUD_COUNTS_AND_RATE, finite
 from fareguard.plans.transactions_sql import CLEAN_CARD_TXNS
-from fareguard.sources.schemas import COMPONENTS
+from fareguard.sources.schemas import COMPONENTS, TABLES
 
 INDICATOR_COLUMNS = """acq_country, merchant_category_code, merchant_country_code, pos_condition_code, pos_entry_mode,
     transaction_type, hour, day, card_present, expiration_date_key_in_match, cvv_match, country_match"""
@@ -56,3 +57,33 @@ FROM (SELECT *, if(amount = 0, 0.01, {finite("amount")}) AS raised, {finite("ela
 CUSTOM_FEATURE_STAGE = f"""
 SELECT *, {_standardized("logged")} AS scaled
 FROM (SELECT txn_id, {finite("transaction_amount")} AS selected, {_log("selected")} AS logged FROM card_txns)"""
+
+
+def _typed_features(dataset: str, label: str, logged: list[str], scaled: str, excluded: list[str]) -> str:
+    table, parts = f"{dataset}_txns", []
+    for place, (name, kind) in enumerate(TABLES[table].items()):
+        if name in ["txn_id", label, *excluded]:
+            continue
+        text, number, source = f"coalesce(nullif({name}::VARCHAR, ''), 'None')", f"({finite(name)})", table
+        if kind in ("string", "boolean"):
+            feature = f"{int(kind == 'boolean')}, {place}, 'indicator', category, ({text} = category)::INT"
+            source = f"{table}, (SELECT DISTINCT {text} AS category FROM {table})"
+        elif name in logged:
+            feature = f"2, {logged.index(name)}, 'log', NULL, {_log(f'if({number} = 0, 0.01, {number})')}"
+        elif name == scaled:
+            feature = f"3, 0, 'scaled', NULL, {_standardized(number)}"
+        else:
+            feature = f"4, {place}, 'plain', NULL, {number}"
+        present = f"{name} <> ''" if kind == "string" else f"{name if kind == 'boolean' else number} IS NOT NULL"
+        has_values = f"EXISTS (FROM {table} WHERE {present})"
+        parts.append(f"SELECT '{name}', {label}::INT, {feature} FROM {source} WHERE {has_values}")
+    return f"""
+SELECT '{dataset}' AS dataset, (row_number() OVER (ORDER BY part, place, feature_value) - 1)::INT AS vector_position,
+       column_name, kind, feature_value::VARCHAR AS feature_value, count(value) AS n, min(value) AS min_value,
+       max(value) AS max_value, avg(value) FILTER (outcome = 1) AS fraud_mean
+FROM ({" UNION ALL ".join(parts)}) cells(column_name, outcome, part, place, kind, feature_value, value)
+GROUP BY part, place, column_name, kind, cells.feature_value"""
+
+
+FEATURES_BY_TYPE = f"""{_typed_features("card", "is_fraud", MONEY, "available_money", IDENTIFIERS)}
+UNION ALL {_typed_features("pca", "fraud_class", ["amount"], "elapsed_seconds", [])}"""

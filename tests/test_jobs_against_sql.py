@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fareguard.plans import (
+    any_files,
+    any_files_sql,
     booking_loads,
     booking_loads_sql,
     bookings,
@@ -30,6 +32,9 @@ from tests.support import add_rows, assert_matches_sql
 
 JOBS_AND_SQL = {
     overview.table_overview: overview_sql.TABLE_OVERVIEW,
+    any_files.profile_any_csv: any_files_sql.CSV_PROFILE,
+    any_files.convert_any_json_lines: any_files_sql.JSON_CELLS,
+    features.features_by_type: features_sql.FEATURES_BY_TYPE,
     feed.convert_feed_to_csv: feed_sql.CONVERT_FEED_TO_CSV,
     feed.validate_feed_lines: feed_sql.VALIDATE_FEED_LINES,
     feed.feed_keys: feed_sql.FEED_KEYS,
