@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +23,20 @@ class IsolationForest:
 
     @classmethod
     def grow(
-        cls, sample: np.ndarray, trees: int, rows_per_tree: int, seed: int, weights: np.ndarray | None = None
+        cls,
+        sample: np.ndarray,
+        trees: int,
+        rows_per_tree: int,
+        seed: int,
+        height: int = 8,
+        weights: np.ndarray | None = None,
     ) -> IsolationForest:
-        """Grow each tree on its own draw from the rows of ``sample``. A split picks its column by ``weights``."""
+        """Grow each tree on its own draw from the rows of ``sample``. A split picks its column by ``weights``.
+
+        Low trees set apart distant clusters as well as lone rows; high ones also the fringe of the main cluster.
+        """
         weights = np.ones(sample.shape[1]) if weights is None else weights
         random, rows_per_tree = np.random.default_rng(seed), min(rows_per_tree, len(sample))
-        height = math.ceil(math.log2(max(rows_per_tree, 2)))
         shape = (trees, 2 ** (height + 1) - 1)
         forest = cls(np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape), rows_per_tree)
         for tree in range(trees):
@@ -41,7 +48,8 @@ class IsolationForest:
                     leftmost = ((node + 1) << (height - depth)) - 1
                     forest.path_lengths[tree, leftmost] = depth + expected_path_length(len(rows))
                     continue
-                column = forest.columns[tree, node] = random.choice(varying, p=weights[varying] / weights[varying].sum())
+                chances = weights[varying] / weights[varying].sum()
+                column = forest.columns[tree, node] = random.choice(varying, p=chances)
                 cut = forest.cuts[tree, node] = random.uniform(rows[:, column].min(), rows[:, column].max())
                 goes_right = rows[:, column] > cut
                 pending += [(2 * node + 1, depth + 1, rows[~goes_right]), (2 * node + 2, depth + 1, rows[goes_right])]

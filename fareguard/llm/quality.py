@@ -48,6 +48,7 @@ class QualitySettings:
 
     trees: int = 200
     rows_per_tree: int = 256
+    height: int = 4
     sample_rows: int = 16_384
     default_threshold: float = 0.65
     seed: int = 0
@@ -90,7 +91,9 @@ def fit_quality_model(
     quality, *features = (column.to_numpy() for column in sample.select("quality", *_features()).toArrow().columns)
     matrix = np.column_stack(features)
     weights = _split_weights(matrix[quality == 0], matrix[quality == 1])
-    forest = IsolationForest.grow(matrix, settings.trees, settings.rows_per_tree, settings.seed, weights)
+    forest = IsolationForest.grow(
+        matrix, settings.trees, settings.rows_per_tree, settings.seed, settings.height, weights
+    )
 
     labelled = passing.where(F.col("quality").isNotNull())
     steps = labelled.select("quality", F.floor(_anomaly_score(forest, labelled) * SCORE_STEPS).alias("step"))
