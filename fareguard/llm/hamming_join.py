@@ -147,16 +147,16 @@ def _allocate(fingerprints: DataFrame, groups: list[list[int]], count: int, dist
         .agg(F.array(*cells).alias("crowds"), F.array(*cells[:: len(radii)]).alias("bucket_sizes"))
     )
     probe_counts = np.array([[_ball_size(len(bits), radius) for radius in radii] for bits in groups])
-    choose = partial(_choose_thresholds, probe_counts * (PROBE_COST + chance[:, None]))
+    choose = partial(_choose_thresholds, probe_counts * (PROBE_COST + chance[:, None]), _lookup_cost(distance))
     thresholds = batch_function(fingerprints.sparkSession, choose, "array<int>")("crowds")
     return estimated.select("fingerprint", "bucket_sizes", thresholds.alias("thresholds"))
 
 
-def _choose_thresholds(usual_costs: np.ndarray, crowds: pa.Array) -> pa.Array:
+def _choose_thresholds(usual_costs: np.ndarray, lookup_cost: float, crowds: pa.Array) -> pa.Array:
     """The expected candidates are the crowds in reach plus what evenly spread fingerprints would give."""
     distance = usual_costs.shape[1] - 1
     thresholds, cost = allocate_thresholds(crowds.flatten().to_numpy().reshape(-1, *usual_costs.shape) + usual_costs)
-    one_by_one = cost > _lookup_cost(distance)
+    one_by_one = cost > lookup_cost
     thresholds[one_by_one] = -1
     thresholds = np.column_stack([thresholds, np.where(one_by_one, distance, -1)]).astype(np.int32)
     return pa.FixedSizeListArray.from_arrays(thresholds.ravel(), thresholds.shape[1])

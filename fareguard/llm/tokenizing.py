@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fareguard.llm.arrays import binary_array, bounds_of, bytes_of
+from fareguard.llm.arrays import binary_array, bytes_of
 from fareguard.llm.tasks import text_slices
 
 MAX_REMEMBERED_BYTES = 40 * 2**20
