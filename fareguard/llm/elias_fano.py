@@ -1,7 +1,8 @@
 """Elias-Fano coding of ascending integers, with random access and successor search for many queries at once.
 
 The low bits of each value are packed side by side. Its high part is written in unary: value ``i`` sets bit
-``high + i``. That takes about ``2 + log2(largest / count)`` bits a value.
+``high + i``. That takes about ``2 + log2(largest / count)`` bits a value. A skip table holds every ``RUN``-th value
+and its place, so a query jumps to its run and scans only that. Queries that fall in the same run share the scan.
 """
 
 from __future__ import annotations
@@ -10,30 +11,30 @@ from collections.abc import Mapping
 
 import numpy as np
 
-from fareguard.llm.arrays import bounds_of
+from fareguard.llm.arrays import bounds_of, ranges
 
-# The place of the k-th set bit of a byte, at 8 * byte + k.
-_SELECT_IN_BYTE = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
+RUN_BITS = 7
+RUN = 2**RUN_BITS
 
 
 def encode(values: np.ndarray) -> dict[str, np.ndarray]:
     """The arrays that :class:`EliasFano` reads, for one or more ascending numbers from 0 up to 2^56."""
-    count = len(values)
-    low_bits = max(0, (int(values[-1]) // count).bit_length() - 1)
-    low = np.empty((count, low_bits), np.uint8)
-    for bit in range(low_bits):
-        low[:, bit] = values >> bit & 1
-    high = np.zeros(((int(values[-1]) >> low_bits) + count) // 64 * 64 + 128, bool)
-    high[(values >> low_bits) + np.arange(count)] = True
-    words = np.packbits(high, bitorder="little").view("<u8")
-    ones_before = bounds_of(np.bitwise_count(words))[:-1]
-    counter = np.min_scalar_type(len(high))
+    low_bits = max(1, (int(values[-1]) // len(values)).bit_length() - 1)
+    runs = np.pad(values, (0, -len(values) % RUN), "edge").reshape(-1, RUN)
+    low_bytes = runs.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
+    low = np.packbits(np.unpackbits(low_bytes, axis=1, count=low_bits, bitorder="little"), bitorder="little")
+
+    ones = runs >> low_bits
+    ones += np.arange(RUN) - ones[:, :1]
+    places = bounds_of(ones[:, -1] // 8 + 1)
+    high = np.zeros(8 * places[-1], bool)
+    high[ones + 8 * places[:-1, None]] = True
     return {
-        "shape": np.array([count, low_bits, values[-1]]),
-        "low": np.append(np.packbits(low, bitorder="little"), np.zeros(8, np.uint8)),
-        "high": words,
-        "ones_before": ones_before.astype(counter),
-        "zeros_before": (64 * np.arange(len(words)) - ones_before).astype(counter),
+        "shape": np.array([len(values), low_bits]),
+        "low": low,
+        "high": np.packbits(high),
+        "lasts": runs[:, -1].copy(),
+        "places": places.astype(np.min_scalar_type(places[-1])),
     }
 
 
@@ -41,43 +42,39 @@ class EliasFano:
     """A coded sequence, read in place from arrays that may be memory-mapped."""
 
     def __init__(self, arrays: Mapping[str, np.ndarray], prefix: str = "") -> None:
-        self.count, self.low_bits, self.largest = arrays[f"{prefix}shape"].tolist()
-        low = arrays[f"{prefix}low"]
-        self.low_from_byte = np.ndarray(len(low) - 7, "<i8", low, strides=1)
-        self.high = arrays[f"{prefix}high"]
-        self.before = {True: arrays[f"{prefix}ones_before"], False: arrays[f"{prefix}zeros_before"]}
+        self.count, self.low_bits = arrays[f"{prefix}shape"].tolist()
+        self.high, self.lasts, self.places = (arrays[prefix + name] for name in ("high", "lasts", "places"))
+        self.low = arrays[f"{prefix}low"].reshape(len(self.lasts), -1)
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
-        return self._select(indices, ones=True) - indices << self.low_bits | self._low(indices)
-
-    def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of the first element that is not below each value, and whether it equals the value."""
-        values = np.minimum(values, self.largest + 1)
-        high, low = values >> self.low_bits, values & (1 << self.low_bits) - 1
-        # The elements with the same high part lie between two zeros; only their low bits are searched.
-        first = np.where(high > 0, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0)
-        end = self._select(high, ones=False) - high
-        last, searching = end.copy(), (first < end).nonzero()[0]
-        while len(searching):
-            middle = first[searching] + last[searching] >> 1
-            below = self._low(middle) < low[searching]
-            first[searching[below]], last[searching[~below]] = middle[below] + 1, middle[~below]
-            searching = searching[first[searching] < last[searching]]
-        return first, (first < end) & (self._low(first) == low)
-
-    def _low(self, indices: np.ndarray) -> np.ndarray:
-        bits = indices * self.low_bits
-        return self.low_from_byte[bits >> 3] >> (bits & 7) & (1 << self.low_bits) - 1
-
-    def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """The place of the one, or the zero, that has ``rank`` others before it."""
-        before = self.before[ones]
-        word_numbers = before.searchsorted(ranks.astype(before.dtype), "right") - 1
-        words, ranks = self.high[word_numbers].view(np.int64), ranks - before[word_numbers].astype(np.int64)
-        words, places = words if ones else ~words, word_numbers * 64
-        for width in (32, 16, 8):
-            skipped = np.bitwise_count(words & (1 << width) - 1)
-            beyond = ranks >= skipped
-            shift = beyond * width
-            ranks, words, places = ranks - beyond * skipped, words >> shift, places + shift
-        return places + _SELECT_IN_BYTE[(words & 255) * 8 + ranks]
+        wanted = indices >> RUN_BITS
+        runs, values = self._scan(wanted)
+        skipped = np.zeros(len(self.lasts), np.int64)
+        skipped[runs] = (runs - np.arange(len(runs))) * RUN
+        return values[indices - skipped[wanted]]
+
+    def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index of the first element that is not below each wanted value, and whether it equals that value."""
+        runs, values = self._scan(self.lasts[:-1].searchsorted(wanted))
+        found = values[:-1].searchsorted(wanted)
+        indices = runs[found >> RUN_BITS] << RUN_BITS | found & RUN - 1
+        indices[wanted > self.lasts[-1]] = self.count
+        return indices, values[found] == wanted
+
+    def _scan(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct runs among those wanted, and their values end to end."""
+        is_wanted = np.zeros(len(self.lasts), bool)
+        is_wanted[wanted] = True
+        runs = is_wanted.nonzero()[0]
+        starts, ends = (self.places[runs + step].astype(np.int64) for step in (0, 1))
+        values = np.unpackbits(self.high[ranges(starts, ends - starts)]).view(bool).nonzero()[0].reshape(-1, RUN)
+        values -= np.arange(RUN)
+        values += (self.lasts[runs, None] >> self.low_bits) - values[:, -1:]
+        values <<= self.low_bits
+
+        # Eight values fill a whole number of bytes, so every eighth one starts at the same bit of its byte.
+        values, low = values.reshape(-1, 8), np.append(self.low[runs], np.zeros(64, np.uint8))
+        for member, bit in enumerate(range(0, 8 * self.low_bits, self.low_bits)):
+            words = np.ndarray(len(values), "<i8", low, offset=bit // 8, strides=self.low_bits)
+            values[:, member] |= words >> bit % 8 & 2**self.low_bits - 1
+        return runs, values.ravel()

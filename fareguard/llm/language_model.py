@@ -34,7 +34,8 @@ from fareguard.llm.word_ids import Unigrams, one_list, pack, unpack
 from fareguard.sources import files
 from fareguard.workspace import temporary_folder
 
-_GRAMS_AT_ONCE = 2**15
+_GRAMS_AT_ONCE = 2**16
+_QUESTION_BYTES_AT_ONCE = 2**22
 _PARCELS = "shard long, block long, parcel binary"
 
 
@@ -48,6 +49,10 @@ class NgramSettings:
     shard_tokens: int = 1_500_000
     block_bytes: int = 8 * 2**20
 
+    def __post_init__(self) -> None:
+        if self.order < 2 or not 0 < self.discount < 1 or self.strength < 0:
+            raise ValueError("The order must be 2 or more, the discount between 0 and 1, and the strength 0 or more")
+
 
 @dataclass(frozen=True, eq=False)
 class NgramModel:
@@ -98,20 +103,21 @@ class NgramModel:
 
     def costs(self, tries: dict[int, NgramTrie], grams: np.ndarray) -> np.ndarray:
         """The cost of the last word of each n-gram, backing off through its shard's ``tries``."""
-        costs = np.zeros(grams.shape[1], np.int64)
-        for start in range(0, len(costs), _GRAMS_AT_ONCE):
-            left = np.arange(start, min(start + _GRAMS_AT_ONCE, len(costs)))
-            for order, trie in tries.items():
-                stored, found_costs = trie.look_up(grams[:, left][[*range(order - 1), -1]])
-                costs[left] += found_costs
-                left = left[~stored]
-            costs[left] += cost_of(quantize(self.unigrams.probabilities(grams[-1, left])))
-        return costs
+        parts = [grams[:, start : start + _GRAMS_AT_ONCE] for start in range(0, grams.shape[1], _GRAMS_AT_ONCE)]
+        return np.concatenate([self._back_off(list(tries.items()), part) for part in parts])
 
     def trie_path(self, order: int, shard: int) -> str:
         """Where a shard's file lies."""
         return f"{self.folder}/{order}-grams/{shard:08d}.trie"
 
+    def _back_off(self, tries: list[tuple[int, NgramTrie]], grams: np.ndarray) -> np.ndarray:
+        if not tries or not grams.size:
+            return cost_of(quantize(self.unigrams.probabilities))[self.unigrams.steps_of(grams[-1])]
+        (order, trie), *shorter = tries
+        stored, costs = trie.look_up(grams[[*range(order - 1), -1]])
+        costs[~stored] += self._back_off(shorter, grams.compress(~stored, axis=1))
+        return costs
+
 
 def train_model(documents: DataFrame, folder: str, settings: NgramSettings = NgramSettings()) -> NgramModel:
     """Learn a model from all documents, and save it in a new ``folder`` that every executor can reach."""
@@ -195,24 +201,31 @@ def _block_grams(batches: Batches, order: int) -> Iterator[tuple[dict[str, pa.Sc
 
 def _count(model: NgramModel, batches: Batches) -> Iterator[list]:
     for row, lengths, grams in _block_grams(batches, model.order):
-        grams = grams[:, np.repeat(np.asarray(row["learnt"].values), lengths)]
-        if grams.size:
-            yield _address(model, row["block"].as_py(), _merge([np.vstack([grams, np.ones_like(grams[0])])]))
+        grams = grams.compress(np.repeat(np.asarray(row["learnt"].values), lengths), axis=1)
+        counted = ((shard, _merge([np.vstack([own, np.ones_like(own[0])])])) for shard, own in _by_shard(model, grams))
+        yield _address(row["block"].as_py(), counted)
 
 
 def _ask(model: NgramModel, batches: Batches) -> Iterator[list]:
     for row, lengths, grams in _block_grams(batches, model.order):
-        documents = np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))).repeat(lengths)
-        yield _address(model, row["block"].as_py(), np.vstack([grams, documents])[:, _sorting_order(grams[:-1])])
+        table = np.vstack([grams, np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))).repeat(lengths)])
+        by_context = ((shard, own.take(_sorting_order(own[:-2]), axis=1)) for shard, own in _by_shard(model, table))
+        yield _address(row["block"].as_py(), by_context)
 
 
-def _address(model: NgramModel, block: int, table: np.ndarray) -> list:
-    """A parcel for each shard, from n-grams with one more row of numbers below them. Their order is kept."""
-    shards, compressor = model.shards_of(table[:-1]), zstandard.ZstdCompressor(1)
-    order = _sorting_order(shards[None])
-    starts = run_starts(shards[order])
-    parcels = [pack(table.take(members, axis=1), compressor) for members in np.split(order, starts[1:])]
-    return [shards[order[starts]], np.full(len(starts), block), parcels]
+def _by_shard(model: NgramModel, table: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard's columns of a table whose first rows are n-grams."""
+    shards = model.shards_of(table[: model.order])
+    order, bounds = _sorting_order(shards[None]), bounds_of(np.bincount(shards))
+    for shard in np.flatnonzero(np.diff(bounds)).tolist():
+        yield shard, table.take(order[bounds[shard] : bounds[shard + 1]], axis=1)
+
+
+def _address(block: int, tables: Iterable[tuple[int, np.ndarray]]) -> list:
+    """A row with a parcel for each shard and its table."""
+    compressor = zstandard.ZstdCompressor(1)
+    parcels = {shard: pack(table, compressor) for shard, table in tables}
+    return [list(parcels), [block] * len(parcels), list(parcels.values())]
 
 
 def _build_tries(model: NgramModel, settings: NgramSettings, batches: Batches) -> Iterator[list]:
@@ -241,11 +254,13 @@ def _build_tries(model: NgramModel, settings: NgramSettings, batches: Batches) -
 
 def _answer(model: NgramModel, batches: Batches) -> Iterator[list]:
     """For each parcel of questions, the summed cost of each document in it."""
-    for batch in small_batches(batches, 2**21, "parcel"):
+    for batch in small_batches(batches, _QUESTION_BYTES_AT_ONCE, "parcel"):
         answers, compressor = [], zstandard.ZstdCompressor(1)
         for shard, parcels in _parcels_by([batch], "shard"):
             tables = list(parcels)
-            costs = model.costs(model.open_tries(shard), np.hstack(tables)[:-1])
+            grams = np.hstack(tables)[:-1]
+            order, costs = _sorting_order(grams[:-1]), np.empty(grams.shape[1])
+            costs[order] = model.costs(model.open_tries(shard), grams.take(order, axis=1))
             for table, own in zip(tables, np.split(costs, np.cumsum([table.shape[1] for table in tables]))):
                 documents = np.flatnonzero(np.bincount(table[-1]))
                 sums = np.bincount(table[-1], own)[documents].astype(np.int64)
@@ -276,8 +291,19 @@ def _merge(tables: list[np.ndarray]) -> np.ndarray:
 
 
 def _sorting_order(rows: np.ndarray) -> np.ndarray:
-    """A stable order by the first row, then the second, and so on. Sixteen bits at a time, NumPy sorts by radix."""
-    digits = [
-        (row >> shift).astype(np.uint16) for row in rows[::-1] for shift in range(0, int(row.max()).bit_length(), 16)
-    ]
-    return np.lexsort(digits) if digits else np.arange(rows.shape[1])
+    """A stable order by the first row, then the second, and so on.
+
+    Plain numbers sort far faster than indices do, so each pass packs the position and as many rows as fit into one.
+    """
+    places, order = np.arange(rows.shape[1]), None
+    place_bits, pending = len(places).bit_length(), [(row, int(row.max(initial=0)).bit_length()) for row in rows]
+    while pending:
+        keys, used = places.astype(np.uint64), place_bits
+        while pending and (used == place_bits or used + pending[-1][1] <= 64):
+            row, bits = pending.pop()
+            keys |= (row if order is None else row[order]).astype(np.uint64) << np.uint64(used)
+            used += bits
+        keys.sort()
+        moved = keys.view(np.int64) & 2**place_bits - 1
+        order = moved if order is None else order[moved]
+    return order

@@ -57,23 +57,24 @@ class NgramTrie:
 
         Neighbours that share a prefix share its search, so sorted n-grams are looked up fastest.
         """
-        costs, stored = np.zeros(grams.shape[1], np.int64), np.zeros(grams.shape[1], bool)
-        alive, nodes = np.arange(grams.shape[1]), np.zeros(grams.shape[1], np.int64)
-        for depth, words in enumerate(grams):
-            if depth == len(grams) - 1:
-                costs[alive] = cost_of(self.backoffs[nodes])
-            nodes, found = self._children(depth, nodes, words[alive].astype(np.int64))
-            alive, nodes = alive[found], nodes[found]
-        costs[alive], stored[alive] = cost_of(self.probabilities[nodes]), True
-        return stored, costs
-
-    def _children(self, depth: int, parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The child of each parent for each word, and whether there is one."""
-        queries, level = run_starts(parents, words), self.words[depth]
-        families = run_starts(parents[queries])
-        first, end = (self.pointers[depth][parents[queries[families]] + step] for step in (0, 1))
-        bases = np.where(first > 0, level[np.maximum(first - 1, 0)] + 1, 0)
-        sizes = np.diff(families, append=len(queries))
-        children, equal = level.successor(bases.repeat(sizes) + words[queries])
-        repeats = np.diff(queries, append=len(words))
-        return children.repeat(repeats), (equal & (children < end.repeat(sizes))).repeat(repeats)
+        contexts = run_starts(*grams[:-1])
+        known, nodes = np.ones(len(contexts), bool), np.zeros(len(contexts), np.int64)
+        for depth, words in enumerate(grams[:-1]):
+            families = run_starts(nodes)
+            nodes, found = self._children(depth, nodes[families], np.diff(families, append=len(nodes)), words[contexts])
+            known &= found
+        sizes = np.diff(contexts, append=grams.shape[1])
+        leaves, stored = self._children(len(grams) - 1, nodes, sizes, grams[-1])
+        stored &= known.repeat(sizes)
+        backoffs = (self.backoffs[nodes] * known).repeat(sizes)
+        return stored, cost_of(np.where(stored, self.probabilities[leaves], backoffs))
+
+    def _children(
+        self, depth: int, parents: np.ndarray, sizes: np.ndarray, words: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For ``size`` words of each parent in turn, the child with that word or else node 0, and whether it exists."""
+        level, (first, end) = self.words[depth], self.pointers[depth][np.stack([parents, parents + 1])]
+        bases = (level[np.maximum(first - 1, 0)] + 1) * (first > 0)
+        children, found = level.successor(bases.repeat(sizes) + words.astype(np.int64))
+        found &= children < end.repeat(sizes)
+        return children * found, found

@@ -9,7 +9,6 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +52,14 @@ class Unigrams:
         """The number of tokens counted."""
         return int(self.counts @ self.sizes)
 
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """Additively smoothed, so that they sum to one over the vocabulary and the unknown word."""
-        shares = (np.append(self.counts, 0) + PSEUDOCOUNT) / (self.token_count + PSEUDOCOUNT * (self.unknown_id + 1))
-        return shares[self.sizes.cumsum().searchsorted(ids, "right")]
+    @property
+    def probabilities(self) -> np.ndarray:
+        """The probability of a word with each count, and last of the unknown word. Over all words they sum to one."""
+        return (np.append(self.counts, 0) + PSEUDOCOUNT) / (self.token_count + PSEUDOCOUNT * (self.unknown_id + 1))
+
+    def steps_of(self, ids: np.ndarray) -> np.ndarray:
+        """Where in ``probabilities`` each id belongs."""
+        return self.sizes.cumsum().searchsorted(ids, "right")
 
 
 def split_into_blocks(documents: DataFrame, learnt: Column, block_bytes: int) -> DataFrame:
@@ -95,28 +98,26 @@ def unigrams_of(vocabulary: DataFrame) -> Unigrams:
 
 def apply_vocabulary(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams) -> DataFrame:
     """The blocks with word ids as ``tokens``, and each document's ``known`` tokens and unigram ``base_scores``."""
+
+    def translate(block: pa.Table, ids: pa.Table) -> pa.Table:
+        codes = unpack(block["tokens"][0].as_py())[0].astype(np.int64)
+        table = np.full(codes.max() + 1, unigrams.unknown_id, np.min_scalar_type(unigrams.unknown_id))
+        table[ids["code"].to_numpy()] = ids["id"].to_numpy()
+        starts, tokens = bounds_of(block["lengths"][0].values.to_numpy())[:-1], table[codes]
+        known = np.add.reduceat(tokens < unigrams.unknown_id, starts, dtype=np.int64)
+        scores = np.add.reduceat(np.log10(unigrams.probabilities)[unigrams.steps_of(table)][codes], starts)
+        changed = {"tokens": [pack(tokens[None])], "known": one_list(known), "base_scores": one_list(scores)}
+        return pa.table(dict(zip(block.column_names, block.columns)) | changed)
+
+    listed = blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("code", "word"))
+    # The end token is kept even if unknown, so that every block meets a row.
     ids = (
-        blocks.select("block", F.posexplode("words").alias("code", "word"))
-        .join(vocabulary.select("word", "id").hint("merge"), "word")
-        .repartition("block")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("code", "id")).alias("ids"))
+        listed.join(vocabulary.select("word", "id").hint("shuffle_hash"), "word", "left")
+        .where("id IS NOT NULL OR code = 0")
+        .select("owner", "code", F.coalesce("id", F.lit(unigrams.unknown_id)).alias("id"))
     )
-    rows = blocks.drop("words", "counts").join(ids.hint("merge"), "block", "left")
-    schema = f"{_BLOCK}, known array<bigint>, base_scores array<double>"
-    return map_batches(rows, partial(_translate, unigrams), schema)
-
-
-def _translate(unigrams: Unigrams, batches: Batches) -> Iterator[list]:
-    for batch in batches:
-        for row in (batch[number : number + 1] for number in range(len(batch))):
-            (codes,), (listed, ids) = unpack(row["tokens"][0].as_py()), row["ids"].flatten().flatten()
-            table = np.full(int(codes.max()) + 1, unigrams.unknown_id)
-            table[listed.to_numpy()] = ids.to_numpy()
-            starts = bounds_of(row["lengths"].flatten().to_numpy())[:-1]
-            known = np.add.reduceat((table < unigrams.unknown_id)[codes], starts, dtype=np.int64)
-            scores = np.add.reduceat(np.log10(unigrams.probabilities(table))[codes], starts)
-            yield [*row.columns[:4], [pack(table[codes][None])], one_list(known), one_list(scores)]
+    together = blocks.drop("words", "counts").groupBy("block").cogroup(ids.groupBy("owner"))
+    return together.applyInArrow(translate, f"{_BLOCK}, known array<bigint>, base_scores array<double>")
 
 
 def one_list(values: pa.Array | np.ndarray) -> pa.Array:
