@@ -25,7 +25,7 @@ FOLD_SEED = 2024
 
 # The session setting for how many models are trained at the same time. Each keeps its own examples in the cache.
 PARALLEL_FITS_SETTING = "spark.fareguard.parallelFits"
-DEFAULT_PARALLEL_FITS = 4
+DEFAULT_PARALLEL_FITS = 5
 
 CANDIDATE_SCHEMA = (
     "place int, max_depth int, learning_rate double, row_share double, feature_share double, "
