@@ -81,7 +81,8 @@ class NgramModel:
         spark = documents.sparkSession
         with scratch_tables(spark) as keep:
             blocks = keep(word_ids.split_into_blocks(documents, F.lit(False), block_bytes))
-            corpus = word_ids.apply_vocabulary(blocks, spark.read.parquet(f"{self.folder}/vocabulary"), self.unigrams)
+            vocabulary = spark.read.parquet(f"{self.folder}/vocabulary")
+            corpus = word_ids.apply_vocabulary(blocks, vocabulary, self.unigrams, keep)
             return store(_scores(self, keep(corpus)).drop("learnt"))
 
     def shards_of(self, grams: np.ndarray) -> np.ndarray:
@@ -147,9 +148,9 @@ def _train(
     folder = files.qualified(spark, folder)
     with scratch_tables(spark) as keep_briefly:
         blocks = keep_briefly(word_ids.split_into_blocks(documents, learnt, settings.block_bytes))
-        vocabulary = store(word_ids.build_vocabulary(blocks), f"{folder}/vocabulary")
+        vocabulary = store(word_ids.build_vocabulary(blocks, keep_briefly), f"{folder}/vocabulary")
         model = NgramModel(folder, word_ids.unigrams_of(vocabulary))
-        corpus = keep(word_ids.apply_vocabulary(blocks, vocabulary, model.unigrams))
+        corpus = keep(word_ids.apply_vocabulary(blocks, vocabulary, model.unigrams, keep_briefly))
 
     loads = np.array([model.unigrams.token_count])
     shard_tokens = min(settings.shard_tokens, loads[0] // shuffle_partitions(spark) + 1)

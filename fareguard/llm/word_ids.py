@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fareguard.llm import documents as docs
 from fareguard.llm.arrays import bounds_of, split_words
+from fareguard.llm.storage import Store
 from fareguard.llm.tasks import Batches, map_batches, small_batches
 from fareguard.operators.ordering import number_rows
 
@@ -83,11 +84,11 @@ def split_into_blocks(documents: DataFrame, learnt: Column, block_bytes: int) ->
     return map_batches(rows, split, f"{_BLOCK}, words array<string>, counts array<int>")
 
 
-def build_vocabulary(blocks: DataFrame) -> DataFrame:
+def build_vocabulary(blocks: DataFrame, keep: Store) -> DataFrame:
     """Every ``word`` that was counted, with its ``count`` and an ``id`` from 0, most frequent first."""
     counted = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
     totals = counted.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
-    return number_rows(totals, [F.desc("count"), "word"], "id", start=0)
+    return number_rows(keep(totals), [F.desc("count"), "word"], "id", start=0)
 
 
 def unigrams_of(vocabulary: DataFrame) -> Unigrams:
@@ -96,7 +97,7 @@ def unigrams_of(vocabulary: DataFrame) -> Unigrams:
     return Unigrams(steps["count"].to_numpy(), steps["size"].to_numpy())
 
 
-def apply_vocabulary(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams) -> DataFrame:
+def apply_vocabulary(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams, keep: Store) -> DataFrame:
     """The blocks with word ids as ``tokens``, and each document's ``known`` tokens and unigram ``base_scores``."""
 
     def translate(block: pa.Table, ids: pa.Table) -> pa.Table:
@@ -111,7 +112,7 @@ def apply_vocabulary(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigram
 
     listed = blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("code", "word"))
     # The end token is kept even if unknown, so that every block meets a row.
-    ids = (
+    ids = keep(
         listed.join(vocabulary.select("word", "id").hint("shuffle_hash"), "word", "left")
         .where("id IS NOT NULL OR code = 0")
         .select("owner", "code", F.coalesce("id", F.lit(unigrams.unknown_id)).alias("id"))
