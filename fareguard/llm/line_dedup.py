@@ -1,8 +1,9 @@
 """Deleting blocks of lines that an earlier document already holds, by pairwise alignment.
 
 A rare line that two documents share shows that they overlap, and links the later one to the line's earliest holder.
-Linked documents are aligned with patience diff on their line hashes, and the later one loses the common blocks. A
-line gives a document one partner at most, so a group of copies costs one alignment a copy.
+Linked documents are aligned with patience diff on their line hashes, and the later one loses the common blocks,
+including those in the alignment's gaps that it has moved or holds twice. A line gives a document one partner at most,
+so a group of copies costs one alignment a copy.
 
 Frequent lines mostly coincide by chance, yet copying a text often enough makes any line frequent. So that no large
 group of copies escapes, a frequent line links too if it would be a block by itself, or if its section of the document
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from fareguard.llm import documents as docs
 from fareguard.llm.documents import IDENTITY
 from fareguard.llm.groups import join_groups
-from fareguard.llm.patience import common_blocks
+from fareguard.llm.patience import shared_blocks
 from fareguard.llm.storage import Store, scratch_tables, store
 from fareguard.llm.tasks import Batches, map_batches
 
@@ -111,7 +112,7 @@ def _align(settings: LineSettings, batches: Batches) -> Iterator[list]:
         rows, lines = [], []
         for row, (first_line, *lists) in enumerate(zip(batch["first_line"].to_pylist(), *batch.columns[3:])):
             hashes, lengths, source_hashes = (values.values.to_numpy().tolist() for values in lists)
-            for start, _, count in common_blocks(hashes, source_hashes):
+            for start, _, count in shared_blocks(hashes, source_hashes):
                 if sum(lengths[start : start + count]) >= settings.min_block_chars:
                     rows += [row] * count
                     lines += range(first_line + start, first_line + start + count)

@@ -6,6 +6,28 @@ from bisect import bisect_left
 from collections.abc import Hashable, Sequence
 
 
+def shared_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int, int]]:
+    """The :func:`common_blocks`, and between them the blocks that ``left`` holds out of order or more than once.
+
+    An alignment never crosses itself and uses an item once, so it cannot hold those. Each starts at the first place
+    of its first item in ``right``, which keeps the search for them linear.
+    """
+    first_places = dict(zip(reversed(right), reversed(range(len(right)))))
+    blocks, i = [], 0
+    for gap_end, aligned_j, aligned_length in [*common_blocks(left, right), (len(left), 0, 0)]:
+        while i < gap_end:
+            j, length = first_places.get(left[i], len(right)), 0
+            while j + length < len(right) and i + length < gap_end and left[i + length] == right[j + length]:
+                length += 1
+            if length:
+                blocks.append((i, j, length))
+            i += length or 1
+        if aligned_length:
+            blocks.append((i, aligned_j, aligned_length))
+        i += aligned_length
+    return blocks
+
+
 def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int, int]]:
     """The aligned blocks in order, each as its start in ``left``, its start in ``right`` and its length."""
     matches, pending = [], [(0, len(left), 0, len(right))]

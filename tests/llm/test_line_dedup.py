@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from fareguard.llm import jobs
 from fareguard.llm.line_dedup import LineSettings, deduplicate_lines, remove_repeated_lines
-from fareguard.llm.patience import common_blocks
+from fareguard.llm.patience import common_blocks, shared_blocks
 from tests.llm.corpora import age, frame, odd_documents, prose, stored, write_table
 from tests.support import assert_same_rows
 
@@ -25,12 +25,21 @@ def plainly_removed(rows, options):
         repeated = [each for each in lines if each and age(holders[each][0][0]) < age(row[0])]
         rare = max(options.rare_count, min((len(holders[each]) for each in repeated), default=0))
         telling = [each for each in repeated if len(holders[each]) <= rare or len(each) >= options.min_block_chars]
-        blocks = [block for each in telling for block in common_blocks(lines, documents[holders[each][0]])]
+        blocks = [block for each in telling for block in shared_blocks(lines, documents[holders[each][0]])]
         long = [range(at, at + n) for at, _, n in blocks if len("".join(lines[at : at + n])) >= options.min_block_chars]
         removed[row] = sorted(set().union(*long))
     return removed
 
 
+def holders_of_long_lines(rows):
+    """The ids that hold each line that is long enough to be a block by itself."""
+    holders = {}
+    for doc_id, text in rows:
+        for each in (text or "").split("\n"):
+            holders.setdefault(each.strip(" \t\v\f\r"), set()).add(doc_id)
+    return {each: ids for each, ids in holders.items() if len(each) >= LineSettings().min_block_chars}
+
+
 def test_patience_diff_anchors_on_unique_lines_and_fills_in_between():
     assert common_blocks("xA}B}Cy", "zA}B}Cw") == [(1, 1, 5)]
     assert common_blocks("ABCD", "DABC") == [(0, 1, 3)]
@@ -49,16 +58,34 @@ def test_blocks_are_equal_on_both_sides_and_never_cross(left, right):
     assert common_blocks(left, left) == ([(0, 0, len(left))] if left else [])
 
 
-def test_only_aligned_blocks_leave_the_later_document(spark, tmp_path):
+def test_moved_and_repeated_blocks_are_found_in_the_gaps_of_the_alignment():
+    assert shared_blocks("DExABC", "ABCDE") == [(0, 3, 2), (3, 0, 3)]
+    assert shared_blocks("xAByABz", "vABw") == [(1, 1, 2), (4, 1, 2)]
+    assert shared_blocks("xAy", "vAwAu") == [(1, 1, 1)]
+    assert shared_blocks("abc", "") == shared_blocks("", "abc") == []
+
+
+@given(st.text("abcdefg", max_size=25), st.text("abcdefg", max_size=25))
+@settings(deadline=None, database=None)
+def test_shared_blocks_keep_the_alignment_and_cover_each_shared_item_once(left, right):
+    blocks = shared_blocks(left, right)
+    assert set(common_blocks(left, right)) <= set(blocks)
+    assert all(left[i : i + length] == right[j : j + length] for i, j, length in blocks)
+    covered = [place for i, _, length in blocks for place in range(i, i + length)]
+    assert covered == [place for place, item in enumerate(left) if item in right]
+
+
+def test_only_shared_blocks_leave_the_later_document(spark, tmp_path):
     texts = {
         1: [line(1), "Ok.", "", line(2), line(3), line(4), "Yes."],
         2: [line(10), f"  {line(1)}\r", "Ok.", "", line(2), line(11)],
         3: [line(4), line(12), line(2), line(3)],
         4: [line(13), "Yes.", line(13)],
+        5: [line(14), line(3), line(15), line(3), line(16)],
     }
     rows = frame(spark, tmp_path, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()])
     kept = {row.doc_id: row.text.split("\n") for row in remove_repeated_lines(rows).collect()}
-    assert kept == {**texts, 2: [line(10), line(11)], 3: [line(4), line(12)]}
+    assert kept == {**texts, 2: [line(10), line(11)], 3: [line(12)], 5: [line(14), line(15), line(16)]}
 
 
 def test_large_groups_of_copies_and_long_documents_lose_every_shared_line(spark, tmp_path):
@@ -80,4 +107,8 @@ def test_sample_and_odd_documents_match_a_plain_version(spark, small_dir, tmp_pa
         lines = row[1].split("\n") if row[1] else []
         text = "\n".join(each for number, each in enumerate(lines) if number not in removed[row])
         expected.append((row[0], row[1] and text, len(lines), removed[row], len(removed[row])))
-    assert_same_rows(jobs.deduplicated_lines(spark, write_table(tmp_path, "documents", rows)).collect(), expected)
+    found = jobs.deduplicated_lines(spark, write_table(tmp_path, "documents", rows)).collect()
+    assert_same_rows(found, expected)
+
+    earliest = {each: {min(ids, key=age)} for each, ids in holders_of_long_lines(rows).items()}
+    assert holders_of_long_lines((row.doc_id, row.text) for row in found) == earliest
