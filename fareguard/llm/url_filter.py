@@ -35,7 +35,7 @@ MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 1.0, 1000.0, 10.0
 
 
 class UrlRule(NamedTuple):
-    """Fits ``host`` and all its subdomains, wherever the URL's path starts with ``path``."""
+    """Fits ``host``, in upper or lower case, and all its subdomains, wherever the URL's path starts with ``path``."""
 
     verdict: str
     host: str
@@ -153,6 +153,6 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     for verdict, host, path in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
         if verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A rule must {ALLOW} or {BLOCK}, not {verdict}")
-        fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(path)
+        fits = F.concat(F.lit("."), "host").endswith(lower_ascii(F.lit(f".{host}"))) & F.col("path").startswith(path)
         fitting.append(F.when(fits, F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))))
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))

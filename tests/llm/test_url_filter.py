@@ -38,6 +38,12 @@ def test_the_longest_fitting_rule_decides(spark, tmp_path):
     assert_same_rows([row[:5] for row in verdicts.collect()], [(page_id, *RULED[url]) for page_id, url in pages])
 
 
+def test_a_rule_ignores_the_case_of_its_host_but_not_of_its_path(spark, tmp_path):
+    pages = frame(spark, tmp_path, [(1, "http://www.spam.test/Ads"), (2, "http://spam.test/ads")], "pages")
+    judged = filter_urls(pages, outcomes_of(spark, {}), [UrlRule("block", "Spam.TEST", "/Ads")])
+    assert {row.page_id: row.verdict for row in judged.collect()} == {1: "block", 2: "allow"}
+
+
 def test_the_sample_pages_match_sql(spark, small_dir):
     verdicts = jobs.url_verdicts(spark, small_dir).collect()
     assert_same_rows([row[:4] for row in verdicts], sql_rows(small_dir, jobs_sql.URL_RULE_MATCHES))
