@@ -2,13 +2,13 @@
 
 A rare line that two documents share shows that they overlap, and links the later one to the line's earliest holder.
 Linked documents are aligned with patience diff on their line hashes, and the later one loses the common blocks,
-including those in the alignment's gaps that it has moved or holds twice. A line gives a document one partner at most,
+including those in the alignment's gaps that it has moved or holds twice. Only the earliest holder is ever a partner,
 so a group of copies costs one alignment a copy.
 
-Frequent lines mostly coincide by chance, yet copying a text often enough makes any line frequent. So that no large
-group of copies escapes, a frequent line links too if it would be a block by itself, or if its section of the document
-has no rarer one. Long documents are aligned in overlapping sections, so no pair ships or aligns more than 512 lines a
-side.
+Frequent lines mostly coincide by chance, yet copying a text often enough makes any line frequent. So the shortest runs
+of lines that make a block, from each line on and up to each line, link too, however frequent they are. These runs
+cover all the text of any shared block, and go even where the alignment pairs their lines with others. Long documents
+are aligned in overlapping sections, so no pair ships or aligns more than 512 lines a side.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.llm import documents as docs
+from fareguard.llm.arrays import bounds_of, combine_hashes, ranges, slices
 from fareguard.llm.documents import IDENTITY
 from fareguard.llm.groups import join_groups
 from fareguard.llm.patience import shared_blocks
@@ -32,6 +34,8 @@ MARGIN_LINES = 128
 
 _SECTION = [*IDENTITY, "section"]
 _SPACE = " \t\v\f\r"
+_RUNS = "doc long, digest long, section int, start int, end int, chars long, hash long"
+_LINES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -66,45 +70,80 @@ def find_repeated_lines(documents: DataFrame, settings: LineSettings = LineSetti
     Lines end at line feeds, and are compared without the white space around them.
     """
     with scratch_tables(documents.sparkSession) as keep:
-        sections = keep(_sections(documents))
-        links = keep(_links(sections, settings, keep))
+        outlines = keep(_outlines(documents))
+        sections, repeated = _sections(outlines), keep(_repeated_runs(outlines, settings, keep))
+        links = keep(repeated.select(*_SECTION, "source").distinct())
         sources = sections.select(F.struct(*_SECTION).alias("source"), F.col("hashes").alias("source_hashes"))
         wanted = keep(links.groupBy("source").agg(F.count("*").alias("size")).join(sources.hint("merge"), "source"))
         pairs = join_groups(links.join(sections.hint("merge"), _SECTION), wanted, ["source"], _SECTION)
         columns = pairs.select(*IDENTITY, "first_line", "hashes", "lengths", "source_hashes")
-        removed = map_batches(columns, partial(_align, settings), "doc long, digest long, line int")
+        aligned = map_batches(columns, partial(_align, settings), "doc long, digest long, line int")
+        blocks = repeated.where("is_block").select(*IDENTITY, F.explode(F.sequence("start", F.col("end") - 1)))
+        removed = aligned.union(blocks)
         return store(removed.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
 
 
-def _sections(documents: DataFrame) -> DataFrame:
-    """The ``hashes`` and ``lengths`` of the lines of each section and its margins, which start at ``first_line``."""
+def _outlines(documents: DataFrame) -> DataFrame:
+    """The ``hashes`` and ``lengths`` of the lines of each document."""
     trimmed = F.transform(F.split(docs.text(), "\n"), lambda line: F.btrim(line, F.lit(_SPACE)))
     lines = F.transform(trimmed, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
     outlines = documents.select(*docs.identity(), lines.alias("lines")).dropDuplicates(IDENTITY)
+    return outlines.select(*IDENTITY, F.col("lines.hash").alias("hashes"), F.col("lines.chars").alias("lengths"))
+
+
+def _sections(outlines: DataFrame) -> DataFrame:
+    """The ``hashes`` and ``lengths`` of the lines of each section and its margins, which start at ``first_line``."""
 
     def section(number: Column) -> Column:
         first = F.greatest(number * SECTION_LINES - MARGIN_LINES, F.lit(0))
-        excerpt = F.slice("lines", first + 1, (number + 1) * SECTION_LINES + MARGIN_LINES - first)
-        fields = {"section": number, "first_line": first, "hashes": excerpt.hash, "lengths": excerpt.chars}
+        count = (number + 1) * SECTION_LINES + MARGIN_LINES - first
+        excerpts = {name: F.slice(name, first + 1, count) for name in ("hashes", "lengths")}
+        fields = {"section": number, "first_line": first, **excerpts}
         return F.struct(*[column.alias(name) for name, column in fields.items()])
 
-    numbers = F.sequence(F.lit(0), ((F.size("lines") - 1) / SECTION_LINES).cast("int"))
+    numbers = F.sequence(F.lit(0), ((F.size("hashes") - 1) / SECTION_LINES).cast("int"))
     return outlines.select(*IDENTITY, F.inline(F.transform(numbers, section)))
 
 
-def _links(sections: DataFrame, settings: LineSettings, keep: Store) -> DataFrame:
-    """Each section with every ``source`` section of an earlier document that it must be aligned with."""
-    lines = (
-        sections.select(*_SECTION, "first_line", F.posexplode(F.arrays_zip("hashes", "lengths")))
-        .where((F.floor((F.col("first_line") + F.col("pos")) / SECTION_LINES) == F.col("section")))
-        .select(*_SECTION, F.col("col.hashes").alias("hash"), F.col("col.lengths").alias("chars"))
-        .where("chars > 0")
-    )
-    holders = lines.groupBy("hash").agg(F.min(F.struct(*_SECTION)).alias("source"), F.count("*").alias("size"))
-    repeated = join_groups(lines, keep(holders.where("size > 1")), ["hash"], _SECTION).where("doc > source.doc")
-    rarest = F.greatest(F.min("size").over(Window.partitionBy(*_SECTION)), F.lit(settings.rare_count))
-    telling = (F.col("size") <= rarest) | (F.col("chars") >= settings.min_block_chars)
-    return repeated.withColumn("telling", telling).where("telling").select(*_SECTION, "source").distinct()
+def _repeated_runs(outlines: DataFrame, settings: LineSettings, keep: Store) -> DataFrame:
+    """The rare lines and shortest blocks that an earlier document holds, each with its earliest ``source`` section."""
+    runs = map_batches(outlines, partial(_hash_runs, settings), _RUNS)
+    holders = runs.groupBy("hash").agg(F.min(F.struct(*_SECTION)).alias("source"), F.count("*").alias("size"))
+    repeated = join_groups(runs, keep(holders.where("size > 1")), ["hash"], _SECTION).where("doc > source.doc")
+    is_block = F.col("chars") >= settings.min_block_chars
+    telling = is_block | (F.col("size") <= settings.rare_count)
+    return repeated.where(telling).select(*_SECTION, "source", "start", "end", is_block.alias("is_block"))
+
+
+def _hash_runs(settings: LineSettings, batches: Batches) -> Iterator[list]:
+    for batch in batches:
+        sizes = batch["hashes"].value_lengths().to_numpy()
+        for some in slices(sizes, _LINES_AT_ONCE):
+            part, bounds = batch[some], bounds_of(sizes[some])
+            hashes = part["hashes"].flatten().to_numpy().view(np.uint64)
+            places = bounds_of(part["lengths"].flatten().to_numpy())
+            starts, ends = _runs(places, bounds, settings.min_block_chars)
+            rows, counts = bounds.searchsorted(starts, "right") - 1, ends - starts
+            within = ranges(np.zeros_like(counts), counts)
+            terms = combine_hashes(hashes[starts.repeat(counts) + within] + within.view(np.uint64), np.uint64(0))
+            keys = np.add.reduceat(terms, bounds_of(counts)[:-1]).view(np.int64)
+            first, chars = starts - bounds[rows], places[ends] - places[starts]
+            identity = [part[name].take(rows) for name in IDENTITY]
+            yield [*identity, first // SECTION_LINES, first, first + counts, chars, keys]
+
+
+def _runs(places: np.ndarray, bounds: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of all lines with text, and of the shortest runs of ``min_chars`` from and up to each.
+
+    ``places`` counts the characters before each line, and ``bounds`` the lines before each document.
+    """
+    lines = np.diff(places).nonzero()[0]
+    short = lines[places[lines + 1] - places[lines] < min_chars]
+    rows = np.tile(bounds.searchsorted(short, "right") - 1, 2)
+    starts = np.append(short, places.searchsorted(places[short + 1] - min_chars, "right") - 1)
+    ends = np.append(places.searchsorted(places[short] + min_chars), short + 1)
+    inside = (starts >= bounds[rows]) & (ends <= bounds[rows + 1])
+    return np.append(lines, starts[inside]), np.append(lines + 1, ends[inside])
 
 
 def _align(settings: LineSettings, batches: Batches) -> Iterator[list]:

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, islice
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,20 +15,31 @@ def line(seed):
     return prose(seed, 8)
 
 
+def runs_of(lines, min_chars):
+    """The line numbers of each line with text, and of the shortest blocks that start or end with it."""
+    for at in (at for at, each in enumerate(lines) if each):
+        yield range(at, at + 1)
+        onward = (range(at, end) for end in range(at + 1, len(lines) + 1))
+        back = (range(start, at + 1) for start in range(at, -1, -1))
+        for runs in (onward, back) if len(lines[at]) < min_chars else ():
+            yield from islice((run for run in runs if sum(len(lines[n]) for n in run) >= min_chars), 1)
+
+
 def plainly_removed(rows, options):
     """Each row's removed lines, from whole documents and dictionaries."""
     documents = {row: [each.strip(" \t\v\f\r") for each in (row[1] or "").split("\n")] for row in rows}
-    holders, removed = {}, {}
-    for row in sorted(documents, key=lambda row: age(row[0])):
-        for each in filter(None, documents[row]):
+    holders, runs, removed = {}, {}, {}
+    for row, lines in sorted(documents.items(), key=lambda item: age(item[0][0])):
+        runs[row] = [(run, tuple(lines[n] for n in run)) for run in runs_of(lines, options.min_block_chars)]
+        for _, each in runs[row]:
             holders.setdefault(each, []).append(row)
     for row, lines in documents.items():
-        repeated = [each for each in lines if each and age(holders[each][0][0]) < age(row[0])]
-        rare = max(options.rare_count, min((len(holders[each]) for each in repeated), default=0))
-        telling = [each for each in repeated if len(holders[each]) <= rare or len(each) >= options.min_block_chars]
+        repeated = {run: each for run, each in runs[row] if age(holders[each][0][0]) < age(row[0])}
+        held = {run for run, each in repeated.items() if len("".join(each)) >= options.min_block_chars}
+        telling = [each for run, each in repeated.items() if len(holders[each]) <= options.rare_count or run in held]
         blocks = [block for each in telling for block in shared_blocks(lines, documents[holders[each][0]])]
         long = [range(at, at + n) for at, _, n in blocks if len("".join(lines[at : at + n])) >= options.min_block_chars]
-        removed[row] = sorted(set().union(*long))
+        removed[row] = sorted(set().union(*long, *held))
     return removed
 
 
@@ -100,6 +112,30 @@ def test_large_groups_of_copies_and_long_documents_lose_every_shared_line(spark,
     assert_same_rows(kept.select("doc_id", "text").collect(), expected)
 
 
+def test_a_frequent_menu_leaves_documents_that_share_a_rarer_line_too(spark, tmp_path):
+    menu, footer = "Home\nAbout us\nContact\nImprint", "All rights reserved."
+    # No line of the menu has an earliest holder that holds the whole menu.
+    first = [f"{each}\n{line(each)}" for each in [*menu.split("\n"), footer, menu]]
+    texts = [*first, *(f"{menu}\n{line(number)}\n{footer}" for number in range(60))]
+    kept = deduplicate_lines(frame(spark, tmp_path, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in kept] == [*first, *map(line, range(60))]
+
+
+def test_blocks_of_short_lines_go_as_a_search_of_all_runs_says(spark, tmp_path):
+    rng, words = random.Random(3), [letter * size for letter in "ab" for size in (1, 4, 6, 9, 13)]
+    texts = [rng.choices(["", *words], k=30) for _ in range(40)]
+    texts += [[line(own), "far apart", *[""] * 400, "and yet one block"] for own in "ab"]
+    seen, expected = set(), []
+    for lines in texts:
+        runs = {range(i, j): "\n".join(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
+        held = [run for run, text in runs.items() if text in seen and len(text.replace("\n", "")) >= 20]
+        expected.append(sorted({number for run in held for number in run if lines[number]}))
+        seen.update(runs.values())
+    documents = frame(spark, tmp_path, list(enumerate(map("\n".join, texts))))
+    found = remove_repeated_lines(documents).orderBy("doc_id").collect()
+    assert [[number for number in row.removed_lines if texts[row.doc_id][number]] for row in found] == expected
+
+
 def test_sample_and_odd_documents_match_a_plain_version(spark, small_dir, tmp_path):
     rows = [*stored(small_dir, "documents"), *odd_documents()]
     removed, expected = plainly_removed(rows, LineSettings()), []
