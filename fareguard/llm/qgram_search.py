@@ -9,7 +9,7 @@ count are aligned. The filter loses no match, and the alignment lets no false on
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -29,6 +29,9 @@ class MatchSettings:
 
     A shorter item is one window, and one under ``min_item_chars`` is too short to tell a leak from chance. A window
     matches with at most ``edit_rate`` edits a character, and so few that one q-gram is sure to survive.
+
+    To find excerpts and remains of an item, it is also cut into windows of ``short_window_chars``. Chance comes closer
+    to these, so they match at ``short_edit_rate``, or at ``edit_rate`` if that is lower.
     """
 
     window_chars: int = 80
@@ -36,11 +39,24 @@ class MatchSettings:
     edit_rate: float = 0.1
     q: int = 8
     min_item_chars: int = 24
+    short_window_chars: int = 40
+    short_stride_chars: int = 5
+    short_edit_rate: float = 0.05
 
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         """The edits allowed in windows of this length."""
         return np.minimum(np.floor(length * self.edit_rate + 1e-9).astype(np.int64), length // self.q - 1)
 
+    def for_short_windows(self) -> MatchSettings:
+        """These settings with the short windows in place of the long ones, for the items in which they find more."""
+        return replace(
+            self,
+            window_chars=self.short_window_chars,
+            stride_chars=self.short_stride_chars,
+            edit_rate=min(self.short_edit_rate, self.edit_rate),
+            min_item_chars=max(self.min_item_chars, self.short_window_chars + 1),
+        )
+
 
 def normalize(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The text in lower case with a space for each run of anything but letters and digits, and each character's
@@ -55,24 +71,36 @@ def normalize(text: str) -> tuple[np.ndarray, np.ndarray]:
     return folded[places], places
 
 
-class WindowIndex:
-    """The q-grams and windows of some normalized items, which lie end to end in ``chars``."""
+class _Windows:
+    """The windows of one length over items of these ``sizes``, in order, and the q-grams that each must share."""
 
-    def __init__(self, items: Sequence[np.ndarray], settings: MatchSettings) -> None:
-        self.settings, self.chars = settings, np.concatenate([*items, np.zeros(0, np.uint32)])
-        sizes = np.array([len(item) for item in items], np.int64)
+    def __init__(self, sizes: np.ndarray, settings: MatchSettings) -> None:
+        self.longest = settings.window_chars
         firsts, usable = bounds_of(sizes)[:-1], sizes >= max(settings.min_item_chars, settings.q)
         spare = np.maximum(sizes - settings.window_chars, 0)
         counts = usable * (-(-spare // settings.stride_chars) + 1)
 
-        self.items = np.repeat(np.arange(len(items)), counts)
+        self.items = np.repeat(np.arange(len(sizes)), counts)
         within = np.minimum(ranges(np.zeros_like(counts), counts) * settings.stride_chars, spare[self.items])
         self.starts, self.lengths = firsts[self.items] + within, (sizes - spare)[self.items]
         self.last_grams, self.budgets = self.starts + self.lengths - settings.q, settings.edit_budget(self.lengths)
         self.needed = self.lengths + 1 - settings.q * (self.budgets + 1)
-        needed_by_item = np.ones(len(items), np.int64)
+        needed_by_item = np.ones(len(sizes), np.int64)
         needed_by_item[self.items] = self.needed
         self.needed_at = np.repeat(needed_by_item, sizes)
+
+
+class WindowIndex:
+    """The q-grams and windows of some normalized items, which lie end to end in ``chars``."""
+
+    def __init__(self, items: Sequence[np.ndarray], settings: MatchSettings) -> None:
+        self.settings, self.chars = settings, np.concatenate([*items, np.zeros(0, np.uint32)])
+        sizes = np.array([len(item) for item in items], np.int64)
+        firsts, usable = bounds_of(sizes)[:-1], sizes >= max(settings.min_item_chars, settings.q)
+        self.kinds = [_Windows(sizes, settings)]
+        if settings.short_window_chars < settings.window_chars:
+            self.kinds.append(_Windows(sizes, settings.for_short_windows()))
+        # The bands of the long windows are wide enough for the short ones, so both count the same sorted hits.
         self.band_step = int(settings.edit_budget(settings.window_chars)) + 1
 
         # Q-grams that share a bucket count as equal, which can only add candidates.
@@ -86,7 +114,7 @@ class WindowIndex:
         """Rows of (text, item, start, end, edits) for the windows that match within one of the texts between
         ``bounds``. A start may be off by as many characters as there are edits."""
         found = [np.zeros((0, 5), np.int64)]
-        for start in range(0, len(text) if len(self.items) else 0, _CHARS_AT_ONCE):
+        for start in range(0, len(text) if len(self.grams) else 0, _CHARS_AT_ONCE):
             buckets = self._buckets(text[start : start + _CHARS_AT_ONCE + self._reach])
             places = self.is_filled[buckets].nonzero()[0]
             firsts = self.bucket_bounds[buckets[places]]
@@ -94,10 +122,12 @@ class WindowIndex:
             for part in slices(sizes, _HITS_AT_ONCE):
                 part = slice(part.start, places.searchsorted(places[part.stop - 1] + self._reach))
                 grams = self.grams[ranges(firsts[part], sizes[part])]
-                windows, origins = self._filter(np.repeat(places[part], sizes[part]), grams)
-                for at in range(0, len(windows), _ALIGNMENTS_AT_ONCE):
-                    some = slice(at, at + _ALIGNMENTS_AT_ONCE)
-                    found.append(self._verify(text, bounds, windows[some], start + origins[some]))
+                hits = self._hits(np.repeat(places[part], sizes[part]), grams)
+                for kind in self.kinds:
+                    windows, origins = self._filter(kind, hits)
+                    for at in range(0, len(windows), _ALIGNMENTS_AT_ONCE):
+                        some = slice(at, at + _ALIGNMENTS_AT_ONCE)
+                        found.append(self._verify(kind, text, bounds, windows[some], start + origins[some]))
         return np.concatenate(found)
 
     @property
@@ -108,38 +138,42 @@ class WindowIndex:
     def _buckets(self, chars: np.ndarray) -> np.ndarray:
         return (window_hashes(chars.astype(np.uint64), self.settings.q) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
-    def _filter(self, places: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows with enough shared q-grams in a band, and where the band's first diagonal puts their start."""
+    def _hits(self, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Each shared q-gram in both of its bands, sorted, with the band in the upper half of the number."""
         in_band = (places - grams) // self.band_step << 32 | grams
-        hits = np.sort(np.concatenate([in_band, in_band - 2**32]))
+        return np.sort(np.concatenate([in_band, in_band - 2**32]))
 
+    def _filter(self, kind: _Windows, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows with enough shared q-grams in a band, and where the band's first diagonal puts their start."""
         # A window can only qualify if it holds a hit from which enough further ones follow closely.
-        ahead = np.arange(len(hits)) + self.needed_at[hits & 0xFFFFFFFF] - 1
+        ahead = np.arange(len(hits)) + kind.needed_at[hits & 0xFFFFFFFF] - 1
         spans = hits.take(ahead, mode="clip") - hits
-        dense = ((spans <= self.settings.window_chars - self.settings.q) & (ahead < len(hits))).nonzero()[0]
+        dense = ((spans <= kind.longest - self.settings.q) & (ahead < len(hits))).nonzero()[0]
         bands, grams = hits[dense] >> 32, hits[dense] & 0xFFFFFFFF
-        first, end = self.last_grams.searchsorted(grams + spans[dense]), self.starts.searchsorted(grams, "right")
+        first, end = kind.last_grams.searchsorted(grams + spans[dense]), kind.starts.searchsorted(grams, "right")
         new = run_starts(bands, first, end)
         regions = np.sort(ranges(bands[new] << 32 | first[new], np.maximum(end - first, 0)[new]))
         regions = regions[run_starts(regions)]
 
         bands, windows = regions >> 32, regions & 0xFFFFFFFF
-        shared = hits.searchsorted(bands << 32 | self.last_grams[windows], "right")
-        shared -= hits.searchsorted(bands << 32 | self.starts[windows])
-        enough = shared >= self.needed[windows]
-        return windows[enough], (self.starts[windows] + bands * self.band_step)[enough]
-
-    def _verify(self, text: np.ndarray, bounds: np.ndarray, windows: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        shared = hits.searchsorted(bands << 32 | kind.last_grams[windows], "right")
+        shared -= hits.searchsorted(bands << 32 | kind.starts[windows])
+        enough = shared >= kind.needed[windows]
+        return windows[enough], (kind.starts[windows] + bands * self.band_step)[enough]
+
+    def _verify(
+        self, kind: _Windows, text: np.ndarray, bounds: np.ndarray, windows: np.ndarray, origins: np.ndarray
+    ) -> np.ndarray:
         """Align each window with every text that its band touches, a row of all the edit tables at a time."""
-        width, rows = 2 * self.band_step, self.settings.window_chars
+        width, rows = 2 * self.band_step, kind.longest
         first, last = (bounds[1:-1].searchsorted(origins + shift, "right") for shift in (0, rows + width))
         texts = ranges(first, last - first + 1)
         windows, origins = np.repeat(windows, last - first + 1), np.repeat(origins, last - first + 1)
 
         places = origins + np.arange(rows + width)[:, None]
         inside = (places >= bounds[texts]) & (places < bounds[texts + 1])
-        own, lengths = np.where(inside, text.take(places, mode="clip"), _NOTHING), self.lengths[windows]
-        wanted = self.chars.take(self.starts[windows] + np.arange(rows)[:, None], mode="clip")
+        own, lengths = np.where(inside, text.take(places, mode="clip"), _NOTHING), kind.lengths[windows]
+        wanted = self.chars.take(kind.starts[windows] + np.arange(rows)[:, None], mode="clip")
         costs, final = np.zeros((2, width, len(windows)), np.int16)
         for row in range(rows):
             above, costs = costs, costs + (own[row : row + width] != wanted[row])
@@ -150,8 +184,8 @@ class WindowIndex:
             final[:, done] = costs[:, done]
 
         edits, ends = final.min(axis=0), np.minimum(origins + lengths + final.argmin(axis=0), bounds[texts + 1])
-        matches = np.column_stack([texts, self.items[windows], np.maximum(ends - lengths, bounds[texts]), ends, edits])
-        return matches[edits <= self.budgets[windows]]
+        matches = np.column_stack([texts, kind.items[windows], np.maximum(ends - lengths, bounds[texts]), ends, edits])
+        return matches[edits <= kind.budgets[windows]]
 
 
 @cache

@@ -44,6 +44,17 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, folder).select("doc_id", "ids_crc32").collect(), expected)
 
 
+def test_an_item_is_found_after_line_deduplication_took_its_middle_line(spark, tmp_path):
+    start, middle, end = prose("start", 20)[:50], prose("middle", 20), prose("end", 20)[:30]
+    rows = [(n, f"{prose(n, 60)} {start}\n{middle}\n{end} {prose(f'after {n}', 60)}") for n in (1, 2)]
+    write_table(tmp_path, "benchmark", [(1, f"{start}\n{middle}\n{end}")])
+    folder = write_table(tmp_path, "documents", [*rows, (3, prose("clean", 120))])
+    docs = store(corpus_pipeline.line_dedup(spark, read(spark, folder, "documents"), folder))
+    assert {row.doc_id: middle in row.text for row in docs.collect()} == {1: True, 2: False, 3: False}
+    docs = store(corpus_pipeline.near_dedup(spark, docs, folder))
+    assert [row.doc_id for row in corpus_pipeline.decontamination(spark, docs, folder).collect()] == [3]
+
+
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     write_table(tmp_path, "labels", [(None, None, None)])
     write_table(tmp_path, "benchmark", [(None, None)])
