@@ -9,10 +9,14 @@ Frequent lines mostly coincide by chance, yet copying a text often enough makes
 of lines that make a block, from each line on and up to each line, link too, however frequent they are. These runs
 cover all the text of any shared block, and go even where the alignment pairs their lines with others. Long documents
 are aligned in overlapping sections, so no pair ships or aligns more than 512 lines a side.
+
+Text too short for a block goes only where chance cannot explain it: if it is a whole document that copies an earlier
+one, or a line that far more documents hold than its length lets one expect.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.llm import documents as docs
-from fareguard.llm.arrays import bounds_of, combine_hashes, ranges, slices
+from fareguard.llm.arrays import bounds_of, combine_hashes, ranges, run_starts, slices
 from fareguard.llm.documents import IDENTITY
 from fareguard.llm.groups import join_groups
 from fareguard.llm.patience import shared_blocks
@@ -34,16 +38,20 @@ MARGIN_LINES = 128
 
 _SECTION = [*IDENTITY, "section"]
 _SPACE = " \t\v\f\r"
-_RUNS = "doc long, digest long, section int, start int, end int, chars long, hash long"
+_RUNS = "doc long, digest long, section int, start int, end int, chars long, hash long, whole boolean, new boolean"
 _LINES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
 class LineSettings:
-    """A line is rare up to ``rare_count`` occurrences. Common blocks under ``min_block_chars`` are left alone."""
+    """A line is rare up to ``rare_count`` occurrences. Common blocks under ``min_block_chars`` are left alone.
+
+    Whole copies go however short they are, and so do lines that chance makes so frequent only at ``chance_odds``.
+    """
 
     rare_count: int = 50
     min_block_chars: int = 20
+    chance_odds: float = 1e-8
 
 
 def remove_repeated_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
@@ -78,8 +86,8 @@ def find_repeated_lines(documents: DataFrame, settings: LineSettings = LineSetti
         pairs = join_groups(links.join(sections.hint("merge"), _SECTION), wanted, ["source"], _SECTION)
         columns = pairs.select(*IDENTITY, "first_line", "hashes", "lengths", "source_hashes")
         aligned = map_batches(columns, partial(_align, settings), "doc long, digest long, line int")
-        blocks = repeated.where("is_block").select(*IDENTITY, F.explode(F.sequence("start", F.col("end") - 1)))
-        removed = aligned.union(blocks)
+        copied = repeated.where("is_copied").select(*IDENTITY, F.explode(F.sequence("start", F.col("end") - 1)))
+        removed = aligned.union(copied)
         return store(removed.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
 
 
@@ -106,13 +114,25 @@ def _sections(outlines: DataFrame) -> DataFrame:
 
 
 def _repeated_runs(outlines: DataFrame, settings: LineSettings, keep: Store) -> DataFrame:
-    """The rare lines and shortest blocks that an earlier document holds, each with its earliest ``source`` section."""
+    """The rare lines and copied runs that an earlier document holds, each with its earliest ``source`` section."""
     runs = map_batches(outlines, partial(_hash_runs, settings), _RUNS)
-    holders = runs.groupBy("hash").agg(F.min(F.struct(*_SECTION)).alias("source"), F.count("*").alias("size"))
+    holders = runs.groupBy("hash").agg(
+        F.min(F.struct(*_SECTION)).alias("source"), F.count("*").alias("size"), F.count_if("new").alias("n_holders")
+    )
     repeated = join_groups(runs, keep(holders.where("size > 1")), ["hash"], _SECTION).where("doc > source.doc")
-    is_block = F.col("chars") >= settings.min_block_chars
-    telling = is_block | (F.col("size") <= settings.rare_count)
-    return repeated.where(telling).select(*_SECTION, "source", "start", "end", is_block.alias("is_block"))
+    is_boilerplate = F.col("n_holders") > _holders_by_chance(outlines.count(), settings.chance_odds)
+    is_copied = (F.col("chars") >= settings.min_block_chars) | F.col("whole") | is_boilerplate
+    telling = is_copied | (F.col("size") <= settings.rare_count)
+    return repeated.where(telling).select(*_SECTION, "source", "start", "end", is_copied.alias("is_copied"))
+
+
+def _holders_by_chance(n_documents: int, odds: float) -> Column:
+    """The number of documents with a line of ``chars`` characters that chance exceeds only at these ``odds``.
+
+    Prose carries about a bit a character (Shannon, 1951), which gives the mean. The rest is Bernstein's inequality.
+    """
+    mean, surprise = n_documents * F.pow(0.5, "chars"), -math.log(odds)
+    return mean + F.sqrt(2 * surprise * mean) + 2 * surprise / 3
 
 
 def _hash_runs(settings: LineSettings, batches: Batches) -> Iterator[list]:
@@ -122,20 +142,24 @@ def _hash_runs(settings: LineSettings, batches: Batches) -> Iterator[list]:
             part, bounds = batch[some], bounds_of(sizes[some])
             hashes = part["hashes"].flatten().to_numpy().view(np.uint64)
             places = bounds_of(part["lengths"].flatten().to_numpy())
-            starts, ends = _runs(places, bounds, settings.min_block_chars)
+            starts, ends, whole = _runs(places, bounds, settings.min_block_chars)
             rows, counts = bounds.searchsorted(starts, "right") - 1, ends - starts
             within = ranges(np.zeros_like(counts), counts)
             terms = combine_hashes(hashes[starts.repeat(counts) + within] + within.view(np.uint64), np.uint64(0))
-            keys = np.add.reduceat(terms, bounds_of(counts)[:-1]).view(np.int64)
+            keys = combine_hashes(np.add.reduceat(terms, bounds_of(counts)[:-1]), whole).view(np.int64)
+            # A run is new once in a document, so that repeats within one count as one holder.
+            order, new = np.lexsort((keys, rows)), np.zeros(len(keys), bool)
+            new[order[run_starts(rows[order], keys[order])]] = True
             first, chars = starts - bounds[rows], places[ends] - places[starts]
             identity = [part[name].take(rows) for name in IDENTITY]
-            yield [*identity, first // SECTION_LINES, first, first + counts, chars, keys]
+            yield [*identity, first // SECTION_LINES, first, first + counts, chars, keys, whole, new]
 
 
-def _runs(places: np.ndarray, bounds: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+def _runs(places: np.ndarray, bounds: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The starts and ends of all lines with text, and of the shortest runs of ``min_chars`` from and up to each.
 
-    ``places`` counts the characters before each line, and ``bounds`` the lines before each document.
+    A shorter document is a run too, marked in the third array. ``places`` counts the characters before each line, and
+    ``bounds`` the lines before each document.
     """
     lines = np.diff(places).nonzero()[0]
     short = lines[places[lines + 1] - places[lines] < min_chars]
@@ -143,7 +167,11 @@ def _runs(places: np.ndarray, bounds: np.ndarray, min_chars: int) -> tuple[np.nd
     starts = np.append(short, places.searchsorted(places[short + 1] - min_chars, "right") - 1)
     ends = np.append(places.searchsorted(places[short] + min_chars), short + 1)
     inside = (starts >= bounds[rows]) & (ends <= bounds[rows + 1])
-    return np.append(lines, starts[inside]), np.append(lines + 1, ends[inside])
+    totals = np.diff(places[bounds])
+    tiny = ((totals > 0) & (totals < min_chars)).nonzero()[0]
+    starts = np.concatenate([bounds[tiny], lines, starts[inside]])
+    ends = np.concatenate([bounds[tiny + 1], lines + 1, ends[inside]])
+    return starts, ends, np.arange(len(starts)) < len(tiny)
 
 
 def _align(settings: LineSettings, batches: Batches) -> Iterator[list]:

@@ -1,6 +1,8 @@
+import math
 import random
 from itertools import combinations, islice
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -25,6 +27,13 @@ def runs_of(lines, min_chars):
             yield from islice((run for run in runs if sum(len(lines[n]) for n in run) >= min_chars), 1)
 
 
+def is_copied(lines, holders, n_documents, options):
+    """Whether repeated lines are long enough for a block, or have too many holders for chance."""
+    chars, surprise = len("".join(lines)), -math.log(options.chance_odds)
+    mean = n_documents * 0.5**chars
+    return chars >= options.min_block_chars or len(set(holders)) > mean + (2 * surprise * mean) ** 0.5 + surprise / 1.5
+
+
 def plainly_removed(rows, options):
     """Each row's removed lines, from whole documents and dictionaries."""
     documents = {row: [each.strip(" \t\v\f\r") for each in (row[1] or "").split("\n")] for row in rows}
@@ -35,11 +44,12 @@ def plainly_removed(rows, options):
             holders.setdefault(each, []).append(row)
     for row, lines in documents.items():
         repeated = {run: each for run, each in runs[row] if age(holders[each][0][0]) < age(row[0])}
-        held = {run for run, each in repeated.items() if len("".join(each)) >= options.min_block_chars}
+        held = {run for run, each in repeated.items() if is_copied(each, holders[each], len(documents), options)}
         telling = [each for run, each in repeated.items() if len(holders[each]) <= options.rare_count or run in held]
         blocks = [block for each in telling for block in shared_blocks(lines, documents[holders[each][0]])]
         long = [range(at, at + n) for at, _, n in blocks if len("".join(lines[at : at + n])) >= options.min_block_chars]
-        removed[row] = sorted(set().union(*long, *held))
+        is_copy = any(lines) and any(age(other[0]) < age(row[0]) for other, own in documents.items() if own == lines)
+        removed[row] = list(range(len(lines))) if is_copy else sorted(set().union(*long, *held))
     return removed
 
 
@@ -112,23 +122,33 @@ def test_large_groups_of_copies_and_long_documents_lose_every_shared_line(spark,
     assert_same_rows(kept.select("doc_id", "text").collect(), expected)
 
 
-def test_a_frequent_menu_leaves_documents_that_share_a_rarer_line_too(spark, tmp_path):
-    menu, footer = "Home\nAbout us\nContact\nImprint", "All rights reserved."
+@pytest.mark.parametrize(
+    ("menu", "lines_are_boilerplate"),
+    [("Home\nAbout us\nContact\nImprint", True), ("\n".join("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), False)],
+    ids=["words", "letters"],
+)
+def test_a_frequent_menu_leaves_documents_that_share_a_rarer_line_too(spark, tmp_path, menu, lines_are_boilerplate):
+    footer = "All rights reserved."
     # No line of the menu has an earliest holder that holds the whole menu.
     first = [f"{each}\n{line(each)}" for each in [*menu.split("\n"), footer, menu]]
     texts = [*first, *(f"{menu}\n{line(number)}\n{footer}" for number in range(60))]
     kept = deduplicate_lines(frame(spark, tmp_path, list(enumerate(texts)))).orderBy("doc_id").collect()
-    assert [row.text for row in kept] == [*first, *map(line, range(60))]
+    first_with_menu = line(menu) if lines_are_boilerplate else first[-1]
+    assert [row.text for row in kept] == [*first[:-1], first_with_menu, *map(line, range(60))]
 
 
-def test_blocks_of_short_lines_go_as_a_search_of_all_runs_says(spark, tmp_path):
+@pytest.mark.parametrize(("n_texts", "n_lines"), [(40, 30), (12, 100)], ids=["frequent lines", "blocks alone"])
+def test_blocks_of_short_lines_go_as_a_search_of_all_runs_says(spark, tmp_path, n_texts, n_lines):
     rng, words = random.Random(3), [letter * size for letter in "ab" for size in (1, 4, 6, 9, 13)]
-    texts = [rng.choices(["", *words], k=30) for _ in range(40)]
+    texts = [rng.choices(["", *words], k=n_lines) for _ in range(n_texts)]
     texts += [[line(own), "far apart", *[""] * 400, "and yet one block"] for own in "ab"]
+    holders = {word: [number for number, lines in enumerate(texts) if word in lines] for word in words}
+    frequent = {word for word in words if is_copied([word], holders[word], len(texts), LineSettings())}
     seen, expected = set(), []
     for lines in texts:
         runs = {range(i, j): "\n".join(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
-        held = [run for run, text in runs.items() if text in seen and len(text.replace("\n", "")) >= 20]
+        shared = {run: text for run, text in runs.items() if text in seen}
+        held = [run for run, text in shared.items() if len(text.replace("\n", "")) >= 20 or text in frequent]
         expected.append(sorted({number for run in held for number in run if lines[number]}))
         seen.update(runs.values())
     documents = frame(spark, tmp_path, list(enumerate(map("\n".join, texts))))
@@ -136,6 +156,14 @@ def test_blocks_of_short_lines_go_as_a_search_of_all_runs_says(spark, tmp_path):
     assert [[number for number in row.removed_lines if texts[row.doc_id][number]] for row in found] == expected
 
 
+def test_short_boilerplate_and_tiny_copies_go_but_chance_matches_stay(spark, tmp_path):
+    bodies = [line(number) + "\nNo." * (number % 8 == 0) for number in range(200)]
+    others = ["Hi\nthere", "Bye", "No.", "\n".join(["Chorus again"] * 80), f"{line('song')}\nChorus again", " ", " "]
+    texts = [*(f"Skip to main\n{body}" for body in bodies), *others, "Hi\nthere", "Bye"]
+    found = remove_repeated_lines(frame(spark, tmp_path, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [texts[0], *bodies[1:], *others, "", ""]
+
+
 def test_sample_and_odd_documents_match_a_plain_version(spark, small_dir, tmp_path):
     rows = [*stored(small_dir, "documents"), *odd_documents()]
     removed, expected = plainly_removed(rows, LineSettings()), []
