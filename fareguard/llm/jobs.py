@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareguard.llm import documents as docs
+from fareguard.llm.byte_bpe import ByteVocabulary, decode_documents, encode_documents
 from fareguard.llm.decontamination import find_leaks
+from fareguard.llm.divergence import AuditSettings, audit_sources
 from fareguard.llm.documents import read
 from fareguard.llm.language_model import NgramSettings, train_and_score
 from fareguard.llm.line_dedup import LineSettings, remove_repeated_lines
+from fareguard.llm.manifest import ManifestSettings, build_manifest
 from fareguard.llm.packing import PackingSettings, pack_documents
 from fareguard.llm.qgram_search import MatchSettings
 from fareguard.llm.quality import BASE_STATISTICS, QualitySettings, judge_quality
@@ -26,6 +29,7 @@ from fareguard.workspace import new_folder
 PACKING_TOKENIZER = "word_bpe_49k.json"
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -134,3 +138,26 @@ def stored_tokens(
     encoder = DocumentTokenizer.from_file(tokenizer or tokenizer_file(STORAGE_TOKENIZER))
     write_token_files(read(spark, data_dir, "documents"), encoder, folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def dataset_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ManifestSettings = ManifestSettings()
+) -> DataFrame:
+    """Write a Merkle manifest of the documents, and give each the proof that it belongs to the dataset unchanged."""
+    return build_manifest(read(spark, data_dir, "documents"), output_dir, settings).proofs()
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Encode every document by byte-level BPE and decode it again, and digest both the ids and the decoded bytes."""
+    vocabulary = ByteVocabulary.from_file(ranks or tokenizer_file(BYTE_RANKS))
+    return decode_documents(encode_documents(read(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str, settings: AuditSettings = AuditSettings()) -> DataFrame:
+    """Rank how far each source's words lie from those of its language's other sources, and list its typical terms."""
+    return audit_sources(read(spark, data_dir, "documents"), settings)

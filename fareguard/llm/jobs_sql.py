@@ -59,3 +59,32 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM parts LEFT JOIN repeats USING (doc_id)"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH named AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           {lower_ascii("coalesce(text, '')")} AS text
+    FROM documents),
+occurrences AS (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM named),
+kept AS (SELECT lang, term, count(*)::HUGEINT AS c FROM occurrences GROUP BY ALL HAVING count(DISTINCT document) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM named),
+counts AS (SELECT lang, source, term, count(*)::HUGEINT AS own FROM occurrences GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, own,
+           1 + 1000000000 * (coalesce(own, 0) + 1) // sum(coalesce(own, 0) + 1) OVER whole AS p,
+           1 + 1000000000 * (c + 1) // sum(c + 1) OVER whole AS q
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+    WINDOW whole AS (PARTITION BY lang, source)),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source != b.source)
+    LEFT JOIN sums USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT FROM shares WHERE own > 0 AND p > q)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200"""

@@ -21,6 +21,9 @@ SCHEMAS = {
     "pages": {"page_id": pa.int64(), "url": pa.string()},
 }
 
+# The documents with what is known about them, for the operators that look beyond the text.
+DESCRIBED = SCHEMAS["documents"] | {"lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+
 # Every table gets these further columns, named like ones that the operators make themselves.
 CLASHING = ["row", "doc", "digest", "salt", "size", "kept", "leaks", "repeats", "length", "host", "odd.name"]
 
@@ -59,20 +62,33 @@ def odd_documents():
     ]
 
 
-def write_table(folder, table, rows, files=3):
+def described(rows, langs=("en", "en", "de", None, "", "É"), sources=("a", "a", "b", "ß", None, "")):
+    """Documents with a random language and source, and their length."""
+    rng = random.Random(0)
+    return [(doc_id, text, rng.choice(langs), rng.choice(sources), len(text or "") or None) for doc_id, text in rows]
+
+
+@cache
+def huge_text():
+    """Lines of prose that are larger than the slices in which tasks work on text."""
+    vocabulary, rng = prose("huge", 20_000).split(), random.Random(0)
+    return "\n".join(" ".join(rng.choices(vocabulary, k=40)) for _ in range(18_000))
+
+
+def write_table(folder, table, rows, files=3, columns=None):
     """Write rows over several files, and return the data folder."""
     directory = Path(folder) / f"{table}.parquet"
     directory.mkdir(parents=True)
-    schema = pa.schema(SCHEMAS[table] | dict.fromkeys(CLASHING, pa.string()))
+    schema = pa.schema((columns or SCHEMAS[table]) | dict.fromkeys(CLASHING, pa.string()))
     for part in range(files):
         records = [dict(zip(schema.names, [*row, *CLASHING], strict=True)) for row in rows[part::files]]
         pq.write_table(pa.Table.from_pylist(records, schema), directory / f"part-{part}.parquet")
     return str(folder)
 
 
-def frame(spark, folder, rows, table="documents", files=3):
+def frame(spark, folder, rows, table="documents", files=3, columns=None):
     """The rows as a DataFrame, with the clashing columns."""
-    return spark.read.parquet(f"{write_table(folder, table, rows, files)}/{table}.parquet")
+    return spark.read.parquet(f"{write_table(folder, table, rows, files, columns)}/{table}.parquet")
 
 
 def stored(folder, table):

@@ -9,7 +9,7 @@ from fareguard.cli import jobs_of, main
 from fareguard.llm import jobs
 from fareguard.llm.documents import read
 from fareguard.llm.storage import store
-from tests.llm.corpora import SCHEMAS, crc, odd_documents, prose, token_ids, write_table
+from tests.llm.corpora import DESCRIBED, SCHEMAS, crc, odd_documents, prose, token_ids, write_table
 from tests.support import assert_same_rows
 
 
@@ -70,9 +70,9 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
     for table in SCHEMAS:
-        write_table(tmp_path, table, [])
+        write_table(tmp_path, table, [], columns=DESCRIBED if table == "documents" else None)
     every_job = [*jobs_of(jobs).values(), corpus_pipeline.run]
-    assert side_by_side(lambda job: job(spark, str(tmp_path)).collect(), every_job) == [[]] * 11
+    assert side_by_side(lambda job: job(spark, str(tmp_path)).collect(), every_job) == [[]] * 14
 
 
 def test_a_job_runs_from_the_command_line(spark, tiny_dir, tmp_path):
