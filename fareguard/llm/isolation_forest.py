@@ -30,17 +30,24 @@ class IsolationForest:
         seed: int,
         height: int = 8,
         weights: np.ndarray | None = None,
+        anomalies: np.ndarray | None = None,
+        anomalies_per_tree: int = 1,
     ) -> IsolationForest:
         """Grow each tree on its own draw from the rows of ``sample``. A split picks its column by ``weights``.
 
         Low trees set apart distant clusters as well as lone rows; high ones also the fringe of the main cluster.
+        Known ``anomalies`` stretch the range that cuts are drawn from, but many in one tree would hide each other.
+        So they are kept out of ``sample``, and each tree gets only ``anomalies_per_tree`` of them.
         """
         weights = np.ones(sample.shape[1]) if weights is None else weights
-        random, rows_per_tree = np.random.default_rng(seed), min(rows_per_tree, len(sample))
+        pools = [(sample, rows_per_tree), (sample[:0] if anomalies is None else anomalies, anomalies_per_tree)]
+        pools = [(pool, min(count, len(pool))) for pool, count in pools]
+        random, rows_per_tree = np.random.default_rng(seed), sum(count for _, count in pools)
         shape = (trees, 2 ** (height + 1) - 1)
         forest = cls(np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape), rows_per_tree)
         for tree in range(trees):
-            pending = [(0, 0, sample[random.choice(len(sample), rows_per_tree, replace=False)])]
+            drawn = [pool[random.choice(len(pool), count, replace=False)] for pool, count in pools]
+            pending = [(0, 0, np.vstack(drawn))]
             while pending:
                 node, depth, rows = pending.pop()
                 varying = np.flatnonzero((rows != rows[:1]).any(axis=0))

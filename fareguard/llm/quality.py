@@ -2,7 +2,8 @@
 
 The fixed rules reject a document with under 50 words, or with over half of its words in repeated three-word windows.
 Of the others, those go whose statistics the forest finds anomalous. Its random splits fall more often on
-the statistics in which labelled good and bad documents differ, so that a harmless oddity counts for less. The
+the statistics in which labelled good and bad documents differ, so that a harmless oddity counts for less. A tree sees
+only one document that is labelled bad, since a cluster of them would take as many splits as ordinary ones do. The
 threshold is the one that makes the fewest mistakes on all labelled documents.
 """
 
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from fareguard.llm import documents as docs
 from fareguard.llm.arrays import code_points, hash_words, window_hashes
 from fareguard.llm.isolation_forest import IsolationForest
-from fareguard.llm.storage import store
+from fareguard.llm.storage import scratch_tables, store
 from fareguard.llm.tasks import batch_function, text_slices
+from fareguard.operators.lookup import lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -85,17 +87,18 @@ def fit_quality_model(
     Labels with a null in either are ignored, and a document with differing labels counts as bad.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(docs.doc_id()).agg(F.min("quality").alias("quality"))
-    passing = measured.where(~F.col("base_failed") & F.col("doc_id").isNotNull()).join(known, "doc_id", "left")
-    draw = F.xxhash64(F.lit(settings.seed), "doc_id", *STATISTICS)
-    sample = passing.orderBy(F.isnull("quality"), draw).limit(settings.sample_rows)
-    quality, *features = (column.to_numpy() for column in sample.select("quality", *_features()).toArrow().columns)
+    identified = measured.where(F.col("doc_id").isNotNull()).join(known, "doc_id", "left")
+    drawn = identified.orderBy(F.isnull("quality"), _draw(settings), *STATISTICS).limit(settings.sample_rows)
+    sample = drawn.where(~F.col("base_failed")).select("quality", *_features()).toArrow()
+    quality, *features = (column.to_numpy() for column in sample.columns)
     matrix = np.column_stack(features)
-    weights = _split_weights(matrix[quality == 0], matrix[quality == 1])
+    bad, others = matrix[quality == 0], matrix[quality != 0]
+    weights = _split_weights(bad, matrix[quality == 1])
     forest = IsolationForest.grow(
-        matrix, settings.trees, settings.rows_per_tree, settings.seed, settings.height, weights
+        others, settings.trees, settings.rows_per_tree, settings.seed, settings.height, weights, anomalies=bad
     )
 
-    labelled = passing.where(F.col("quality").isNotNull())
+    labelled = identified.where(~F.col("base_failed") & F.col("quality").isNotNull())
     steps = labelled.select("quality", F.floor(_anomaly_score(forest, labelled) * SCORE_STEPS).alias("step"))
     histogram = np.zeros((2, SCORE_STEPS + 2), np.int64)
     for quality, step, count in steps.groupBy("quality", "step").count().collect():
@@ -111,13 +114,31 @@ def fit_quality_model(
 def judge_quality(documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """For each row, its :func:`rule_statistics`, ``anomaly_score`` and whether it is ``kept``.
 
-    Texts are measured whole. A null or empty one has no words and so fails. Null and repeated ids are judged row by
-    row, other columns are ignored, and an empty table gives no rows.
+    Texts are measured whole, however long. A null or empty one has no words and so fails. Null and repeated ids are
+    judged row by row, other columns are ignored, and an empty table gives no rows.
     """
     measured = store(rule_statistics(documents))
     return fit_quality_model(measured, labels, settings).judge(measured)
 
 
+def drop_low_quality(
+    documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
+    """The documents that :func:`judge_quality` keeps, with all their columns.
+
+    Only the labelled and the sampled ones are measured for the fit, so most texts are measured once.
+    """
+    sampled = documents.select(docs.doc_id()).dropna().orderBy(_draw(settings)).limit(settings.sample_rows)
+    with scratch_tables(documents.sparkSession) as keep:
+        needed = keep(labels.select(docs.doc_id()).union(sampled).distinct())
+        measured = keep(rule_statistics(lookup(documents.select(docs.doc_id(), "text"), needed, ["doc_id"])))
+        return fit_quality_model(measured, labels, settings).filter(documents)
+
+
+def _draw(settings: QualitySettings) -> Column:
+    return F.xxhash64(F.lit(settings.seed), "doc_id")
+
+
 def _measure(documents: DataFrame, carried: Column) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
         counts = [row for rows in text_slices(texts, 2**18) for row in _statistics(texts[rows])]
