@@ -2,22 +2,21 @@
 
 A rare line that two documents share shows that they overlap, and links the later one to the line's earliest holder.
 Linked documents are aligned with patience diff on their line hashes, and the later one loses the common blocks,
-including those in the alignment's gaps that it has moved or holds twice. Only the earliest holder is ever a partner,
-so a group of copies costs one alignment a copy.
+including those in the alignment's gaps that it has moved or holds twice. Nothing goes that no alignment holds. Only the
+earliest holder is ever a partner, so a group of copies costs one alignment a copy.
 
 Frequent lines mostly coincide by chance, yet copying a text often enough makes any line frequent. So the shortest runs
-of lines that make a block, from each line on and up to each line, link too, however frequent they are. These runs
-cover all the text of any shared block, and go even where the alignment pairs their lines with others. Long documents
-are aligned in overlapping sections, so no pair ships or aligns more than 512 lines a side.
+of lines that make a block, from each line on and up to each line, link too, however frequent they are. They also anchor
+the alignment where it finds no unique line. Long documents are aligned in overlapping sections, so no pair ships or
+aligns more than 512 lines a side.
 
-Text too short for a block goes only where chance cannot explain it: if it is a whole document that copies an earlier
-one, or a line that far more documents hold than its length lets one expect.
+An aligned block that is too short to rule out chance goes only if it is a whole document that copies an earlier one.
+Otherwise it loses just its boilerplate: the short lines that many documents hold.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,17 +24,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareguard.functions.values import computed_once
 from fareguard.llm import documents as docs
+from fareguard.llm import patience
 from fareguard.llm.arrays import bounds_of, combine_hashes, ranges, run_starts, slices
 from fareguard.llm.documents import IDENTITY
 from fareguard.llm.groups import join_groups
-from fareguard.llm.patience import shared_blocks
 from fareguard.llm.storage import Store, scratch_tables, store
 from fareguard.llm.tasks import Batches, map_batches
 
 SECTION_LINES = 256
 MARGIN_LINES = 128
 
+# So many blank lines in a row are compared one by one, and all further ones as one. That keeps a run within a margin.
+MAX_BLANK_LINES = 4
+
 _SECTION = [*IDENTITY, "section"]
 _SPACE = " \t\v\f\r"
 _RUNS = "doc long, digest long, section int, start int, end int, chars long, hash long, whole boolean, new boolean"
@@ -46,30 +49,39 @@ _LINES_AT_ONCE = 2**15
 class LineSettings:
     """A line is rare up to ``rare_count`` occurrences. Common blocks under ``min_block_chars`` are left alone.
 
-    Whole copies go however short they are, and so do lines that chance makes so frequent only at ``chance_odds``.
+    Whole copies go however short they are, and so does boilerplate: a line of ``min_boilerplate_chars`` or more whose
+    holders spend ``boilerplate_total_chars`` on it together. No rule depends on the size of the corpus.
     """
 
     rare_count: int = 50
     min_block_chars: int = 20
-    chance_odds: float = 1e-8
+    min_boilerplate_chars: int = 4
+    boilerplate_total_chars: int = 200
 
 
 def remove_repeated_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """The documents without their :func:`find_repeated_lines`, and with ``n_lines`` and ``removed_lines``.
 
-    Every row is returned, an exact copy with an empty text. Null and empty texts stay as they are, lines repeated
-    within one document only stay too, and :mod:`fareguard.llm.documents` says how null and repeated ids count.
+    Every row is returned with all its columns, an exact copy with an empty text, and an empty table gives no rows.
+    Texts of any length are aligned whole. Null and empty ones stay as they are, lines repeated within one document only
+    stay too, and :mod:`fareguard.llm.documents` says how null and repeated ids count.
     """
     rows = _with_removed_lines(documents, settings)
     n_lines = F.when(F.col("row.text") != "", F.size(_own_lines())).otherwise(0).cast("bigint")
     return docs.unwrap(rows, text=_shortened(), n_lines=n_lines, removed_lines=F.coalesce("removed_lines", F.array()))
 
 
-def deduplicate_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """As :func:`remove_repeated_lines`, but with no further columns, and without documents that lost every word."""
-    rows = _with_removed_lines(documents, settings).withColumn("shortened", _shortened())
-    left = rows.where(F.col("removed_lines").isNull() | F.col("shortened").rlike(docs.WORD))
-    return docs.unwrap(left, text=F.col("shortened"))
+def deduplicate_lines(
+    documents: DataFrame, settings: LineSettings = LineSettings(), min_words: int = 1, max_lost_share: float = 1.0
+) -> DataFrame:
+    """As :func:`remove_repeated_lines`, but with no further columns, and without the mere remains of documents.
+
+    One that lost lines goes if fewer than ``min_words`` are left, or it lost over ``max_lost_share`` of its characters.
+    """
+    rows, left = _with_removed_lines(documents, settings).withColumn("left", computed_once(_shortened())), F.col("left")
+    has_words = left.rlike(rf"\A(?:\s*+\S++){{{min_words}}}")
+    has_share = F.length(left) >= (1 - max_lost_share) * F.length("row.text")
+    return docs.unwrap(rows.where(F.col("removed_lines").isNull() | (has_words & has_share)), text=left)
 
 
 def find_repeated_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
@@ -79,60 +91,70 @@ def find_repeated_lines(documents: DataFrame, settings: LineSettings = LineSetti
     """
     with scratch_tables(documents.sparkSession) as keep:
         outlines = keep(_outlines(documents))
-        sections, repeated = _sections(outlines), keep(_repeated_runs(outlines, settings, keep))
-        links = keep(repeated.select(*_SECTION, "source").distinct())
+        sections, links = _sections(outlines), keep(_links(outlines, settings, keep))
         sources = sections.select(F.struct(*_SECTION).alias("source"), F.col("hashes").alias("source_hashes"))
         wanted = keep(links.groupBy("source").agg(F.count("*").alias("size")).join(sources.hint("merge"), "source"))
         pairs = join_groups(links.join(sections.hint("merge"), _SECTION), wanted, ["source"], _SECTION)
-        columns = pairs.select(*IDENTITY, "first_line", "hashes", "lengths", "source_hashes")
-        aligned = map_batches(columns, partial(_align, settings), "doc long, digest long, line int")
-        copied = repeated.where("is_copied").select(*IDENTITY, F.explode(F.sequence("start", F.col("end") - 1)))
-        removed = aligned.union(copied)
+        columns = pairs.select(*IDENTITY, "hashes", "source_hashes", "anchors", "lengths", "numbers")
+        removed = map_batches(columns, partial(_align, patience.align, settings), "doc long, digest long, line int")
         return store(removed.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
 
 
 def _outlines(documents: DataFrame) -> DataFrame:
-    """The ``hashes`` and ``lengths`` of the lines of each document."""
+    """The ``hashes`` and ``lengths`` of the lines of each document, and their ``numbers`` with one more for its end."""
     trimmed = F.transform(F.split(docs.text(), "\n"), lambda line: F.btrim(line, F.lit(_SPACE)))
-    lines = F.transform(trimmed, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
-    outlines = documents.select(*docs.identity(), lines.alias("lines")).dropDuplicates(IDENTITY)
-    return outlines.select(*IDENTITY, F.col("lines.hash").alias("hashes"), F.col("lines.chars").alias("lengths"))
+    hashed = F.transform(trimmed, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
+    lines, numbers = F.col("lines"), F.col("numbers")
+
+    def is_listed(number: Column) -> Column:
+        recent_chars = sum(F.get(lines, number - back)["chars"] for back in range(MAX_BLANK_LINES + 2))
+        return ~recent_chars.eqNullSafe(0)
+
+    listed = F.slice(numbers, 1, F.size(numbers) - 1)
+    return (
+        documents.select(*docs.identity(), hashed.alias("lines"))
+        .dropDuplicates(IDENTITY)
+        .withColumn("numbers", F.filter(F.sequence(F.lit(0), F.size(lines)), is_listed))
+        .withColumn("hashes", F.transform(listed, lambda n, at: F.xxhash64(lines[n]["hash"], numbers[at + 1] - n)))
+        .withColumn("lengths", F.transform(listed, lambda n: lines[n]["chars"]))
+        .drop("lines")
+    )
 
 
 def _sections(outlines: DataFrame) -> DataFrame:
-    """The ``hashes`` and ``lengths`` of the lines of each section and its margins, which start at ``first_line``."""
+    """The outline of each section with its margins."""
 
     def section(number: Column) -> Column:
-        first = F.greatest(number * SECTION_LINES - MARGIN_LINES, F.lit(0))
+        first = _margin_start(number)
         count = (number + 1) * SECTION_LINES + MARGIN_LINES - first
-        excerpts = {name: F.slice(name, first + 1, count) for name in ("hashes", "lengths")}
-        fields = {"section": number, "first_line": first, **excerpts}
-        return F.struct(*[column.alias(name) for name, column in fields.items()])
+        sizes = {"hashes": count, "lengths": count, "numbers": count + 1}
+        excerpts = [F.slice(name, first + 1, size).alias(name) for name, size in sizes.items()]
+        return F.struct(number.alias("section"), *excerpts)
 
     numbers = F.sequence(F.lit(0), ((F.size("hashes") - 1) / SECTION_LINES).cast("int"))
     return outlines.select(*IDENTITY, F.inline(F.transform(numbers, section)))
 
 
-def _repeated_runs(outlines: DataFrame, settings: LineSettings, keep: Store) -> DataFrame:
-    """The rare lines and copied runs that an earlier document holds, each with its earliest ``source`` section."""
-    runs = map_batches(outlines, partial(_hash_runs, settings), _RUNS)
-    holders = runs.groupBy("hash").agg(
-        F.min(F.struct(*_SECTION)).alias("source"), F.count("*").alias("size"), F.count_if("new").alias("n_holders")
-    )
-    repeated = join_groups(runs, keep(holders.where("size > 1")), ["hash"], _SECTION).where("doc > source.doc")
-    is_boilerplate = F.col("n_holders") > _holders_by_chance(outlines.count(), settings.chance_odds)
-    is_copied = (F.col("chars") >= settings.min_block_chars) | F.col("whole") | is_boilerplate
-    telling = is_copied | (F.col("size") <= settings.rare_count)
-    return repeated.where(telling).select(*_SECTION, "source", "start", "end", is_copied.alias("is_copied"))
-
+def _margin_start(section: Column) -> Column:
+    return F.greatest(section * SECTION_LINES - MARGIN_LINES, F.lit(0))
 
-def _holders_by_chance(n_documents: int, odds: float) -> Column:
-    """The number of documents with a line of ``chars`` characters that chance exceeds only at these ``odds``.
 
-    Prose carries about a bit a character (Shannon, 1951), which gives the mean. The rest is Bernstein's inequality.
-    """
-    mean, surprise = n_documents * F.pow(0.5, "chars"), -math.log(odds)
-    return mean + F.sqrt(2 * surprise * mean) + 2 * surprise / 3
+def _links(outlines: DataFrame, settings: LineSettings, keep: Store) -> DataFrame:
+    """Each section with each earlier ``source`` section that it overlaps, and their ``anchors`` end to end."""
+    runs = map_batches(outlines, partial(_hash_runs, settings), _RUNS)
+    runs = runs.withColumn("place", F.col("start") - _margin_start(F.col("section")))
+    first = F.min(F.struct(*_SECTION, "place")).alias("first")
+    holders = runs.groupBy("hash").agg(first, F.count("*").alias("size"), F.count_if("new").alias("holders"))
+    repeated = join_groups(runs, keep(holders.where("size > 1")), ["hash"], _SECTION).where("doc > first.doc")
+    chars, total_chars = F.col("chars"), F.col("chars") * F.col("holders")
+    is_boilerplate = (chars >= settings.min_boilerplate_chars) & (total_chars >= settings.boilerplate_total_chars)
+    is_anchor = (chars >= settings.min_block_chars) | F.col("whole") | is_boilerplate
+    anchor = F.when(is_anchor, F.array("place", "first.place", F.col("end") - F.col("start")))
+    return (
+        repeated.where(is_anchor | (F.col("size") <= settings.rare_count))
+        .groupBy(*_SECTION, F.col("first").dropFields("place").alias("source"))
+        .agg(F.flatten(F.sort_array(F.collect_list(anchor))).alias("anchors"))
+    )
 
 
 def _hash_runs(settings: LineSettings, batches: Batches) -> Iterator[list]:
@@ -174,15 +196,21 @@ def _runs(places: np.ndarray, bounds: np.ndarray, min_chars: int) -> tuple[np.nd
     return starts, ends, np.arange(len(starts)) < len(tiny)
 
 
-def _align(settings: LineSettings, batches: Batches) -> Iterator[list]:
+def _align(aligner: Callable[..., list[patience.Block]], settings: LineSettings, batches: Batches) -> Iterator[list]:
+    """The lines that go from the later section of each pair."""
     for batch in batches:
         rows, lines = [], []
-        for row, (first_line, *lists) in enumerate(zip(batch["first_line"].to_pylist(), *batch.columns[3:])):
-            hashes, lengths, source_hashes = (values.values.to_numpy().tolist() for values in lists)
-            for start, _, count in shared_blocks(hashes, source_hashes):
-                if sum(lengths[start : start + count]) >= settings.min_block_chars:
-                    rows += [row] * count
-                    lines += range(first_line + start, first_line + start + count)
+        for row, lists in enumerate(zip(*batch.columns[len(IDENTITY) :])):
+            hashes, source_hashes, flat, lengths, numbers = (values.values.to_numpy().tolist() for values in lists)
+            anchors = list(zip(flat[::3], flat[1::3], flat[2::3]))
+            for start, _, count in aligner(hashes, source_hashes, anchors):
+                spans = [(start, start + count)]
+                if sum(lengths[start : start + count]) < settings.min_block_chars:
+                    # An anchor within so short a block is boilerplate or a whole document.
+                    spans = [(at, at + length) for at, _, length in anchors if start <= at <= start + count - length]
+                for first, end in spans:
+                    lines += range(numbers[first], numbers[end])
+            rows += [row] * (len(lines) - len(rows))
         if rows:
             yield [batch["doc"].take(rows), batch["digest"].take(rows), lines]
 

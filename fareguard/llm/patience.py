@@ -3,10 +3,34 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 
+# Equal items in a row: their start in the left sequence, their start in the right one, and their number.
+Block = tuple[int, int, int]
 
-def shared_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int, int]]:
+
+def align(left: Sequence[Hashable], right: Sequence[Hashable], anchors: Iterable[Block] = ()) -> list[Block]:
+    """The :func:`shared_blocks`, and a further one around each of the ``anchors`` that none of those holds whole.
+
+    Where no item is unique, the diff has nothing to hold on to. An anchor is a run that is known to be shared, and its
+    block grows from it in both directions for as long as the items are equal, as one does from a unique item.
+    """
+    blocks, reach = shared_blocks(left, right), [0] * len(left)
+    for i, _, length in blocks:
+        reach[i : i + length] = [i + length] * length
+    for i, j, length in anchors:
+        if reach[i] < i + length:
+            start, end, shift = i, i, j - i
+            while min(start, start + shift) > 0 and left[start - 1] == right[start - 1 + shift]:
+                start -= 1
+            while end < min(len(left), len(right) - shift) and left[end] == right[end + shift]:
+                end += 1
+            blocks.append((start, start + shift, end - start))
+            reach[start:end] = [max(end, known) for known in reach[start:end]]
+    return blocks
+
+
+def shared_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Block]:
     """The :func:`common_blocks`, and between them the blocks that ``left`` holds out of order or more than once.
 
     An alignment never crosses itself and uses an item once, so it cannot hold those. Each starts at the first place
@@ -28,7 +52,7 @@ def shared_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[t
     return blocks
 
 
-def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int, int]]:
+def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Block]:
     """The aligned blocks in order, each as its start in ``left``, its start in ``right`` and its length."""
     matches, pending = [], [(0, len(left), 0, len(right))]
     while pending:

@@ -1,15 +1,14 @@
-import math
 import random
-from itertools import combinations, islice
+from itertools import combinations, groupby, islice
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareguard.llm import jobs
+from fareguard.llm import jobs, patience
 from fareguard.llm.line_dedup import LineSettings, deduplicate_lines, remove_repeated_lines
-from fareguard.llm.patience import common_blocks, shared_blocks
-from tests.llm.corpora import age, frame, odd_documents, prose, stored, write_table
+from fareguard.llm.patience import align, common_blocks, shared_blocks
+from tests.llm.corpora import age, frame, huge_text, odd_documents, prose, stored, write_table
 from tests.support import assert_same_rows
 
 
@@ -27,29 +26,27 @@ def runs_of(lines, min_chars):
             yield from islice((run for run in runs if sum(len(lines[n]) for n in run) >= min_chars), 1)
 
 
-def is_copied(lines, holders, n_documents, options):
-    """Whether repeated lines are long enough for a block, or have too many holders for chance."""
-    chars, surprise = len("".join(lines)), -math.log(options.chance_odds)
-    mean = n_documents * 0.5**chars
-    return chars >= options.min_block_chars or len(set(holders)) > mean + (2 * surprise * mean) ** 0.5 + surprise / 1.5
+def is_copied(lines, holders, options):
+    """Whether repeated lines are long enough for a block, or are boilerplate."""
+    chars = len("".join(lines))
+    is_frequent = chars * len(set(holders)) >= options.boilerplate_total_chars
+    return chars >= options.min_block_chars or (chars >= options.min_boilerplate_chars and is_frequent)
 
 
 def plainly_removed(rows, options):
-    """Each row's removed lines, from whole documents and dictionaries."""
-    documents = {row: [each.strip(" \t\v\f\r") for each in (row[1] or "").split("\n")] for row in rows}
-    holders, runs, removed = {}, {}, {}
+    """Each row's lines that an earlier document holds in a block, from a dictionary of runs and with no alignment."""
+    documents = {row: tuple(each.strip(" \t\v\f\r") for each in (row[1] or "").split("\n")) for row in rows}
+    holders, originals, runs, removed = {}, {}, {}, {}
     for row, lines in sorted(documents.items(), key=lambda item: age(item[0][0])):
-        runs[row] = [(run, tuple(lines[n] for n in run)) for run in runs_of(lines, options.min_block_chars)]
+        originals.setdefault(lines, row[0])
+        runs[row] = [(run, lines[run.start : run.stop]) for run in runs_of(lines, options.min_block_chars)]
         for _, each in runs[row]:
             holders.setdefault(each, []).append(row)
     for row, lines in documents.items():
         repeated = {run: each for run, each in runs[row] if age(holders[each][0][0]) < age(row[0])}
-        held = {run for run, each in repeated.items() if is_copied(each, holders[each], len(documents), options)}
-        telling = [each for run, each in repeated.items() if len(holders[each]) <= options.rare_count or run in held]
-        blocks = [block for each in telling for block in shared_blocks(lines, documents[holders[each][0]])]
-        long = [range(at, at + n) for at, _, n in blocks if len("".join(lines[at : at + n])) >= options.min_block_chars]
-        is_copy = any(lines) and any(age(other[0]) < age(row[0]) for other, own in documents.items() if own == lines)
-        removed[row] = list(range(len(lines))) if is_copy else sorted(set().union(*long, *held))
+        held = [run for run, each in repeated.items() if is_copied(each, holders[each], options)]
+        is_copy = any(lines) and age(originals[lines]) < age(row[0])
+        removed[row] = set(range(len(lines))) if is_copy else set().union(*held)
     return removed
 
 
@@ -97,6 +94,28 @@ def test_shared_blocks_keep_the_alignment_and_cover_each_shared_item_once(left,
     assert covered == [place for place, item in enumerate(left) if item in right]
 
 
+def test_an_anchor_aligns_a_block_without_unique_items():
+    assert max(length for _, _, length in align("xabbay", "aababzabbaw")) < 4
+    assert (1, 6, 4) in align("xabbay", "aababzabbaw", [(2, 7, 2)])
+    assert align("xABy", "zABw", [(1, 1, 2)]) == [(1, 1, 2)]
+
+
+def test_nothing_goes_without_an_alignment(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(patience, "align", lambda *_: [])
+    texts = [*[f"Skip to main\n{line('copied')}"] * 60, "Hi", "Hi"]
+    found = remove_repeated_lines(frame(spark, tmp_path, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == texts
+
+
+def test_unrelated_documents_change_no_result(spark, tmp_path):
+    texts = ["\n".join([*["Sign in"] * (n < 29), line(n), *["Log out"] * (n < 28), line(-1 - n)]) for n in range(30)]
+    documents = frame(spark, tmp_path, list(enumerate(texts))).select("doc_id", "text")
+    unrelated = spark.range(100, 50_000).selectExpr("id", "md5(string(id))")
+    for corpus in (documents, documents.union(unrelated)):
+        found = remove_repeated_lines(corpus).where("doc_id < 100").orderBy("doc_id").collect()
+        assert [row.removed_lines for row in found] == [[], *[[0]] * 28, []]
+
+
 def test_only_shared_blocks_leave_the_later_document(spark, tmp_path):
     texts = {
         1: [line(1), "Ok.", "", line(2), line(3), line(4), "Yes."],
@@ -143,7 +162,7 @@ def test_blocks_of_short_lines_go_as_a_search_of_all_runs_says(spark, tmp_path,
     texts = [rng.choices(["", *words], k=n_lines) for _ in range(n_texts)]
     texts += [[line(own), "far apart", *[""] * 400, "and yet one block"] for own in "ab"]
     holders = {word: [number for number, lines in enumerate(texts) if word in lines] for word in words}
-    frequent = {word for word in words if is_copied([word], holders[word], len(texts), LineSettings())}
+    frequent = {word for word in words if is_copied([word], holders[word], LineSettings())}
     seen, expected = set(), []
     for lines in texts:
         runs = {range(i, j): "\n".join(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
@@ -165,13 +184,19 @@ def test_short_boilerplate_and_tiny_copies_go_but_chance_matches_stay(spark, tmp
 
 
 def test_sample_and_odd_documents_match_a_plain_version(spark, small_dir, tmp_path):
-    rows = [*stored(small_dir, "documents"), *odd_documents()]
-    removed, expected = plainly_removed(rows, LineSettings()), []
-    for row in rows:
-        lines = row[1].split("\n") if row[1] else []
-        text = "\n".join(each for number, each in enumerate(lines) if number not in removed[row])
-        expected.append((row[0], row[1] and text, len(lines), removed[row], len(removed[row])))
-    found = jobs.deduplicated_lines(spark, write_table(tmp_path, "documents", rows)).collect()
+    rows = [*stored(small_dir, "documents"), *odd_documents(), (8000, huge_text()), (8001, huge_text()[1000:])]
+    folder, plain, expected = write_table(tmp_path, "documents", rows), plainly_removed(rows, LineSettings()), []
+    documents = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("doc_id", "text AS original", "text")
+    for doc_id, original, _, _, removed in remove_repeated_lines(documents).collect():
+        lines, certain, gone = original.split("\n") if original else [], plain[doc_id, original], set(removed)
+        # Beyond those, only blank lines at the edge of a block may go with it.
+        assert certain <= gone and not any(lines[number].strip() for number in gone - certain)
+        blocks = groupby(enumerate(removed), lambda pair: pair[1] - pair[0])
+        assert all(any(number in certain for _, number in block) for _, block in blocks)
+        text = "\n".join(each for number, each in enumerate(lines) if number not in gone)
+        expected.append((doc_id, original and text, len(lines), removed, len(removed)))
+    found = jobs.deduplicated_lines(spark, folder).collect()
+    assert len(found) == len(rows)
     assert_same_rows(found, expected)
 
     earliest = {each: {min(ids, key=age)} for each, ids in holders_of_long_lines(rows).items()}
