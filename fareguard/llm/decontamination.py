@@ -1,40 +1,52 @@
 """Finding the documents that hold a passage of a benchmark, even with changed case, punctuation or a few edits.
 
-The benchmark is stored in the shared folder, and every task holds its documents against it one block at a time, with
-:mod:`fareguard.llm.qgram_search`. So the corpus is read once and never shuffled, nothing is collected or broadcast,
-and a task's memory does not grow with the benchmark.
+The benchmark is indexed once (:mod:`fareguard.llm.qgram_search`), into files in the shared folder that every task
+memory-maps. A text is normalized and hashed once, and then held against each file. So the corpus is read once and never
+shuffled, no item is collected or broadcast, and a task's memory does not grow with the benchmark.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareguard.functions.values import total
 from fareguard.llm import documents as docs
-from fareguard.llm.arrays import bounds_of
-from fareguard.llm.qgram_search import MatchSettings, WindowIndex, normalize
-from fareguard.llm.storage import open_file, store, table_files
-from fareguard.llm.tasks import batch_function, small_batches, text_slices
+from fareguard.llm.qgram_search import MatchSettings, Texts, WindowIndex, build_index, normalize
+from fareguard.llm.storage import map_arrays, save_arrays, store
+from fareguard.llm.tasks import Batches, batch_function, map_batches, text_slices
+from fareguard.workspace import new_folder
 
-BENCHMARK_BLOCK_BYTES = 2**19
+# One file indexes about this much of the benchmark's text, and is some twenty times as large.
+INDEXED_BYTES_PER_FILE = 6 * 2**20
 
 _LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
-_TEXT_BYTES_AT_ONCE = 2**19
+_TEXT_BYTES_AT_ONCE = 2**21
+
+
+class BenchmarkIndex(NamedTuple):
+    """The index ``files``, and the ``item_id`` and ``text`` of the items that are too short to be searched for."""
+
+    files: Sequence[str]
+    unsearchable: DataFrame
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """The documents with ``leaks``: the passages that match an item of ``benchmark`` (``item_id``, ``text``).
 
     A leak has the ``item_id``, the characters from ``start`` up to ``end`` that its overlapping windows cover, and the
-    fewest ``edits`` of any of them. Texts are searched whole, row by row, so null and repeated ids make no difference.
-    Null and empty texts match nothing on either side, and an empty benchmark finds nothing. Repeated items give one
-    leak, and an item without an id is reported with a null one.
+    fewest ``edits`` of any of them. Texts of any length are searched whole, row by row, so null and repeated ids make
+    no difference, and all columns stay. Null and empty texts match nothing on either side. An empty benchmark finds
+    nothing, and no documents give no rows. Repeated items give one leak, and an item without an id is reported with a
+    null one. :func:`index_benchmark` warns of items that are too short to search for.
     """
     return docs.unwrap(_with_leaks(documents, benchmark, settings), leaks=F.col("leaks"))
 
@@ -46,39 +58,62 @@ def drop_contaminated(
     return docs.unwrap(_with_leaks(documents, benchmark, settings).where(F.size("leaks") == 0))
 
 
+def index_benchmark(benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> BenchmarkIndex:
+    """Index all items, a task for each file.
+
+    An item of fewer than ``q`` normalized characters, such as a bare answer, would match all over any corpus. Those
+    that are not empty are listed, and a warning says where; a lower ``q`` searches for them too.
+    """
+    folder, items = new_folder(benchmark.sparkSession), benchmark.select(F.col("item_id").cast("bigint"), docs.text())
+    n_files = items.agg(total(F.octet_length("text"))).first()[0] // INDEXED_BYTES_PER_FILE + 1
+    shares = items.where("text != ''").distinct().repartition(n_files, "item_id", "text")
+    indexing = map_batches(shares, partial(_write_index, folder, settings), "file string, item_id long, text string")
+    report = store(indexing, f"{folder}/report")
+    unsearchable = report.where("file IS NULL").drop("file")
+    if count := unsearchable.count():
+        message = "%d benchmark items have under %d characters and are not searched for; see %s/report"
+        logging.getLogger(__name__).warning(message, count, settings.q, folder)
+    return BenchmarkIndex([row.file for row in report.where("file IS NOT NULL").collect()], unsearchable)
+
+
+def _write_index(folder: str, settings: MatchSettings, batches: Batches) -> Iterator[list]:
+    """Index a task's items. Gives a row for each that cannot be searched for, and one that names the file."""
+    if own := list(batches):
+        items = pa.concat_batches(own)
+        chars = [normalize(text)[0] for text in items["text"].to_pylist()]
+        ids = {"item_ids": items["item_id"].fill_null(0), "has_id": items["item_id"].is_valid().cast(pa.uint8())}
+        path = f"{folder}/{uuid.uuid4().hex}.index"
+        save_arrays(path, build_index(chars, settings) | ids)
+        too_short = items.filter([len(item) < settings.q for item in chars])
+        yield [[None] * len(too_short), *too_short.columns]
+        yield [[path], [None], [None]]
+
+
+@lru_cache(maxsize=2)
+def _open_index(path: str) -> dict[str, np.ndarray]:
+    """Python workers outlive their tasks, so a file is mostly mapped or fetched only once by each."""
+    return map_arrays(path)
+
+
 def _with_leaks(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    items = store(benchmark.select(F.col("item_id").cast("bigint"), docs.text()))
-    search = batch_function(documents.sparkSession, partial(_search, table_files(items), settings), _LEAKS)
+    files = index_benchmark(benchmark, settings).files
+    search = batch_function(documents.sparkSession, partial(_search, files, settings), _LEAKS)
     return documents.select(F.struct("*").alias("row"), search(docs.text()).alias("leaks"))
 
 
-def _search(benchmark_files: Sequence[str], settings: MatchSettings, texts: pa.Array) -> list[list[dict]]:
+def _search(index_files: Sequence[str], settings: MatchSettings, texts: pa.Array) -> list[list[dict]]:
     matches = [{} for _ in range(len(texts))]
-    for block in _blocks(benchmark_files):
-        index = WindowIndex([normalize(item["text"])[0] for item in block], settings)
-        for rows in text_slices(texts, _TEXT_BYTES_AT_ONCE):
-            chars, places = zip(*map(normalize, texts[rows].to_pylist()))
-            bounds = bounds_of([len(text) for text in chars])
-            for row, item, start, end, edits in index.search(np.concatenate(chars), bounds).tolist():
-                first, last = places[row][[start - bounds[row], end - 1 - bounds[row]]].tolist()
-                matches[rows.start + row].setdefault(block[item]["item_id"], []).append((first, last + 1, edits))
+    for rows in text_slices(texts, _TEXT_BYTES_AT_ONCE):
+        chars, places = zip(*map(normalize, texts[rows].to_pylist()))
+        hashed = Texts.of(chars, settings.q)
+        for arrays in map(_open_index, index_files):
+            for row, item, start, end, edits in WindowIndex(arrays, settings).search(hashed).tolist():
+                first, last = places[row][[start - hashed.bounds[row], end - 1 - hashed.bounds[row]]].tolist()
+                item_id = int(arrays["item_ids"][item]) if arrays["has_id"][item] else None
+                matches[rows.start + row].setdefault(item_id, []).append((first, last + 1, edits))
     return [_merge(by_item) for by_item in matches]
 
 
-def _blocks(benchmark_files: Sequence[str]) -> Iterator[list[dict]]:
-    """The benchmark's rows, about ``BENCHMARK_BLOCK_BYTES`` at a time."""
-    block, size = [], 0
-    for path in benchmark_files:
-        with pq.ParquetFile(open_file(path)) as table:
-            for batch in small_batches(table.iter_batches(256, use_threads=False), BENCHMARK_BLOCK_BYTES):
-                block, size = block + batch.to_pylist(), size + batch.nbytes
-                if size >= BENCHMARK_BLOCK_BYTES:
-                    yield block
-                    block, size = [], 0
-    if block:
-        yield block
-
-
 def _merge(matches: dict[int | None, list[tuple[int, int, int]]]) -> list[dict]:
     """Join the overlapping matches of each item, and sort the leaks by place."""
     leaks = []

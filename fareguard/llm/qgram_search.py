@@ -4,22 +4,26 @@ By the q-gram lemma (Jokinen and Ukkonen, 1991), a window of m characters that m
 m + 1 - q(k + 1) of its q-grams, and these lie on k + 1 neighbouring diagonals. Shared q-grams are therefore counted in
 overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006), and only the bands in which a window reaches that
 count are aligned. The filter loses no match, and the alignment lets no false one through.
+
+Most shared q-grams are chance hits of frequent ones, which lie alone in their band. One pass over a table of counters
+discards these, so only the few others are sorted and counted per window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
 from fareguard.llm.arrays import bounds_of, code_points, ranges, run_starts, slices, window_hashes
 
 _SPACE, _NOTHING = ord(" "), 0
-_BUCKET_BITS = 21
+_MIN_BUCKET_BITS = 21
 _CHARS_AT_ONCE = 2**16
-_HITS_AT_ONCE = 2**19
+_HITS_AT_ONCE = 2**16
 _ALIGNMENTS_AT_ONCE = 4096
 
 
@@ -27,8 +31,8 @@ _ALIGNMENTS_AT_ONCE = 4096
 class MatchSettings:
     """An item is cut into windows of ``window_chars`` that start every ``stride_chars``, and one more at its end.
 
-    A shorter item is one window, and one under ``min_item_chars`` is too short to tell a leak from chance. A window
-    matches with at most ``edit_rate`` edits a character, and so few that one q-gram is sure to survive.
+    A shorter item is one window. A window matches with at most ``edit_rate`` edits a character, and so few that one
+    q-gram is sure to survive. One under ``min_edited_chars`` must match without any, since chance would come too close.
 
     To find excerpts and remains of an item, it is also cut into windows of ``short_window_chars``. Chance comes closer
     to these, so they match at ``short_edit_rate``, or at ``edit_rate`` if that is lower.
@@ -38,23 +42,23 @@ class MatchSettings:
     stride_chars: int = 10
     edit_rate: float = 0.1
     q: int = 8
-    min_item_chars: int = 24
+    min_edited_chars: int = 24
     short_window_chars: int = 40
     short_stride_chars: int = 5
     short_edit_rate: float = 0.05
 
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         """The edits allowed in windows of this length."""
-        return np.minimum(np.floor(length * self.edit_rate + 1e-9).astype(np.int64), length // self.q - 1)
+        by_rate = np.floor(length * self.edit_rate + 1e-9).astype(np.int64)
+        return np.minimum(by_rate, length // self.q - 1) * (length >= self.min_edited_chars)
 
     def for_short_windows(self) -> MatchSettings:
-        """These settings with the short windows in place of the long ones, for the items in which they find more."""
+        """These settings with the short windows in place of the long ones."""
         return replace(
             self,
             window_chars=self.short_window_chars,
             stride_chars=self.short_stride_chars,
             edit_rate=min(self.short_edit_rate, self.edit_rate),
-            min_item_chars=max(self.min_item_chars, self.short_window_chars + 1),
         )
 
 
@@ -71,84 +75,130 @@ def normalize(text: str) -> tuple[np.ndarray, np.ndarray]:
     return folded[places], places
 
 
-class _Windows:
-    """The windows of one length over items of these ``sizes``, in order, and the q-grams that each must share."""
+class Texts(NamedTuple):
+    """Normalized texts end to end, the ``bounds`` of each, and a 32-bit hash of the q-gram at each place."""
 
-    def __init__(self, sizes: np.ndarray, settings: MatchSettings) -> None:
-        self.longest = settings.window_chars
-        firsts, usable = bounds_of(sizes)[:-1], sizes >= max(settings.min_item_chars, settings.q)
-        spare = np.maximum(sizes - settings.window_chars, 0)
-        counts = usable * (-(-spare // settings.stride_chars) + 1)
+    chars: np.ndarray
+    bounds: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[np.ndarray], q: int) -> Texts:
+        """Hash texts once, to search them with any number of indexes."""
+        chars = np.concatenate([*texts, np.zeros(0, np.uint32)])
+        hashes = np.empty(max(len(chars) - q + 1, 0), np.uint32)
+        for start in range(0, len(hashes), _CHARS_AT_ONCE):
+            some = chars[start : start + _CHARS_AT_ONCE + q - 1].astype(np.uint64)
+            hashes[start : start + _CHARS_AT_ONCE] = window_hashes(some, q) >> np.uint64(32)
+        return cls(chars, bounds_of([len(text) for text in texts]), hashes)
 
-        self.items = np.repeat(np.arange(len(sizes)), counts)
-        within = np.minimum(ranges(np.zeros_like(counts), counts) * settings.stride_chars, spare[self.items])
-        self.starts, self.lengths = firsts[self.items] + within, (sizes - spare)[self.items]
-        self.last_grams, self.budgets = self.starts + self.lengths - settings.q, settings.edit_budget(self.lengths)
-        self.needed = self.lengths + 1 - settings.q * (self.budgets + 1)
-        needed_by_item = np.ones(len(sizes), np.int64)
-        needed_by_item[self.items] = self.needed
-        self.needed_at = np.repeat(needed_by_item, sizes)
+
+class _Windows(NamedTuple):
+    """The windows of one kind in order, and the q-grams that each must share; ``needed_at`` has that per character."""
+
+    items: np.ndarray
+    starts: np.ndarray
+    last_grams: np.ndarray
+    lengths: np.ndarray
+    budgets: np.ndarray
+    needed: np.ndarray
+    needed_at: np.ndarray
+
+    @classmethod
+    def over(cls, sizes: np.ndarray, settings: MatchSettings, shortest_item: int) -> _Windows:
+        """Cut the items of these sizes, but for those under ``shortest_item`` characters."""
+        spare = np.maximum(sizes - settings.window_chars, 0)
+        counts = (sizes >= shortest_item) * (-(-spare // settings.stride_chars) + 1)
+        items = np.repeat(np.arange(len(sizes)), counts)
+        within = np.minimum(ranges(np.zeros_like(counts), counts) * settings.stride_chars, spare[items])
+        starts, lengths = bounds_of(sizes)[items] + within, (sizes - spare)[items]
+        budgets = settings.edit_budget(lengths)
+        needed, by_item = lengths + 1 - settings.q * (budgets + 1), np.full(len(sizes), 2**14, np.int16)
+        by_item[items] = needed
+        return cls(items, starts, starts + lengths - settings.q, lengths, budgets, needed, by_item.repeat(sizes))
+
+
+def build_index(items: Sequence[np.ndarray], settings: MatchSettings) -> dict[str, np.ndarray]:
+    """The arrays of a :class:`WindowIndex` of normalized items. One under ``q`` characters has no q-gram to find."""
+    chars, bounds, hashes = Texts.of(items, settings.q)
+    sizes = np.diff(bounds)
+    kinds = [_Windows.over(sizes, settings, settings.q)]
+    if settings.short_window_chars < settings.window_chars:
+        kinds.append(_Windows.over(sizes, settings.for_short_windows(), settings.short_window_chars + 1))
+
+    # Q-grams that share a bucket count as equal, which can only add candidates.
+    grams = ranges(bounds[:-1], np.maximum(sizes - settings.q + 1, 0))
+    bits = max(_MIN_BUCKET_BITS, len(grams).bit_length())
+    buckets = (hashes[grams] >> 32 - bits).astype(np.int64)
+    grams, bucket_sizes = np.sort(buckets << 32 | grams).astype(np.int32), np.bincount(buckets, minlength=2**bits)
+    return {
+        "chars": chars,
+        "grams": grams,
+        "least_needed": np.minimum.reduce([kind.needed_at for kind in kinds])[grams],
+        "bucket_bounds": bounds_of(bucket_sizes).astype(np.int32),
+        "is_filled": (bucket_sizes > 0).view(np.uint8),
+        **{f"{number}.{name}": part for number, kind in enumerate(kinds) for name, part in kind._asdict().items()},
+    }
 
 
 class WindowIndex:
-    """The q-grams and windows of some normalized items, which lie end to end in ``chars``."""
-
-    def __init__(self, items: Sequence[np.ndarray], settings: MatchSettings) -> None:
-        self.settings, self.chars = settings, np.concatenate([*items, np.zeros(0, np.uint32)])
-        sizes = np.array([len(item) for item in items], np.int64)
-        firsts, usable = bounds_of(sizes)[:-1], sizes >= max(settings.min_item_chars, settings.q)
-        self.kinds = [_Windows(sizes, settings)]
-        if settings.short_window_chars < settings.window_chars:
-            self.kinds.append(_Windows(sizes, settings.for_short_windows()))
+    """The q-grams and windows of some items, read in place from arrays that may be memory-mapped."""
+
+    def __init__(self, arrays: Mapping[str, np.ndarray], settings: MatchSettings) -> None:
+        self.settings, self.chars = settings, arrays["chars"]
+        self.grams, self.least_needed = arrays["grams"], arrays["least_needed"]
+        self.bucket_bounds, self.is_filled = arrays["bucket_bounds"], arrays["is_filled"].view(bool)
+        stored = [number for number in (0, 1) if f"{number}.items" in arrays]
+        self.kinds = [_Windows(*(arrays[f"{number}.{name}"] for name in _Windows._fields)) for number in stored]
         # The bands of the long windows are wide enough for the short ones, so both count the same sorted hits.
         self.band_step = int(settings.edit_budget(settings.window_chars)) + 1
+        self.longest_match = settings.window_chars + self.band_step
 
-        # Q-grams that share a bucket count as equal, which can only add candidates.
-        grams = ranges(firsts[usable], sizes[usable] - settings.q + 1)
-        buckets = self._buckets(self.chars)[grams]
-        self.grams = grams[np.argsort(buckets, kind="stable")]
-        self.bucket_bounds = bounds_of(np.bincount(buckets, minlength=2**_BUCKET_BITS)).astype(np.int32)
-        self.is_filled = np.diff(self.bucket_bounds) > 0
+    def search(self, texts: Texts) -> np.ndarray:
+        """Rows of (text, item, start, end, edits) for the windows that match within one of the texts.
 
-    def search(self, text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of (text, item, start, end, edits) for the windows that match within one of the texts between
-        ``bounds``. A start may be off by as many characters as there are edits."""
+        A start may be off by as many characters as there are edits.
+        """
         found = [np.zeros((0, 5), np.int64)]
-        for start in range(0, len(text) if len(self.grams) else 0, _CHARS_AT_ONCE):
-            buckets = self._buckets(text[start : start + _CHARS_AT_ONCE + self._reach])
-            places = self.is_filled[buckets].nonzero()[0]
-            firsts = self.bucket_bounds[buckets[places]]
-            sizes = self.bucket_bounds[buckets[places] + 1] - firsts
-            for part in slices(sizes, _HITS_AT_ONCE):
-                part = slice(part.start, places.searchsorted(places[part.stop - 1] + self._reach))
-                grams = self.grams[ranges(firsts[part], sizes[part])]
-                hits = self._hits(np.repeat(places[part], sizes[part]), grams)
-                for kind in self.kinds:
-                    windows, origins = self._filter(kind, hits)
-                    for at in range(0, len(windows), _ALIGNMENTS_AT_ONCE):
-                        some = slice(at, at + _ALIGNMENTS_AT_ONCE)
-                        found.append(self._verify(kind, text, bounds, windows[some], start + origins[some]))
+        for start in range(0, len(texts.hashes), _CHARS_AT_ONCE):
+            hits = self._hits(texts.hashes[start : start + _CHARS_AT_ONCE + self.longest_match])
+            for kind, longest in zip(self.kinds, (self.settings.window_chars, self.settings.short_window_chars)):
+                windows, origins, shared = self._filter(kind, longest, hits)
+                for at in range(0, len(windows), _ALIGNMENTS_AT_ONCE):
+                    some = slice(at, at + _ALIGNMENTS_AT_ONCE)
+                    found += self._verify(kind, texts, windows[some], start + origins[some], shared[some])
         return np.concatenate(found)
 
-    @property
-    def _reach(self) -> int:
-        """No match is longer than this."""
-        return self.settings.window_chars + self.band_step
-
-    def _buckets(self, chars: np.ndarray) -> np.ndarray:
-        return (window_hashes(chars.astype(np.uint64), self.settings.q) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
-
-    def _hits(self, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """Each shared q-gram in both of its bands, sorted, with the band in the upper half of the number."""
-        in_band = (places - grams) // self.band_step << 32 | grams
+    def _hits(self, hashes: np.ndarray) -> np.ndarray:
+        """The shared q-grams that may be part of a match, in both their bands, sorted. The band is the upper half."""
+        buckets = (hashes >> 33 - len(self.is_filled).bit_length()).astype(np.int64)
+        places = self.is_filled[buckets].nonzero()[0]
+        firsts = self.bucket_bounds[buckets[places]]
+        sizes, hits = self.bucket_bounds[buckets[places] + 1] - firsts, [np.zeros(0, np.int64)]
+        for part in slices(sizes, _HITS_AT_ONCE):
+            part = slice(part.start, places.searchsorted(places[part.stop - 1] + self.longest_match))
+            hits.append(self._in_busy_bands(places[part].repeat(sizes[part]), ranges(firsts[part], sizes[part])))
+        hits = np.sort(np.concatenate(hits))
+        diagonals, grams = np.divmod(hits[run_starts(hits)], 2**32)
+        in_band = diagonals // self.band_step << 32 | grams
         return np.sort(np.concatenate([in_band, in_band - 2**32]))
 
-    def _filter(self, kind: _Windows, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows with enough shared q-grams in a band, and where the band's first diagonal puts their start."""
+    def _in_busy_bands(self, places: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The diagonal and q-gram of the hits with enough others in a band. Sharing a counter only keeps more."""
+        grams, counters = self.grams[entries], 2 ** (len(entries).bit_length() + 1)
+        diagonals = places - grams
+        halves = diagonals // self.band_step & counters - 1
+        counts = np.bincount(halves, minlength=counters).astype(np.int32)
+        counts += np.maximum(np.roll(counts, 1), np.roll(counts, -1))
+        busy = (counts[halves] >= self.least_needed[entries]).nonzero()[0]
+        return diagonals[busy] << 32 | grams[busy]
+
+    def _filter(self, kind: _Windows, longest: int, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows with enough shared q-grams in a band, where its first diagonal puts them, and their counts."""
         # A window can only qualify if it holds a hit from which enough further ones follow closely.
         ahead = np.arange(len(hits)) + kind.needed_at[hits & 0xFFFFFFFF] - 1
         spans = hits.take(ahead, mode="clip") - hits
-        dense = ((spans <= kind.longest - self.settings.q) & (ahead < len(hits))).nonzero()[0]
+        dense = ((spans <= longest - self.settings.q) & (ahead < len(hits))).nonzero()[0]
         bands, grams = hits[dense] >> 32, hits[dense] & 0xFFFFFFFF
         first, end = kind.last_grams.searchsorted(grams + spans[dense]), kind.starts.searchsorted(grams, "right")
         new = run_starts(bands, first, end)
@@ -159,33 +209,45 @@ class WindowIndex:
         shared = hits.searchsorted(bands << 32 | kind.last_grams[windows], "right")
         shared -= hits.searchsorted(bands << 32 | kind.starts[windows])
         enough = shared >= kind.needed[windows]
-        return windows[enough], (kind.starts[windows] + bands * self.band_step)[enough]
+        return windows[enough], (kind.starts[windows] + bands * self.band_step)[enough], shared[enough]
 
     def _verify(
-        self, kind: _Windows, text: np.ndarray, bounds: np.ndarray, windows: np.ndarray, origins: np.ndarray
-    ) -> np.ndarray:
-        """Align each window with every text that its band touches, a row of all the edit tables at a time."""
-        width, rows = 2 * self.band_step, kind.longest
-        first, last = (bounds[1:-1].searchsorted(origins + shift, "right") for shift in (0, rows + width))
-        texts = ranges(first, last - first + 1)
-        windows, origins = np.repeat(windows, last - first + 1), np.repeat(origins, last - first + 1)
-
-        places = origins + np.arange(rows + width)[:, None]
-        inside = (places >= bounds[texts]) & (places < bounds[texts + 1])
-        own, lengths = np.where(inside, text.take(places, mode="clip"), _NOTHING), kind.lengths[windows]
-        wanted = self.chars.take(kind.starts[windows] + np.arange(rows)[:, None], mode="clip")
-        costs, final = np.zeros((2, width, len(windows)), np.int16)
-        for row in range(rows):
-            above, costs = costs, costs + (own[row : row + width] != wanted[row])
-            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
-            for gap in (1 << power for power in range(width.bit_length())):
-                np.minimum(costs[gap:], costs[:-gap] + gap, out=costs[gap:])
-            done = (lengths == row + 1).nonzero()[0]
-            final[:, done] = costs[:, done]
-
-        edits, ends = final.min(axis=0), np.minimum(origins + lengths + final.argmin(axis=0), bounds[texts + 1])
-        matches = np.column_stack([texts, kind.items[windows], np.maximum(ends - lengths, bounds[texts]), ends, edits])
-        return matches[edits <= kind.budgets[windows]]
+        self, kind: _Windows, texts: Texts, windows: np.ndarray, origins: np.ndarray, shared: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Align each window with every text that its band touches, ``q`` rows of all the edit tables at a time.
+
+        An alignment is given up once its edits so far, with those that the lemma asks of its rest, exceed its budget.
+        """
+        q, width, bounds = self.settings.q, 2 * self.band_step, texts.bounds
+        first, last = (bounds[1:-1].searchsorted(origins + shift, "right") for shift in (0, self.longest_match + width))
+        pending = np.stack([windows, origins, shared, kind.lengths[windows]]).repeat(last - first + 1, axis=1)
+        pending, done = np.vstack([pending, ranges(first, last - first + 1)]), 0
+        costs = np.zeros((width, pending.shape[1]), np.int16)
+        while pending.size:
+            windows, origins, shared, lengths, rows = pending
+            places = origins + np.arange(done, done + q + width)[:, None]
+            inside = (places >= bounds[rows]) & (places < bounds[rows + 1])
+            own = np.where(inside, texts.chars.take(places, mode="clip"), _NOTHING)
+            wanted = self.chars.take(kind.starts[windows] + np.arange(done, done + q)[:, None], mode="clip")
+            for step in range(q):
+                costs, done = _next_row(costs, own[step : step + width] != wanted[step]), done + 1
+                if len(over := (lengths == done).nonzero()[0]):
+                    edits, row = costs[:, over].min(axis=0), rows[over]
+                    ends = np.minimum(origins[over] + done + costs[:, over].argmin(axis=0), bounds[row + 1])
+                    matches = [row, kind.items[windows[over]], np.maximum(ends - done, bounds[row]), ends, edits]
+                    yield np.column_stack(matches)[edits <= kind.budgets[windows[over]]]
+            unavoidable = costs.min(axis=0) + np.maximum(lengths - done - shared, 0) // q
+            alive = (lengths > done) & (unavoidable <= kind.budgets[windows])
+            pending, costs = pending.compress(alive, axis=1), costs.compress(alive, axis=1)
+
+
+def _next_row(above: np.ndarray, differs: np.ndarray) -> np.ndarray:
+    """The next row of banded edit tables, one per column. Runs of insertions are found by doubling their length."""
+    costs = above + differs
+    np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+    for gap in (1 << power for power in range(len(costs).bit_length())):
+        np.minimum(costs[gap:], costs[:-gap] + gap, out=costs[gap:])
+    return costs
 
 
 @cache
