@@ -14,6 +14,7 @@ from fareguard.llm.language_model import NgramSettings, train_and_score
 from fareguard.llm.line_dedup import LineSettings, remove_repeated_lines
 from fareguard.llm.manifest import ManifestSettings, build_manifest
 from fareguard.llm.packing import PackingSettings, pack_documents
+from fareguard.llm.public_suffixes import read_suffix_list
 from fareguard.llm.qgram_search import MatchSettings
 from fareguard.llm.quality import BASE_STATISTICS, QualitySettings, judge_quality
 from fareguard.llm.simhash import SimHashSettings, near_duplicate_classes
@@ -112,16 +113,23 @@ def near_duplicates(spark: SparkSession, data_dir: str, settings: SimHashSetting
     return classes.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, settings: ReputationSettings = ReputationSettings()) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ReputationSettings = ReputationSettings(),
+    suffix_list: str | None = None,
+) -> DataFrame:
     """Allow or block every page by the URL rules, and where none fits by the reputation of its host.
 
     A page takes the labels of the document that its URL names, and is bad if that is toxic or of low quality.
+    ``suffix_list`` is the path of a copy of the Public Suffix List; without it, the common suffixes are assumed.
     """
     pages = read(spark, data_dir, "pages").select("page_id", F.col("url").cast("string"))
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     labels = read(spark, data_dir, "labels").groupBy(docs.doc_id()).agg(F.max(is_bad).alias("bad"))
     named = pages.select("url", F.regexp_extract("url", DOCUMENT_IN_URL, 1).try_cast("bigint").alias("doc_id"))
-    return filter_urls(pages, lookup(named, labels, ["doc_id"]), URL_RULES, settings).drop("url")
+    suffixes = read_suffix_list(spark, suffix_list) if suffix_list else None
+    return filter_urls(pages, lookup(named, labels, ["doc_id"]), URL_RULES, settings, suffixes).drop("url")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, settings: QualitySettings = QualitySettings()) -> DataFrame:

@@ -3,36 +3,36 @@
 Labelled pages give each host a count of bad outcomes. A host's true rate is taken to be drawn from a beta
 distribution around its registered domain's rate, that one around its public suffix's, and that one around the rate
 of all pages. How tightly each level clusters is estimated from the data. A host with few labels therefore inherits
-its domain's reputation, and is blocked only if even a cautious lower bound of its rate is too high.
+its domain's reputation, and is blocked only if even its posterior's lower quantile is too high.
 
 Everything here is built-in Spark SQL; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareguard.llm.beta import beta_quantile
 from fareguard.llm.documents import lower_ascii, unwrap
+from fareguard.llm.public_suffixes import common_suffixes, with_domains
 from fareguard.llm.storage import scratch_tables, store
 from fareguard.operators.lookup import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
-
 LEVELS = ("suffix", "domain", "host")
 
 # A prior weighs as much as this many pages at least and at most, and so many where the data cannot tell.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 1.0, 1000.0, 10.0
 
+# Rounding can take a rate to 0 or 1 exactly, which no beta distribution has.
+MIN_SHAPE = 1e-12
+
 
 class UrlRule(NamedTuple):
     """Fits ``host``, in upper or lower case, and all its subdomains, wherever the URL's path starts with ``path``."""
@@ -48,7 +48,6 @@ class ReputationSettings:
 
     max_bad_rate: float = 0.5
     confidence: float = 0.95
-    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES
 
 
 def url_host(url: Column) -> Column:
@@ -66,17 +65,18 @@ def filter_urls(
     outcomes: DataFrame,
     rules: Sequence[UrlRule] = (),
     settings: ReputationSettings = ReputationSettings(),
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound`` to rows with a ``url``.
 
     ``outcomes`` has a ``url`` and a boolean ``bad`` per labelled page. The longest rule that fits decides, and of two
     equally long ones the block. A null URL or one without ``://`` has the empty host, which is judged like any other.
     Null outcomes are ignored and repeated ones count again; without any, only rules block. Every row is returned,
-    and the results replace columns of the same name.
+    however long its URL, and the results replace columns of the same name. An empty table gives no rows.
     """
     url = F.col("url").cast("string")
     parsed = pages.select(F.struct("*").alias("row"), url_host(url).alias("host"), url_path(url).alias("path"))
-    reputation = host_reputation(pages, outcomes, settings).select("host", "bad_rate", "bad_rate_bound")
+    reputation = host_reputation(pages, outcomes, settings, suffixes).select("host", "bad_rate", "bad_rate_bound")
     judged = lookup(parsed, reputation, ["host"], "left").withColumn("fitting", _longest_rule(rules))
     by_reputation = F.when(F.col("bad_rate_bound") > settings.max_bad_rate, BLOCK).otherwise(ALLOW)
     return unwrap(
@@ -91,17 +91,22 @@ def filter_urls(
 
 
 def host_reputation(
-    pages: DataFrame, outcomes: DataFrame, settings: ReputationSettings = ReputationSettings()
+    pages: DataFrame,
+    outcomes: DataFrame,
+    settings: ReputationSettings = ReputationSettings(),
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Every host with its ``domain``, ``suffix``, ``labelled`` and ``bad`` pages, ``bad_rate`` and its lower bound.
 
-    The rate is the mean of the beta posterior, and ``bad_rate_bound`` that posterior's normal lower quantile.
+    The rate is the mean of the beta posterior, and ``bad_rate_bound`` that posterior's lower quantile. ``suffixes`` has
+    the rules of :mod:`fareguard.llm.public_suffixes`; by default, the common ones.
     """
     host, bad = url_host(F.col("url").cast("string")).alias("host"), F.col("bad").cast("boolean")
     seen = outcomes.select(host, bad).unionByName(pages.select(host), allowMissingColumns=True)
     counted = seen.groupBy("host").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
     with scratch_tables(pages.sparkSession) as keep:
-        hosts = keep(counted.withColumns({**_ancestors(settings.compound_suffixes), "root": F.lit("")}))
+        placed = with_domains(keep(counted), common_suffixes(pages.sparkSession) if suffixes is None else suffixes)
+        hosts = keep(placed.withColumn("root", F.lit("")))
         totals = F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
         overall = (F.col("bad") + 0.5) / (F.col("labelled") + 1)
         level, path = hosts.groupBy("root").agg(*totals).withColumn("bad_rate", overall), ["root"]
@@ -110,23 +115,12 @@ def host_reputation(
             parents = level.select(*path, *inherited)
             nodes = keep(lookup(hosts.groupBy(*path, name).agg(*totals), parents, path))
             level, path = _shrink(nodes, _prior_strength(nodes)), [*path, name]
-        spread = F.sqrt(F.col("bad_rate") * (1 - F.col("bad_rate")) / (F.col("weight") + 1))
-        bound = F.greatest(F.col("bad_rate") - NormalDist().inv_cdf(settings.confidence) * spread, F.lit(0.0))
+        rates = F.col("bad_rate"), 1 - F.col("bad_rate")
+        shapes = [F.greatest(F.col("weight") * rate, F.lit(MIN_SHAPE)) for rate in rates]
+        bound = beta_quantile(*shapes, 1 - settings.confidence)
         return store(level.select(*reversed(LEVELS), "labelled", "bad", "bad_rate", bound.alias("bad_rate_bound")))
 
 
-def _ancestors(compound_suffixes: Sequence[str]) -> dict[str, Column]:
-    """A host's public suffix and registered domain. An IP address is a domain of its own, with the empty suffix."""
-    name = F.regexp_replace("host", r"(?s)^.*@|\.?(:[0-9]*)?\z", "")
-    suffix = "(?:" + "|".join([*map(re.escape, compound_suffixes), r"[^.]*"]) + r")\z"
-    is_address = name.rlike(r"^(\[.*\]|[0-9.]+)\z")
-    domain = F.nullif(F.regexp_extract(name, rf"(?:^|\.)([^.]*\.{suffix})", 1), F.lit(""))
-    return {
-        "suffix": F.when(is_address, "").otherwise(F.regexp_extract(name, rf"(?:^|\.)({suffix})", 1)),
-        "domain": F.when(is_address, name).otherwise(F.coalesce(domain, name)),
-    }
-
-
 def _prior_strength(nodes: DataFrame) -> float:
     """The beta prior's weight in pages, by moments: how much more siblings differ than binomial chance explains."""
     pages, siblings = F.col("labelled"), F.col("parent_labelled")

@@ -1,8 +1,14 @@
+import math
+import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareguard.llm import jobs, jobs_sql
+from fareguard.llm.beta import beta_quantile
+from fareguard.llm.public_suffixes import common_suffixes, read_suffix_list, with_domains
 from fareguard.llm.url_filter import UrlRule, filter_urls, host_reputation
 from tests.llm.corpora import frame, sql_rows, write_table
 from tests.support import assert_same_rows, plan_of
@@ -30,6 +36,90 @@ def outcomes_of(spark, counts):
     return spark.createDataFrame([*rows, ("http://new.spam.test/", None)], "url string, bad boolean")
 
 
+def plain_quantile(a, b, share):
+    """Bisects the power series of the beta distribution, which is summed from whichever end is nearer."""
+
+    def mass_below(x, a, b):
+        if x > 0.5:
+            return 1 - mass_below(1 - x, b, a)
+        first = a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b)
+        steps = np.arange(100 + 3 * (a + b))
+        return math.exp(first) + np.exp(first + np.log(x * (a + b + steps) / (a + 1 + steps)).cumsum()).sum()
+
+    low, high = 0, 1
+    for _ in range(40):
+        middle = (low + high) / 2
+        low, high = (middle, high) if mass_below(middle, a, b) < share else (low, middle)
+    return low
+
+
+def plain_reputation(counts):
+    """The posterior mean and bound of hosts of three labels, from dictionaries."""
+    totals = {}
+    for host, own in counts.items():
+        for depth in range(4):
+            node = tuple(host.split(".")[::-1][:depth])
+            totals[node] = np.add(totals.get(node, 0), own)
+    rates, weights = {(): (totals[()][0] + 0.5) / (totals[()][1] + 1)}, {}
+    for depth in (1, 2, 3):
+        level, excess, scale = [node for node in totals if len(node) == depth], 0, 0
+        for (bad, pages), (all_bad, all_pages) in ((totals[node], totals[node[:-1]]) for node in level):
+            if pages and 0 < all_bad < all_pages:
+                pooled, others = all_bad / all_pages, 1 - pages / all_pages
+                excess += pages * (bad / pages - pooled) ** 2 / (pooled * (1 - pooled)) - others
+                scale += (pages - 1) * others
+        strength = np.clip(scale / excess - 1, 1, 1000) if excess > 0 else 1000
+        for node in level:
+            weights[node] = totals[node][1] + strength
+            rates[node] = (totals[node][0] + strength * rates[node[:-1]]) / weights[node]
+    shapes = {node: (weights[node] * rates[node], weights[node] * (1 - rates[node])) for node in level}
+    return {".".join(node[::-1]): (rates[node], plain_quantile(*shapes[node], 0.05)) for node in level}
+
+
+@pytest.mark.parametrize("share", [0.001, 0.05, 0.4])
+def test_beta_quantiles_match_a_plain_version(spark, share):
+    shapes = [(a, b) for a in (1e-9, 0.01, 0.5, 2.5, 30.0, 2000.0) for b in (1e-9, 0.02, 0.5, 1.0, 7.0, 3000.0)]
+    table = spark.createDataFrame([*shapes, (3e8, 7e8)], "a double, b double")
+    found = [value for (value,) in table.select(beta_quantile(F.col("a"), F.col("b"), share)).collect()]
+    assert found[:-1] == pytest.approx([plain_quantile(a, b, share) for a, b in shapes], abs=1e-7)
+    assert found[-1] == pytest.approx(0.3, abs=1e-4)
+
+
+def test_hosts_with_few_labels_get_the_posterior_of_a_plain_version(spark):
+    rng, counts = random.Random(4), {}
+    for suffix, centre in (("test", 0.2), ("example", 0.5), ("invalid", 0.8)):
+        for site, site_rate in enumerate(rng.betavariate(4 * centre, 4 - 4 * centre) for _ in range(12)):
+            for pages in range(6):
+                rate = rng.betavariate(3 * site_rate + 0.01, 3.01 - 3 * site_rate)
+                counts[f"h{pages}.s{site}.{suffix}"] = (sum(rng.random() < rate for _ in range(pages)), pages)
+    pages = spark.createDataFrame([(f"http://{host}/",) for host in counts], "url string")
+    judged, expected = filter_urls(pages, outcomes_of(spark, counts)).collect(), plain_reputation(counts)
+    for row in judged:
+        assert (row.bad_rate, row.bad_rate_bound) == pytest.approx(expected[row.host], abs=1e-7)
+        assert (row.verdict == "block") == (expected[row.host][1] > 0.5)
+    assert 20 < sum(row.verdict == "block" for row in judged) < 150
+
+
+def test_suffix_rules_tell_registered_domains_apart(spark, tmp_path):
+    (tmp_path / "list").write_text("// A comment\n\nshops.test\n*.city.test\n!www.city.test\nA.B.shops.test remark\n")
+    listed = {
+        "x.y.shops.test": ("shops.test", "y.shops.test"),
+        "x.y.a.b.shops.test": ("a.b.shops.test", "y.a.b.shops.test"),
+        "x.y.north.city.test": ("north.city.test", "y.north.city.test"),
+        "x.www.city.test": ("city.test", "www.city.test"),
+        "x.other.test.": ("test", "other.test"),
+        "": ("", ""),
+    }
+    common = {
+        "www.a.gov.uk": ("gov.uk", "a.gov.uk"),
+        "www.b.gov.uk": ("gov.uk", "b.gov.uk"),
+        "a.github.io": ("github.io", "a.github.io"),
+    }
+    for rules, expected in ((read_suffix_list(spark, f"{tmp_path}/list"), listed), (common_suffixes(spark), common)):
+        hosts = spark.createDataFrame([(host,) for host in expected], "host string")
+        assert {row.host: row[1:] for row in with_domains(hosts, rules).collect()} == expected
+
+
 def test_the_longest_fitting_rule_decides(spark, tmp_path):
     pages = [*enumerate(RULED), (None, ""), (2, "http://example.com/en/1")]
     write_table(tmp_path, "labels", [(1, 1, None), (1, 1, 0), (None, 0, 1), (2, None, None)])
@@ -84,4 +174,4 @@ def test_a_lone_host_is_shrunk_three_times_by_the_default_prior(spark):
     for _ in range(3):
         rate = (3 + 10 * rate) / 14
     assert found[hosts[0]].bad_rate == pytest.approx(rate)
-    assert found[hosts[0]].bad_rate_bound == pytest.approx(rate - 1.644854 * (rate * (1 - rate) / 15) ** 0.5)
+    assert found[hosts[0]].bad_rate_bound == pytest.approx(plain_quantile(14 * rate, 14 * (1 - rate), 0.05))
