@@ -5,120 +5,149 @@ prior: ``P(w | h) = (c(hw) - discount + (strength + discount * T(h)) * P(w | sho
 ``T(h)`` is the number of different words after ``h``. The lowest order is the additively smoothed unigram model, and
 before a text's first word stand end tokens.
 
-Each order has its own :mod:`fareguard.llm.ngram_trie` files. A shard of one order is divided, by a hash of the longer
-context, into as many shards of the next as its tokens need. So a frequent word is spread over many, and every shard
-backs off to just one other. N-grams travel to their shard sorted and compressed, counted per block beforehand for
-training; only a sum per document travels back.
+Each order has its own :mod:`fareguard.llm.ngram_trie` files. The n-grams of a context share a *home*, and a home of one
+order is divided, by a hash of the longer context, into as many homes of the next as its tokens need. A home is one
+shard, but for that of a *heavy* context, which has more tokens than a shard should. That is divided by a hash of the
+predicted word, and its totals are summed over its shards before they are smoothed.
+
+N-grams travel to their shard as :mod:`fareguard.llm.parcels`, counted beforehand for training; only a sum per document
+travels back.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareguard.llm import word_ids
+from fareguard.llm import parcels, word_ids
 from fareguard.llm.arrays import bounds_of, combine_hashes, run_starts
 from fareguard.llm.groups import shuffle_partitions
 from fareguard.llm.ngram_trie import COST_SCALE, NgramTrie, cost_of, quantize, write_trie
+from fareguard.llm.parcels import Route, sorting_order, sum_by_key, with_row
 from fareguard.llm.storage import Store, map_arrays, save_arrays, scratch_tables, store
-from fareguard.llm.tasks import Batches, map_batches, small_batches
-from fareguard.llm.word_ids import Unigrams, one_list, pack, unpack
+from fareguard.llm.tasks import Batches, map_batches
+from fareguard.llm.word_ids import Unigrams, pack, unpack
+from fareguard.operators.lookup import lookup
+from fareguard.operators.ordering import running_totals
 from fareguard.sources import files
 from fareguard.workspace import temporary_folder
 
 _GRAMS_AT_ONCE = 2**16
-_QUESTION_BYTES_AT_ONCE = 2**22
-_PARCELS = "shard long, block long, parcel binary"
+_DOCUMENTS_PER_ADDRESS = 2**13
+_BUILT = "address long, tokens long, kinds long, heavy_hashes array<bigint>, heavy_counts array<bigint>, parcel binary"
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The model's order and smoothing. The sizes of shards and blocks bound a task's memory and change no score."""
+    """The model's order and smoothing. The other settings bound a task's memory and parcels, and change no score."""
 
     order: int = 3
     discount: float = 0.9
     strength: float = 20.0
     shard_tokens: int = 1_500_000
     block_bytes: int = 8 * 2**20
+    fan_out: int = 1024
 
     def __post_init__(self) -> None:
-        if self.order < 2 or not 0 < self.discount < 1 or self.strength < 0:
-            raise ValueError("The order must be 2 or more, the discount between 0 and 1, and the strength 0 or more")
+        if min(self.order, self.fan_out) < 2 or not 0 < self.discount < 1 or self.strength < 0:
+            raise ValueError("Order and fan-out must be 2 or more, the discount within (0, 1), the strength 0 or more")
+
+
+class Layout(NamedTuple):
+    """Where the n-grams of one order lie.
+
+    Home ``h`` of the order before is divided into the homes from ``division[h]`` up to the next entry. After these
+    comes a home for each of the sorted context hashes in ``heavy``. Home ``h`` has the shards from ``shards[h]`` up to
+    the next entry, and ``loads`` has the tokens that each shard counted.
+    """
+
+    division: np.ndarray
+    heavy: np.ndarray
+    shards: np.ndarray
+    loads: np.ndarray
+
+    def siblings(self, shard: int) -> slice:
+        """All the shards of this one's home."""
+        home = self.shards.searchsorted(shard, "right") - 1
+        return slice(*self.shards[home : home + 2].tolist())
 
 
 @dataclass(frozen=True, eq=False)
 class NgramModel:
-    """A model in ``folder``. At order ``n``, shard ``s`` of order ``n - 1`` is divided into the shards from
-    ``divisions[n - 2][s]`` up to the next entry, and ``loads[n - 2]`` has the tokens that each shard counted."""
+    """A model in ``folder``, with a layout for each order from 2 up."""
 
     folder: str
     unigrams: Unigrams
-    divisions: tuple[np.ndarray, ...] = ()
-    loads: tuple[np.ndarray, ...] = ()
+    layouts: tuple[Layout, ...] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         """Open a trained model."""
         folder = files.qualified(spark, folder)
-        counts, sizes, *by_order = map(np.array, map_arrays(f"{folder}/model.arrow").values())
-        return cls(folder, Unigrams(counts, sizes), tuple(by_order[::2]), tuple(by_order[1::2]))
+        counts, sizes, *rest = map(np.array, map_arrays(f"{folder}/model.arrow").values())
+        step = len(Layout._fields)
+        layouts = [Layout(*rest[start : start + step]) for start in range(0, len(rest), step)]
+        return cls(folder, Unigrams(counts, sizes), tuple(layouts))
 
     @property
     def order(self) -> int:
         """The length of the longest n-grams."""
-        return len(self.divisions) + 1
+        return len(self.layouts) + 1
 
-    def score(self, documents: DataFrame, block_bytes: int = NgramSettings.block_bytes) -> DataFrame:
+    def score(self, documents: DataFrame, settings: NgramSettings = NgramSettings()) -> DataFrame:
         """Score any documents, with the columns of :func:`train_and_score` but for ``learnt``."""
         spark = documents.sparkSession
         with scratch_tables(spark) as keep:
-            blocks = keep(word_ids.split_into_blocks(documents, F.lit(False), block_bytes))
+            blocks = keep(word_ids.split_into_blocks(documents, F.lit(False), settings.block_bytes))
             vocabulary = spark.read.parquet(f"{self.folder}/vocabulary")
             corpus = word_ids.apply_vocabulary(blocks, vocabulary, self.unigrams, keep)
-            return store(_scores(self, keep(corpus)).drop("learnt"))
+            return store(_scores(self, keep(corpus), settings.fan_out, keep).drop("learnt"))
 
-    def shards_of(self, grams: np.ndarray) -> np.ndarray:
-        """The shard that holds each n-gram's context."""
-        shards, context = np.zeros(grams.shape[1], np.int64), np.ones(grams.shape[1], np.uint64)
-        for words, division in zip(grams[:-1], self.divisions):
+    def shards_of(self, table: np.ndarray) -> np.ndarray:
+        """The shard of each column of a table whose first rows are n-grams."""
+        homes, context = np.zeros(table.shape[1], np.int64), np.ones(table.shape[1], np.uint64)
+        for words, layout in zip(table, self.layouts):
             context = combine_hashes(context, words.astype(np.uint64))
-            shards = division[shards] + ((context >> np.uint64(33)).view(np.int64) * np.diff(division)[shards] >> 31)
-        return shards
-
-    def open_tries(self, shard: int) -> dict[int, NgramTrie]:
-        """By falling order, the tries of a shard of the highest order and of those it backs off to, if not empty."""
-        tries = {}
-        for order in range(self.order, 1, -1):
-            if order - 2 < len(self.loads) and self.loads[order - 2][shard]:
-                tries[order] = NgramTrie(self.trie_path(order, shard), order)
-            shard = self.divisions[order - 2].searchsorted(shard, "right") - 1
-        return tries
-
-    def costs(self, tries: dict[int, NgramTrie], grams: np.ndarray) -> np.ndarray:
-        """The cost of the last word of each n-gram, backing off through its shard's ``tries``."""
-        parts = [grams[:, start : start + _GRAMS_AT_ONCE] for start in range(0, grams.shape[1], _GRAMS_AT_ONCE)]
-        return np.concatenate([self._back_off(list(tries.items()), part) for part in parts])
-
-    def trie_path(self, order: int, shard: int) -> str:
-        """Where a shard's file lies."""
-        return f"{self.folder}/{order}-grams/{shard:08d}.trie"
-
-    def _back_off(self, tries: list[tuple[int, NgramTrie]], grams: np.ndarray) -> np.ndarray:
-        if not tries or not grams.size:
+            homes = _deal(context, homes, layout.division)
+            if len(layout.heavy):
+                places = layout.heavy[:-1].searchsorted(context)
+                homes = np.where(layout.heavy[places] == context, layout.division[-1] + places, homes)
+        split = (homes >= self.layouts[-1].division[-1]).nonzero()[0]
+        by_word = combine_hashes(context[split], table[self.order - 1, split].astype(np.uint64))
+        homes[split] = _deal(by_word, homes[split], self.layouts[-1].shards)
+        return homes
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The cost of the last word of each n-gram. Those of one shard, sorted by context, are looked up fastest."""
+        if not self.layouts:
             return cost_of(quantize(self.unigrams.probabilities))[self.unigrams.steps_of(grams[-1])]
-        (order, trie), *shorter = tries
-        stored, costs = trie.look_up(grams[[*range(order - 1), -1]])
-        costs[~stored] += self._back_off(shorter, grams.compress(~stored, axis=1))
+        layout, stored, costs = self.layouts[-1], np.zeros(grams.shape[1], bool), np.zeros(grams.shape[1], np.int64)
+        for shard, members in parcels.groups_of(self.shards_of(grams)):
+            if not layout.loads[shard]:
+                # Any other shard of a heavy context knows the cost of backing off from it.
+                shard = layout.siblings(shard).start + layout.loads[layout.siblings(shard)].argmax()
+            if layout.loads[shard]:
+                trie = NgramTrie(self.trie_path(shard), self.order)
+                for some in np.split(members, range(_GRAMS_AT_ONCE, len(members), _GRAMS_AT_ONCE)):
+                    stored[some], costs[some] = trie.look_up(grams.take(some, axis=1))
+        costs[~stored] += self.shorter_costs(grams.compress(~stored, axis=1))
         return costs
 
+    def shorter_costs(self, grams: np.ndarray) -> np.ndarray:
+        """The :meth:`costs` without the farthest word of each context."""
+        return replace(self, layouts=self.layouts[:-1]).costs(np.delete(grams, -2, axis=0))
+
+    def trie_path(self, shard: int) -> str:
+        """Where the file of a shard of the highest order lies."""
+        return f"{self.folder}/{self.order}-grams/{shard:08d}.trie"
+
 
 def train_model(documents: DataFrame, folder: str, settings: NgramSettings = NgramSettings()) -> NgramModel:
     """Learn a model from all documents, and save it in a new ``folder`` that every executor can reach."""
@@ -134,10 +163,12 @@ def train_and_score(
     Each row gives its ``doc_id``, ``learnt``, ``n_tokens``, ``n_known``, the model's ``train_tokens``, and the log10
     probability of its whole text: ``base_score`` by the unigram model and ``score`` by the full one. A null or empty
     text is one end token. Null ids stay null, and repeated rows count and are scored each time. With nothing to learn
-    from, every token is the unknown word and both scores are 0. Other columns are ignored.
+    from, every token is the unknown word and both scores are 0. A very long text is scored whole, by one task, and
+    ends its block. Other columns are ignored, and an empty table gives no rows.
     """
     with scratch_tables(documents.sparkSession) as keep, temporary_folder(documents.sparkSession) as temporary:
-        return store(_scores(*_train(documents, learnt, folder or temporary, settings, keep)))
+        model, corpus = _train(documents, learnt, folder or temporary, settings, keep)
+        return store(_scores(model, corpus, settings.fan_out, keep))
 
 
 def _train(
@@ -152,38 +183,69 @@ def _train(
         model = NgramModel(folder, word_ids.unigrams_of(vocabulary))
         corpus = keep(word_ids.apply_vocabulary(blocks, vocabulary, model.unigrams, keep_briefly))
 
-    loads = np.array([model.unigrams.token_count])
-    shard_tokens = min(settings.shard_tokens, loads[0] // shuffle_partitions(spark) + 1)
-    saved = {"counts": model.unigrams.counts, "sizes": model.unigrams.sizes}
+    unigrams, end = model.unigrams, vocabulary.where(F.col("word") == word_ids.END).first()
+    size = min(settings.shard_tokens, unigrams.token_count // shuffle_partitions(spark) + 1)
+    counts = unigrams.counts.repeat(unigrams.sizes * (unigrams.counts > size))
+    heavy, loads = _context_hashes(np.arange(len(counts))[None]), np.array([unigrams.token_count])
+    saved = {"counts": unigrams.counts, "sizes": unigrams.sizes}
     for order in range(2, settings.order + 1):
-        division = bounds_of(np.maximum(np.rint(loads / shard_tokens), 1))
-        model = replace(model, divisions=(*model.divisions, division))
-        parcels = map_batches(corpus.select("block", "lengths", "learnt", "tokens"), partial(_count, model), _PARCELS)
-        by_shard = parcels.repartitionById(int(division[-1]), F.col("shard").cast("int")).sortWithinPartitions("shard")
-        built = keep(map_batches(by_shard, partial(_build_tries, model, settings), "shard long, tokens long")).toArrow()
-        loads = np.zeros(division[-1], np.int64)
-        loads[built["shard"].to_numpy()] = built["tokens"].to_numpy()
-        model = replace(model, loads=(*model.loads, loads))
-        saved |= {f"division_{order}": division, f"loads_{order}": loads}
+        # The context before a text's first word is no n-gram of the order below, so nothing has counted it.
+        if end and end["count"] > size:
+            start = _context_hashes(np.full((order - 1, 1), end["id"]))
+            heavy, counts = np.append(start, heavy), np.append(end["count"], counts)
+        heavy, firsts = np.unique(heavy, return_index=True)
+        division = bounds_of(np.maximum(np.rint(loads / size), 1))
+        shards = bounds_of(np.append(np.ones(division[-1]), np.ceil(counts[firsts] / size)))
+        layout = Layout(division, heavy, shards, np.zeros(shards[-1], np.int64))
+        model = replace(model, layouts=(*model.layouts, layout))
+        layout.loads[:], heavy, counts = _build_order(model, corpus, replace(settings, shard_tokens=size), keep)
+        loads = np.add.reduceat(layout.loads, shards[:-1])
+        saved |= {f"{name}_{order}": part for name, part in layout._asdict().items()}
     save_arrays(f"{folder}/model.arrow", saved)
     return model, corpus
 
 
-def _scores(model: NgramModel, corpus: DataFrame) -> DataFrame:
-    questions = map_batches(corpus.select("block", "lengths", "tokens"), partial(_ask, model), _PARCELS)
-    # Any task can map any shard, so Spark is free to split the questions for a busy one.
-    by_shard = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = map_batches(by_shard, partial(_answer, model), "block long, parcel binary")
-    by_block = answers.repartition("block").sortWithinPartitions("block")
-    costs = map_batches(by_block, _sum_answers, "block long, costs array<bigint>")
-    per_document = F.arrays_zip("doc_ids", "learnt", "lengths", "known", "base_scores", "costs")
-    return (
-        corpus.join(costs.hint("merge"), "block")
-        .select(F.inline(per_document).alias("doc_id", "learnt", "n_tokens", "n_known", "base_score", "cost"))
-        .withColumn("train_tokens", F.lit(model.unigrams.token_count).cast("bigint"))
-        .withColumn("score", -F.col("cost") / COST_SCALE)
-        .select("doc_id", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+def _build_order(
+    model: NgramModel, corpus: DataFrame, settings: NgramSettings, keep: Store
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Write the tries of the highest order. Returns their loads, and the next order's heavy contexts with counts."""
+    n_shards = len(model.layouts[-1].loads)
+    route = Route(model.shards_of, n_shards, sum_by_key, settings.fan_out)
+    counted = route.send(corpus.select("lengths", "learnt", "tokens"), partial(_learnt_grams, model.order))
+    by_shard = counted.repartitionById(n_shards, F.col("address").cast("int")).sortWithinPartitions("address")
+    built = keep(map_batches(by_shard, partial(_merge_shards, model, settings), _BUILT))
+
+    report, sizes = built.drop("parcel").toArrow(), np.zeros((2, n_shards), np.int64)
+    sizes[:, report["address"].to_numpy()] = report["tokens"].to_numpy(), report["kinds"].to_numpy()
+    waiting = built.where("parcel IS NOT NULL").select("address", "parcel")
+    n_waiting = max(n_shards - int(model.layouts[-1].division[-1]), 1)
+    waiting = waiting.repartitionById(n_waiting, F.col("address").cast("int"))
+    keep(map_batches(waiting, partial(_finish_heavy_shards, model, settings, sizes), "shard long"))
+    heavy, counts = (report[name].combine_chunks().flatten().to_numpy() for name in ("heavy_hashes", "heavy_counts"))
+    return sizes[0], heavy.view(np.uint64), counts
+
+
+def _scores(model: NgramModel, corpus: DataFrame, fan_out: int, keep: Store) -> DataFrame:
+    sizes = running_totals(corpus.select("block", F.size("lengths").alias("n")), [], ["block"], ["n"])
+    firsts = keep(sizes.selectExpr("block", "n_so_far - n AS first_number", "n_total"))
+    numbered = lookup(corpus, firsts.drop("n_total"), ["block"], spread_by=["block"])
+    n_addresses = (firsts.agg(F.max("n_total")).first()[0] or 0) // _DOCUMENTS_PER_ADDRESS + 1
+
+    there = Route(model.shards_of, len(model.layouts[-1].loads), _by_context, fan_out)
+    back = Route(lambda table: table[0].astype(np.int64) // _DOCUMENTS_PER_ADDRESS, n_addresses, sum_by_key, fan_out)
+    questions = there.send(numbered.select("first_number", "lengths", "tokens"), partial(_questions, model.order))
+    answers = back.send(parcels.side_by_side(questions), partial(_answers, model))
+    costs = map_batches(parcels.side_by_side(answers), _sum_answers, "number long, cost long")
+
+    columns = {"doc_ids": "doc_id", "learnt": "learnt", "lengths": "n_tokens", "known": "n_known"}
+    documents = numbered.select("first_number", F.posexplode(F.arrays_zip(*columns, "base_scores"))).select(
+        (F.col("first_number") + F.col("pos")).alias("number"),
+        *[F.col(f"col.{name}").alias(alias) for name, alias in columns.items()],
+        F.lit(model.unigrams.token_count).cast("bigint").alias("train_tokens"),
+        F.col("col.base_scores").alias("base_score"),
     )
+    scores = costs.groupBy("number").agg((-F.sum("cost") / COST_SCALE).alias("score"))
+    return documents.join(scores.hint("merge"), "number").drop("number")
 
 
 def _block_grams(batches: Batches, order: int) -> Iterator[tuple[dict[str, pa.Scalar], np.ndarray, np.ndarray]]:
@@ -200,111 +262,79 @@ def _block_grams(batches: Batches, order: int) -> Iterator[tuple[dict[str, pa.Sc
             yield row, lengths, grams
 
 
-def _count(model: NgramModel, batches: Batches) -> Iterator[list]:
-    for row, lengths, grams in _block_grams(batches, model.order):
+def _learnt_grams(order: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Each block's n-grams to learn from, with a count of one."""
+    for row, lengths, grams in _block_grams(batches, order):
         grams = grams.compress(np.repeat(np.asarray(row["learnt"].values), lengths), axis=1)
-        counted = ((shard, _merge([np.vstack([own, np.ones_like(own[0])])])) for shard, own in _by_shard(model, grams))
-        yield _address(row["block"].as_py(), counted)
+        yield with_row(grams, np.ones_like(grams[0]))
 
 
-def _ask(model: NgramModel, batches: Batches) -> Iterator[list]:
-    for row, lengths, grams in _block_grams(batches, model.order):
-        table = np.vstack([grams, np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))).repeat(lengths)])
-        by_context = ((shard, own.take(_sorting_order(own[:-2]), axis=1)) for shard, own in _by_shard(model, table))
-        yield _address(row["block"].as_py(), by_context)
-
-
-def _by_shard(model: NgramModel, table: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard's columns of a table whose first rows are n-grams."""
-    shards = model.shards_of(table[: model.order])
-    order, bounds = _sorting_order(shards[None]), bounds_of(np.bincount(shards))
-    for shard in np.flatnonzero(np.diff(bounds)).tolist():
-        yield shard, table.take(order[bounds[shard] : bounds[shard + 1]], axis=1)
-
-
-def _address(block: int, tables: Iterable[tuple[int, np.ndarray]]) -> list:
-    """A row with a parcel for each shard and its table."""
-    compressor = zstandard.ZstdCompressor(1)
-    parcels = {shard: pack(table, compressor) for shard, table in tables}
-    return [list(parcels), [block] * len(parcels), list(parcels.values())]
-
-
-def _build_tries(model: NgramModel, settings: NgramSettings, batches: Batches) -> Iterator[list]:
-    """Smooth each shard's counts against the finished lower orders, and write its file."""
-    for shard, parcels in _parcels_by(batches, "shard"):
+def _merge_shards(model: NgramModel, settings: NgramSettings, batches: Batches) -> Iterator[list]:
+    """Sum each shard's counts and write its file. That of a heavy context needs the others' sums, and is handed on."""
+    for shard, received in parcels.by_address(batches):
         tables, waiting = [], 0
-        for table in parcels:
+        for table in received:
             tables.append(table)
             waiting += table.shape[1]
             if waiting > max(settings.shard_tokens, tables[0].shape[1]):
-                tables, waiting = [_merge(tables)], 0
-        tables = _merge(tables)
-        grams, counts = tables[:-1], tables[-1]
-
-        contexts = run_starts(*grams[:-1])
-        successors = np.diff(contexts, append=len(counts))
-        totals = np.add.reduceat(counts, contexts, dtype=np.int64) + settings.strength
-        backoffs = (settings.strength + settings.discount * successors) / totals
-        probabilities = 10 ** (model.costs(model.open_tries(shard), grams) / -COST_SCALE)
-        probabilities *= backoffs.repeat(successors)
-        probabilities += (counts - settings.discount) / totals.repeat(successors)
-        probabilities, backoffs = quantize(probabilities), quantize(backoffs)
-        write_trie(model.trie_path(model.order, shard), grams, probabilities, backoffs)
-        yield [[shard], [int(counts.sum())]]
-
-
-def _answer(model: NgramModel, batches: Batches) -> Iterator[list]:
-    """For each parcel of questions, the summed cost of each document in it."""
-    for batch in small_batches(batches, _QUESTION_BYTES_AT_ONCE, "parcel"):
-        answers, compressor = [], zstandard.ZstdCompressor(1)
-        for shard, parcels in _parcels_by([batch], "shard"):
-            tables = list(parcels)
-            grams = np.hstack(tables)[:-1]
-            order, costs = _sorting_order(grams[:-1]), np.empty(grams.shape[1])
-            costs[order] = model.costs(model.open_tries(shard), grams.take(order, axis=1))
-            for table, own in zip(tables, np.split(costs, np.cumsum([table.shape[1] for table in tables]))):
-                documents = np.flatnonzero(np.bincount(table[-1]))
-                sums = np.bincount(table[-1], own)[documents].astype(np.int64)
-                answers.append(pack(np.vstack([np.diff(documents, prepend=0), sums]), compressor))
-        yield [batch["block"], answers]
+                tables, waiting = [sum_by_key(np.hstack(tables))], 0
+        table, is_heavy = sum_by_key(np.hstack(tables)), shard >= model.layouts[-1].division[-1]
+        if not is_heavy:
+            _write_shard(model, settings, shard, table)
+        frequent = table.compress(table[-1] > settings.shard_tokens, axis=1)
+        as_contexts = _context_hashes(np.roll(frequent[:-1], 1, axis=0)).view(np.int64)
+        row = shard, int(table[-1].sum()), table.shape[1], as_contexts.tolist(), frequent[-1].tolist()
+        yield [[value] for value in (*row, pack(table) if is_heavy else None)]
+
+
+def _finish_heavy_shards(model: NgramModel, settings: NgramSettings, sizes: np.ndarray, batches: Batches) -> Iterator:
+    for shard, (table,) in parcels.by_address(batches):
+        elsewhere = sizes[:, model.layouts[-1].siblings(shard)].sum(axis=1) - sizes[:, shard]
+        _write_shard(model, settings, shard, table, *elsewhere)
+        yield [[shard]]
+
+
+def _write_shard(
+    model: NgramModel, settings: NgramSettings, shard: int, table: np.ndarray, more_tokens: int = 0, more_kinds: int = 0
+) -> None:
+    """Smooth counts against the finished lower orders. A heavy context has more tokens and successors elsewhere."""
+    grams, counts = table[:-1], table[-1]
+    contexts = run_starts(*grams[:-1])
+    successors = np.diff(contexts, append=len(counts))
+    totals = np.add.reduceat(counts, contexts, dtype=np.int64) + more_tokens + settings.strength
+    backoffs = (settings.strength + settings.discount * (successors + more_kinds)) / totals
+    probabilities = 10 ** (model.shorter_costs(grams) / -COST_SCALE)
+    probabilities *= backoffs.repeat(successors)
+    probabilities += (counts - settings.discount) / totals.repeat(successors)
+    write_trie(model.trie_path(shard), grams, quantize(probabilities), quantize(backoffs))
+
+
+def _questions(order: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Each block's n-grams, with the number of their document."""
+    for row, lengths, grams in _block_grams(batches, order):
+        yield with_row(grams, (row["first_number"].as_py() + np.arange(len(lengths))).repeat(lengths))
+
+
+def _answers(model: NgramModel, batches: Batches) -> Iterator[np.ndarray]:
+    """The summed cost of each document in some questions."""
+    for table in map(_by_context, parcels.pooled(batches)):
+        documents = pa.array(table[-1]).dictionary_encode()
+        sums = np.bincount(documents.indices.to_numpy(), model.costs(table[:-1]))
+        yield with_row(documents.dictionary.to_numpy(), sums.astype(np.int64))
 
 
 def _sum_answers(batches: Batches) -> Iterator[list]:
-    for block, parcels in _parcels_by(batches, "block"):
-        documents, sums = zip(*[(steps.cumsum(dtype=np.int64), sums) for steps, sums in parcels])
-        yield [[block], one_list(np.bincount(np.concatenate(documents), np.concatenate(sums)).astype(np.int64))]
+    return (list(sum_by_key(table)) for table in parcels.pooled(batches))
 
 
-def _parcels_by(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    """From rows sorted by ``key``, each of its values with its parcels, which are unpacked as they are read."""
-    rows = itertools.chain.from_iterable(zip(batch[key].to_pylist(), batch["parcel"]) for batch in batches)
-    for value, group in itertools.groupby(rows, lambda row: row[0]):
-        yield value, (unpack(parcel.as_py()) for _, parcel in group)
+def _by_context(questions: np.ndarray) -> np.ndarray:
+    return questions.take(sorting_order(questions[:-2]), axis=1)
 
 
-def _merge(tables: list[np.ndarray]) -> np.ndarray:
-    """From n-grams with their counts as last row, each distinct one with its total, sorted."""
-    table = np.hstack(tables)
-    table = table.take(_sorting_order(table[:-1]), axis=1)
-    firsts = run_starts(*table[:-1])
-    totals = np.add.reduceat(table[-1], firsts, dtype=np.uint64)
-    return np.vstack([table[:-1].take(firsts, axis=1), totals.astype(np.min_scalar_type(totals.max()))])
+def _context_hashes(contexts: np.ndarray) -> np.ndarray:
+    return reduce(combine_hashes, contexts.astype(np.uint64), np.ones(contexts.shape[1], np.uint64))
 
 
-def _sorting_order(rows: np.ndarray) -> np.ndarray:
-    """A stable order by the first row, then the second, and so on.
-
-    Plain numbers sort far faster than indices do, so each pass packs the position and as many rows as fit into one.
-    """
-    places, order = np.arange(rows.shape[1]), None
-    place_bits, pending = len(places).bit_length(), [(row, int(row.max(initial=0)).bit_length()) for row in rows]
-    while pending:
-        keys, used = places.astype(np.uint64), place_bits
-        while pending and (used == place_bits or used + pending[-1][1] <= 64):
-            row, bits = pending.pop()
-            keys |= (row if order is None else row[order]).astype(np.uint64) << np.uint64(used)
-            used += bits
-        keys.sort()
-        moved = keys.view(np.int64) & 2**place_bits - 1
-        order = moved if order is None else order[moved]
-    return order
+def _deal(hashes: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """By each hash, one of the numbers from its owner's bound up to the next."""
+    return bounds[owners] + ((hashes >> np.uint64(33)).view(np.int64) * np.diff(bounds)[owners] >> 31)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fareguard.llm import elias_fano, jobs, jobs_sql
 from fareguard.llm.language_model import NgramModel, NgramSettings, train_and_score, train_model
 from fareguard.llm.ngram_trie import COST_SCALE, NgramTrie, cost_of, quantize, write_trie
+from fareguard.llm.parcels import Route
 from fareguard.llm.word_ids import pack, unpack
 from tests.llm.corpora import LOWER_ASCII, frame, odd_documents, prose, sql_rows, words, write_table
 from tests.support import assert_same_rows
@@ -106,6 +107,28 @@ def test_odd_documents_score_as_under_a_plain_model(spark, tmp_path):
     assert_same_rows(scores.drop("perplexity").collect(), expected)
 
 
+def test_a_word_in_a_third_of_all_places_is_spread_out_and_relays_change_no_score(spark, tmp_path):
+    texts = [" ".join(f"of the {word}" for word in prose(number, 60).split()) for number in range(60)] + ["x"] * 400
+    options = NgramSettings(shard_tokens=300, block_bytes=5000, fan_out=5)
+    scores = train_and_score(frame(spark, tmp_path, list(enumerate(texts))), F.lit(True), f"{tmp_path}/model", options)
+    plain = PlainModel(texts, options)
+    assert_same_rows(scores.collect(), [(doc_id, True, *plain.row(text)) for doc_id, text in enumerate(texts)])
+
+    model = NgramModel.load(spark, f"{tmp_path}/model")
+    ids = dict(spark.read.parquet(f"{tmp_path}/model/vocabulary").select("word", "id").collect())
+    trigrams = np.array([[ids["the"], ids["of"], word] for word in ids.values()]).T
+    assert len(set(model.shards_of(trigrams))) == 3600 // 300
+    assert len(set(replace(model, layouts=model.layouts[:1]).shards_of(trigrams[[0, 2]]))) == 3600 // 300
+
+
+def test_parcels_do_not_grow_with_tables_times_addresses(spark):
+    route = Route(lambda table: table[0], 500, lambda table: table, fan_out=8)
+    sent = route.send(spark.range(4, numPartitions=4), lambda _: [np.arange(500, dtype=np.uint16)[None]] * 50).collect()
+    assert sorted((address, unpack(parcel).tolist()) for address, parcel in sent) == [
+        (address, [[address] * 200]) for address in range(500)
+    ]
+
+
 def test_a_saved_model_of_higher_order_prefers_the_word_order_it_learnt(spark, tmp_path):
     options = replace(NgramSettings(), order=4, strength=1.0)
     texts = [" ".join(prose(phrase % 9, 6) for phrase in range(n, n * n + 20, n)) for n in range(1, 30)]
@@ -121,7 +144,7 @@ def test_a_saved_model_of_higher_order_prefers_the_word_order_it_learnt(spark, t
     everything = np.arange(model.unigrams.unknown_id + 1)
     for context in ([0, 1, 2], [5, 5, 5]):
         grams = np.vstack([*(np.full_like(everything, word) for word in context), everything])
-        costs = model.costs(model.open_tries(model.shards_of(grams)[0]), grams)
+        costs = model.costs(grams)
         assert (10 ** (costs / -COST_SCALE)).sum() == pytest.approx(1, abs=0.03)
 
 
