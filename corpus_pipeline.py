@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents``, ``labels`` and
 ``benchmark`` tables. All but the last return the columns of ``docs``, whatever these are, and no rows for no rows.
+Every stage works on whole texts, and a task needs memory for the longest that it meets.
 """
 
 from __future__ import annotations
@@ -14,39 +15,54 @@ from fareguard.llm.documents import read
 from fareguard.llm.jobs import PACKING_TOKENIZER
 from fareguard.llm.line_dedup import deduplicate_lines
 from fareguard.llm.packing import pack_documents
-from fareguard.llm.quality import fit_quality_model, rule_statistics
+from fareguard.llm.quality import MIN_WORDS, drop_low_quality
 from fareguard.llm.simhash import drop_near_duplicates
 from fareguard.llm.storage import scratch_tables, store
 from fareguard.llm.tokenizing import DocumentTokenizer, tokenizer_file
 
+# A document of which more than this share was copied is a near copy, and what is left of it are only its edits.
+MAX_COPIED_SHARE = 0.8
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and anomalous documents, and with them null and empty ones. Equal rows fare alike."""
-    with scratch_tables(spark) as keep:
-        return fit_quality_model(keep(rule_statistics(docs)), read(spark, sf_dir, "labels")).filter(docs)
+    """Drop short, repetitive and anomalous documents, and with them null and empty ones.
+
+    Equal rows fare alike, and no text is anomalous for its length alone.
+    """
+    return drop_low_quality(docs, read(spark, sf_dir, "labels"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks of lines that an earlier document holds, and drop documents that lose every word by it.
+    """Delete blocks of lines that an earlier document holds, and drop the stubs and remains of copies that this leaves.
 
-    Null and empty texts pass, equal rows fare alike, and ``n_chars`` is brought up to date.
+    Null and empty texts pass, long ones are aligned in sections, equal rows fare alike, and ``n_chars`` is updated.
     """
-    kept, kind = deduplicate_lines(docs), dict(docs.dtypes).get("n_chars")
+    kept = deduplicate_lines(docs, min_words=MIN_WORDS, max_lost_share=MAX_COPIED_SHARE)
+    kind = dict(docs.dtypes).get("n_chars")
     return kept.withColumn("n_chars", F.length("text").cast(kind)) if kind in ("int", "bigint") else kept
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the earliest, of each group of SimHash near duplicates. Null and empty texts form one group."""
+    """Keep one row, the earliest, of each group of SimHash near duplicates.
+
+    Null and empty texts form one group, and every shingle of a long text counts.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark. Null and empty texts pass, and equal rows fare alike."""
+    """Drop documents that hold a passage of the benchmark, anywhere in a text of any length.
+
+    Null and empty texts pass, and equal rows fare alike.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048, a result row per piece. A null or empty text is its end id."""
+    """Place every row's tokens in sequences of 2,048, a result row per piece.
+
+    A null or empty text is its end id, a longer text than a sequence is cut, and repeated rows are packed each.
+    """
     return pack_documents(docs, DocumentTokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)))
 
 

@@ -20,6 +20,7 @@ def side_by_side(function, items):
 
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     clean, question = {number: prose(number, 200, 20) for number in range(200)}, prose("question", 40)
+    clean[200] = prose("long lines", 800, 80)
     planted = {
         300: "too short",
         301: prose(301, 200).upper().replace(" ", " | "),
@@ -27,6 +28,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         303: f"{clean[2]}\n{prose(303, 100, 20)}",
         304: clean[3].replace("\n", " "),
         305: f"{prose(305, 160, 20)} {question}",
+        306: f"Edited {clean[200]}",
+        307: "\n".join([*clean[4].split("\n")[:2], prose(307, 40)]),
     }
     write_table(tmp_path, "labels", [*((number, 1, 0) for number in clean), (301, 0, 0)])
     write_table(tmp_path, "benchmark", [(1, question)])
@@ -34,7 +37,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
 
     docs = read(spark, folder, "documents").withColumn("n_chars", F.length("text").cast("bigint"))
     columns, left = docs.dtypes, clean.keys() | planted.keys()
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{300, 301}, {302}, {304}, {305}]):
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{300, 301}, {302, 306, 307}, {304}, {305}]):
         docs, left = store(stage(spark, docs, folder)), left - dropped
         assert docs.dtypes == columns and sorted(row.doc_id for row in docs.collect()) == sorted(left)
     assert docs.where("n_chars != length(text)").isEmpty()
