@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareguard.functions.text import matches
 from fareguard.functions.values import constant, finite, non_empty
-from fareguard.sources import files, json_objects
+from fareguard.sources import files, json_objects, nested_json
 from fareguard.sources.any_csv import profile_fields, split_lines
+from fareguard.sources.csv_records import read_records
+from fareguard.sources.csv_tables import read_csv_table
 from fareguard.sources.output import Output
 from fareguard.sources.schemas import ddl
 from fareguard.sources.tables import locate_table, read_table
@@ -17,6 +20,17 @@ from fareguard.sources.tables import locate_table, read_table
 MAX_COLUMNS = 20_000
 
 
+def load_any_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str = "") -> DataFrame:
+    """Load CSV with any header as a typed table of numbered records, in parallel even where values hold line breaks.
+
+    ``data_dir`` is the path of the file or folder. ``schema`` declares types, as in ``zip string, amount double``, and
+    the other columns' are inferred. Writes ``records``, and those with more fields than the header to ``quarantine``.
+    """
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)} if schema else None
+    records, too_long = read_csv_table(spark, str(data_dir), declared)
+    return Output(spark, output_dir).write_all(records=records, quarantine=too_long)["records"]
+
+
 def profile_any_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
@@ -28,7 +42,7 @@ def profile_any_csv(
     odd value does not hide them. With ``multi_line``, values may hold line breaks and stray quotes count as text.
     """
     if multi_line:
-        header, records = _parse_records(spark, locate_table(spark, data_dir, "booking_lines"))
+        header, records = read_records(spark, locate_table(spark, data_dir, "booking_lines"))
     else:
         records = split_lines(read_table(spark, data_dir, "booking_lines"))
         header = records.where("fields IS NOT NULL").agg(F.min_by("fields", "line_id")).first()[0] or []
@@ -65,14 +79,36 @@ def convert_any_json_lines(spark: SparkSession, data_dir: str, output_dir: str |
     return _read_cells(spark, folder)
 
 
-def _parse_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header and all records by Spark's own parser. One column more than the header shows the too long ones."""
-    header = [name or "" for name in files.read_csv(spark, path, header=False, multiLine=True).first() or []]
-    schema = ddl({f"c{place}": "string" for place in range(len(header) + 1)})
-    parsed = files.read_csv(spark, path, schema, header=False, multiLine=True)
-    *declared, surplus = parsed.columns
-    fields = F.array_compact(F.array(*[F.coalesce(name, F.lit("")) for name in declared], surplus))
-    return header, parsed.select(F.to_csv(F.struct("*")).alias("raw_line"), fields.alias("fields"))
+def flatten_nested_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load JSON Lines with unknown, nested fields as typed data, and give every value at any depth with its path.
+
+    ``data_dir`` is as for :func:`convert_any_json_lines`. Writes the objects to ``records``, in a variant column that
+    keeps every nested value's type, and the lines that are not one object to ``quarantine``.
+    """
+    return nested_json.flatten(_load_records(data_dir, Output(spark, output_dir)), "line_id")
+
+
+def profile_nested_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the values of each type at each path of nested JSON Lines, to see what a schema for them must allow.
+
+    A step that is a number, as positions in arrays are, is written ``*``. Writes ``records`` and ``quarantine`` as
+    :func:`flatten_nested_json` does, and the struct type that all records fit to ``schema.txt``.
+    """
+    output = Output(spark, output_dir)
+    records = _load_records(data_dir, output)
+    files.write_bytes(spark, output.path("schema.txt"), nested_json.common_schema(records).encode())
+    path, number = F.regexp_replace("path", r"/[0-9]+(?=/|\z)", "/*"), F.coalesce("double_value", "bigint_value")
+    return (
+        nested_json.flatten(records, "line_id")
+        .groupBy(path.alias("path"), "value_type")
+        .agg(F.count("*").alias("n"), F.min(number).alias("min_value"), F.max(number).alias("max_value"))
+    )
+
+
+def _load_records(data_dir: str, output: Output) -> DataFrame:
+    lines = nested_json.with_record(read_table(output.spark, data_dir, "card_txn_lines"), "raw_line")
+    records, others = lines.where("record IS NOT NULL"), lines.where("record IS NULL")
+    return output.write_all(records=records.drop("raw_line"), quarantine=others.drop("record"))["records"]
 
 
 def _read_cells(spark: SparkSession, folder: str) -> DataFrame:

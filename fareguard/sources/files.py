@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
 from contextlib import closing
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareguard.operators.columns import union_all
-
 ORIGIN = "_origin"
 
 # The session setting that says whether CSV values may hold line breaks. Left unset, batch jobs look for themselves.
 QUOTED_BREAKS_SETTING = "spark.fareguard.csv.multiLine"
 
-# CSV with line breaks inside values cannot be split, so its files are kept small enough for one task each.
+# Spark's own reader cannot split CSV with line breaks inside values, so files are kept small enough for one task each.
 CSV_ROWS_PER_FILE = 1_000_000
 
 # Inner quotes are doubled and nothing else is special. Spark's defaults would eat backslashes and NUL characters.
@@ -117,27 +112,6 @@ def read_written_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame
     return read_csv(spark, folder, schema, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
 
 
-def read_any_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    """Read CSV files as text columns, :func:`with_origin`.
-
-    Only a file that has line breaks inside values must be read by one task; all others are split between many.
-    """
-    whole = with_quoted_breaks(spark, path)
-    splittable = sorted(set(_file_paths(spark.read.text(path).inputFiles())) - set(whole)) if whole else path
-    groups = [(paths, multi_line) for paths, multi_line in ((splittable, False), (whole, True)) if paths]
-    return union_all(with_origin(read_csv(spark, paths, multiLine=flag, **options)) for paths, flag in groups)
-
-
-def with_quoted_breaks(spark: SparkSession, path: str) -> list[str]:
-    """The CSV files in which a line ends inside quotes. Finding them takes a scan, unless the session says."""
-    lines, promised = spark.read.text(path), spark.conf.get(QUOTED_BREAKS_SETTING, None)
-    if promised is not None:
-        return _file_paths(lines.inputFiles()) if promised.lower() == "true" else []
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    found = lines.where(quotes % 2 == 1).select("_metadata.file_path").distinct()
-    return _file_paths(name for (name,) in found.collect())
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``raw_line``, :func:`with_origin`."""
     return with_origin(spark.read.text(path)).withColumnRenamed("value", "raw_line")
@@ -146,8 +120,3 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def with_origin(scan: DataFrame) -> DataFrame:
     """Add the column ``ORIGIN`` to a file scan: the row's file, and where the split that holds it begins."""
     return scan.select("*", F.struct("_metadata.file_path", "_metadata.file_block_start").alias(ORIGIN))
-
-
-def _file_paths(uris: Iterable[str]) -> list[str]:
-    """Spark's URIs of files as paths that its readers accept, in one spelling."""
-    return sorted(re.sub(r"[\\*?{}[\]]", r"\\\g<0>", unquote(uri.replace(":///", ":/", 1))) for uri in uris)

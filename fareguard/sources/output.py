@@ -14,7 +14,7 @@ class Output:
     """A job's output folder. Each result has its own named subfolder, which a rerun replaces."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = spark
+        self.spark, self.is_named = spark, bool(folder)
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark)
         if not folder:
             logging.getLogger(__name__).info("No output folder was given; writing to %s", self.folder)

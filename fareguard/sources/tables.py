@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from fareguard.functions.values import computed_once
 from fareguard.operators.ordering import number_in_file_order
 from fareguard.sources import files, json_objects
+from fareguard.sources.csv_tables import ROW_NUMBER, convert_text, read_csv_as_text, read_csv_table
 from fareguard.sources.files import STANDARD_QUOTING
 from fareguard.sources.schemas import COLUMN_ALIASES, RAW_LINES, TABLES, Fields, ddl, spelling
 from fareguard.workspace import materialize, new_folder
@@ -55,18 +56,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if fields == RAW_LINES:
         return conform(files.read_lines(spark, path), fields)
     if path.endswith(".csv"):
-        return conform(files.read_any_csv(spark, path, enforceSchema=False), fields)
+        return conform(read_csv_as_text(spark, path), fields)
     return conform(_read_json_table(spark, path, table), fields)
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with whatever columns it has. The types of CSV and JSON are inferred from all their values."""
+def read_as_stored(spark: SparkSession, data_dir: str, table: str, key: str = ROW_NUMBER) -> DataFrame:
+    """Read a table with whatever columns it has. The types of CSV and JSON are inferred from all their values.
+
+    If it has no column ``key``, its rows are numbered from 1 under that name, by file name and place in the file.
+    """
     path = locate_table(spark, data_dir, table)
-    if path.endswith(".parquet"):
-        return spark.read.parquet(path)
     if path.endswith(".csv"):
-        return files.read_csv(spark, path, inferSchema=True, multiLine=bool(files.with_quoted_breaks(spark, path)))
-    return spark.read.json(path, mode="FAILFAST")
+        numbered, too_long = read_csv_table(spark, path)
+        _set_aside(too_long, path, table, "have more fields than the header")
+        own = numbered.drop(ROW_NUMBER)
+        return own if spelling(key) in map(spelling, own.columns) else numbered.withColumnRenamed(ROW_NUMBER, key)
+    own = spark.read.parquet(path) if path.endswith(".parquet") else spark.read.json(path, mode="FAILFAST")
+    if spelling(key) in map(spelling, own.columns):
+        return own
+    return number_in_file_order(files.with_origin(own), files.ORIGIN, key).withColumn(key, F.col(key) + 1)
 
 
 def read_for_training(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -117,6 +125,8 @@ def conform(rows: DataFrame, fields: Fields) -> DataFrame:
     typed = [_convert(rows[source[0]], source[1], fields[name]).alias(name) for name, source in found.items() if source]
     if found[identifier]:
         return rows.select(typed)
+    if files.ORIGIN not in rows.columns:
+        return rows.select((F.col(ROW_NUMBER) - 1).alias(identifier), *typed)
     return number_in_file_order(rows.select(*typed, files.ORIGIN), files.ORIGIN, identifier).select(*fields)
 
 
@@ -133,14 +143,20 @@ def _read_json_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The declared fields that occur, as text. One pass sets the unreadable lines aside and sees which these are."""
     lines, seen = _decode_json(files.read_lines(spark, path)), Observation()
     occurs = [F.bool_or(_json_place(name) > 0).alias(name) for name in TABLES[table]]
-    quarantine = f"{spark.conf.get(QUARANTINE_SETTING, None) or new_folder(spark)}/{table}"
-    _unreadable(lines.observe(seen, *occurs)).write.parquet(quarantine, mode="overwrite")
-    if unreadable := spark.read.parquet(quarantine).count():
-        logging.getLogger(__name__).warning("%d lines of %s are no JSON object; see %s", unreadable, path, quarantine)
+    _set_aside(_unreadable(lines.observe(seen, *occurs)), path, table, "are no JSON object")
     values = [_json_value(name).alias(name) for name in TABLES[table] if seen.get[name] is not False]
     return lines.where("members IS NOT NULL").select(*values, files.ORIGIN)
 
 
+def _set_aside(lines: DataFrame, path: str, table: str, fault: str) -> None:
+    """Write faulty lines to the quarantine, and warn if there are any."""
+    spark = lines.sparkSession
+    quarantine = f"{spark.conf.get(QUARANTINE_SETTING, None) or new_folder(spark)}/{table}"
+    lines.write.parquet(quarantine, mode="overwrite")
+    if count := spark.read.parquet(quarantine).count():
+        logging.getLogger(__name__).warning("%d lines of %s %s; see %s", count, path, fault, quarantine)
+
+
 def _decode_json(lines: DataFrame) -> DataFrame:
     spellings = F.transform(json_objects.all_members()["key"], lambda key: F.lower(F.replace(key, F.lit("_"))))
     return json_objects.with_members(lines, "raw_line").withColumn("spellings", computed_once(spellings))
@@ -166,7 +182,4 @@ def _spellings(name: str) -> list[str]:
 
 
 def _convert(column: Column, stored_type: str, declared_type: str) -> Column:
-    if stored_type == "string" and declared_type in ("int", "bigint"):
-        # Tools without nullable integers export a column with gaps as 1.0, 2.0 and so on.
-        column = F.regexp_replace(column, r"\.0+\z", "")
-    return column.try_cast(declared_type)
+    return convert_text(column, declared_type) if stored_type == "string" else column.try_cast(declared_type)

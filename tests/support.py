@@ -3,7 +3,7 @@
 import io
 import math
 import os
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -77,6 +77,12 @@ def pairwise_auc(scored):
     return (np.sign(margins).mean() + 1) / 2
 
 
+def average_precision(scored):
+    """The mean, over the positives among (score, label) pairs, of the precision from their score upwards."""
+    scores, labels = np.array(list(scored)).T
+    return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
+
+
 def plan_of(rows, mode="simple"):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
@@ -84,6 +90,16 @@ def plan_of(rows, mode="simple"):
     return text.getvalue()
 
 
+@contextmanager
+def setting(spark, name, value):
+    """Change a setting of the session for the length of a ``with`` block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def _sort_key(row):
     return [f"{value + 0.0:.5e}" if isinstance(value, float) else repr(value) for value in row]
 

@@ -2,7 +2,6 @@
 
 import json
 import random
-from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -17,9 +16,10 @@ from fareguard.plans.booking_loads import booking_study, load_booking_csv
 from fareguard.plans.feed import convert_feed_to_csv, feed_column_types
 from fareguard.plans.transactions import clean_card_txns, explore_card_txns, explore_pca_txns
 from fareguard.sources import files, json_objects
+from fareguard.sources.csv_tables import read_csv_as_text
 from fareguard.sources.schemas import TRANSACTION_FIELDS
 from fareguard.sources.tables import QUARANTINE_SETTING, read_table
-from tests.support import add_rows, assert_same_rows
+from tests.support import add_rows, assert_same_rows, setting
 
 
 def strict_object(text):
@@ -148,15 +148,6 @@ def test_json_lines_with_camel_case_keys_are_read_as_a_table(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path), "price_plans").collect(), [(4, "suv", 1.0, None, 55.5)])
 
 
-@contextmanager
-def setting(spark, name, value):
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 def test_bad_lines_of_a_json_table_are_set_aside(spark, tmp_path):
     plan = json.dumps({"category_grouped": "suv", "score": 1, "elasticity": None, "nominal_price": 55})
     (tmp_path / "price_plans.jsonl").write_text(f"{plan}\n{plan[:20]}\n\n[{plan}]\n{plan}\n")
@@ -169,15 +160,15 @@ def test_bad_lines_of_a_json_table_are_set_aside(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "5000"])
-def test_csv_is_split_where_it_can_be_and_numbered_the_same_at_any_parallelism(spark, tmp_path, split_bytes):
+def test_csv_is_split_and_numbered_the_same_at_any_parallelism(spark, tmp_path, split_bytes):
     folder, header = tmp_path / "price_plans.csv", "category_grouped,score,elasticity,nominal_price\n"
     folder.mkdir()
     (folder / "a [1].csv").write_text(header + "".join(f'"a ""b""",{number},1,1\n' for number in range(3000)))
     (folder / "b 50%.csv").write_text(header + "".join(f'"two\nlines",{number},1,1\n' for number in range(3000, 4000)))
     with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
-        splits = files.read_any_csv(spark, str(folder)).select(files.ORIGIN).distinct().count()
+        splits = read_csv_as_text(spark, f"{folder}/a*").select(files.ORIGIN).distinct().count()
         plans = read_table(spark, str(tmp_path), "price_plans").collect()
-    assert splits > 10 if split_bytes == "5000" else splits == 2
+    assert splits > 10 if split_bytes == "5000" else splits == 1
     assert sorted(row[:3] for row in plans) == [(n, 'a "b"' if n < 3000 else "two\nlines", n) for n in range(4000)]
 
 
