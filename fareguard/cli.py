@@ -75,13 +75,13 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | Non
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     kind = next(iter(typing.get_args(hint)), hint)
+    count = "+" if typing.get_origin(hint) is Sequence else None
     if default is parameter.empty:
-        command.add_argument(flag, type=kind, required=True)
+        command.add_argument(flag, type=kind, nargs=count, required=True)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif is_dataclass(default):
         note = f"a JSON object with changes to {default}"
         command.add_argument(flag, type=lambda text: replace(default, **json.loads(text)), default=default, help=note)
     elif kind in (int, float, str):
-        count = "+" if typing.get_origin(hint) is Sequence else None
         command.add_argument(flag, type=kind, nargs=count, default=default, help="default: %(default)s")

@@ -43,6 +43,13 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def binary_label(label: Column) -> Column:
+    """1 for true or one and 0 for false or zero, as a flag, a number or text; null for anything else."""
+    text = F.lower(label.cast("string"))
+    number = text.try_cast("double")
+    return F.when((text == "true") | (number == 1), 1).when((text == "false") | (number == 0), 0)
+
+
 def total(number: Column | str) -> Column:
     """A sum that is 0 rather than null without values."""
     return F.coalesce(F.sum(number), F.lit(0))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from fareguard.learning.indicators import Indicators
-from fareguard.learning.stages import FillMissing, Logarithm, QuantileBins, Select, Standardize
+from fareguard.learning.category_rates import CategoryRates
+from fareguard.learning.indicators import Indicators, stack_indicators
+from fareguard.learning.stages import ColumnParams, FillMissing, Logarithm, QuantileBins, Select, Standardize
+from fareguard.learning.tree_inputs import TreeInputs
 from fareguard.operators.columns import columns_of_type, drop_columns
 from fareguard.operators.transactions import MONEY
 from fareguard.sources.schemas import COMPONENTS
@@ -37,13 +39,15 @@ CARD_INDICATORS = [
 class FeatureSet:
     """How a table's columns enter a model. Columns that are not named, such as the label, stay out of it.
 
-    The vector holds the four groups in this order. ``logged`` and ``standardized`` map inputs to output names.
+    The vector holds the five groups in this order. ``logged`` and ``standardized`` map inputs to output names.
+    ``rated`` are categories with too many values for indicators, which enter by their rate of positives.
     """
 
     indicators: Sequence[str] = ()
     logged: Mapping[str, str] = field(default_factory=dict)
     standardized: Mapping[str, str] = field(default_factory=dict)
     unchanged: Sequence[str] = ()
+    rated: Sequence[str] = ()
 
     @classmethod
     def by_type(
@@ -65,31 +69,57 @@ class FeatureSet:
             logged={name: output for name, output in self.logged.items() if name not in names},
             standardized={name: output for name, output in self.standardized.items() if name not in names},
             unchanged=[name for name in self.unchanged if name not in names],
+            rated=[name for name in self.rated if name not in names],
         )
 
+    def rating_wide_categories(self, rows: DataFrame, max_values: int) -> FeatureSet:
+        """The same features, with rates in place of the indicators of any column that has more values in ``rows``."""
+        if not self.indicators:
+            return self
+        sizes = dict(stack_indicators(rows, list(self.indicators)).distinct().groupBy("block").count().collect())
+        wide = [name for block, name in enumerate(self.indicators) if sizes.get(block, 0) > max_values]
+        return replace(self.without(wide), rated=[*self.rated, *wide])
+
     @property
     def numbers(self) -> list[str]:
         """The columns that follow the indicators in the vector."""
-        return [*self.logged.values(), *self.standardized.values(), *self.unchanged]
+        return [*self.logged.values(), *self.standardized.values(), *self.unchanged, *self._rates]
 
     def pipeline(self, fill_missing: bool = False, bins: int | None = None) -> Pipeline:
         """The stages to fit. A missing number is NaN in the vector, or with ``fill_missing`` its column's mean.
 
         With ``bins``, which needs ``fill_missing``, the vector holds each number's quantile bin instead.
         """
-        vectors = [f"{name}_indicators" for name in self.indicators]
+        stages, numbers = [FillMissing(self.numbers if fill_missing else [])], self.numbers
+        if bins:
+            # Selecting the bins anew drops the metadata that would make trees take them for unordered categories.
+            numbers = [f"{name}_bin" for name in self.numbers]
+            stages += [QuantileBins(self.numbers, numbers, bins), Select(numbers)]
+        assembler = VectorAssembler(inputCols=[*self._vectors, *numbers], outputCol="features", handleInvalid="keep")
+        return Pipeline(stages=[*self._encoders(*stages), assembler])
+
+    def tree_pipeline(self, bins: int, learn_gaps: bool) -> Pipeline:
+        """The stages for trees: binned numbers, whose gaps are either filled or left for the trees to place."""
+        if learn_gaps and self.numbers:
+            return Pipeline(stages=[*self._encoders(), TreeInputs(self._vectors, self.numbers, bins)])
+        return self.pipeline(fill_missing=True, bins=bins)
+
+    @property
+    def _vectors(self) -> list[str]:
+        return [f"{name}_indicators" for name in self.indicators]
+
+    @property
+    def _rates(self) -> list[str]:
+        return [f"{name}_rate" for name in self.rated]
+
+    def _encoders(self, *further: ColumnParams) -> list[ColumnParams]:
         stages = [
-            Indicators(self.indicators, vectors),
+            Indicators(self.indicators, self._vectors),
             Logarithm(list(self.logged), list(self.logged.values())),
             Standardize(list(self.standardized), list(self.standardized.values())),
-            FillMissing(self.numbers if fill_missing else []),
+            CategoryRates(self.rated, self._rates),
         ]
-        numbers = [f"{name}_bin" for name in self.numbers] if bins else self.numbers
-        if bins:
-            # Selecting the bins anew drops the metadata that would make trees take them for unordered categories.
-            stages += [QuantileBins(self.numbers, numbers, bins), Select(numbers)]
-        assembler = VectorAssembler(inputCols=[*vectors, *numbers], outputCol="features", handleInvalid="keep")
-        return Pipeline(stages=[*(stage for stage in stages if stage.getInputCols()), assembler])
+        return [stage for stage in [*stages, *further] if stage.getInputCols()]
 
 
 PCA_FEATURES = FeatureSet(

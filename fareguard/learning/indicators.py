@@ -8,18 +8,17 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.functions.values import constant
+from fareguard.learning.saving import SaveableWithTable
 from fareguard.learning.stages import ColumnParams
 from fareguard.operators.lookup import lookup
 from fareguard.operators.ordering import number_rows
 from fareguard.operators.transactions import MISSING_CATEGORY
 
 HOT_POSITIONS = "hot_positions"
-VOCABULARY_SCHEMA = "block int, value string, position int"
 
 # A column with no more values and text than this is encoded by an expression; any other by a join.
 MAX_INLINE_VALUES = 256
@@ -58,19 +57,18 @@ class Indicators(ColumnParams, Estimator):
         model = IndicatorsModel(names, self.getOutputCols())
         model.set(model.sizes, [sizes.get(block, 0) for block in range(len(names))])
         model.set(model.inline, inline)
-        model.vocabulary = vocabulary
+        model.table = vocabulary
         return model
 
 
-class IndicatorsModel(ColumnParams, Model):
-    """Applies a learnt vocabulary. An unseen value leaves its column's vector all zero.
+class IndicatorsModel(ColumnParams, SaveableWithTable, Model):
+    """Applies a learnt ``table`` of ``block``, ``value`` and ``position``. An unseen value leaves its vector all zero.
 
     Besides the vectors it adds ``hot_positions``, the row's positions counted across all of them.
     """
 
     sizes = Param(Params._dummy(), "sizes", "the number of values of each input column")
     inline = Param(Params._dummy(), "inline", "the position of each value of the columns with few values")
-    vocabulary: DataFrame | None = None
 
     def width(self) -> int:
         """The number of positions of all columns together."""
@@ -108,27 +106,7 @@ class IndicatorsModel(ColumnParams, Model):
                 known = constant(inline[name], "map<string, int>")
                 expressions[position] = F.try_element_at(known, indicator_value(name))
             else:
-                entries = self.vocabulary.where(F.col("block") == block)
+                entries = self.table.where(F.col("block") == block)
                 known = entries.select(F.col("value").alias("_value"), F.col("position").alias(position))
                 dataset = lookup(dataset.withColumn("_value", indicator_value(name)), known, ["_value"], "left")
         return dataset.withColumns(expressions).drop("_value")
-
-    def write(self) -> DefaultParamsWriter:
-        return _VocabularyWriter(self)
-
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _VocabularyReader(cls)
-
-
-class _VocabularyWriter(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.vocabulary.write.parquet(f"{path}/vocabulary")
-
-
-class _VocabularyReader(DefaultParamsReader):
-    def load(self, path: str) -> IndicatorsModel:
-        model = super().load(path)
-        model.vocabulary = self.sparkSession.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
-        return model

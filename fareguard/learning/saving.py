@@ -1,7 +1,36 @@
 """Saving Python pipeline stages in MLlib's own format."""
 
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from __future__ import annotations
+
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import DataFrame
 
 
 class Saveable(DefaultParamsReadable, DefaultParamsWritable):
     """Lets a stage whose params are plain JSON values be saved and loaded, alone or in a pipeline."""
+
+
+class SaveableWithTable(Saveable):
+    """For a stage that has also learnt a ``table`` of any size, which is saved as Parquet beside its params."""
+
+    table: DataFrame | None = None
+
+    def write(self) -> DefaultParamsWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TableReader(cls)
+
+
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/vocabulary")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> SaveableWithTable:
+        stage = super().load(path)
+        stage.table = self.sparkSession.read.parquet(f"{path}/vocabulary")
+        return stage

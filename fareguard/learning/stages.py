@@ -8,6 +8,8 @@ own in a ``Pipeline`` and are saved and loaded with it::
             return F.sqrt(column)
 
     Pipeline(stages=[SquareRoot("amount", "root"), Standardize("root", "scaled")]).fit(transactions)
+
+For stages written in NumPy, see :mod:`fareguard.learning.array_stages`.
 """
 
 from __future__ import annotations
@@ -159,7 +161,7 @@ class FillMissing(LearningColumnStage):
 
 
 class QuantileBins(ColumnParams, Estimator):
-    """Number each column's values by bins that hold about equally many rows. Values must not be missing.
+    """Number each column's values by bins that hold about equally many rows. NaN gets a bin after the last.
 
     Unlike MLlib's ``QuantileDiscretizer``, this ranks all values exactly, so the edges are the same in every run.
     """
@@ -173,6 +175,7 @@ class QuantileBins(ColumnParams, Estimator):
     def _fit(self, dataset: DataFrame) -> Bucketizer:
         numbers = F.array(*[F.col(name).cast("double") for name in self.getInputCols()])
         counts = dataset.select(F.posexplode(numbers).alias("position", "value")).groupBy("position", "value").count()
+        counts = counts.dropna()
         share_below = (F.col("count_so_far") - F.col("count") / 2) / F.col("count_total")
         lowest = (
             running_totals(counts, ["position"], ["value"], ["count"])
@@ -184,4 +187,5 @@ class QuantileBins(ColumnParams, Estimator):
             edges[position].append(value)
         # A bucketizer tells minus zero from zero, so an edge at zero must be the lower of the two.
         splits = [[-math.inf, *[edge or -0.0 for edge in own[1:] or [0.0]], math.inf] for own in edges]
-        return Bucketizer(splitsArray=splits, inputCols=self.getInputCols(), outputCols=self.getOutputCols())
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=self.getInputCols(), outputCols=self.getOutputCols())
+        return bucketizer.setHandleInvalid("keep")

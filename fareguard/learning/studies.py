@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareguard.learning.boosting import BoostingSettings, best_round, boost, curve_table
+from fareguard.learning.boosting import BoostingSettings, boost
 from fareguard.learning.classifier import Classifier, prepare_training, train_classifier
 from fareguard.learning.features import FeatureSet
+from fareguard.learning.objectives import best_round, curve_table
 from fareguard.operators import metrics
 from fareguard.operators.columns import small_table, union_all
 from fareguard.operators.sampling import assign_splits, random_bucket, set_validation_aside
@@ -19,7 +20,7 @@ from fareguard.sources.output import Output
 from fareguard.workspace import concurrently
 
 # The models that a study can train, and whether each oversamples the rare class.
-BALANCED = {"baseline": False, "resampled": True}
+BALANCED = {"baseline": False, "resampled": True, "weighted": False}
 
 FOLD_SEED = 2024
 
@@ -35,21 +36,25 @@ CANDIDATE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Experiment:
-    """Cleaned ``rows`` with a unique ``key`` and a ``label`` of 0 or 1, their features, and where results go."""
+    """Cleaned ``rows`` with a unique ``key`` and a ``label`` of 0 or 1, their features, and where results go.
+
+    In an output folder that was named, every fit logs its rounds to ``rounds``, so that a rerun resumes it.
+    """
 
     rows: DataFrame
     key: str
     features: FeatureSet
     output: Output
 
-    def study(self, settings: BoostingSettings, score_columns: Mapping[str, str]) -> DataFrame:
+    def study(self, settings: BoostingSettings, score_columns: Mapping[str, str], *keep: str) -> DataFrame:
         """Split the rows, train the models named in ``score_columns`` side by side, and score every row.
 
-        Writes ``scores``, and a folder for each model with ``model``, ``learning_curve`` and the holdout's
-        ``roc_auc``, ``classification_report`` and ``threshold_precision``. The holdout has no say in any fit.
+        Writes ``scores``, with the columns to ``keep``, and a folder for each model with ``model``, ``learning_curve``
+        and the holdout's ``roc_auc``, ``classification_report`` and ``threshold_precision``. The holdout has no say in
+        any fit.
         """
         rows = assign_splits(self.rows, self.key)
-        train = partial(train_classifier, rows, self.key, self.features, settings)
+        train = partial(train_classifier, rows, self.key, self.features, settings, log_dir=self._log_dir)
         trained = self._fit_all([partial(train, balance=BALANCED[name]) for name in score_columns])
         models = dict(zip(score_columns, trained))
 
@@ -57,12 +62,13 @@ class Experiment:
             scores = rows
             for name, model in models.items():
                 scores = model.score(scores, score_columns[name])
-            scores = self.output.write("scores", scores.select(self.key, "label", "split", *score_columns.values()))
+            scores = scores.select(self.key, "label", *keep, "split", *score_columns.values())
+            scores = self.output.write("scores", scores)
             for name, column in score_columns.items():
                 self._report(scores.where("split = 'holdout'").withColumnRenamed(column, "prob"), name)
             return scores
 
-        saves = [partial(self._save, model, name) for name, model in models.items()]
+        saves = [partial(self._save, model, name, settings.metric) for name, model in models.items()]
         return concurrently(self.output.spark, [score_and_report, *saves])[0]
 
     def cross_validate(self, settings: BoostingSettings, folds: int, balance: bool) -> DataFrame:
@@ -75,7 +81,7 @@ class Experiment:
 
         def score_fold(fold: int) -> DataFrame:
             others = set_validation_aside(rows.where(F.col("fold") != fold), self.key)
-            model = train_classifier(others, self.key, self.features, settings, balance)
+            model = train_classifier(others, self.key, self.features, settings, balance, self._log_dir)
             return model.score(rows.where(F.col("fold") == fold)).select(self.key, "label", "fold", "prob")
 
         scored_folds = self._fit_all([partial(score_fold, fold) for fold in range(1, folds + 1)])
@@ -89,16 +95,19 @@ class Experiment:
 
         Writes the ranking as ``candidates``. The winner is saved in ``best``, and only it meets the holdout.
         """
+        encodings = {(settings.learn_gaps, settings.loss.weight) for settings in grid}
+        if len(encodings) > 1 or {settings.metric for settings in grid} != {"auc"}:
+            raise ValueError("The candidates must stop by AUC, and agree in their weights and their treatment of gaps")
         rows = assign_splits(self.rows, self.key)
-        bins = max(settings.max_bins for settings in grid)
-        fitted, training_set = prepare_training(rows, self.key, self.features, bins, balance=False)
-        boosted = self._fit_all([partial(boost, training_set, settings) for settings in grid])
+        finest = max(grid, key=lambda settings: settings.max_bins)
+        fitted, training_set = prepare_training(rows, self.key, self.features, finest, balance=False)
+        boosted = self._fit_all([partial(boost, training_set, settings, self._log_dir) for settings in grid])
         models = {settings: Classifier.of(fitted, *result) for settings, result in zip(grid, boosted)}
         best = {settings: best_round(model.curve) for settings, model in models.items()}
         ranked = sorted(best, key=lambda settings: -(best[settings].validation_auc or 0.0))
 
         winner = models[ranked[0]]
-        self._save(winner, "best")
+        self._save(winner, "best", "auc")
         holdout = winner.score(rows.where("split = 'holdout'")).select(self.key, "label", "prob")
         self._report(self.output.write("holdout_scores", holdout), "best")
 
@@ -108,13 +117,17 @@ class Experiment:
             candidates.append(dict(asdict(settings), place=place, trees=trees, validation_auc=auc, is_best=place == 1))
         return self.output.write("candidates", small_table(self.output.spark, candidates, CANDIDATE_SCHEMA))
 
+    @property
+    def _log_dir(self) -> str | None:
+        return self.output.path("rounds") if self.output.is_named else None
+
     def _fit_all(self, fits: Sequence[Callable]) -> list:
         spark = self.output.spark
         return concurrently(spark, fits, int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS))))
 
-    def _save(self, model: Classifier, name: str) -> None:
+    def _save(self, model: Classifier, name: str, metric: str) -> None:
         model.save(self.output.path(name))
-        self.output.write(f"{name}/learning_curve", curve_table(self.output.spark, model.curve))
+        self.output.write(f"{name}/learning_curve", curve_table(self.output.spark, model.curve, metric))
 
     def _report(self, holdout: DataFrame, name: str) -> None:
         scored, by = holdout.withColumn("model_name", F.lit(name)), ["model_name"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -25,6 +25,11 @@ def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.drop(*names)
 
 
+def literal_column(name: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def columns_of_type(rows: DataFrame, *kinds: str) -> list[str]:
     """The names of the columns of the given SQL types, in table order."""
     return [name for name, kind in rows.dtypes if kind in kinds]

@@ -80,6 +80,18 @@ def log_odds_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def log_odds_average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``pr_auc`` of :func:`pr_auc_and_log_loss`, for rows that have ``log_odds`` in place of a ``prob``."""
+    return score_curve(scored.withColumn("prob", F.col("log_odds")), by).groupBy(*by).agg(_average_precision())
+
+
+def log_odds_loss(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The mean ``log_loss`` of rows with ``log_odds``, which stays finite however sure and wrong they are."""
+    against = (1 - 2 * F.col("label")) * F.col("log_odds")
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+    return scored.groupBy(*by).agg(F.avg(loss).alias("log_loss"))
+
+
 def bounded_roc_auc(scored: DataFrame, by: Sequence[str], max_width: float = 0.01) -> DataFrame:
     """Enclose the ROC AUC between ``auc_low`` and ``auc_high``, at most ``max_width`` apart.
 
@@ -134,11 +146,7 @@ def pr_auc_and_log_loss(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         score_curve(scored, by)
         .groupBy(*by)
-        .agg(
-            rows.alias("scored"),
-            F.try_divide(F.sum(positives * _precision_so_far()), F.sum(positives)).alias("pr_auc"),
-            (F.sum(loss) / rows).alias("log_loss"),
-        )
+        .agg(rows.alias("scored"), _average_precision(), (F.sum(loss) / rows).alias("log_loss"))
     )
 
 
@@ -217,6 +225,19 @@ def cost_capture(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def decision_costs(scored: DataFrame) -> DataFrame:
+    """One row on what the :func:`decision` achieves: the frauds and their ``amount`` caught and missed, and the false
+    alarms. Only positive amounts cost."""
+    fraud, flagged = F.col("label") == 1, decision(F.col("prob")) == 1
+    return scored.agg(
+        F.count_if(fraud & flagged).alias("caught_frauds"),
+        total(F.when(fraud & flagged, _cost())).alias("caught_amount"),
+        F.count_if(fraud & ~flagged).alias("missed_frauds"),
+        total(F.when(fraud & ~flagged, _cost())).alias("missed_amount"),
+        F.count_if(~fraud & flagged).alias("false_alarms"),
+    )
+
+
 def cheapest_threshold(scored: DataFrame, by: Sequence[str], review_cost: float) -> DataFrame:
     """The score from which flagging saves most: the ``amount`` of the frauds caught, less the cost of the reviews.
 
@@ -304,5 +325,9 @@ def _share_of_pairs(pairs: Column) -> Column:
     return F.try_divide(F.sum(pairs), F.sum("positives").cast("double") * F.sum("negatives"))
 
 
+def _average_precision() -> Column:
+    return F.try_divide(F.sum(F.col("positives") * _precision_so_far()), F.sum("positives")).alias("pr_auc")
+
+
 def _precision_so_far() -> Column:
     return F.try_divide("positives_so_far", F.col("positives_so_far") + F.col("negatives_so_far"))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from fareguard.functions.dates import calendar_features
 from fareguard.functions.demand import DEFAULT_NOMINAL_PRICE, MAX_PRICE, clamp_price
 from fareguard.functions.values import total
-from fareguard.learning.boosting import NOTHING_TO_LEARN, LeafSum
+from fareguard.learning.boosting import NOTHING_TO_LEARN
 from fareguard.learning.classifier import Classifier
 from fareguard.learning.features import BOOKING_FEATURES
 from fareguard.learning.stages import PositiveProbability
+from fareguard.learning.trees import LeafSum
 from fareguard.operators.listings import with_outcome
 from fareguard.operators.metrics import roc_auc
 from fareguard.operators.pricing import priceable, recommend_prices
@@ -109,7 +110,7 @@ def expected_value_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+def following_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
     """Estimate what listing at the recommended price does to the booking rate, per category and ``overall``.
 
     A listing follows the recommendation if its price is within ``tolerance`` of it. Followers are compared only

@@ -8,15 +8,18 @@ from functools import partial
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from fareguard.functions.values import finite
+from fareguard.functions.values import binary_label, finite
 from fareguard.learning.by_type import ColumnRoles, build_feature_table, describe_features
+from fareguard.learning.category_rates import FOLDS, OWN_FOLD, SMOOTHING, CategoryRates, CategoryRatesModel
+from fareguard.learning.distance import MahalanobisDistance
 from fareguard.learning.features import CARD_FEATURES, CARD_INDICATORS, PCA_FEATURES
 from fareguard.learning.indicators import HOT_POSITIONS, stack_indicators, with_positions
 from fareguard.learning.stages import Logarithm, Select, Standardize
 from fareguard.operators.columns import having, union_all
 from fareguard.operators.neighbours import NeighbourSettings
-from fareguard.operators.sampling import synthesize
+from fareguard.operators.sampling import random_bucket, synthesize
 from fareguard.operators.transactions import (
     IDENTIFIERS,
     MONEY,
@@ -25,10 +28,12 @@ from fareguard.operators.transactions import (
     fraud_rates,
 )
 from fareguard.sources.output import Output
+from fareguard.sources.schemas import COMPONENTS
 from fareguard.sources.tables import read_as_stored, read_table
 from fareguard.workspace import concurrently
 
 FITTED_FEATURES = "fitted_features"
+FITTED_RATES = "fitted_rates"
 
 
 def pca_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,6 +92,54 @@ def custom_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(stages=stages).fit(amounts).transform(amounts).drop("amount")
 
 
+def anomaly_distance_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each anonymised transaction its Mahalanobis distance from the honest ones, by a stage written in NumPy.
+
+    The stage is fitted in a pipeline, which is saved to ``fitted_features`` and applied as loaded from there. A row
+    with a missing component has no distance.
+    """
+    folder = Output(spark, output_dir).path(FITTED_FEATURES)
+    transactions = read_table(spark, data_dir, "pca_txns").withColumnRenamed("fraud_class", "label")
+    stages = [Select(COMPONENTS), MahalanobisDistance(COMPONENTS, "distance", condition="label = 0")]
+    Pipeline(stages=stages).fit(transactions).write().overwrite().save(folder)
+    return PipelineModel.load(folder).transform(transactions).select("txn_id", "label", "distance")
+
+
+def wide_category_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each card transaction the fraud rates of its merchant and its account, which never see its own label.
+
+    ``*_n`` counts the reviewed transactions that a rate rests on. :func:`rate_any_categories` says more.
+    """
+    stage = CategoryRates(["merchant_name", "account_number"], ["merchant_rate", "account_rate"])
+    rated = _cross_fit(stage, read_table(spark, data_dir, "card_txns"), "txn_id", "is_fraud", Output(spark, output_dir))
+    rates = ["merchant_rate_n AS merchant_n", "merchant_rate", "account_rate_n AS account_n", "account_rate"]
+    return rated.selectExpr("txn_id", f"{OWN_FOLD} AS fold", "prior_rate", *rates)
+
+
+def rate_any_categories(
+    spark: SparkSession,
+    data_dir: str,
+    key: str,
+    label: str,
+    columns: Sequence[str],
+    output_dir: str | None = None,
+    folds: int = FOLDS,
+    smoothing: float = SMOOTHING,
+) -> DataFrame:
+    """Add to the table at ``data_dir`` the smoothed rate of positives of each row's value in some ``columns``.
+
+    Labelled rows fall into folds, by their ``key`` modulo ``folds`` or by its hash if it is no integer, and take their
+    rates from the other folds. Unlabelled rows take theirs from all. Writes ``rated``, and the fit to ``fitted_rates``.
+    """
+    stage, output = CategoryRates(columns, [f"{c}_rate" for c in columns], folds, smoothing), Output(spark, output_dir)
+    return output.write("rated", _cross_fit(stage, read_as_stored(spark, data_dir, "table", key), key, label, output))
+
+
+def apply_category_rates(spark: SparkSession, data_dir: str, rates_dir: str) -> DataFrame:
+    """Add the rates that an earlier job saved in its output folder ``rates_dir`` to new rows, without refitting."""
+    return CategoryRatesModel.load(f"{rates_dir}/{FITTED_RATES}").transform(read_as_stored(spark, data_dir, "table"))
+
+
 def features_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build both transaction tables' features from whatever columns they have, and describe every feature.
 
@@ -100,7 +153,7 @@ def features_by_type(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def build(dataset: str) -> DataFrame:
         table, roles = datasets[dataset]
-        vectors, catalogue = build_feature_table(read_as_stored(spark, data_dir, table), roles)
+        vectors, catalogue = build_feature_table(read_as_stored(spark, data_dir, table, roles.key), roles)
         described = describe_features(output.write(dataset, vectors), catalogue)
         return described.select(F.lit(dataset).alias("dataset"), "*")
 
@@ -117,8 +170,11 @@ def features_of_any_table(
     excluded: Sequence[str] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build and describe the features of the table at ``data_dir``, chosen by type. Writes ``features``."""
-    rows = read_as_stored(spark, data_dir, "table")
+    """Build and describe the features of the table at ``data_dir``, chosen by type. Writes ``features``.
+
+    If the table has no column ``key``, its rows are numbered under that name.
+    """
+    rows = read_as_stored(spark, data_dir, "table", key)
     vectors, catalogue = build_feature_table(rows, ColumnRoles(key, label, logged, scaled, excluded))
     return describe_features(Output(spark, output_dir).write("features", vectors), catalogue)
 
@@ -140,6 +196,17 @@ def synthesize_minority(
     return having(balanced, "synthetic_no").select(*synthetic.columns)
 
 
+def _cross_fit(stage: CategoryRates, rows: DataFrame, key: str, label: str, output: Output) -> DataFrame:
+    """Fit and save the rates, and add them to the rows that they were fitted on."""
+    folds, is_integer = stage.getOrDefault(stage.folds), isinstance(rows.schema[key].dataType, IntegralType)
+    fold = F.pmod(key, F.lit(folds)) if is_integer else random_bucket(key, folds, seed=0)
+    known = binary_label(F.col(label))
+    folded = rows.withColumns({"label": known, OWN_FOLD: F.when(known.isNotNull(), fold.cast("int"))})
+    fitted = stage.fit(folded)
+    fitted.write().overwrite().save(output.path(FITTED_RATES))
+    return fitted.transform(folded)
+
+
 def _card_feature_table(fitted: PipelineModel, transactions: DataFrame) -> DataFrame:
     indicators = fitted.stages[0]
     return fitted.transform(transactions).select(

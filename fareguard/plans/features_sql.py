@@ -87,3 +87,22 @@ GROUP BY part, place, column_name, kind, cells.feature_value"""
 
 FEATURES_BY_TYPE = f"""{_typed_features("card", "is_fraud", MONEY, "available_money", IDENTIFIERS)}
 UNION ALL {_typed_features("pca", "fraud_class", ["amount"], "elapsed_seconds", [])}"""
+
+OUT_OF_FOLD_RATES = """
+WITH folded AS (
+    SELECT txn_id, is_fraud::INTEGER AS label, nullif(merchant_name, '') AS merchant, account_number AS account,
+           CASE WHEN is_fraud IS NOT NULL THEN ((txn_id % 5 + 5) % 5)::INTEGER END AS fold
+    FROM card_txns),
+evidence AS (
+    SELECT own.fold, label, merchant, account
+    FROM (SELECT DISTINCT fold FROM folded) own
+    JOIN folded ON label IS NOT NULL AND folded.fold IS DISTINCT FROM own.fold),
+priors AS (SELECT fold, avg(label) AS prior_rate FROM evidence GROUP BY ALL),
+merchants AS (SELECT fold, merchant, count(*) AS n, sum(label) AS frauds FROM evidence GROUP BY ALL),
+accounts AS (SELECT fold, account, count(*) AS n, sum(label) AS frauds FROM evidence GROUP BY ALL)
+SELECT txn_id, t.fold, prior_rate,
+       coalesce(m.n, 0) AS merchant_n, (coalesce(m.frauds, 0) + 20 * prior_rate) / (merchant_n + 20) AS merchant_rate,
+       coalesce(a.n, 0) AS account_n, (coalesce(a.frauds, 0) + 20 * prior_rate) / (account_n + 20) AS account_rate
+FROM folded t LEFT JOIN priors p ON t.fold IS NOT DISTINCT FROM p.fold
+LEFT JOIN merchants m ON t.fold IS NOT DISTINCT FROM m.fold AND t.merchant IS NOT DISTINCT FROM m.merchant
+LEFT JOIN accounts a ON t.fold IS NOT DISTINCT FROM a.fold AND t.account IS NOT DISTINCT FROM a.account"""

@@ -4,7 +4,11 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from fareguard.plans.booking_models import booking_probability_model, expected_value_prices, pricing_effect_on_bookings
+from fareguard.plans.booking_models import (
+    booking_probability_model,
+    expected_value_prices,
+    following_effect_on_bookings,
+)
 from tests.support import add_rows, pairwise_auc, stored_rows
 
 
@@ -78,7 +82,7 @@ def test_a_season_does_not_pass_for_an_effect_of_the_recommendation(spark, tmp_p
     listings = [(month, price, int(number < booked)) for month, price, size, booked in groups for number in range(size)]
     rows = [(n, n, date(2025, month, 1), 1.0, "suv", 30.0, *rest) for n, (month, *rest) in enumerate(listings)]
     rows += [(-1, 1, None, 1.0, "suv", 30.0, 55.0, 1), (-2, 1, date(2025, 1, 1), 1.0, "suv", float("nan"), 55.0, 1)]
-    effects = pricing_effect_on_bookings(spark, add_rows(tmp_path, "booking_history", rows))
+    effects = following_effect_on_bookings(spark, add_rows(tmp_path, "booking_history", rows))
     category, overall = effects.orderBy("scope").collect()
     assert category[:2] == ("category", "suv") and overall[:2] == ("overall", None)
     assert category[2:] == pytest.approx(overall[2:])
@@ -91,5 +95,5 @@ def test_a_season_does_not_pass_for_an_effect_of_the_recommendation(spark, tmp_p
 
 def test_listings_without_a_category_count_overall(spark, tmp_path):
     rows = [(n, n, date(2025, 1, 1), 1.0, category, 30.0, 55.0, 1) for n, category in enumerate(["suv", None, ""])]
-    effects = pricing_effect_on_bookings(spark, add_rows(tmp_path, "booking_history", rows)).collect()
+    effects = following_effect_on_bookings(spark, add_rows(tmp_path, "booking_history", rows)).collect()
     assert {row[:3] for row in effects} == {("category", "suv", 1), ("category", None, 2), ("overall", None, 3)}
