@@ -1,8 +1,7 @@
 """A randomised trial of a new price suggestion model against the old one.
 
-Vehicles, not listings, were drawn into the arms, and with different odds in each city's waves. So arms are only ever
-compared within a city and rollout date, which also keeps the seasons out, and every vehicle counts once however many
-listings it has.
+Vehicles, not listings, were drawn into the arms, and with different odds in each city's waves. So the arms differ in
+their mix of places and seasons, and are only ever compared within strata that share both.
 """
 
 from __future__ import annotations
@@ -10,18 +9,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareguard.operators.columns import having, missing_to_null
+from fareguard.functions.dates import week_end
+from fareguard.functions.values import total
+from fareguard.operators.columns import having, missing_to_null, small_table
 from fareguard.operators.listings import clean_listings, with_outcome
 from fareguard.operators.lookup import lookup
 from fareguard.plans.booking_models import Z_95
 from fareguard.sources.tables import read_table
 
 STRATUM = ["city", "rollout_date"]
+STANCES = ("all", "followed", "ignored")
+
+_STRATUM_RATES = ("old_rate", "new_rate", "new_adoption")
+
+
+def pricing_effect_on_bookings(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> DataFrame:
+    """The new suggestions' effect on the booking rate: for ``all`` listings, and those that followed or ignored them.
+
+    A listing is new from its vehicle's rollout in the new arm on. New and old ones are compared within each city and
+    week that has both, weighted by the precision of that difference. A host follows by listing less than ``tolerance``
+    from the suggestion. Hosts choose whether to, so only the row ``all`` compares like with like; its
+    ``follower_effect`` puts the whole effect down to the share of new listings that followed.
+    """
+    vehicles = _enrolled_vehicles(spark, data_dir).where("city IS NOT NULL")
+    is_new = (F.col("arm") == "new") & (F.col("listing_date") >= F.col("rollout_date"))
+    follows = F.abs(F.col("price") - F.col("suggested_price")) < tolerance
+    stances = F.array_compact(F.array(F.lit("all"), F.when(follows, "followed").when(~follows, "ignored")))
+    strata = (
+        lookup(_dated_listings(spark, data_dir), vehicles, ["vehicle_id"], spread_by=["listing_id"])
+        .withColumn("stance", F.explode(stances))
+        .groupBy("stance", "city", week_end("listing_date").alias("week"))
+        .agg(
+            F.count_if(~is_new).alias("old_listings"),
+            F.count_if(is_new).alias("new_listings"),
+            F.avg(F.when(~is_new, F.col("is_booked"))).alias("old_rate"),
+            F.avg(F.when(is_new, F.col("is_booked"))).alias("new_rate"),
+            F.try_divide(F.count_if(is_new & follows), F.count_if(is_new)).alias("new_adoption"),
+        )
+        .where("old_listings > 0 AND new_listings > 0")
+    )
+
+    old, new = F.col("old_listings").cast("double"), F.col("new_listings")
+    weight = old * new / (old + new)
+    every_stance = small_table(spark, [{"stance": stance} for stance in STANCES], "stance string")
+    return (
+        strata.unionByName(every_stance, allowMissingColumns=True)
+        .groupBy("stance")
+        .agg(
+            F.count(weight).alias("strata"),
+            *[total(name).alias(name) for name in ("old_listings", "new_listings")],
+            *[(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in _STRATUM_RATES],
+        )
+        .withColumn("effect", F.col("new_rate") - F.col("old_rate"))
+        .withColumn("follower_effect", F.try_divide("effect", "new_adoption"))
+    )
 
 
 def trial_effects(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> DataFrame:
     """How the new model's vehicles differ from the old one's in each measure, ``before`` and ``after`` their rollout.
 
+    Arms are compared within a city and rollout date, and every vehicle counts once however many listings it has.
     ``after`` is the effect of offering the new suggestions, whether or not hosts follow them, with a 95% interval.
     ``before`` should show nothing, and so checks the draw. ``raw_difference`` ignores the waves, and shows how far the
     seasons would mislead. A host follows a suggestion by listing less than ``tolerance`` from it.
@@ -32,9 +79,7 @@ def trial_effects(spark: SparkSession, data_dir: str, tolerance: float = 1.0) ->
         "adoption_rate": (F.abs(F.col("price") - F.col("suggested_price")) < tolerance).cast("int"),
         "suggested_price": F.when(F.col("suggested_price") > 0, F.col("suggested_price")),
     }
-    vehicles = having(missing_to_null(read_table(spark, data_dir, "trial_vehicles")), "rollout_date")
-    enrolled = vehicles.where("arm IN ('old', 'new')").select("vehicle_id", "arm", *STRATUM)
-    listings = having(with_outcome(clean_listings(read_table(spark, data_dir, "trial_listings"))), "listing_date")
+    enrolled, listings = _enrolled_vehicles(spark, data_dir), _dated_listings(spark, data_dir)
     period = F.when(F.col("listing_date") < F.col("rollout_date"), "before").otherwise("after").alias("period")
     strata = (
         lookup(listings, enrolled, ["vehicle_id"], spread_by=["listing_id"])
@@ -65,6 +110,15 @@ def trial_effects(spark: SparkSession, data_dir: str, tolerance: float = 1.0) ->
     )
 
 
+def _enrolled_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    vehicles = having(missing_to_null(read_table(spark, data_dir, "trial_vehicles")), "rollout_date")
+    return vehicles.where("arm IN ('old', 'new')").select("vehicle_id", "arm", *STRATUM)
+
+
+def _dated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return having(with_outcome(clean_listings(read_table(spark, data_dir, "trial_listings"))), "listing_date")
+
+
 def _arm_summary(arm: str) -> Column:
     value = F.when(F.col("arm") == arm, F.col("value"))
     moments = F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("variance")

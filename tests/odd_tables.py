@@ -38,7 +38,7 @@ MERCHANTS = ['a "b", c', "back\\slash\\", "two\nlines", "cr\rcrlf\r\n", " padded
 
 
 def write_odd_tables(folder, seed=1):
-    """Write all ten tables, each as two files, and return the folder."""
+    """Write all the tables, each as two files, and return the folder."""
     rng = random.Random(seed)
     for table, build in BUILDERS.items():
         rows = [build(rng, 3 * number + 1) for number in range(ROWS // 10 if table == "price_plans" else ROWS)]
@@ -160,6 +160,18 @@ def _period(rng, position):
     return position, plan, day, _number(rng, 5, 10, 55, 150, 200), _number(rng, 1, 9, 30, 400), _number(rng, 4, 30, 100)
 
 
+def _trial_vehicle(rng, position):
+    if position == 7:
+        return position, "Bern", "suv", "new", date(2025, 1, 2)
+    city, arm = rng.choice([*["Bern"] * 5, "bern", "", None]), rng.choice([*["old", "new"] * 4, "New", None])
+    return position, city, rng.choice(CATEGORIES), arm, _day(rng)
+
+
+def _trial_listing(rng, position):
+    vehicle, ratio = rng.choice([7, 7, None, 2, *rng.sample(range(1, 90, 3), 4)]), _number(rng, 2.5, rng.uniform(0, 9))
+    return position, vehicle, _day(rng), ratio, _number(rng, 50, 55), _number(rng, 49, 49.99, 50, 999), _label(rng)
+
+
 BUILDERS = {
     "card_txns": _card_transaction,
     "card_txn_lines": _feed_line,
@@ -174,4 +186,6 @@ BUILDERS = {
     "price_requests": _price_request,
     "price_plans": _plan,
     "plan_periods": _period,
+    "trial_vehicles": _trial_vehicle,
+    "trial_listings": _trial_listing,
 }

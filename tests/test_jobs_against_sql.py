@@ -15,6 +15,8 @@ from fareguard.plans import (
     features_sql,
     feed,
     feed_sql,
+    markets,
+    markets_sql,
     overview,
     overview_sql,
     pricing,
@@ -25,6 +27,8 @@ from fareguard.plans import (
     scores_sql,
     transactions,
     transactions_sql,
+    trial,
+    trial_sql,
 )
 from fareguard.sources.schemas import TABLES
 from fareguard.streaming import fraud, fraud_sql, rentals, rentals_sql
@@ -52,6 +56,9 @@ JOBS_AND_SQL = {
     features.apply_saved_features: features_sql.APPLY_SAVED_FEATURES,
     features.fraud_rate_by_indicator: features_sql.FRAUD_RATE_BY_INDICATOR,
     features.custom_feature_stage: features_sql.CUSTOM_FEATURE_STAGE,
+    features.wide_category_features: features_sql.OUT_OF_FOLD_RATES,
+    markets.city_demand_forecast: markets_sql.CITY_DEMAND_FORECAST,
+    trial.pricing_effect_on_bookings: trial_sql.PRICING_EFFECT,
     scores.classify_scores: scores_sql.CLASSIFY_SCORES,
     scores.roc_auc: scores_sql.ROC_AUC,
     scores.classification_report: scores_sql.CLASSIFICATION_REPORT,
