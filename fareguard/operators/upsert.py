@@ -3,7 +3,11 @@
 Each batch of changes is written as a Parquet *segment* of its own, and a numbered commit file then lists the segments
 in force. Readers merge these by key. Nothing is changed in place, so a stop loses nothing and a reader always sees a
 whole commit. When segments pile up, the youngest are merged; the large old ones join only once the young have caught
-up with them in size. Segments that the last commit does not name are no longer needed, and may be deleted.
+up with them in size.
+
+A run removes the merged segments that it wrote itself, one merge later, so that readers of recent commits can finish.
+A stream's table therefore stays in proportion to its rows. Segments of earlier runs are left alone; those that the last
+commit does not name may be deleted.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +43,8 @@ class KeyedTable:
     key: Sequence[str]
     version: Sequence[str] = ()
     lasting: Sequence[str] = ()
+    _written: dict[str, str] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _superseded: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> KeyedTable:
@@ -73,7 +79,7 @@ class KeyedTable:
         commit = _last_commit(self.spark, self.folder)
         if batch_id is not None and batch_id == commit["batch_id"]:
             return
-        segments = [*commit["segments"], self._write(self.merge(changes))]
+        segments, young = [*commit["segments"], self._write(self.merge(changes))], []
         if len(segments) > MAX_SEGMENTS:
             young = [segments.pop(), segments.pop()]
             while segments and segments[-1]["bytes"] <= sum(segment["bytes"] for segment in young):
@@ -85,13 +91,15 @@ class KeyedTable:
         draft = f"{self.folder}/commits/_draft-{uuid.uuid4().hex}"
         files.write_bytes(self.spark, draft, json.dumps({**commit, "schema": self.schema.jsonValue()}).encode())
         files.rename(self.spark, draft, f"{self.folder}/commits/{commit['number']}.json")
+        if young:
+            self._retire(young)
 
     def merge(self, versions: DataFrame) -> DataFrame:
         """One row per key."""
         if self.version:
             return latest_per_key(versions, self.key, self.version, self.lasting).select(*self.schema.names)
-        numbers = [field for field in self.schema if field.name not in self.key]
-        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in numbers]
+        numbers = [column for column in self.schema if column.name not in self.key]
+        sums = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in numbers]
         return versions.groupBy(*self.key).agg(*sums).select(*self.schema.names)
 
     def _merged(self, segments: list[dict]) -> DataFrame:
@@ -111,8 +119,15 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> dict:
         name = f"segments/{uuid.uuid4().hex}"
-        rows.orderBy(*self.key).write.parquet(f"{self.folder}/{name}")
-        return {"name": name, "bytes": files.size_of(self.spark, f"{self.folder}/{name}")}
+        path = self._written[name] = f"{self.folder}/{name}"
+        rows.orderBy(*self.key).write.parquet(path)
+        return {"name": name, "bytes": files.size_of(self.spark, path)}
+
+    def _retire(self, merged: list[dict]) -> None:
+        """Remove this run's segments that the merge before superseded, and note those that this one has."""
+        while self._superseded:
+            files.delete(self.spark, self._superseded.pop())
+        self._superseded.extend(self._written.pop(each["name"]) for each in merged if each["name"] in self._written)
 
 
 def _last_commit(spark: SparkSession, folder: str) -> dict:

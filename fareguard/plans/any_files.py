@@ -13,7 +13,6 @@ from fareguard.sources.any_csv import profile_fields, split_lines
 from fareguard.sources.csv_records import read_records
 from fareguard.sources.csv_tables import read_csv_table
 from fareguard.sources.output import Output
-from fareguard.sources.schemas import ddl
 from fareguard.sources.tables import locate_table, read_table
 
 # With more keys than this, the keys are data rather than names of columns.

@@ -87,6 +87,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made, with all that is in it."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the folder by CSV files with a header. Text survives unchanged; nulls become empty fields."""
     rows.write.options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **STANDARD_QUOTING).csv(

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import posixpath
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -87,7 +87,8 @@ def read_for_training(spark: SparkSession, data_dir: str, table: str) -> DataFra
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Follow the files of a table as they arrive, whatever their dates. CSV columns must be ordered as declared.
 
-    A stream cannot number its rows, so the ``line_id`` of a line of plain text is a hash of its file and text.
+    A stream cannot number its rows, so the ``line_id`` of a line of plain text is a hash of its file and text. Equal
+    lines are told apart in each batch, by :func:`separate_equal_lines`.
     """
     (reader, source, path), fields = _follow(spark, data_dir, table), TABLES[table]
     if path.endswith(".parquet"):
@@ -102,6 +103,12 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(objects.select(*[_json_value(name).alias(name) for name in fields]), fields)
 
 
+def separate_equal_lines(batch: DataFrame) -> DataFrame:
+    """Give the further copies of a streamed line of text ids of their own. A file always arrives in a single batch."""
+    copy = F.row_number().over(Window.partitionBy("line_id").orderBy("line_id"))
+    return batch.withColumn("line_id", F.when(copy == 1, F.col("line_id")).otherwise(F.xxhash64("line_id", copy)))
+
+
 def stream_unreadable_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
     """The lines that :func:`stream_table` leaves out of a JSON Lines table; ``None`` for any other table."""
     reader, source, path = _follow(spark, data_dir, table)

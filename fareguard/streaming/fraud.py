@@ -16,8 +16,8 @@ from fareguard.sources import files
 from fareguard.sources.feed import decode_feed, readable_transactions, unreadable_lines
 from fareguard.sources.output import Output
 from fareguard.sources.schemas import TRANSACTION_FIELDS
-from fareguard.sources.tables import stream_table
-from fareguard.streaming.runner import append_to_folders, followed, keep_table_current, read_appended
+from fareguard.sources.tables import locate_table, separate_equal_lines, stream_table
+from fareguard.streaming.runner import Selector, append_to_folders, followed, keep_table_current, read_appended
 
 
 def stream_clean_feed(
@@ -28,7 +28,7 @@ def stream_clean_feed(
     Unreadable lines go to ``quarantine``.
     """
     output, feed = Output(spark, output_dir), _cleaned_feed(spark, data_dir)
-    append_to_folders(feed, output, {"transactions": readable_transactions, "quarantine": unreadable_lines}, every)
+    _append_feed(feed, data_dir, output, {"transactions": readable_transactions}, every)
     return read_appended(output, "transactions", readable_transactions(feed).schema)
 
 
@@ -54,7 +54,7 @@ def stream_fraud_scores(
         scores = model.score(readable_transactions(batch)).withColumn("label", F.col("is_fraud").cast("int"))
         return with_decision(scores.select("line_id", "label", "prob"))
 
-    append_to_folders(_cleaned_feed(spark, data_dir), output, {"scores": scored, "quarantine": unreadable_lines}, every)
+    _append_feed(_cleaned_feed(spark, data_dir), data_dir, output, {"scores": scored}, every)
     return read_appended(output, "scores", "line_id bigint, label int, prob double, predicted int")
 
 
@@ -99,6 +99,14 @@ def _daily_quality(scores: DataFrame) -> DataFrame:
     )
 
 
+def _append_feed(
+    feed: DataFrame, data_dir: str, output: Output, folders: dict[str, Selector], every: str | None
+) -> None:
+    has_own_ids = locate_table(output.spark, data_dir, "card_txn_lines").endswith(".parquet")
+    prepare = None if has_own_ids else separate_equal_lines
+    append_to_folders(feed, output, folders | {"quarantine": unreadable_lines}, every, prepare)
+
+
 def _cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     # The card codes are only compared here, so any spelling of a number will do.
     fields = {**TRANSACTION_FIELDS, "card_cvv": "double", "entered_cvv": "double"}

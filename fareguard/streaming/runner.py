@@ -64,15 +64,21 @@ def followed(data_dir: str, table: str, output: Output, every: str | None) -> It
         query.stop()
 
 
-def append_to_folders(stream: DataFrame, output: Output, folders: Mapping[str, Selector], every: str | None) -> None:
-    """Decode a stream once, and append to each folder what its selector makes of a batch.
+def append_to_folders(
+    stream: DataFrame,
+    output: Output,
+    folders: Mapping[str, Selector],
+    every: str | None,
+    prepare: Selector | None = None,
+) -> None:
+    """Decode a stream once, and append to each folder what its selector makes of a batch, after ``prepare``.
 
     A folder is Parquet unless its name ends in ``.json``. Each batch has a partition, which a replay replaces.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         for name, select in folders.items():
-            writer = select(batch).write.format(_format(name)).options(**_FULL_PRECISION)
+            writer = select(prepare(batch) if prepare else batch).write.format(_format(name)).options(**_FULL_PRECISION)
             writer.save(f"{output.path(name)}/batch_id={batch_id}", mode="overwrite")
 
     run_stream(stream, output, append, every)

@@ -24,7 +24,7 @@ from urllib.parse import urlparse
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fareguard.sources.files import write_bytes
+from fareguard.sources.files import delete, write_bytes
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -57,8 +57,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        delete(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_stages_chain_and_reload_alike_at_any_partitioning(spark, tmp_path, monk
         Standardize("distance", "scaled"),
     ]
     Pipeline(stages=stages).fit(rows.repartition(partitions)).save(f"{tmp_path}/fitted")
-    found = PipelineModel.load(f"{tmp_path}/fitted").transform(rows.repartition(12 - partitions)).orderBy("id").collect()
+    found = sorted(PipelineModel.load(f"{tmp_path}/fitted").transform(rows.repartition(12 - partitions)).collect())
 
     logged = np.log(np.where(x > 0, x, np.nan))
     expected = plain_distances(np.column_stack([np.hypot(logged, y), np.arctan2(logged, y), z]), np.arange(300) % 3 > 0)

@@ -14,7 +14,8 @@ from tests.test_sources import mutated_json, strict_object
 
 TYPE_NAMES = {str: "string", bool: "boolean", int: "bigint", float: "double", dict: "object", list: "array"}
 ODD_LINES = [
-    '{"a/b": {"~": {"": [[], {}, null, [true]]}}, "A/B": " 5 ", "0": "", "a": {"x": 1, "y": 2}, "a": {"x": 3, "x": "z"}}',
+    '{"a/b": {"~": {"": [[], {}, null, [true]]}}, "A/B": " 5 ", "0": ""}',
+    '{"a": {"x": 1, "y": 2}, "a": {"x": 3, "x": "z"}}',
     '{"n": [5, 5.0, 5e0, -0, 0.1, 1e999, 1e-999, 999999999999999999, -1000000000000000000, 1' + "0" * 50 + "]}",
     '{"n": [0.12345678901234567890123, 1234567890123456789012345, 100.00, -9223372036854775808], "\\u00e9\\n": 1}',
     '{"deep": ' + '[{"k": ' * 9 + '[1, {}], "beside": 2' + "}]" * 9 + "}",

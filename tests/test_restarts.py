@@ -82,6 +82,12 @@ def test_a_running_stream_picks_up_new_text_files(spark, tmp_path):
     assert [row.raw_line for row in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()] == ["not a record"] * 2
 
 
+def test_equal_lines_of_a_text_file_get_ids_of_their_own(spark, tmp_path):
+    (tmp_path / "card_txn_lines.jsonl").write_text('{"credit_limit": 1}\n' * 3)
+    first, again = ({row.line_id for row in fraud.stream_clean_feed(spark, str(tmp_path)).collect()} for _ in range(2))
+    assert len(first) == 3 and first == again
+
+
 @pytest.mark.parametrize("extension", ["csv", "jsonl"])
 def test_requests_can_be_streamed_from_text_formats(spark, tiny_dir, tmp_path, extension):
     requests, folder = tables.read_table(spark, tiny_dir, "price_requests"), f"{tmp_path}/price_requests.{extension}"
@@ -186,3 +192,16 @@ def test_small_segments_are_merged_and_the_large_one_is_left_alone(spark, tmp_pa
     versions = table.versions_of(spark.range(-1, 0))
     assert versions.collect() == [(-1, 15)] and "EqualTo(id,-1)" in plan_of(versions)
     assert large < set(versions.inputFiles()) and table.read().count() == 50_001
+
+
+def test_a_run_frees_the_merged_segments_that_it_wrote_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_SEGMENTS", 1)
+    change = spark.sql("SELECT 1L AS id, 5L AS amount")
+    KeyedTable(spark, str(tmp_path), change.schema, ["id"]).upsert(change)
+    of_the_first_run, table = set((tmp_path / "segments").iterdir()), KeyedTable.open(spark, str(tmp_path))
+    for _ in range(4):
+        before = table.read()
+        table.upsert(change)
+    left = set((tmp_path / "segments").iterdir())
+    assert of_the_first_run < left and len(left) == 4
+    assert (before.collect(), table.read().collect()) == ([(1, 20)], [(1, 25)])
