@@ -35,8 +35,8 @@ _ASSUMPTIONS = ("from_outside", "from_inside")
 _TRACE = "struct<record: bigint, begins_inside: boolean, ends_inside: boolean>"
 
 
-def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header of a CSV file or folder, and each further record's ``row_no``, ``raw_line`` and ``fields``.
+def read_records(spark: SparkSession, path: str | list[str]) -> tuple[list[str], DataFrame]:
+    """The header of some CSV files or folders, and each further record's ``row_no``, ``raw_line`` and ``fields``.
 
     Records are numbered from 1, by file name and place in the file. Every file must have the same header. A file that
     ends inside quotes is refused, as is a record over ``MAX_RECORD_BYTES``.
@@ -85,7 +85,7 @@ def ends_inside_quotes(line: Column, begins_inside: bool = False) -> Column:
     return F.when(line.contains('"'), text.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')).otherwise(begins_inside)
 
 
-def _traced_lines(spark: SparkSession, path: str) -> DataFrame:
+def _traced_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each ``line`` with its ``file``, its split's ``start``, its ``line_no`` there, and both traces.
 
     They are stored, because another scan might split the files differently.

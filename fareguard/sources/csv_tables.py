@@ -35,7 +35,7 @@ def read_csv_table(spark: SparkSession, path: str, declared: Fields | None = Non
     return _as_columns(fitting, header, kinds), records.where(F.size("fields") > len(header)).drop("fields")
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_as_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """All records as text columns, with :func:`files.with_origin` or else ``row_no`` to tell their order.
 
     Files without line breaks inside values go straight to Spark's reader. Finding out takes a scan up to the first
@@ -67,12 +67,17 @@ def convert_text(text: Column, kind: str) -> Column:
     return text.try_cast(kind)
 
 
-def _as_columns(records: DataFrame, header: Sequence[str], kinds: Sequence[str]) -> DataFrame:
-    """A column per field. One whose name is empty or taken gets its position appended."""
-    taken, columns = {"", ROW_NUMBER}, []
-    for position, (name, kind) in enumerate(zip(header, kinds)):
+def distinct_names(header: Sequence[str]) -> list[str]:
+    """Column names that differ from each other and from ``row_no``. An empty or taken one gets its position added."""
+    taken, names = {"", ROW_NUMBER}, []
+    for position, name in enumerate(header, start=1):
         while name.lower() in taken:
-            name = f"{name}_{position + 1}"
+            name = f"{name}_{position}"
         taken.add(name.lower())
-        columns.append(convert_text(non_empty(F.get("fields", position)), kind).alias(name))
-    return records.select(ROW_NUMBER, *columns)
+        names.append(name)
+    return names
+
+
+def _as_columns(records: DataFrame, header: Sequence[str], kinds: Sequence[str]) -> DataFrame:
+    values = [convert_text(non_empty(F.get("fields", position)), kind) for position, kind in enumerate(kinds)]
+    return records.select(ROW_NUMBER, *values).toDF(ROW_NUMBER, *distinct_names(header))

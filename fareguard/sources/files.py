@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +81,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def without_patterns(path: str) -> str:
+    """The path as Spark's readers must be given it, since they would take some of its characters for wildcards."""
+    return re.sub(r"[\\*?{}[\]]", r"\\\g<0>", path)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not yet taken."""
+    """Give a file or folder a name that is not yet taken."""
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from fareguard.functions.values import computed_once
 from fareguard.operators.ordering import number_in_file_order
 from fareguard.sources import files, json_objects
-from fareguard.sources.csv_tables import ROW_NUMBER, convert_text, read_csv_as_text, read_csv_table
+from fareguard.sources.csv_tables import ROW_NUMBER, convert_text, distinct_names, read_csv_as_text, read_csv_table
 from fareguard.sources.files import STANDARD_QUOTING
 from fareguard.sources.schemas import COLUMN_ALIASES, RAW_LINES, TABLES, Fields, ddl, spelling
 from fareguard.workspace import materialize, new_folder
@@ -60,21 +61,25 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(_read_json_table(spark, path, table), fields)
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, table: str, key: str = ROW_NUMBER) -> DataFrame:
+def read_as_stored(spark: SparkSession, data_dir: str, table: str, key: str | None = None) -> DataFrame:
     """Read a table with whatever columns it has. The types of CSV and JSON are inferred from all their values.
 
-    If it has no column ``key``, its rows are numbered from 1 under that name, by file name and place in the file.
+    Unless it has a column ``key``, its rows are numbered from 1, by file name and place in the file. The numbers are
+    called ``key``, or without one ``row_no``.
     """
-    path = locate_table(spark, data_dir, table)
+    path, numbered = locate_table(spark, data_dir, table), None
     if path.endswith(".csv"):
         numbered, too_long = read_csv_table(spark, path)
         _set_aside(too_long, path, table, "have more fields than the header")
         own = numbered.drop(ROW_NUMBER)
-        return own if spelling(key) in map(spelling, own.columns) else numbered.withColumnRenamed(ROW_NUMBER, key)
-    own = spark.read.parquet(path) if path.endswith(".parquet") else spark.read.json(path, mode="FAILFAST")
-    if spelling(key) in map(spelling, own.columns):
+    else:
+        own = spark.read.parquet(path) if path.endswith(".parquet") else spark.read.json(path, mode="FAILFAST")
+    if key and spelling(key) in map(spelling, own.columns):
         return own
-    return number_in_file_order(files.with_origin(own), files.ORIGIN, key).withColumn(key, F.col(key) + 1)
+    if numbered is None:
+        placed = files.with_origin(own).toDF(*distinct_names(own.columns), files.ORIGIN)
+        numbered = number_in_file_order(placed, files.ORIGIN, ROW_NUMBER).withColumn(ROW_NUMBER, F.col(ROW_NUMBER) + 1)
+    return numbered.withColumnRenamed(ROW_NUMBER, key or ROW_NUMBER)
 
 
 def read_for_training(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -85,7 +90,10 @@ def read_for_training(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Follow the files of a table as they arrive, whatever their dates. CSV columns must be ordered as declared.
+    """Follow the files of a table as they arrive, whatever their dates.
+
+    CSV must have its columns in the declared order, and no line breaks in values; for any other, see
+    :func:`stream_csv_files`.
 
     A stream cannot number its rows, so the ``line_id`` of a line of plain text is a hash of its file and text. Equal
     lines are told apart in each batch, by :func:`separate_equal_lines`.
@@ -96,13 +104,39 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if fields == RAW_LINES:
         return reader.text(source).select(F.xxhash64("_metadata.file_path", "value"), "value").toDF(*RAW_LINES)
     if path.endswith(".csv"):
-        # Future files cannot be inspected, so they are split only if the session rules out line breaks in values.
-        reader = reader.options(multiLine=spark.conf.get(files.QUOTED_BREAKS_SETTING, "true"), **STANDARD_QUOTING)
-        return reader.csv(source, ddl(fields), header=True, enforceSchema=False)
+        return reader.options(**STANDARD_QUOTING).csv(source, ddl(fields), header=True, enforceSchema=False)
     objects = _decode_json(reader.text(source).toDF("raw_line")).where("members IS NOT NULL")
     return conform(objects.select(*[_json_value(name).alias(name) for name in fields]), fields)
 
 
+def stream_csv_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """The ``path`` of each file that arrives in a CSV table whose values may hold line breaks; else ``None``.
+
+    A stream could read such a file only in one task. Hand each batch to :func:`stage_csv_files`, which reads it in
+    many, and follow :func:`stream_staged` instead.
+    """
+    reader, source, path = _follow(spark, data_dir, table)
+    may_break = spark.conf.get(files.QUOTED_BREAKS_SETTING, "true").lower() == "true"
+    if not (path.endswith(".csv") and may_break) or TABLES[table] == RAW_LINES:
+        return None
+    listing = reader.load(source, "binaryFile", "path string, modificationTime timestamp, length long, content binary")
+    return listing.select("path")
+
+
+def stage_csv_files(table: str, folder: str, batch: DataFrame, batch_id: int) -> None:
+    """Convert a batch of files to Parquet in ``folder``. It appears by a rename, so a replay adds nothing twice."""
+    spark, paths = batch.sparkSession, [files.without_patterns(path) for (path,) in batch.collect()]
+    if paths and not files.exists(spark, f"{folder}/batch-{batch_id}"):
+        rows, draft = read_csv_as_text(spark, paths).drop(files.ORIGIN, ROW_NUMBER), f"{folder}/_{uuid.uuid4().hex}"
+        conform(rows, TABLES[table]).write.parquet(draft)
+        files.rename(spark, draft, f"{folder}/batch-{batch_id}")
+
+
+def stream_staged(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Follow what :func:`stage_csv_files` writes."""
+    return _stream_reader(spark).schema(ddl(TABLES[table])).parquet(f"{files.without_patterns(folder)}/batch-*")
+
+
 def separate_equal_lines(batch: DataFrame) -> DataFrame:
     """Give the further copies of a streamed line of text ids of their own. A file always arrives in a single batch."""
     copy = F.row_number().over(Window.partitionBy("line_id").orderBy("line_id"))
@@ -126,7 +160,8 @@ def conform(rows: DataFrame, fields: Fields) -> DataFrame:
     stored = {spelling(name): (name, kind) for name, kind in rows.dtypes}
     found = {name: next((stored[each] for each in _spellings(name) if each in stored), None) for name in fields}
     identifier, *others = fields
-    absent = [name for name in others if not found[name]]
+    can_number = bool({files.ORIGIN, ROW_NUMBER} & set(rows.columns))
+    absent = [name for name in (others if can_number else fields) if not found[name]]
     if absent:
         raise ValueError(f"The table lacks these columns: {', '.join(absent)}")
     typed = [_convert(rows[source[0]], source[1], fields[name]).alias(name) for name, source in found.items() if source]
@@ -139,13 +174,16 @@ def conform(rows: DataFrame, fields: Fields) -> DataFrame:
 
 def _follow(spark: SparkSession, data_dir: str, table: str) -> tuple[DataStreamReader, str, str]:
     """A stream reader, what it should load, and the table's path."""
-    path = locate_table(spark, data_dir, table)
-    reader = spark.readStream.options(maxFilesPerTrigger=MAX_BATCH_FILES, maxFileAge=MAX_FILE_AGE)
+    reader, path = _stream_reader(spark), locate_table(spark, data_dir, table)
     # The file source wants a folder or a pattern, so a lone file is named by a pattern.
     folder, name = posixpath.split(path)
     return reader, posixpath.join(folder, f"{{{name}}}") if files.is_file(spark, path) else path, path
 
 
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=MAX_BATCH_FILES, maxFileAge=MAX_FILE_AGE)
+
+
 def _read_json_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The declared fields that occur, as text. One pass sets the unreadable lines aside and sees which these are."""
     lines, seen = _decode_json(files.read_lines(spark, path)), Observation()

@@ -7,16 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fareguard.operators.upsert import KeyedTable
-from fareguard.sources import files
+from fareguard.sources import files, tables
 from fareguard.sources.output import Output
-from fareguard.sources.tables import stream_table, stream_unreadable_lines
 from fareguard.workspace import cached
 
 Selector = Callable[[DataFrame], DataFrame]
@@ -24,6 +25,11 @@ Selector = Callable[[DataFrame], DataFrame]
 # By default Spark cuts times in JSON off at milliseconds.
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# A stream looks this often whether the second query that it depends on has failed.
+WATCH_SECONDS = 5
+
+_second_query: ContextVar[StreamingQuery | None] = ContextVar("second_query", default=None)
+
 
 def run_stream(
     stream: DataFrame,
@@ -40,7 +46,9 @@ def run_stream(
 
     query = _writer(stream, output.path("checkpoint"), every).outputMode(mode).foreachBatch(handle_once).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(WATCH_SECONDS):
+            if (second := _second_query.get()) and (failure := second.exception()):
+                raise failure
     finally:
         query.stop()
 
@@ -50,18 +58,19 @@ def followed(data_dir: str, table: str, output: Output, every: str | None) -> It
     """A table as a stream, to be run within the ``with`` block.
 
     If the table is JSON Lines, a second query meanwhile appends the lines that are no object to ``unreadable_lines``.
+    If it is CSV whose values may hold line breaks, a second query converts its files to Parquet in ``staged``.
     """
-    unreadable = stream_unreadable_lines(output.spark, data_dir, table)
-    if unreadable is None:
-        yield stream_table(output.spark, data_dir, table)
-        return
-    query = _writer(unreadable, output.path("unreadable_checkpoint"), every).start(output.path("unreadable_lines"))
-    try:
-        yield stream_table(output.spark, data_dir, table)
-        if not every or not query.isActive:
-            query.awaitTermination()
-    finally:
-        query.stop()
+    spark, staged = output.spark, output.path("staged")
+    if (arrivals := tables.stream_csv_files(spark, data_dir, table)) is not None:
+        writer = _writer(arrivals, output.path("staging_checkpoint"), every)
+        with _beside(writer.foreachBatch(partial(tables.stage_csv_files, table, staged)).start(), every):
+            yield tables.stream_staged(spark, table, staged)
+    elif (unreadable := tables.stream_unreadable_lines(spark, data_dir, table)) is not None:
+        writer = _writer(unreadable, output.path("unreadable_checkpoint"), every)
+        with _beside(writer.start(output.path("unreadable_lines")), every):
+            yield tables.stream_table(spark, data_dir, table)
+    else:
+        yield tables.stream_table(spark, data_dir, table)
 
 
 def append_to_folders(
@@ -105,6 +114,19 @@ def keep_table_current(
     return table.read().drop("batch_id")
 
 
+@contextmanager
+def _beside(query: StreamingQuery, every: str | None) -> Iterator[None]:
+    """Keep a second query running during a ``with`` block, or without ``every`` let it catch up before the block."""
+    watched = _second_query.set(query)
+    try:
+        if not every:
+            query.awaitTermination()
+        yield
+    finally:
+        _second_query.reset(watched)
+        query.stop()
+
+
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

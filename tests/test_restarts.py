@@ -13,7 +13,7 @@ from fareguard.operators.upsert import KeyedTable
 from fareguard.plans import booking_loads, booking_loads_sql
 from fareguard.sources import files, tables
 from fareguard.streaming import fraud, fraud_sql, rentals, rentals_sql, runner
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, plan_of, stored_rows
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, plan_of, setting, stored_rows
 
 STREAMS = [
     (fraud.stream_clean_feed, "card_txn_lines", fraud_sql.CLEANED_FEED),
@@ -103,6 +103,33 @@ def test_requests_can_be_streamed_from_text_formats(spark, tiny_dir, tmp_path, e
     assert extension == "csv" or spark.read.parquet(f"{tmp_path}/out/unreadable_lines").count() == 1
 
 
+def test_streamed_csv_with_line_breaks_is_split_and_staged_once(spark, tmp_path, monkeypatch):
+    def deliver(name, requests):
+        records = "".join(f'{number},2025-12-15T10:00:00,"{{\n}}"\n' for number in requests)
+        (folder / name).write_text(f"request_id,received_at,body\n{records}")
+        with setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+            return rentals.stream_prices(spark, str(tmp_path), f"{tmp_path}/out")
+
+    def stage_then_fail(*arguments):
+        stage(*arguments)
+        raise RuntimeError("stopped for the test")
+
+    folder, stage = tmp_path / "price_requests.csv", tables.stage_csv_files
+    folder.mkdir()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(tables, "stage_csv_files", stage_then_fail)
+        deliver("first [1] 50%.csv", range(200))
+    deliver("second.csv", range(200, 210))
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").select("request_id", "body")
+    assert_same_rows(rejected.collect(), [(number, "{\n}") for number in range(210)])
+
+
+def test_a_running_stream_fails_if_its_files_cannot_be_staged(spark, tmp_path):
+    (tmp_path / "price_requests.csv").write_text("received_at,body\n")
+    with pytest.raises(StreamingQueryException, match="request_id"):
+        rentals.stream_prices(spark, str(tmp_path), every="1 second")
+
+
 @pytest.mark.parametrize(("job", "table", "sql"), STREAMS[-2:], ids=["hourly", "weekly"])
 def test_a_stop_between_two_tables_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch, job, table, sql):
     rename = files.rename
