@@ -66,6 +66,6 @@ class TreeInputs(Estimator):
 def source_features(vector: StructField) -> list[int]:
     """For each position of an assembled vector, that of the feature it stands for; both copies of a number agree."""
     described = vector.metadata["ml_attr"]
-    positions = {attribute["name"]: attribute["idx"] for attribute in described["attrs"].get("numeric", [])}
+    positions = {number["name"]: number["idx"] for number in described.get("attrs", {}).get("numeric", [])}
     originals = {position: positions.get(name.removesuffix(GAPS_LOW), position) for name, position in positions.items()}
     return [originals.get(position, position) for position in range(described["num_attrs"])]

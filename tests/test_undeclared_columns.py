@@ -84,3 +84,11 @@ def test_features_follow_the_columns_found(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/features").columns == ["txnId", "label", "features"]
     with pytest.raises(ValueError, match="secrets"):
         features_of_any_table(*arguments, ["secrets"])
+
+
+def test_features_need_no_ids_in_the_file(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("Time,V1,Amount,Class\n0,0.5,1,0\n2,-1,0,1\n")
+    roles = "txn_id", "fraud_class", ["amount"], ["elapsed_seconds"]
+    described = features_of_any_table(spark, f"{tmp_path}/export.csv", *roles, output_dir=f"{tmp_path}/out")
+    assert [row[1:3] for row in sorted(described.collect())] == [("Amount", "log"), ("Time", "scaled"), ("V1", "plain")]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/features").drop("features").collect(), [(1, 0), (2, 1)])
