@@ -49,7 +49,7 @@ def pack_documents(
     """Place every token of every document in a sequence; see :func:`cut_pieces` and :func:`pack_pieces`.
 
     A null or empty text is one piece, the end id. A null id stays null, a repeated row is packed as often as it
-    occurs, and an empty table gives no rows.
+    occurs, other columns are ignored, and an empty table gives no rows.
     """
     with scratch_tables(documents.sparkSession) as keep:
         return pack_pieces(keep(cut_pieces(documents, tokenizer, settings.capacity)), settings)

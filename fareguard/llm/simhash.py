@@ -31,7 +31,8 @@ def near_duplicate_classes(documents: DataFrame, settings: SimHashSettings = Sim
 
     The component is named by its smallest id, and its earliest document is the first. Null and empty texts have
     fingerprint zero, and are linked like any other. Rows equal in id and text give one row. A null id stays null, and
-    names a component only if that has no other. An empty table gives no rows, and other columns are ignored.
+    names a component only if that has no other. An empty table gives no rows, and other columns are ignored. Every
+    shingle of a very long text counts.
     """
     with scratch_tables(documents.sparkSession) as keep:
         prints = keep(fingerprints(documents, settings.shingle_words))

@@ -55,7 +55,8 @@ def remove_repeated_passages(documents: DataFrame, settings: RepeatSettings = Re
     ``n_removed``.
 
     A removed word takes the white space after it along; all else stays as it was. Every row is returned. Null, empty
-    and short texts stay unchanged, and :mod:`fareguard.llm.documents` says how null and repeated ids count.
+    and short texts stay unchanged, and :mod:`fareguard.llm.documents` says how null and repeated ids count. A very long
+    text is searched whole, by one task. All columns stay, and an empty table gives no rows.
     """
     cut = batch_function(documents.sparkSession, _cut_out, "string")
     repeats = F.coalesce("repeats", F.array())

@@ -104,8 +104,8 @@ def count_tokens(documents: DataFrame, vocabulary: WordPieces) -> DataFrame:
     """For each row, its ``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown``, without a shuffle.
 
     Words lie between ASCII white space and may have any length. One that the vocabulary cannot spell is a single
-    unknown token. A null or empty text has no tokens, null and repeated ids pass as they are, and other columns are
-    ignored.
+    unknown token. A null or empty text has no tokens, null and repeated ids pass as they are, other columns are
+    ignored, and an empty table gives no rows.
     """
 
     def count(batches: Batches) -> Iterator[list]:

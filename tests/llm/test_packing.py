@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from fareguard.llm import jobs
 from fareguard.llm.bin_evolution import UNPLACED, Island
 from fareguard.llm.packing import PackingSettings, pack_pieces
-from tests.llm.corpora import crc, odd_documents, stored, token_ids, write_table
+from tests.llm.corpora import crc, huge_text, odd_documents, stored, token_ids, write_table
 from tests.support import assert_same_rows
 
 
@@ -36,6 +36,25 @@ def best_fit_decreasing(lengths, capacity):
     return len(rooms)
 
 
+def fewest_bins(lengths, capacity, loads=()):
+    """The optimum, from trying every item in every bin that has room and in a new one."""
+    if not lengths:
+        return len(loads)
+    item, *rest = lengths
+    fuller = {(*loads[:at], load + item, *loads[at + 1 :]) for at, load in enumerate(loads) if load + item <= capacity}
+    return min(fewest_bins(rest, capacity, option) for option in [*fuller, (*loads, item)])
+
+
+def test_evolution_finds_the_optimum_where_best_fit_decreasing_does_not(spark):
+    rng = random.Random(1)
+    cases = ([rng.randint(18, 52) for _ in range(9)] for _ in itertools.count())
+    hard = (case for case in cases if sum(case) <= 300 and fewest_bins(case, 100) < best_fit_decreasing(case, 100))
+    for lengths in itertools.islice(hard, 4):
+        pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
+        placed = pack_pieces(pieces, PackingSettings(capacity=100)).collect()
+        assert count_sequences(placed, 100) == fewest_bins(lengths, 100)
+
+
 @given(st.lists(st.integers(1, 100), min_size=1, max_size=60))
 @settings(deadline=None, database=None)
 def test_every_child_holds_each_item_once_within_the_capacity(lengths):
@@ -80,6 +99,7 @@ def test_equal_rows_spread_over_the_pools(spark):
 
 def test_every_token_of_odd_documents_is_placed_once(spark, tiny_dir, tmp_path):
     rows = [*stored(tiny_dir, "documents"), *odd_documents(), (9100, "a " * 2047), (9101, "a " * 2048)]
+    rows.append((9102, huge_text()))
     placed, expected = jobs.packed_sequences(spark, write_table(tmp_path, "documents", rows)).collect(), []
     for doc_id, text in rows:
         ids = token_ids(jobs.PACKING_TOKENIZER, text)

@@ -9,7 +9,7 @@ from fareguard.cli import jobs_of, main
 from fareguard.llm import jobs
 from fareguard.llm.documents import read
 from fareguard.llm.storage import store
-from tests.llm.corpora import DESCRIBED, SCHEMAS, crc, odd_documents, prose, token_ids, write_table
+from tests.llm.corpora import DESCRIBED, SCHEMAS, crc, huge_text, odd_documents, prose, token_ids, write_table
 from tests.support import assert_same_rows
 
 
@@ -61,14 +61,15 @@ def test_an_item_is_found_after_line_deduplication_took_its_middle_line(spark, t
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     write_table(tmp_path, "labels", [(None, None, None)])
     write_table(tmp_path, "benchmark", [(None, None)])
-    folder = write_table(tmp_path, "documents", odd_documents())
+    rows = [*odd_documents(), (8000, huge_text())]
+    folder = write_table(tmp_path, "documents", rows)
     docs = read(spark, folder, "documents")
     results = side_by_side(lambda stage: stage[1](spark, docs, folder).collect(), corpus_pipeline.STAGES)
-    quality, lines, near, clean, packed = ([row.doc_id for row in rows] for rows in results)
-    assert set(quality) <= {9006, 9009, 9010, None}
-    assert len(lines) == len(odd_documents()) - 2 and 9010 not in lines
+    quality, lines, near, clean, packed = ([row.doc_id for row in result] for result in results)
+    assert set(quality) <= {8000, 9006, 9009, 9010, None}
+    assert len(lines) == len(rows) - 2 and 9010 not in lines
     assert near.count(9009) == 2 and not {9002, 9003, 9010} & set(near)
-    assert len(clean) == len(odd_documents()) and set(packed) == set(clean)
+    assert len(clean) == len(rows) and set(packed) == set(clean)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

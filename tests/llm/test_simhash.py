@@ -10,7 +10,7 @@ from fareguard.llm.groups import connected_components, join_groups
 from fareguard.llm.hamming_join import allocate_thresholds, group_bits, hamming_links
 from fareguard.llm.simhash import drop_near_duplicates
 from fareguard.llm.storage import store
-from tests.llm.corpora import LOWER_ASCII, age, frame, odd_documents, prose, stored, words, write_table
+from tests.llm.corpora import LOWER_ASCII, age, frame, huge_text, odd_documents, prose, stored, words, write_table
 from tests.support import assert_same_rows
 
 
@@ -101,7 +101,7 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
 def test_sample_and_odd_documents_match_a_plain_version(spark, small_dir, tmp_path):
     base = prose("drifting", 1500).split()
     drifting = [(5000 + step, " ".join(base[4 * step :] + prose("tail", 4 * step).split())) for step in range(40)]
-    rows = [*stored(small_dir, "documents"), *drifting, *odd_documents()]
+    rows = [*stored(small_dir, "documents"), *drifting, *odd_documents(), (8000, huge_text())]
     prints, firsts = [plain_fingerprint(text) for _, text in rows], {}
     for (doc_id, _), bits in sorted(zip(rows, prints), key=lambda pair: age(pair[0][0])):
         firsts.setdefault(signed(bits), doc_id)

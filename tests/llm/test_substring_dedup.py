@@ -4,7 +4,7 @@ import pytest
 
 from fareguard.llm import jobs, jobs_sql
 from fareguard.llm.substring_dedup import RepeatSettings, remove_repeated_passages
-from tests.llm.corpora import age, frame, odd_documents, prose, sql_rows, words
+from tests.llm.corpora import age, frame, huge_text, odd_documents, prose, sql_rows, words
 from tests.support import assert_same_rows
 
 
@@ -30,6 +30,7 @@ def test_odd_documents_hot_passages_and_the_length_threshold(spark, tmp_path):
     rows = [(number, f"{prose(number, 9)} {prose('hot', 55)} {prose(number % 7 - 7, 30)}") for number in range(500)]
     rows += [(600 + number, f"a{number} {prose(size, size)} z{number}") for number, size in enumerate([49, 49, 50, 50])]
     rows += [(700, f"{prose('twice', 60)} {prose('twice', 60)}"), (9500, "la " * 50), *odd_documents()]
+    rows += [(8000, huge_text()[-2000:]), (8001, huge_text())]
     assert_equals_all_windows(spark, tmp_path, rows, RepeatSettings())
 
 

@@ -15,7 +15,7 @@ from fareguard.llm.rans import PRECISION_BITS, CorruptBlockError, FrequencyTable
 from fareguard.llm.token_counts import PieceCounter, WordPieces
 from fareguard.llm.token_files import read_token_files, write_token_files
 from fareguard.llm.tokenizing import DocumentTokenizer, tokenizer_file
-from tests.llm.corpora import age, crc, frame, odd_documents, prose, stored, token_ids, words, write_table
+from tests.llm.corpora import age, crc, frame, huge_text, odd_documents, prose, stored, token_ids, words, write_table
 from tests.support import assert_same_rows, plan_of
 
 FRAGMENTS = [*" \n\t\r.,'séÉß1Σİж中\u00a0\u2003\u0301\x1c\x85\U0001f600", "  ", "the", " the", "'ll", "<|endoftext|>"]
@@ -82,10 +82,12 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tiny_dir, tmp_path)
 
 def test_odd_documents_are_counted(spark, tmp_path):
     pieces, expected = WordPieces.from_file(tokenizer_file(jobs.COUNTING_VOCABULARY)), []
-    for doc_id, text in odd_documents():
-        counts = [greedy_count(word, pieces) for word in words(text)]
+    rows = [*odd_documents(), (1, huge_text())]
+    for doc_id, text in rows:
+        by_word = {word: greedy_count(word, pieces) for word in set(words(text))}
+        counts = [by_word[word] for word in words(text)]
         expected.append((doc_id, len(counts), sum(counts) + counts.count(0), counts.count(0)))
-    folder = write_table(tmp_path, "documents", odd_documents())
+    folder = write_table(tmp_path, "documents", rows)
     assert_same_rows(jobs.word_piece_counts(spark, folder).collect(), expected)
 
 
@@ -114,7 +116,7 @@ def test_a_segment_decodes_from_its_checkpoint_although_another_is_damaged():
 
 
 def test_odd_documents_come_back_from_their_files_in_id_order(spark, tiny_dir, tmp_path):
-    rows = [*stored(tiny_dir, "documents"), *odd_documents()]
+    rows = [*stored(tiny_dir, "documents"), *odd_documents(), (8000, huge_text())]
     found = jobs.stored_tokens(spark, write_table(tmp_path, "documents", rows)).orderBy("start").collect()
     expected = [(doc_id, token_ids(jobs.STORAGE_TOKENIZER, text)) for doc_id, text in rows]
     assert_same_rows([(row[0], *row[2:]) for row in found], [(doc_id, len(ids), crc(ids)) for doc_id, ids in expected])
