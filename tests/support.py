@@ -45,11 +45,9 @@ def stored_rows(folder, table):
 def run_sql(folder, sql):
     """The typed columns and the rows of a DuckDB query over the folder's tables."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
+    for path in Path(folder).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
     described = connection.sql(f"DESCRIBE {sql}").fetchall()
     columns = [(name, DUCKDB_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     return columns, connection.sql(sql).fetchall()
