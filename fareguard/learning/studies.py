@@ -104,7 +104,7 @@ class Experiment:
         boosted = self._fit_all([partial(boost, training_set, settings, self._log_dir) for settings in grid])
         models = {settings: Classifier.of(fitted, *result) for settings, result in zip(grid, boosted)}
         best = {settings: best_round(model.curve) for settings, model in models.items()}
-        ranked = sorted(best, key=lambda settings: -(best[settings].validation_auc or 0.0))
+        ranked = sorted(best, key=lambda settings: -(best[settings].validation or 0.0))
 
         winner = models[ranked[0]]
         self._save(winner, "best", "auc")
