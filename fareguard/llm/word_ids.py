@@ -29,6 +29,8 @@ END = ""
 # Added to the count of every word, and of the unknown word, in the unigram model.
 PSEUDOCOUNT = 0.1
 
+TASKS_PER_BLOCK = 4
+
 _BLOCK = "block long, doc_ids array<bigint>, learnt array<boolean>, lengths array<bigint>, tokens binary"
 _SHAPE = struct.Struct("<BB")
 
@@ -117,7 +119,10 @@ def apply_vocabulary(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigram
         .where("id IS NOT NULL OR code = 0")
         .select("owner", "code", F.coalesce("id", F.lit(unigrams.unknown_id)).alias("id"))
     )
-    together = blocks.drop("words", "counts").groupBy("block").cogroup(ids.groupBy("owner"))
+    # Blocks are few and large, so hashing them into fewer tasks would give some several times their share.
+    tasks = TASKS_PER_BLOCK * max(blocks.count(), 1)
+    dealt = blocks.drop("words", "counts").repartition(tasks, "block")
+    together = dealt.groupBy("block").cogroup(ids.repartition(tasks, "owner").groupBy("owner"))
     return together.applyInArrow(translate, f"{_BLOCK}, known array<bigint>, base_scores array<double>")
 
 
