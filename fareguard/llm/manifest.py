@@ -26,7 +26,7 @@ from fareguard.operators.ordering import running_totals
 from fareguard.sources import files
 from fareguard.workspace import new_folder
 
-RUNS_PER_BLOCK = 256
+RUNS_PER_BLOCK = 4
 
 _GROUP_LEVELS, _TOP_LEVELS = "groups", "top"
 

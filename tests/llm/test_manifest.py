@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from fareguard.llm import jobs, manifest
+from fareguard.llm import jobs
 from fareguard.llm.manifest import Manifest, ManifestSettings, build_manifest, verify_proofs, verify_received
 from tests.llm.corpora import DESCRIBED, age, described, frame, huge_text, odd_documents, prose, write_table
 from tests.support import assert_same_rows
@@ -48,8 +48,7 @@ def assert_proofs_are_plain(proofs, rows, arity=8):
     assert_same_rows(found, [(row[0], *rest) for row, *rest in plain_proofs(rows, arity)])
 
 
-def test_odd_documents_and_groups_of_every_shape_match_a_plain_tree(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(manifest, "RUNS_PER_BLOCK", 2)
+def test_odd_documents_and_groups_of_every_shape_match_a_plain_tree(spark, tmp_path):
     rows = described([*odd_documents(), (1, huge_text())])
     for lang, size in {"one": 1, "full": 8, "spill": 9, "square": 64, "～": 65, "\U0001f697": 600}.items():
         rows += described([(3 * number - 50, prose(number, 3)) for number in range(size)], [lang])
