@@ -108,7 +108,7 @@ def test_nothing_goes_without_an_alignment(spark, tmp_path, monkeypatch):
 
 
 def test_unrelated_documents_change_no_result(spark, tmp_path):
-    texts = ["\n".join([*["Sign in"] * (n < 29), line(n), *["Log out"] * (n < 28), line(-1 - n)]) for n in range(30)]
+    texts = ["\n".join([*["Sign in"] * (n < 29), line(n), *["Log out"] * (n < 28), line(f"z{n}")]) for n in range(30)]
     documents = frame(spark, tmp_path, list(enumerate(texts))).select("doc_id", "text")
     unrelated = spark.range(100, 50_000).selectExpr("id", "md5(string(id))")
     for corpus in (documents, documents.union(unrelated)):

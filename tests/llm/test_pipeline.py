@@ -20,7 +20,7 @@ def side_by_side(function, items):
 
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     clean, question = {number: prose(number, 200, 20) for number in range(200)}, prose("question", 40)
-    clean[200] = prose("long lines", 800, 80)
+    clean[200] = prose("long lines", 540, 60)
     planted = {
         300: "too short",
         301: prose(301, 200).upper().replace(" ", " | "),
