@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -22,13 +22,14 @@ from fareguard.functions.values import total
 from fareguard.llm import documents as docs
 from fareguard.llm.qgram_search import MatchSettings, Texts, WindowIndex, build_index, normalize
 from fareguard.llm.storage import map_arrays, save_arrays, store
-from fareguard.llm.tasks import Batches, batch_function, map_batches, text_slices
-from fareguard.workspace import new_folder
+from fareguard.llm.tasks import batch_function, text_slices
+from fareguard.workspace import new_folder, ship_library
 
 # One file indexes about this much of the benchmark's text, and is some twenty times as large.
 INDEXED_BYTES_PER_FILE = 6 * 2**20
 
 _LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
+_REPORT = "item_id long, text string, file string"
 _TEXT_BYTES_AT_ONCE = 2**21
 
 
@@ -66,8 +67,9 @@ def index_benchmark(benchmark: DataFrame, settings: MatchSettings = MatchSetting
     """
     folder, items = new_folder(benchmark.sparkSession), benchmark.select(F.col("item_id").cast("bigint"), docs.text())
     n_files = items.agg(total(F.octet_length("text"))).first()[0] // INDEXED_BYTES_PER_FILE + 1
-    shares = items.where("text != ''").distinct().repartition(n_files, "item_id", "text")
-    indexing = map_batches(shares, partial(_write_index, folder, settings), "file string, item_id long, text string")
+    by_file = items.where("text != ''").distinct().groupBy(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_files)))
+    ship_library(benchmark.sparkSession)
+    indexing = by_file.applyInArrow(lambda own: _write_index(own, folder, settings), _REPORT)
     report = store(indexing, f"{folder}/report")
     unsearchable = report.where("file IS NULL").drop("file")
     if count := unsearchable.count():
@@ -76,17 +78,14 @@ def index_benchmark(benchmark: DataFrame, settings: MatchSettings = MatchSetting
     return BenchmarkIndex([row.file for row in report.where("file IS NOT NULL").collect()], unsearchable)
 
 
-def _write_index(folder: str, settings: MatchSettings, batches: Batches) -> Iterator[list]:
-    """Index a task's items. Gives a row for each that cannot be searched for, and one that names the file."""
-    if own := list(batches):
-        items = pa.concat_batches(own)
-        chars = [normalize(text)[0] for text in items["text"].to_pylist()]
-        ids = {"item_ids": items["item_id"].fill_null(0), "has_id": items["item_id"].is_valid().cast(pa.uint8())}
-        path = f"{folder}/{uuid.uuid4().hex}.index"
-        save_arrays(path, build_index(chars, settings) | ids)
-        too_short = items.filter([len(item) < settings.q for item in chars])
-        yield [[None] * len(too_short), *too_short.columns]
-        yield [[path], [None], [None]]
+def _write_index(items: pa.Table, folder: str, settings: MatchSettings) -> pa.Table:
+    """Index the items of one file. Gives a row for each that cannot be searched for, and one that names the file."""
+    chars, ids = [normalize(text)[0] for text in items["text"].to_pylist()], items["item_id"].combine_chunks()
+    named = {"item_ids": ids.fill_null(0), "has_id": ids.is_valid().cast(pa.uint8())}
+    path = f"{folder}/{uuid.uuid4().hex}.index"
+    save_arrays(path, build_index(chars, settings) | named)
+    too_short = items.select(["item_id", "text"]).filter([len(item) < settings.q for item in chars])
+    return pa.concat_tables([too_short, pa.table({"file": [path]})], promote_options="default")
 
 
 @lru_cache(maxsize=2)
