@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareguard.llm import documents as docs
-from fareguard.llm.arrays import binary_array, bytes_of
+from fareguard.llm.arrays import binary_array, bounds_of, bytes_of, slices
 from fareguard.llm.perfect_hash import PerfectHash
 from fareguard.llm.pre_tokens import split_pre_tokens
 from fareguard.llm.tasks import Batches, batch_function, map_batches, small_batches
 
 MAX_REMEMBERED_MERGES = 600_000
 MAX_REMEMBERED_LENGTH = 48
+IDS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -59,25 +60,32 @@ class ByteVocabulary:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null for a null list, and for one with a null or unknown id."""
-        tokens, flat = _tokens_by_id(self), ids.values
-        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
-        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(known)), b"")
-        return pc.if_else(ids.is_valid(), joined, None)
+        tokens, decoded = _tokens_by_id(self), [pa.array([], pa.binary())]
+        sizes = ids.value_lengths().fill_null(0).to_numpy()
+        for rows in slices(sizes, IDS_AT_ONCE):
+            flat = ids[rows].flatten()
+            known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
+            decoded.append(pc.binary_join(pa.ListArray.from_arrays(bounds_of(sizes[rows]), tokens.take(known)), b""))
+        return pc.if_else(ids.is_valid(), pa.concat_arrays(decoded), None)
 
 
-def encode_documents(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+def encode_documents(documents: DataFrame, vocabulary: ByteVocabulary, decode_again: bool = False) -> DataFrame:
     """For each row, its ``doc_id`` and the ``ids`` of its whole text. The names of special tokens are ordinary text.
 
     A null or empty text has no ids. Rows are encoded one by one, so null and repeated ids stay as they are. A very long
     text needs memory in proportion, and a pre-token of ``n`` bytes takes ``n log n`` steps. Other columns are ignored,
     and an empty table gives no rows.
+
+    ``decode_again`` adds ``decoded`` as :func:`decode_documents` would, but without a second Python worker per task.
     """
 
     def encode(batches: Batches):
         for batch in small_batches(batches):
-            yield [batch["doc_id"], vocabulary.encode(batch["text"])]
+            ids = vocabulary.encode(batch["text"])
+            yield [batch["doc_id"], ids, vocabulary.decode(ids)] if decode_again else [batch["doc_id"], ids]
 
-    return map_batches(documents.select(docs.doc_id(), docs.text()), encode, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", decoded binary" if decode_again else "")
+    return map_batches(documents.select(docs.doc_id(), docs.text()), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareguard.llm import documents as docs
-from fareguard.llm.byte_bpe import ByteVocabulary, decode_documents, encode_documents
+from fareguard.llm.byte_bpe import ByteVocabulary, encode_documents
 from fareguard.llm.decontamination import find_leaks
 from fareguard.llm.divergence import AuditSettings, audit_sources
 from fareguard.llm.documents import read
@@ -158,7 +158,7 @@ def dataset_manifest(
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, and digest both the ids and the decoded bytes."""
     vocabulary = ByteVocabulary.from_file(ranks or tokenizer_file(BYTE_RANKS))
-    return decode_documents(encode_documents(read(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return encode_documents(read(spark, data_dir, "documents"), vocabulary, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
