@@ -12,7 +12,7 @@ from fareguard.llm.divergence import AuditSettings, audit_sources
 from fareguard.llm.documents import read
 from fareguard.llm.language_model import NgramSettings, train_and_score
 from fareguard.llm.line_dedup import LineSettings, remove_repeated_lines
-from fareguard.llm.manifest import ManifestSettings, build_manifest
+from fareguard.llm.manifest import Manifest, ManifestSettings, build_manifest, verify_copy
 from fareguard.llm.packing import PackingSettings, pack_documents
 from fareguard.llm.public_suffixes import read_suffix_list
 from fareguard.llm.qgram_search import MatchSettings
@@ -155,6 +155,17 @@ def dataset_manifest(
     return build_manifest(read(spark, data_dir, "documents"), output_dir, settings).proofs()
 
 
+def verified_copy(
+    spark: SparkSession,
+    data_dir: str,
+    manifest_dir: str,
+    root: str | None = None,
+    settings: ManifestSettings = ManifestSettings(),
+) -> DataFrame:
+    """Tell which documents are verified, changed, missing or unexpected by a stored manifest and a trusted ``root``."""
+    return verify_copy(read(spark, data_dir, "documents"), Manifest.load(spark, manifest_dir), root, settings)
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, and digest both the ids and the decoded bytes."""
     vocabulary = ByteVocabulary.from_file(ranks or tokenizer_file(BYTE_RANKS))

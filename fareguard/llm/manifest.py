@@ -19,7 +19,7 @@ from itertools import count, takewhile
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareguard.functions.values import as_column
+from fareguard.functions.values import as_column, total
 from fareguard.llm import documents as docs
 from fareguard.llm.storage import scratch_tables, store
 from fareguard.operators.ordering import running_totals
@@ -137,6 +137,43 @@ def verify_received(
     return verify_proofs(build_manifest(documents, settings=settings, received_leaf=second).proofs(), "received_leaf")
 
 
+def verify_copy(
+    documents: DataFrame, manifest: Manifest, root: str | None = None, settings: ManifestSettings = ManifestSettings()
+) -> DataFrame:
+    """Hold a copy of a dataset against the manifest that was built with these ``settings``: a row per ``doc_id``.
+
+    ``n_listed`` and ``n_received`` count the id's rows in the manifest and in the copy. ``n_verified`` of them are the
+    same in both, and have a proof that leads to ``root``. Get that from a trusted source; without it, the manifest's
+    own is believed. The ``status`` is ``missing`` or ``unexpected`` if one side has no row, ``verified`` if all rows of
+    both are, and else ``changed``. Proofs show only that rows belong, so what is missing rests on the manifest's word.
+
+    Null is an id like any other, and repeated rows must come equally often. Texts are hashed whole where they are read,
+    and only counts of digests are shuffled. Other columns are ignored, and two empty tables give no rows.
+    """
+    proofs = manifest.proofs() if root is None else manifest.proofs().withColumn("root", F.lit(root.lower()))
+    listed = verify_proofs(proofs, "leaf").select("doc_id", "leaf", "verified")
+    received = documents.select(docs.doc_id(), leaf_digest(settings.fields).alias("leaf"), F.lit(1).alias("received"))
+    counts = {
+        "n_listed": F.count("verified"),
+        "n_received": F.count("received"),
+        "n_verified": F.least(F.count_if("verified"), F.count("received")),
+    }
+    status = (
+        F.when(F.col("n_received") == 0, "missing")
+        .when(F.col("n_listed") == 0, "unexpected")
+        .when(F.col("n_verified") == F.greatest("n_listed", "n_received"), "verified")
+        .otherwise("changed")
+    )
+    return (
+        listed.unionByName(received, allowMissingColumns=True)
+        .groupBy("doc_id", "leaf")
+        .agg(*[counted.alias(name) for name, counted in counts.items()])
+        .groupBy("doc_id")
+        .agg(*[total(name).alias(name) for name in counts])
+        .withColumn("status", status)
+    )
+
+
 def proof_digest(proof: Column | str) -> Column:
     """One digest of all the siblings in a proof, for comparing proofs without keeping them."""
     return _hash(F.array_join(F.transform(proof, lambda step: F.concat(step["left"], step["right"])), ""))

@@ -1,11 +1,20 @@
 import hashlib
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from fareguard.cli import jobs_of, main
 from fareguard.llm import jobs
-from fareguard.llm.manifest import Manifest, ManifestSettings, build_manifest, verify_proofs, verify_received
+from fareguard.llm.manifest import (
+    Manifest,
+    ManifestSettings,
+    build_manifest,
+    verify_copy,
+    verify_proofs,
+    verify_received,
+)
 from tests.llm.corpora import DESCRIBED, age, described, frame, huge_text, odd_documents, prose, write_table
 from tests.support import assert_same_rows
 
@@ -82,3 +91,37 @@ def test_only_rows_that_arrive_unchanged_are_verified(spark, tmp_path):
     checked = verify_received(documents, {"text": "received"}).collect()
     assert {row.doc_id: row.verified for row in checked} == {number: number > 2 for number in range(30)}
     assert len({row.folded_root for row in checked}) == 4
+
+
+def test_a_copy_is_held_against_a_stored_manifest_from_the_command_line(spark, tmp_path):
+    same, no_id, twice, once, edited, lost = described([(1, None), (None, ""), (2, "b"), (3, "c"), (4, "d"), (5, "e")])
+    rows = [same, *[no_id] * 4, twice, twice, once, edited, lost]
+    # The copy is damaged on purpose.
+    copy = [same, *[no_id] * 4, twice, once, once, (4, "D", *edited[2:]), (6, *lost[1:])]
+    build_manifest(frame(spark, tmp_path, rows, columns=DESCRIBED), f"{tmp_path}/kept")
+    folder = write_table(tmp_path / "copy", "documents", copy, columns=DESCRIBED)
+    options = ["--manifest-dir", f"{tmp_path}/kept", "--root", plain_proofs(rows)[0][3].upper(), "--output-dir", folder]
+    main(["verified_copy", folder, *options], jobs_of(jobs))
+    assert {row.doc_id: row[1:] for row in spark.read.parquet(f"{folder}/result").collect()} == {
+        None: (4, 4, 4, "verified"),
+        1: (1, 1, 1, "verified"),
+        2: (2, 1, 1, "changed"),
+        3: (1, 2, 1, "changed"),
+        4: (1, 1, 0, "changed"),
+        5: (1, 0, 0, "missing"),
+        6: (0, 1, 0, "unexpected"),
+    }
+
+
+def test_a_manifest_forged_to_fit_a_copy_does_not_verify_it(spark, tmp_path):
+    rows = described([(number, prose(number, 3)) for number in range(3)], ["en"])
+    # The first text is forged on purpose, and so are both manifests: one as a whole, and one in that leaf alone.
+    forged = frame(spark, tmp_path / "forged", [(0, "other", *rows[0][2:]), *rows[1:]], columns=DESCRIBED)
+    rebuilt = build_manifest(forged)
+    assert {row.status for row in verify_copy(forged, rebuilt).collect()} == {"verified"}
+    assert {row.status for row in verify_copy(forged, rebuilt, plain_proofs(rows)[0][3]).collect()} == {"changed"}
+
+    digest = F.when(F.col("position") == 0, plain_leaf(*rows[0])).otherwise(F.col("digest"))
+    patched = replace(rebuilt, group_levels=[rebuilt.group_levels[0].withColumn("digest", digest)])
+    checked = verify_copy(frame(spark, tmp_path, rows, columns=DESCRIBED), patched).collect()
+    assert {row.doc_id: row.status for row in checked} == {0: "changed", 1: "verified", 2: "verified"}

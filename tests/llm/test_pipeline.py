@@ -75,8 +75,10 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
 def test_empty_tables_give_no_rows(spark, tmp_path):
     for table in SCHEMAS:
         write_table(tmp_path, table, [], columns=DESCRIBED if table == "documents" else None)
-    every_job = [*jobs_of(jobs).values(), corpus_pipeline.run]
-    assert side_by_side(lambda job: job(spark, str(tmp_path)).collect(), every_job) == [[]] * 14
+    every_job, manifest_dir = [*jobs_of(jobs).values(), corpus_pipeline.run], f"{tmp_path}/manifest"
+    jobs.dataset_manifest(spark, str(tmp_path), manifest_dir)
+    further = {jobs.verified_copy: [manifest_dir]}
+    assert side_by_side(lambda job: job(spark, str(tmp_path), *further.get(job, [])).collect(), every_job) == [[]] * 15
 
 
 def test_a_job_runs_from_the_command_line(spark, tiny_dir, tmp_path):
