@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -17,6 +18,7 @@ from fareguard.learning.tree_inputs import TreeInputs
 from fareguard.operators.columns import columns_of_type, drop_columns
 from fareguard.operators.transactions import MONEY
 from fareguard.sources.schemas import COMPONENTS
+from fareguard.workspace import concurrently
 
 # The categorical columns of a cleaned card transaction: its text columns, then its flags.
 CARD_INDICATORS = [
@@ -35,6 +37,18 @@ CARD_INDICATORS = [
 ]
 
 
+class _FeaturePipeline(Pipeline):
+    """No stage of a feature set learns from the indicators, so they are fitted at the same time as all the others."""
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        first, *rest = self.getStages()
+        if not isinstance(first, Indicators):
+            return super()._fit(dataset)
+        fits = [partial(branch.fit, dataset) for branch in (first, Pipeline(stages=rest))]
+        indicators, others = concurrently(dataset.sparkSession, fits)
+        return PipelineModel([indicators, *others.stages])
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """How a table's columns enter a model. Columns that are not named, such as the label, stay out of it.
@@ -96,12 +110,12 @@ class FeatureSet:
             numbers = [f"{name}_bin" for name in self.numbers]
             stages += [QuantileBins(self.numbers, numbers, bins), Select(numbers)]
         assembler = VectorAssembler(inputCols=[*self._vectors, *numbers], outputCol="features", handleInvalid="keep")
-        return Pipeline(stages=[*self._encoders(*stages), assembler])
+        return _FeaturePipeline(stages=[*self._encoders(*stages), assembler])
 
     def tree_pipeline(self, bins: int, learn_gaps: bool) -> Pipeline:
         """The stages for trees: binned numbers, whose gaps are either filled or left for the trees to place."""
         if learn_gaps and self.numbers:
-            return Pipeline(stages=[*self._encoders(), TreeInputs(self._vectors, self.numbers, bins)])
+            return _FeaturePipeline(stages=[*self._encoders(), TreeInputs(self._vectors, self.numbers, bins)])
         return self.pipeline(fill_missing=True, bins=bins)
 
     @property

@@ -17,7 +17,7 @@ from fareguard.operators import metrics
 from fareguard.operators.columns import small_table, union_all
 from fareguard.operators.sampling import assign_splits, random_bucket, set_validation_aside
 from fareguard.sources.output import Output
-from fareguard.workspace import concurrently
+from fareguard.workspace import concurrently, spread_over_cores
 
 # The models that a study can train, and whether each oversamples the rare class.
 BALANCED = {"baseline": False, "resampled": True, "weighted": False}
@@ -59,7 +59,7 @@ class Experiment:
         models = dict(zip(score_columns, trained))
 
         def score_and_report() -> DataFrame:
-            scores = rows
+            scores = spread_over_cores(rows, self.key)
             for name, model in models.items():
                 scores = model.score(scores, score_columns[name])
             scores = scores.select(self.key, "label", *keep, "split", *score_columns.values())

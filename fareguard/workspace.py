@@ -23,6 +23,7 @@ from urllib.parse import urlparse
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareguard.sources.files import delete, write_bytes
 
@@ -85,6 +86,13 @@ def concurrently(
         return [action.result() for action in running]
 
 
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` for work that costs far more than reading them. They are shuffled only if most cores would have none."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * busy_tasks >= cores else rows.repartition(cores, key)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in tasks, even on executors where it is not installed."""
     _ship_once(spark.sparkContext)
