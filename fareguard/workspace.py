@@ -32,6 +32,7 @@ MAX_CONCURRENT_ACTIONS = 8
 T = TypeVar("T")
 
 _folder_lock = threading.Lock()
+_shipping_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,7 +96,8 @@ def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in tasks, even on executors where it is not installed."""
-    _ship_once(spark.sparkContext)
+    with _shipping_lock:
+        _ship_once(spark.sparkContext)
 
 
 @cache
