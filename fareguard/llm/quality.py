@@ -40,6 +40,9 @@ STATISTICS = (*BASE_STATISTICS, "n_lines", "n_letters", "n_capitals", "n_digits"
 _WHITE_SPACE = " \t\n\v\f\r"
 _OTHER, _SPACE, _SYMBOL, _SMALL_LETTER, _CAPITAL, _DIGIT = range(6)
 
+# Each of the statistics by name, for a batch of texts.
+_Counts = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -69,14 +72,28 @@ class QualityModel:
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < self.threshold))
 
     def filter(self, documents: DataFrame) -> DataFrame:
-        """The documents that are kept, with all their columns. They are measured anew, which spares a shuffle."""
-        measured = _measure(documents, F.struct("*").alias("row"))
-        return docs.unwrap(self.judge(measured).where("kept"))
+        """The documents that are kept, with all their columns. They are measured anew, which spares a shuffle.
+
+        One call measures and scores. A second would double an executor's Python workers, which stay for later jobs.
+        """
+
+        def is_kept(texts: pa.Array) -> np.ndarray:
+            counts = _measure(texts)
+            return ~_fails_fixed_rules(counts) & (self.forest.anomaly_scores(_features(counts)) < self.threshold)
+
+        kept = batch_function(documents.sparkSession, is_kept, "boolean")(docs.text())
+        return docs.unwrap(documents.select(F.struct("*").alias("row"), kept.alias("kept")).where("kept"))
 
 
 def rule_statistics(documents: DataFrame) -> DataFrame:
     """For each row, its ``doc_id``, the counts named in ``STATISTICS``, and whether it ``base_failed``."""
-    return _measure(documents, docs.doc_id())
+
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.record_batch(_measure(texts)).to_struct_array()
+
+    statistics = batch_function(documents.sparkSession, measure, ", ".join(f"{name} long" for name in STATISTICS))
+    rows = documents.select(docs.doc_id(), statistics(docs.text()).alias("counts")).select("doc_id", "counts.*")
+    return rows.withColumn("base_failed", _fails_fixed_rules(rows))
 
 
 def fit_quality_model(
@@ -89,9 +106,8 @@ def fit_quality_model(
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(docs.doc_id()).agg(F.min("quality").alias("quality"))
     identified = measured.where(F.col("doc_id").isNotNull()).join(known, "doc_id", "left")
     drawn = identified.orderBy(F.isnull("quality"), _draw(settings), *STATISTICS).limit(settings.sample_rows)
-    sample = drawn.where(~F.col("base_failed")).select("quality", *_features()).toArrow()
-    quality, *features = (column.to_numpy() for column in sample.columns)
-    matrix = np.column_stack(features)
+    sample = drawn.where(~F.col("base_failed")).select("quality", *STATISTICS).toArrow()
+    quality, matrix = sample["quality"].to_numpy(), _features({name: sample[name].to_numpy() for name in STATISTICS})
     bad, others = matrix[quality == 0], matrix[quality != 0]
     weights = _split_weights(bad, matrix[quality == 1])
     forest = IsolationForest.grow(
@@ -139,17 +155,14 @@ def _draw(settings: QualitySettings) -> Column:
     return F.xxhash64(F.lit(settings.seed), "doc_id")
 
 
-def _measure(documents: DataFrame, carried: Column) -> DataFrame:
-    def measure(texts: pa.Array) -> pa.Array:
-        counts = [row for rows in text_slices(texts, 2**18) for row in _statistics(texts[rows])]
-        return pa.StructArray.from_arrays(list(np.array(counts, np.int64).reshape(-1, len(STATISTICS)).T), STATISTICS)
+def _measure(texts: pa.Array) -> _Counts:
+    counts = [row for rows in text_slices(texts, 2**18) for row in _statistics(texts[rows])]
+    return dict(zip(STATISTICS, np.array(counts, np.int64).reshape(-1, len(STATISTICS)).T))
 
-    statistics = batch_function(documents.sparkSession, measure, ", ".join(f"{name} long" for name in STATISTICS))
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    rows = documents.select(carried, statistics(docs.text()).alias("counts"))
-    return rows.select(rows.columns[0], "counts.*").withColumn(
-        "base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-    )
+
+def _fails_fixed_rules(counts: _Counts | DataFrame) -> np.ndarray | Column:
+    words, repeated = counts["n_words"], counts["n_repeat_words"]
+    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
 
 
 def _statistics(texts: pa.Array) -> Iterator[tuple[int, ...]]:
@@ -183,23 +196,19 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _features() -> list[Column]:
-    """The statistics as rates, so that length alone makes no document anomalous."""
-
-    def rate(part: Column | str, whole: Column | str) -> Column:
-        return F.try_divide(part, F.greatest(whole, F.lit(1)))
-
-    features = {
-        "word_length": rate("word_chars", "n_words"),
-        "symbol_rate": rate("n_symbols", "n_words"),
-        "letter_share": rate("n_letters", F.col("word_chars") - F.col("n_digits")),
-        "capital_share": rate("n_capitals", "n_letters"),
-        "repeat_share": rate("n_repeat_words", "n_words"),
-        "top_word_share": rate("top_word_count", "n_words"),
-        "dup_line_share": rate("n_dup_lines", "n_lines"),
-        "digit_share": rate("n_digits", "word_chars"),
+def _features(counts: _Counts) -> np.ndarray:
+    """The statistics as a row of rates for each text, so that length alone makes no document anomalous."""
+    parts_and_wholes = {
+        "word_chars": counts["n_words"],
+        "n_symbols": counts["n_words"],
+        "n_letters": counts["word_chars"] - counts["n_digits"],
+        "n_capitals": counts["n_letters"],
+        "n_repeat_words": counts["n_words"],
+        "top_word_count": counts["n_words"],
+        "n_dup_lines": counts["n_lines"],
+        "n_digits": counts["word_chars"],
     }
-    return [column.alias(name) for name, column in features.items()]
+    return np.column_stack([counts[part] / np.maximum(whole, 1) for part, whole in parts_and_wholes.items()])
 
 
 def _split_weights(bad: np.ndarray, good: np.ndarray) -> np.ndarray | None:
@@ -211,7 +220,7 @@ def _split_weights(bad: np.ndarray, good: np.ndarray) -> np.ndarray | None:
 
 
 def _anomaly_score(forest: IsolationForest, measured: DataFrame) -> Column:
-    def score(*features: pa.Array) -> np.ndarray:
-        return forest.anomaly_scores(np.column_stack([feature.to_numpy() for feature in features]))
+    def score(*counts: pa.Array) -> np.ndarray:
+        return forest.anomaly_scores(_features({name: column.to_numpy() for name, column in zip(STATISTICS, counts)}))
 
-    return batch_function(measured.sparkSession, score, "double")(*_features())
+    return batch_function(measured.sparkSession, score, "double")(*STATISTICS)
