@@ -1,5 +1,9 @@
 """Passes over blocks plan no queries, and send every row to its own leaf."""
 
+import platform
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 
@@ -43,3 +47,31 @@ def test_rows_end_where_a_walk_down_the_tree_takes_them(splits, size):
     assert np.take(leaves, found).tolist() == walked.tolist()
     reached = {index: rows.tolist() for index, rows in reach(block, routes).items()}
     assert reached == {index: np.flatnonzero(walked == index).tolist() for index in ends}
+
+
+def test_all_indicators_are_counted_as_stored_and_only_wanted_rows_are_sought():
+    values = np.random.default_rng(0).integers(2, size=(11, 50))
+    flags = np.packbits(values, axis=0, bitorder="little")
+    block = Block(Layout(np.ones(11, bool), 1), flags, np.empty((0, 50), np.uint8))
+    whole = list(block.patterns(list(range(11)), slice(5, 30), 8))
+    assert np.array_equal(whole, flags[:, 5:30]) and all(np.shares_memory(line, flags) for line in whole)
+    assert np.array_equal(list(block.patterns([0, 1, 2], np.arange(50), 8)), flags[:1] & 7)
+
+    reached = reach(block, [(0, 3, 0, 1, 2), (2, 9, 0, 3, 4)], wanted=[3])
+    assert list(reached) == [3] and reached[3].tolist() == np.flatnonzero(values[3] > values[9]).tolist()
+
+
+PAGES_FETCHED_BY_FOUR_TASKS = """
+import resource
+from fareguard.learning.blocks import _sum_task
+for _ in range(4):
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    _sum_task(1, 1, lambda block, sums: [block * 2**22 for _ in range(6)], 0, [b"x"])
+    print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+"""
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="The allocator's options are those of glibc.")
+def test_later_tasks_reuse_the_memory_of_the_first(pytestconfig):
+    printed = subprocess.check_output([sys.executable, "-c", PAGES_FETCHED_BY_FOUR_TASKS], cwd=pytestconfig.rootpath)
+    assert int(printed.split()[-1]) < 100
