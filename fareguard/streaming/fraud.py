@@ -9,7 +9,7 @@ from fareguard.functions.dates import parse_time
 from fareguard.functions.values import share_or_zero
 from fareguard.learning.classifier import Classifier
 from fareguard.operators.metrics import decision, with_decision
-from fareguard.operators.transactions import CLEANED_COLUMNS, clean_card_transactions, fraud_rates
+from fareguard.operators.transactions import CLEANED_COLUMNS, SOURCE_COLUMNS, clean_card_transactions, fraud_rates
 from fareguard.plans.fraud_models import train_card_model
 from fareguard.plans.scores import usable_scores
 from fareguard.sources import files
@@ -110,5 +110,7 @@ def _append_feed(
 def _cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     # The card codes are only compared here, so any spelling of a number will do.
     fields = {**TRANSACTION_FIELDS, "card_cvv": "double", "entered_cvv": "double"}
-    decoded = decode_feed(stream_table(spark, data_dir, "card_txn_lines"), fields)
+    used = {name: kind for name, kind in fields.items() if name in SOURCE_COLUMNS}
+    unused = {name: F.lit(None).cast(kind) for name, kind in fields.items() if name not in used}
+    decoded = decode_feed(stream_table(spark, data_dir, "card_txn_lines"), used).withColumns(unused)
     return clean_card_transactions(decoded).select("line_id", "readable", "raw_line", *CLEANED_COLUMNS)
