load_multiline_csv: stop rescanning the lines of a CSV file

Symptom: Loading 1,000,000 records read 12.1 million rows, and split every record into fields twice.
Evidence: The stored lines were read in full eight times: for the ends of splits, the size limit, and twice each for the header, the table and the quarantine. The last three each joined multi-line records anew.
Fix: Join headers and multi-line records once and store them. Store each line's field count and whether it ends its split, so that the quarantine and the split summary skip the pages they do not need.
Effect: at 1 GB of input CPU 1334 -> 1187 s, shuffle 1.27 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 5.13 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 6003 -> 5660 s, shuffle 7.66 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 62.30 -> 30.99 GB, longest task 44 -> 48 s, peak JVM execution memory of a task 336 -> 151 MB; with hot keys, at 1 GB of input CPU 1239 -> 1229 s, shuffle 1.26 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 5.09 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 235 -> 218 MB.

@@ -42,6 +42,7 @@ def profile_any_csv(
     """
     if multi_line:
         header, records = read_records(spark, locate_table(spark, data_dir, "booking_lines"))
+        records = records.drop("width")
     else:
         records = split_lines(read_table(spark, data_dir, "booking_lines"))
         header = records.where("fields IS NOT NULL").agg(F.min_by("fields", "line_id")).first()[0] or []

@@ -3,7 +3,7 @@
 Spark splits a text file at any line break, so a task cannot know whether its first line begins inside quotes. It
 therefore traces its lines under both assumptions, in the one scan of the file. A prefix scan over one summary row per
 split then tells which assumption holds, and how many records came before. Records of one line never move; only the
-lines of the others are shuffled, to be joined.
+lines of the others and the headers are shuffled, to be joined once and stored.
 
 A quote opens a field only as its first character, and is doubled within it; anywhere else it is text. Records end in a
 line feed, with or without a carriage return, and blank lines between them are skipped.
@@ -12,7 +12,7 @@ line feed, with or without a carriage return, and blank lines between them are s
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from fareguard.functions.values import computed_once
 from fareguard.operators.lookup import lookup
 from fareguard.operators.ordering import running_totals
-from fareguard.workspace import materialize, new_folder, ship_library
+from fareguard.workspace import materialize, new_folder, ship_library, temporary_folder
 
 # A quote that is never closed would make one record of all that follows it.
 MAX_RECORD_BYTES = 256 * 2**20
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_NEXT_FIELD = rf"\G({_FIELD}),"
 
 # What a line comes to under each assumption about the start of its split.
 _ASSUMPTIONS = ("from_outside", "from_inside")
@@ -39,7 +40,8 @@ def read_records(spark: SparkSession, path: str | list[str]) -> tuple[list[str],
     """The header of some CSV files or folders, and each further record's ``row_no``, ``raw_line`` and ``fields``.
 
     Records are numbered from 1, by file name and place in the file. Every file must have the same header. A file that
-    ends inside quotes is refused, as is a record over ``MAX_RECORD_BYTES``.
+    ends inside quotes is refused, as is a record over ``MAX_RECORD_BYTES``. A record's ``width`` is its number of
+    fields. It is stored, so a filter on it skips other records without reading or splitting them.
     """
     lines = _traced_lines(spark, path)
     trace = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
@@ -50,22 +52,14 @@ def read_records(spark: SparkSession, path: str | list[str]) -> tuple[list[str],
             "is_part": trace["begins_inside"] | trace["ends_inside"],
         }
     )
-    parts = placed.where("is_part").groupBy("file", "row_no", "is_header")
-    if runaway := parts.agg(F.sum(F.octet_length("line") + 1).alias("size")).where(f"size > {MAX_RECORD_BYTES}").head():
-        raise ValueError(f"Record {runaway.row_no} in {runaway.file} has {runaway.size} bytes; is a quote missing?")
+    is_part, is_header, is_blank = F.col("is_part"), F.col("is_header"), F.col("is_blank")
+    joined = _join_lines(placed.where(is_part | (is_header & ~is_blank)))
+    whole = placed.where(~is_part & ~is_header & ~is_blank).select(joined.columns)
 
-    in_order = F.sort_array(F.collect_list(F.struct("start", "line_no", "line")))
-    joined = parts.agg(F.array_join(in_order["line"], "\n").alias("line"))
-    whole = placed.where(~F.col("is_part") & ~F.col("is_blank")).select(joined.columns)
-    line = F.col("line")
-    raw_line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    records = whole.union(joined).select("row_no", "is_header", raw_line.alias("raw_line"))
-    records = records.withColumn("fields", computed_once(split_fields(F.col("raw_line"))))
-
-    headers = [fields for (fields,) in records.where("is_header").select("fields").distinct().take(2)]
+    headers = [fields for (fields,) in _with_fields(joined.where(is_header)).select("fields").distinct().take(2)]
     if len(headers) > 1:
         raise ValueError(f"The files in {path} have different headers: {headers[0]} and {headers[1]}")
-    return (headers or [[]])[0], records.where("NOT is_header").drop("is_header")
+    return (headers or [[]])[0], _with_fields(whole.union(joined.where(~is_header)))
 
 
 def split_fields(record: Column) -> Column:
@@ -75,50 +69,87 @@ def split_fields(record: Column) -> Column:
         inner, rest = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
         return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, ","))
 
 
+def count_fields(record: Column) -> Column:
+    """How many values a whole record has."""
+    written = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), written).otherwise(commas + 1)
+
+
 def ends_inside_quotes(line: Column, begins_inside: bool = False) -> Column:
     """Whether the line's last field is quoted and goes on in the next line."""
     text = F.concat(F.lit('"'), line) if begins_inside else line
     return F.when(line.contains('"'), text.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')).otherwise(begins_inside)
 
 
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The records that placed ``lines`` make up, stored, each as one ``line`` with its ``width``.
+
+    The lines are first set apart, so that measuring the records before they are joined takes no second scan of all.
+    """
+    spark, record = lines.sparkSession, ["file", "row_no", "is_header"]
+    with temporary_folder(spark) as folder:
+        parts = _stored(lines.select(*record, "is_part", "start", "line_no", "line"), folder)
+        sizes = parts.where("is_part").groupBy(*record).agg(F.sum(F.octet_length("line") + 1).alias("size"))
+        if runaway := sizes.where(f"size > {MAX_RECORD_BYTES}").head():
+            raise ValueError(f"Record {runaway.row_no} in {runaway.file} has {runaway.size} bytes; is a quote missing?")
+
+        in_order = F.sort_array(F.collect_list(F.struct("start", "line_no", "line")))
+        joined = parts.groupBy(*record).agg(F.array_join(in_order["line"], "\n").alias("line")).drop("file")
+        return _stored(joined.withColumn("width", count_fields(F.col("line"))), new_folder(spark))
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    line = F.col("line")
+    raw_line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    trimmed = records.select("row_no", raw_line.alias("raw_line"), "width")
+    return trimmed.withColumn("fields", computed_once(split_fields(F.col("raw_line"))))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` as read back from Parquet, where later scans can skip columns and pages."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _traced_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Each ``line`` with its ``file``, its split's ``start``, its ``line_no`` there, and both traces.
+    """Each ``line`` with its ``file``, its split's ``start``, its ``line_no`` there, its ``width``, and both traces.
 
     They are stored, because another scan might split the files differently.
     """
-    line, folder = F.col("value"), new_folder(spark)
+    line = F.col("value")
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line_no"),
         line.alias("line"),
+        count_fields(line).alias("width"),
         line.isin("", "\r").alias("is_blank"),
         ends_inside_quotes(line).alias("opens"),
         ends_inside_quotes(line, begins_inside=True).alias("stays_open"),
     )
     ship_library(spark)
-    traced = lines.mapInArrow(_trace, ", ".join([lines.schema.toDDL(), *(f"{name} {_TRACE}" for name in _ASSUMPTIONS)]))
-    traced.write.parquet(folder)
-    return spark.read.schema(traced.schema).parquet(folder)
+    schema = ", ".join([lines.schema.toDDL(), *(f"{name} {_TRACE}" for name in _ASSUMPTIONS), "ends_split boolean"])
+    return _stored(lines.mapInArrow(_trace, schema), new_folder(spark))
 
 
 def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add both traces to the lines of a task, which may read several splits one after another."""
-    split, carried = None, {}
-    for lines in _by_split(batches):
-        if split != (split := (lines["file"][0], lines["start"][0])):
-            carried = {"from_outside": (False, 0), "from_inside": (True, 0)}
-        opens, stays_open, is_blank = (np.asarray(lines[name]) for name in ("opens", "stays_open", "is_blank"))
-        for name, (is_inside, records) in carried.items():
-            inside = _quote_states(is_inside, opens, stays_open)
-            record = records + np.cumsum(~inside[:-1] & ~is_blank)
-            trace = pa.record_batch({"record": record, "begins_inside": inside[:-1], "ends_inside": inside[1:]})
-            lines, carried[name] = lines.append_column(name, trace.to_struct_array()), (inside[-1], record[-1])
-        yield lines
+    """Add both traces and ``ends_split`` to the lines of a task, which may read several splits one after another."""
+    for _, split in groupby(_by_split(batches), lambda lines: (lines["file"][0], lines["start"][0])):
+        carried = {"from_outside": (False, 0), "from_inside": (True, 0)}
+        for lines, following in pairwise(chain(split, [None])):
+            opens, stays_open, is_blank = (np.asarray(lines[name]) for name in ("opens", "stays_open", "is_blank"))
+            for name, (is_inside, records) in carried.items():
+                inside = _quote_states(is_inside, opens, stays_open)
+                record = records + np.cumsum(~inside[:-1] & ~is_blank)
+                trace = pa.record_batch({"record": record, "begins_inside": inside[:-1], "ends_inside": inside[1:]})
+                lines, carried[name] = lines.append_column(name, trace.to_struct_array()), (inside[-1], record[-1])
+            ends_split = np.append(np.zeros(len(lines) - 1, bool), following is None)
+            yield lines.append_column("ends_split", pa.array(ends_split))
 
 
 def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +172,7 @@ def _quote_states(is_inside: bool, opens: np.ndarray, stays_open: np.ndarray) ->
 def _place_splits(lines: DataFrame) -> DataFrame:
     """Whether each split ``starts_inside`` quotes, the ``records_before`` it in its file, and ``rows_before``, which
     turns its own record numbers into row numbers. Splits keep, flip or settle the state just as lines do."""
-    lasts = lines.groupBy("file", "start").agg(*[F.max_by(name, "line_no").alias(name) for name in _ASSUMPTIONS])
+    lasts = lines.where("ends_split").select("file", "start", *_ASSUMPTIONS)
     opens, stays_open = (F.col(name)["ends_inside"] for name in _ASSUMPTIONS)
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     settled = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(earlier)

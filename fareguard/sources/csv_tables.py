@@ -32,7 +32,9 @@ def read_csv_table(spark: SparkSession, path: str, declared: Fields | None = Non
     kinds = [known.get(spelling(name)) for name in header]
     if None in kinds:
         kinds = [kind or inferred for kind, inferred in zip(kinds, infer_types(fitting, len(header)))]
-    return _as_columns(fitting, header, kinds), records.where(F.size("fields") > len(header)).drop("fields")
+    # The filter on the stored width reaches the scan, which then skips every page without a long record.
+    too_long = records.where(F.col("width") > len(header)).where(F.size("fields") > len(header))
+    return _as_columns(fitting, header, kinds), too_long.drop("fields", "width")
 
 
 def read_csv_as_text(spark: SparkSession, path: str | list[str]) -> DataFrame:

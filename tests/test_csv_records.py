@@ -11,6 +11,7 @@ from fareguard.operators.columns import missing_to_null
 from fareguard.plans.any_files import load_any_csv, profile_any_csv
 from fareguard.sources import csv_records
 from fareguard.sources.csv_records import read_records
+from fareguard.sources.csv_tables import read_csv_table
 from fareguard.sources.schemas import TRANSACTION_FIELDS, ddl
 from fareguard.sources.tables import read_as_stored, read_table
 from tests.support import assert_same_rows, setting
@@ -44,6 +45,7 @@ def test_records_are_those_of_a_plain_parser_wherever_the_files_are_split(spark,
                 header, records = read_records(spark, str(tmp_path))
     assert header == ["a\n", "b", "c"]
     assert sorted((row.row_no, row.fields) for row in records.collect()) == list(enumerate(expected, start=1))
+    assert records.where(F.col("width") != F.size("fields")).isEmpty()
 
 
 def test_one_export_is_read_by_many_tasks_and_equals_its_table(spark, small_dir, tmp_path):
@@ -73,6 +75,35 @@ def test_names_and_types_come_from_the_file_and_long_records_are_set_aside(spark
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").collect(), [(2, lines[2])])
 
 
+def test_records_are_joined_once_and_long_ones_are_found_in_the_scan(spark, tmp_path):
+    (tmp_path / "any.csv").write_text('a,b\n1,"x\ny"\n2,z\n3,4,5\n')
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        tables = read_csv_table(spark, f"{tmp_path}/any.csv", {"a": "int", "b": "string"})
+        table, too_long = (rows._jdf.queryExecution().executedPlan().toString() for rows in tables)
+    assert "collect_list" not in table + too_long
+    assert too_long.count("GreaterThan(width,2)") == too_long.count("FileScan") == 2
+
+
+def test_odd_records_keep_their_numbers_in_the_table_and_the_quarantine(spark, tmp_path, broadcasting):
+    long_ones = ['"p\nq",r,s', ",,", '"t",5" disk,"u"']
+    lines = ["", "a,b", "", ",", '"x,y,z",1', '"x,y,z",1', "a,b", *long_ones, '",,\n\n,,",', "", "v"]
+    (tmp_path / "in").mkdir()
+    for number, text in enumerate(["\r\n".join(lines), "", "a,b\n\n", "a,b\nw,2\n"]):
+        (tmp_path / "in" / f"{number}.csv").write_bytes(text.encode())
+    with setting(spark, SPLIT_BYTES, "13"), setting(spark, "spark.sql.files.maxPartitionNum", "3"):
+        table, too_long = read_csv_table(spark, f"{tmp_path}/in", {"a": "string", "b": "string"})
+    assert sorted(map(tuple, table.collect())) == [
+        (1, None, None),
+        (2, "x,y,z", "1"),
+        (3, "x,y,z", "1"),
+        (4, "a", "b"),
+        (8, ",,\n\n,,", None),
+        (9, "v", None),
+        (10, "w", "2"),
+    ]
+    assert sorted(map(tuple, too_long.collect())) == list(enumerate(long_ones, start=5))
+
+
 @pytest.mark.parametrize(
     ("texts", "complaint"),
     [
